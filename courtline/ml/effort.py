@@ -1,0 +1,58 @@
+"""How much work a training run puts into its tree models. Every run uses all training rows."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from courtline.ml.ensembles import Stack
+from courtline.ml.learners import BoostedClassifier, BoostedRegressor, Classifier, Forest, Logistic
+
+
+@dataclass(frozen=True)
+class Effort:
+    """The boosted regressor, the classifiers in order of preference, and the values to tune."""
+
+    regressor: BoostedRegressor
+    classifiers: Mapping[str, Classifier]
+    search_space: Mapping[str, Sequence]
+
+
+FULL = Effort(
+    regressor=BoostedRegressor(),
+    classifiers={
+        "forest": Forest(),
+        "logistic": Logistic(),
+        "boosted": BoostedClassifier(),
+        "stacked": Stack(),
+    },
+    search_space={
+        "learning_rate": (0.005, 0.01, 0.05),
+        "depth": (5, 6, 7, 8),
+        "min_leaf_rows": (10, 20, 30, 50),
+        "row_share": (0.7, 0.8, 0.9, 1.0),
+        "input_share": (0.7, 0.8, 0.9, 1.0),
+    },
+)
+
+# Each level of each boosted tree is a pass over the data, so this boosts briefly and shallowly.
+LIGHT = Effort(
+    regressor=BoostedRegressor(trees=10, depth=4, learning_rate=0.3),
+    classifiers={
+        "forest": Forest(),
+        "logistic": Logistic(),
+        "boosted": BoostedClassifier(trees=10, depth=3),
+        "stacked": Stack(
+            Forest(trees=10, depth=4), BoostedClassifier(trees=4, depth=2, learning_rate=0.1)
+        ),
+    },
+    search_space={
+        "trees": (2, 3, 4, 5, 6, 7, 8),
+        "learning_rate": (0.2, 0.4, 0.6),
+        "depth": (2, 3),
+        "input_share": (0.5, 1.0),
+    },
+)
+
+# For frequent retraining: the logistic model is the only classifier.
+MINIMAL = replace(LIGHT, classifiers={"logistic": Logistic()})
+
+EFFORTS = {"minimal": MINIMAL, "light": LIGHT, "full": FULL}

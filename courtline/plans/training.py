@@ -1,0 +1,99 @@
+"""The two training tables. No input of either depends on the game that it is to predict."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from courtline.functions.betting import over_outcome
+from courtline.functions.numbers import difference
+from courtline.operators.form import drop_warmup_games, form_features
+from courtline.operators.ranking import latest_per_key
+from courtline.operators.splits import Chronology, ordered_split
+from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
+from courtline.plans.league import League
+from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
+from courtline.runtime.scratch import materialize
+from courtline.stats import (
+    BET_STATS,
+    FORM_INPUTS,
+    MARKET_STATS,
+    OPPONENT_STATS,
+    PLAYER_DAY,
+    PLAYER_DAY_ORDER,
+    PLAYER_GAME,
+    PLAYER_GAME_ORDER,
+    PLAYER_STATS,
+    QUOTE_INPUTS,
+    REGRESSOR_STATS,
+    form_columns,
+)
+
+
+def opponent_form(league: League) -> DataFrame:
+    """Per game and team code, the form that the opposing team brought into the game."""
+    teams = form_features(league.team_histories, league.team_timeline, OPPONENT_STATS)
+    return opponent_lines(teams, form_columns(OPPONENT_STATS))
+
+
+def regression_table(league: League) -> DataFrame:
+    """Played games with own and opponent form, every market's stat, a weight and a ``split``.
+
+    Games without an opponent and each season's warm-up games are left out. The table is
+    materialized, because every fit reads it several times.
+    """
+    players = form_features(league.careers, league.player_timeline, REGRESSOR_STATS)
+    opposed = players.join(opponent_form(league), list(GAME_SIDE))
+    games = materialize(
+        drop_warmup_games(opposed, league.player_timeline).select(
+            *PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS
+        )
+    )
+    chronology = Chronology(games, PLAYER_GAME_ORDER)
+    weighted = time_decay_weights(games, max(chronology.days, default=None))
+    return weighted.withColumn("split", ordered_split(chronology))
+
+
+def time_decay_weights(games: DataFrame, anchor: date | None) -> DataFrame:
+    """Add ``days_ago`` from the anchor day and a weight that falls slowly from 1 with it."""
+    return games.withColumn("days_ago", F.datediff(F.lit(anchor), "game_date")).withColumn(
+        "time_decay_weight", 1 / (1 + F.log1p("days_ago"))
+    )
+
+
+def labelled_table(
+    league: League, market: str = "points", stats: Sequence[str] = PLAYER_STATS
+) -> DataFrame:
+    """Each day's last complete quote with its ``outcome``, the form before it and a ``split``.
+
+    ``stats`` must include the market's own. The table is materialized, because every fit reads it
+    several times.
+    """
+    closing = latest_quote_per_day(league.quotes(market).where(IS_COMPLETE))
+    settled = join_same_day_result(closing, league.keyed(league.played), [*PLAYER_GAME, "team"])
+    form = _form_before_game_days(league, stats)
+    labelled = settled.join(form, ["player_id", "game_date"]).withColumns(
+        {
+            "outcome": over_outcome("line", "actual"),
+            "edge": difference(f"{MARKET_STATS[market]}_season", "line"),
+        }
+    )
+    identity = [*PLAYER_DAY, *PLAYER_GAME, "team", "prior_game_id", "quote_ts"]
+    rows = materialize(labelled.select(*identity, *QUOTE_INPUTS, *form_columns(stats), "outcome"))
+    return rows.withColumn("split", ordered_split(Chronology(rows, PLAYER_DAY_ORDER)))
+
+
+def _form_before_game_days(league: League, stats: Sequence[str]) -> DataFrame:
+    """Per player and game day but the first, the form after the previous game day's last game."""
+    after_each_game = form_features(
+        league.careers, league.player_timeline, stats, include_current=True
+    )
+    after_each_day = latest_per_key(after_each_game, ["player_id", "game_date"], ["game_id"])
+    next_day = F.lead("game_date").over(Window.partitionBy("player_id").orderBy("game_date"))
+    return after_each_day.select(
+        "player_id",
+        next_day.alias("game_date"),
+        F.expr("game_id AS prior_game_id"),
+        *form_columns(stats),
+    )
