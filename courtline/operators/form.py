@@ -115,10 +115,10 @@ def current_form(games: DataFrame, entity: str, stats: Sequence[str]) -> DataFra
     )
 
 
-def drop_warmup_games(games: DataFrame, timeline: Timeline) -> DataFrame:
-    """Drop the first three games of each entity's season, whose form says little."""
-    numbered = timeline.with_running_sums(games, {"_game_number": "1"}, [SEASON])
-    return numbered.where(f"_game_number > {RECENT_GAMES}").drop("_game_number")
+def drop_warmup_games(games: DataFrame, timeline: Timeline, among: str = "true") -> DataFrame:
+    """The games that meet the condition ``among``, without each season's first three of them."""
+    numbered = timeline.with_running_sums(games, {"_game_number": f"int({among})"}, [SEASON])
+    return numbered.where(among).where(f"_game_number > {RECENT_GAMES}").drop("_game_number")
 
 
 def with_next_game(games: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:

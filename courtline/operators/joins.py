@@ -19,29 +19,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``. Null equals null."""
-    return _filter_by_keys(rows, other, keys, "left_semi")
+    """The rows whose key occurs in ``other``, however often."""
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_semi").select(rows.columns)
 
 
 def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Null equals null."""
-    return _filter_by_keys(rows, other, keys, "left_anti")
-
-
-def newer_than(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The rows that come after every row of ``other`` with the same key."""
-    ours, theirs = (", ".join(f"{side}.`{c}`" for c in order) for side in ("ours", "theirs"))
-    return _filter_by_keys(rows, other, keys, "left_anti", f"({ours}) <= ({theirs})")
-
-
-def _filter_by_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *conditions: str
-) -> DataFrame:
-    equal = [f"ours.`{key}` <=> theirs.`{key}`" for key in keys]
-    condition = F.expr(" AND ".join([*equal, *conditions]))
-    return rows.alias("ours").join(other.alias("theirs"), condition, how)
+    """The rows whose key does not occur in ``other``."""
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
 
 
 def carry_forward(

@@ -12,7 +12,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtline.operators.timeline import Timeline, running_sums
+from courtline.operators.timeline import Timeline, max_rows_per_key, running_sums
 
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = Fraction(4, 5)
@@ -26,9 +26,9 @@ class Chronology:
     def __init__(self, rows: DataFrame, order: Sequence[str]):
         self._rows = rows.select(*order)
         self._day, *self._within_day = order
-        rows_per_day = sorted(rows.groupBy(self._day).count().collect())
-        self.days = [day for day, _ in rows_per_day]
-        self._day_starts = [0, *accumulate(count for _, count in rows_per_day)]
+        self._rows_per_day = dict(sorted(rows.groupBy(self._day).count().collect()))
+        self.days = list(self._rows_per_day)
+        self._day_starts = [0, *accumulate(self._rows_per_day.values())]
         self.size = self._day_starts[-1]
 
     def locate(self, position: int) -> tuple:
@@ -47,7 +47,9 @@ class Chronology:
         places = {position: self.locate(position) for position in positions}
         days, numbers = zip(*places.values())
         rows = self._rows.where(F.col(self._day).isin(*days))
-        timeline = Timeline.measure(rows, [self._day], self._within_day)
+        timeline = Timeline([self._day], self._within_day)
+        if max(map(self._rows_per_day.get, days)) > max_rows_per_key(rows.sparkSession):
+            timeline = Timeline.measure(rows, timeline.keys, timeline.order)
         found = (
             timeline.with_running_sums(rows, {"_number": "1"})
             .where(F.col("_number").isin(*numbers))

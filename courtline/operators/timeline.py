@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import having_keys, lacking_keys
@@ -20,6 +20,10 @@ MAX_ROWS_SETTING = "spark.courtline.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 50_000
 
 
+def max_rows_per_key(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in a total order, and the keys that are too large for one task."""
@@ -32,7 +36,7 @@ class Timeline:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find the hot keys in one pass over the key columns of ``rows`` or any superset."""
-        max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+        max_rows = max_rows_per_key(rows.sparkSession)
         hot = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
         return cls(keys, order, None if hot.isEmpty() else materialize(hot), max_rows)
 

@@ -46,10 +46,9 @@ class FeatureSet:
         are recomputed, from the seasons concerned and their last three games before those.
         """
         seasons = days.from_season_start()
-        entities = new_games.select(self.entity).distinct()
 
         def stored(days: DayRange) -> DataFrame:
-            return having_keys(history(days).select(*self.game_columns), entities, [self.entity])
+            return having_keys(history(days).select(*self.game_columns), new_games, [self.entity])
 
         earlier = stored(DayRange.before(seasons.first))
         lead_in = last_n_per_key(earlier, [self.entity], GAME_ORDER, RECENT_GAMES, "_rank")

@@ -11,6 +11,7 @@ from courtline.functions.numbers import minutes_to_decimal
 from courtline.operators.columns import suffixed
 from courtline.operators.joins import lookup
 from courtline.operators.ranking import first_n_per_key, first_per_key, latest_per_key
+from courtline.operators.timeline import Timeline
 from courtline.sources.inputs import PLAYER_LINE
 from courtline.stats import BET_STATS, PLAYER_DAY, TEAM_STATS
 
@@ -42,13 +43,15 @@ def only_played(marked: DataFrame) -> DataFrame:
     return with_season(marked.where("played").drop("played"))
 
 
-def played_games(loads: DataFrame) -> DataFrame:
+def played_games(loads: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """The current lines of players who played. An older load never stands in for a newer one.
 
     Lines are marked before the shuffle, so it carries only the columns that the caller goes on to
-    use.
+    use. Given the players' timeline, that same shuffle also serves all windows over it.
     """
-    return only_played(current_player_lines(mark_played(loads))).drop("loaded_at")
+    marked = mark_played(loads)
+    current = current_player_lines(timeline.gather(marked) if timeline else marked)
+    return only_played(current).drop("loaded_at")
 
 
 def game_of_day(keyed_games: DataFrame) -> DataFrame:

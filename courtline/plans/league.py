@@ -67,9 +67,7 @@ class League:
     @cached_property
     def careers(self) -> DataFrame:
         """``played``, laid out for windows over ``player_timeline``."""
-        marked = games.mark_played(self.table("player_games"))
-        current = games.current_player_lines(self.player_timeline.gather(marked))
-        return games.only_played(current).drop("loaded_at")
+        return games.played_games(self.table("player_games"), self.player_timeline)
 
     @cached_property
     def team_histories(self) -> DataFrame:

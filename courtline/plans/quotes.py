@@ -8,7 +8,7 @@ from courtline.functions.dates import local_day
 from courtline.functions.numbers import parse_american_odds, parse_line
 from courtline.operators.ranking import latest_per_key
 from courtline.operators.timeline import Timeline
-from courtline.stats import MARKET_PLAYER_DAY, QUOTE_ORDER
+from courtline.stats import MARKET_PLAYER_DAY, PLAYER_DAY, QUOTE_ORDER
 
 HAS_LINE = "line IS NOT NULL"
 HAS_PRICES = "over_price != 0 AND under_price != 0"
@@ -27,8 +27,8 @@ def typed_quotes(log: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def latest_quote_per_day(keyed: DataFrame) -> DataFrame:
-    """The last quote or pick of each market, player and day."""
-    return latest_per_key(keyed, MARKET_PLAYER_DAY, QUOTE_ORDER)
+    """The last quote or pick of each market, player and day; of two at once, the higher line."""
+    return latest_per_key(keyed, [*PLAYER_DAY, "market"], [*QUOTE_ORDER, "line"])
 
 
 def closing_with_counts(keyed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from courtline.functions.numbers import difference
 from courtline.operators.form import drop_warmup_games, form_features
 from courtline.operators.ranking import latest_per_key
 from courtline.operators.splits import Chronology, ordered_split
-from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
+from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines, played_games
 from courtline.plans.league import League
 from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
 from courtline.runtime.scratch import materialize
@@ -43,10 +43,12 @@ def regression_table(league: League) -> DataFrame:
     Games without an opponent and each season's warm-up games are left out. The table is
     materialized, because every fit reads it several times.
     """
-    players = form_features(league.careers, league.player_timeline, REGRESSOR_STATS)
-    opposed = players.join(opponent_form(league), list(GAME_SIDE))
+    timeline = league.player_timeline
+    # Joining before the windows shuffles each line with 16 stats rather than their 48 features.
+    loads = league.table("player_games").join(opponent_form(league), list(GAME_SIDE), "left")
+    form = form_features(played_games(loads, timeline), timeline, REGRESSOR_STATS)
     games = materialize(
-        drop_warmup_games(opposed, league.player_timeline).select(
+        drop_warmup_games(form, timeline, among="opponent_id IS NOT NULL").select(
             *PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS
         )
     )

@@ -2,32 +2,33 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtline.days import ALL_DAYS, DayRange
-from courtline.operators.joins import having_keys, lacking_keys, newer_than
+from courtline.operators.joins import having_keys
 from courtline.runtime.scratch import small_table
 from courtline.sources.versions import VERSION, Versions
 
 MONTH = "stored_month"
 REMOVED = "stored_removal"
+FOLD_AFTER = 16
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """A table's schema, the versions that hold its rows, and those that supersede older rows."""
+class _Part(NamedTuple):
+    """A version folder: whether it supersedes older rows, and how many small writes it holds."""
 
-    schema: StructType
-    parts: tuple[int, ...] = ()
-    patches: tuple[int, ...] = ()
+    number: int
+    supersedes: bool
+    writes: int
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one row per value of ``keys``.
+    """A stored table with one row per value of ``keys``, in which null equals null.
 
     Each write adds a version folder that holds only the rows handed to it, so its cost follows
     the change and not the table. With a ``date_column`` the files are laid out by month and sorted
@@ -40,12 +41,12 @@ class Table:
     date_column: str | None = None
 
     def exists(self) -> bool:
-        return self._stored() is not None
+        return self._versions.latest() is not None
 
     def create_like(self, rows: DataFrame) -> None:
         """Create the table, empty and with the columns of ``rows``, unless it exists."""
         if not self.exists():
-            self._publish(self._versions.next_number(), _Contents(_nullable(rows.schema)))
+            self._publish(self._versions.next_number(), rows.schema, [])
 
     def fill_if_absent(self, build: Callable[[], DataFrame]) -> None:
         """Create the table from the rows that ``build`` gives, unless it exists."""
@@ -54,18 +55,10 @@ class Table:
 
     def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        contents = self._stored()
-        if contents is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        if not contents.parts:
-            return small_table(self.spark, [], contents.schema)
-        rows = self._within(self._scan(contents.schema, contents.parts), days)
-        if contents.patches:
-            superseded = self._scan(contents.schema, contents.patches).selectExpr(
-                *self.keys, f"{VERSION} - 1 AS {VERSION}"
-            )
-            rows = newer_than(rows.where(F.isnull(REMOVED)), superseded, self.keys, [VERSION])
-        return rows.select(*contents.schema.names)
+        schema, parts = self._stored()
+        if not parts:
+            return small_table(self.spark, [], schema)
+        return self._newest(schema, parts, days).where(F.isnull(REMOVED)).select(schema.names)
 
     def replace(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Make ``rows`` the whole table, or all that it holds for ``days``."""
@@ -73,7 +66,7 @@ class Table:
             self.upsert(rows, remove=self.read(days))
             return
         number = self._write(rows)
-        self._publish(number, _Contents(_nullable(rows.schema), (number,)))
+        self._publish(number, rows.schema, [_Part(number, supersedes=False, writes=0)])
 
     def append(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
         """Add, by column name, the rows whose key is not stored yet, and return them.
@@ -81,22 +74,22 @@ class Table:
         Where the key fixes a row's date, pass the ``days`` of the rows to compare with those only.
         """
         self.create_like(rows)
-        old = self._stored()
-        number = self._write(_conform(lacking_keys(rows, self.read(days), self.keys), old.schema))
-        self._publish(number, _Contents(old.schema, (*old.parts, number), old.patches))
-        return self._scan(old.schema, [number]).select(*old.schema.names)
+        schema, parts = self._stored()
+        number = self._write(_conform(self._unmatched(rows, self.read(days)), schema))
+        part = _Part(number, supersedes=False, writes=1)
+        self._publish_and_fold(schema, [*parts, part])
+        return self._scan(schema, [part]).select(schema.names)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Store ``rows`` in place of those with the same keys, and of those keyed in ``remove``."""
         self.create_like(rows)
-        old = self._stored()
-        change = _conform(rows, old.schema)
+        schema, parts = self._stored()
+        change = _conform(rows, schema)
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias(REMOVED))
             change = change.unionByName(removals, allowMissingColumns=True)
-        number = self._write(change)
-        patches = (*old.patches, number) if old.parts else ()
-        self._publish(number, _Contents(old.schema, (*old.parts, number), patches))
+        part = _Part(self._write(change), supersedes=bool(parts), writes=1)
+        self._publish_and_fold(schema, [*parts, part])
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Store ``rows`` in place of all rows of ``days`` that match a row of ``groups``."""
@@ -104,23 +97,35 @@ class Table:
         self.upsert(rows, remove=having_keys(self.read(days), groups, groups.columns))
 
     def compact(self) -> None:
-        """Fold all appends and upserts into one version, to keep reading cheap."""
+        """Rewrite the whole table as one version, which any Parquet reader can use as it is."""
         self.replace(self.read())
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def _stored(self) -> _Contents | None:
+    def _stored(self) -> tuple[StructType, list[_Part]]:
         latest = self._versions.latest()
         if latest is None:
-            return None
+            raise FileNotFoundError(f"there is no table at {self.path}")
         _, manifest = latest
-        schema = StructType.fromJson(manifest["schema"])
-        return _Contents(schema, tuple(manifest["parts"]), tuple(manifest["patches"]))
+        return StructType.fromJson(manifest["schema"]), [_Part(**p) for p in manifest["parts"]]
+
+    def _publish(self, number: int, schema: StructType, parts: Sequence[_Part]) -> None:
+        nullable = StructType([StructField(field.name, field.dataType) for field in schema])
+        manifest = {"schema": nullable.jsonValue(), "parts": [part._asdict() for part in parts]}
+        self._versions.publish(number, manifest)
 
-    def _publish(self, number: int, contents: _Contents) -> None:
-        self._versions.publish(number, {**vars(contents), "schema": contents.schema.jsonValue()})
+    def _publish_and_fold(self, schema: StructType, parts: list[_Part]) -> None:
+        """Publish the last part. A run of like parts then becomes one, so that a table written
+        every minute is still read from a few dozen folders and no row is rewritten often.
+        """
+        self._publish(parts[-1].number, schema, parts)
+        older, run = parts[:-FOLD_AFTER], parts[-FOLD_AFTER:]
+        if len(run) == FOLD_AFTER and run[0].writes == run[-1].writes:
+            number = self._write(self._newest(schema, run).select(*schema.names, REMOVED))
+            folded = _Part(number, any(p.supersedes for p in run), sum(p.writes for p in run))
+            self._publish_and_fold(schema, [*older, folded])
 
     def _write(self, rows: DataFrame) -> int:
         number = self._versions.next_number()
@@ -135,14 +140,31 @@ class Table:
         writer.parquet(self._versions.path(number))
         return number
 
-    def _scan(self, schema: StructType, numbers: Sequence[int]) -> DataFrame:
+    def _newest(
+        self, schema: StructType, parts: Sequence[_Part], days: DayRange = ALL_DAYS
+    ) -> DataFrame:
+        """The rows and removals of the parts that no later one of them supersedes."""
+        rows = self._scan(schema, parts, days)
+        patches = [part for part in parts if part.supersedes]
+        if not patches:
+            return rows
+        # Unless the date is part of the key, a patch may have moved a row to any other day.
+        later = self._scan(schema, patches, days if self.date_column in self.keys else ALL_DAYS)
+        return self._unmatched(rows, later, f"theirs.{VERSION} > ours.{VERSION}")
+
+    def _unmatched(self, rows: DataFrame, other: DataFrame, *conditions: str) -> DataFrame:
+        same_key = [f"ours.`{key}` <=> theirs.`{key}`" for key in self.keys]
+        match = F.expr(" AND ".join([*same_key, *conditions]))
+        return rows.alias("ours").join(other.alias("theirs"), match, "left_anti")
+
+    def _scan(
+        self, schema: StructType, parts: Sequence[_Part], days: DayRange = ALL_DAYS
+    ) -> DataFrame:
         stored = StructType(list(schema)).add(REMOVED, "boolean").add(VERSION, "integer")
         if self.date_column:
             stored.add(MONTH, "date")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*map(self._versions.path, numbers))
-
-    def _within(self, rows: DataFrame, days: DayRange) -> DataFrame:
+        rows = reader.parquet(*(self._versions.path(part.number) for part in parts))
         if days == ALL_DAYS:
             return rows
         if self.date_column is None:
@@ -151,10 +173,6 @@ class Table:
         return rows.where(months.covers(MONTH) & days.covers(self.date_column))
 
 
-def _nullable(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, field.dataType) for field in schema])
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)

@@ -31,7 +31,7 @@ def stream_player_form(
 
     def handle(batch: DataFrame) -> None:
         lines.upsert(news(lines, batch, ["loaded_at"]))
-        players = batch.select("player_id").distinct()
+        players = batch.select("player_id")
         form.replace_groups(players, form_of(having_keys(lines.read(), players, ["player_id"])))
 
     pace.run(loads, store, "player_form", handle)

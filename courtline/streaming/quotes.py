@@ -69,8 +69,7 @@ def stream_hourly_quote_activity(
     def handle(batch: DataFrame) -> None:
         days = DayRange.spanning(batch, "quote_ts")
         seen.append(batch.distinct(), days)
-        hours = batch.select(*activity.keys).distinct()
-        activity.upsert(_activity(having_keys(seen.read(days), hours, activity.keys)))
+        activity.upsert(_activity(having_keys(seen.read(days), batch, activity.keys)))
 
     pace.run(quotes, store, "quote_activity", handle)
     return activity.read()

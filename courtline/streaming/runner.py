@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from courtline.days import ALL_DAYS, DayRange
-from courtline.operators.joins import having_keys, newer_than
+from courtline.operators.joins import having_keys
 from courtline.operators.ranking import latest_per_key
 from courtline.plans.league import League
 from courtline.runtime.scratch import cached
@@ -58,5 +58,11 @@ def news(
     table: Table, batch: DataFrame, order: Sequence[str], days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Per key of the table, the batch's last row, if it comes after the stored one."""
+    place = f"struct({', '.join(order)})"
     stored = having_keys(table.read(days), batch, table.keys)
-    return newer_than(latest_per_key(batch, table.keys, order), stored, table.keys, order)
+    return (
+        latest_per_key(batch, table.keys, order)
+        .join(stored.selectExpr(*table.keys, f"{place} AS _stored"), list(table.keys), "left")
+        .where(f"_stored IS NULL OR {place} > _stored")
+        .select(batch.columns)
+    )

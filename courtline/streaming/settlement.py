@@ -72,10 +72,10 @@ def _settle_batch(store: Warehouse, batch: DataFrame) -> None:
         days = DayRange.spanning(touched)
 
         def with_changes(table: Table, changes: DataFrame) -> DataFrame:
-            stored = having_keys(table.read(days), touched.distinct(), PLAYER_DAY)
+            stored = having_keys(table.read(days), touched, PLAYER_DAY)
             return lacking_keys(stored, changes, table.keys).unionByName(changes)
 
         outcomes = _outcomes(with_changes(bets, new_bets), with_changes(lines, new_lines))
-        store.live_outcomes.replace_groups(touched.distinct(), outcomes, days)
+        store.live_outcomes.replace_groups(touched, outcomes, days)
         record_accuracy(store.live_outcomes, store.live_accuracy, days)
         concurrently(store.spark, lambda: bets.upsert(new_bets), lambda: lines.upsert(new_lines))
