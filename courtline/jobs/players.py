@@ -12,7 +12,8 @@ from courtline.plans.games import attach_opponent, join_same_day_result, played_
 from courtline.plans.league import League
 from courtline.plans.names import name_directory
 from courtline.plans.quotes import HAS_LINE, latest_quote_per_day
-from courtline.plans.slates import slate_form
+from courtline.plans.slates import expected_rosters, slate_form
+from courtline.sources.result_sets import SCOREBOARDS, matchups
 from courtline.stats import (
     BET_STATS,
     GAME_ORDER,
@@ -103,6 +104,18 @@ def team_opponent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_opponent(League(spark, data_dir).team_lines)
 
 
+def slate_from_scoreboards(
+    spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Who is due to play in each scoreboard game, going by the team they last played for.
+
+    The rows have the columns of ``slate_rosters`` and can stand in where no roster was delivered.
+    """
+    league = League(spark, data_dir)
+    games = matchups(league.fetches(SCOREBOARDS, days))
+    return expected_rosters(games, league.played, league.team_lines)
+
+
 def slate_context(spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS) -> DataFrame:
     """Every player on a slate with the latest own, team and opponent form before that day."""
     return slate_form(League(spark, data_dir), days, with_own_team=True).select(
@@ -113,6 +126,6 @@ def slate_context(spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DA
         "player_key",
         "last_game_id",
         *packed_form(REGRESSOR_STATS),
-        *packed_form(["pts"], "_team"),
-        *packed_form(OPPONENT_STATS, "_opponent"),
+        *packed_form(["pts"], "_team", optional=True),
+        *packed_form(OPPONENT_STATS, "_opponent", optional=True),
     )

@@ -130,9 +130,16 @@ def with_next_game(games: DataFrame, timeline: Timeline, columns: Sequence[str])
     return timeline.with_neighbours(games, add_next, after=1)
 
 
-def packed_form(stats: Sequence[str], suffix: str = "") -> list[Column]:
-    """Each stat's three features as one array, ``<stat>_form``, for compact results."""
-    return [
-        F.expr(f"array({', '.join(form_columns([stat], suffix))}) AS {stat}_form{suffix}")
-        for stat in stats
-    ]
+def packed_form(stats: Sequence[str], suffix: str = "", optional: bool = False) -> list[Column]:
+    """Each stat's three features as one array, ``<stat>_form``, for compact results.
+
+    Where ``optional`` form is missing the array itself is null.
+    """
+    packed = []
+    for stat in stats:
+        features = ", ".join(form_columns([stat], suffix))
+        array = f"array({features})"
+        if optional:
+            array = f"if(coalesce({features}) IS NULL, null, {array})"
+        packed.append(F.expr(f"{array} AS {stat}_form{suffix}"))
+    return packed

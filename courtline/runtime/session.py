@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The JVM never compiles longer methods, which projections of 60 features would fuse into.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column slows down building wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mapping is enough for names and spares each executor loading ICU's.

@@ -17,7 +17,7 @@ from courtline.runtime.threads import concurrently
 from courtline.sources.warehouse import Warehouse
 from courtline.stats import PLAYER_DAY, QUOTE, QUOTE_ORDER
 from courtline.streaming.runner import CATCH_UP, Pace, news
-from courtline.training.regression import stored_ridge_model
+from courtline.training.regression import RegressionStudy
 
 
 def stream_closing_quotes(
@@ -85,7 +85,7 @@ def stream_score_quotes(
     league, store = League(spark, data_dir), Warehouse(spark, warehouse)
     model, slate = concurrently(
         spark,
-        lambda: stored_ridge_model(league, store),
+        lambda: RegressionStudy(league).load(store, ["ridge"])["ridge"],
         lambda: quotable_slate(slate_form(league)),
     )
     predicted = score(slate, model, "prediction").select(*PLAYER_DAY, "player_id", "prediction")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtline.ml import linear
 from courtline.ml.bundle import PREDICTIONS, REGRESSORS
-from courtline.ml.effort import Effort
-from courtline.ml.learners import BoostedRegressor
+from courtline.ml.effort import LIGHT, Effort
 from courtline.ml.models import LinearModel, Model
 from courtline.ml.selection import select_regression_inputs
 from courtline.ml.store import has_model, load_model, save_model
@@ -19,7 +18,7 @@ from courtline.plans.league import League
 from courtline.plans.training import regression_table
 from courtline.runtime.reporting import log
 from courtline.runtime.scratch import materialize, small_table
-from courtline.runtime.threads import concurrently, map_concurrently
+from courtline.runtime.threads import map_concurrently
 from courtline.sources.warehouse import Warehouse
 from courtline.stats import BOOSTED_INPUTS, MARKET_STATS, PLAYER_GAME
 
@@ -44,25 +43,38 @@ def store_models(store: Warehouse, entries: Sequence[tuple[str, str, Model, Qual
 class RegressionStudy:
     """One market's training table and the models that can be fitted on its training rows."""
 
-    def __init__(self, league: League, market: str = "points"):
+    def __init__(self, league: League, market: str = "points", effort: Effort = LIGHT):
+        self.league = league
         self.market = market
+        self.effort = effort
         self.target = MARKET_STATS[market]
-        self.table = regression_table(league)
-        self.train = splits.train_rows(self.table)
-        self.test = splits.holdout_rows(self.table)
 
     @cached_property
-    def selected_inputs(self) -> list[str]:
-        return select_regression_inputs(self.train, self.target)
+    def table(self) -> DataFrame:
+        return regression_table(self.league)
 
-    def fit_linear(self) -> LinearModel:
-        return linear.fit_linear(self.train, self.selected_inputs, self.target)
+    @property
+    def train(self) -> DataFrame:
+        return splits.train_rows(self.table)
 
-    def fit_ridge(self) -> LinearModel:
-        return linear.fit_ridge(self.train, self.selected_inputs, self.target)
+    @property
+    def test(self) -> DataFrame:
+        return splits.holdout_rows(self.table)
 
-    def fit_boosted(self, learner: BoostedRegressor) -> Model:
-        return learner.fit(self.train, BOOSTED_INPUTS, self.target)
+    @cached_property
+    def selected_inputs(self) -> list[str]:
+        return select_regression_inputs(self.train, self.target)
+
+    def fit(self, names: Sequence[str] = REGRESSORS) -> dict[str, Model]:
+        """Fit any of the models ``linear``, ``ridge`` and ``boosted``, side by side."""
+        train, target = self.train, self.target
+        fits = {
+            "linear": lambda: linear.fit_linear(train, self.selected_inputs, target),
+            "ridge": lambda: linear.fit_ridge(train, self.selected_inputs, target),
+            "boosted": lambda: self.effort.regressor.fit(train, BOOSTED_INPUTS, target),
+        }
+        models = map_concurrently(self.league.spark, lambda name: fits[name](), names)
+        return dict(zip(names, models))
 
     def store(self, store: Warehouse, models: Mapping[str, Model]) -> dict[str, Quality]:
         """Measure the named models on the test rows and store them with the result."""
@@ -73,14 +85,13 @@ class RegressionStudy:
         store_models(store, [(self.market, name, models[name], qualities[name]) for name in models])
         return qualities
 
-    def fit_base_models(
-        self, store: Warehouse, effort: Effort, names: Sequence[str] = REGRESSORS
-    ) -> dict[str, Model]:
-        """Fit and store the linear and the boosted model, or those of them in ``names``."""
-        fits = {"linear": self.fit_linear, "boosted": lambda: self.fit_boosted(effort.regressor)}
-        models = dict(zip(names, concurrently(store.spark, *(fits[name] for name in names))))
-        self.store(store, models)
-        return models
+    def load(self, store: Warehouse, names: Sequence[str] = REGRESSORS) -> dict[str, Model]:
+        """The named models from the warehouse; any that it lacks is fitted and stored first."""
+        spark = store.spark
+        paths = {name: store.model_path(self.market, name) for name in names}
+        if missing := [name for name, path in paths.items() if not has_model(spark, path)]:
+            self.store(store, self.fit(missing))
+        return dict(zip(paths, map_concurrently(spark, partial(load_model, spark), paths.values())))
 
     def fit_blend(
         self, store: Warehouse, base_models: Mapping[str, Model]
@@ -103,23 +114,3 @@ class RegressionStudy:
     def _quality(self, scored: DataFrame, prediction: str) -> Quality:
         measured = regression_metrics(scored, prediction, self.target).first()
         return Quality(measured.r2, measured.mse)
-
-
-def stored_base_models(
-    league: League, store: Warehouse, market: str, effort: Effort
-) -> dict[str, Model]:
-    """Load the market's linear and boosted models, first training any that is not stored."""
-    spark = store.spark
-    paths = {name: store.model_path(market, name) for name in REGRESSORS}
-    if missing := [name for name, path in paths.items() if not has_model(spark, path)]:
-        RegressionStudy(league, market).fit_base_models(store, effort, missing)
-    return dict(zip(paths, map_concurrently(spark, partial(load_model, spark), paths.values())))
-
-
-def stored_ridge_model(league: League, store: Warehouse, market: str = "points") -> Model:
-    """Load the market's ridge model, first training it if it is not stored."""
-    path = store.model_path(market, "ridge")
-    if not has_model(store.spark, path):
-        study = RegressionStudy(league, market)
-        study.store(store, {"ridge": study.fit_ridge()})
-    return load_model(store.spark, path)
