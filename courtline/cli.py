@@ -6,11 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from courtline.catalog import all_jobs
 from courtline.days import DayRange
 from courtline.ml.effort import EFFORTS, FULL, Effort
 from courtline.runtime.reporting import log
 from courtline.runtime.session import build_session
+from courtline.sources.inputs import CATALOG_PREFIX
 from courtline.sources.warehouse import Warehouse
 from courtline.stats import MARKET_STATS
 from courtline.streaming.runner import Pace
@@ -56,8 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--output", help="new folder for the result; else a preview is shown")
+        command.add_argument("data_dir", help="folder of the input tables, or catalog:<database>")
+        command.add_argument("--output", help="new Parquet folder, or catalog:<table> to append to")
         for option in list(inspect.signature(job).parameters)[2:]:
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
@@ -80,8 +83,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             store.tables[name].compact()
         return
     output = options.pop("output")
-    result = all_jobs()[command](spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
+    deliver(all_jobs()[command](spark, **options), output)
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
         result.show()
+    elif output.startswith(CATALOG_PREFIX):
+        result.write.saveAsTable(output.removeprefix(CATALOG_PREFIX), mode="append")
+    else:
+        result.write.parquet(output)

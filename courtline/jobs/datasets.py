@@ -13,7 +13,7 @@ from courtline.operators.information import mutual_information, rank_features
 from courtline.operators.scaling import impute_mean, standardize
 from courtline.plans.league import League
 from courtline.plans.quotes import HAS_LINE, IS_COMPLETE, typed_quotes
-from courtline.plans.training import labelled_table, regression_table
+from courtline.plans.training_tables import labelled_table, regression_table
 from courtline.runtime.reporting import log, report_counts
 from courtline.runtime.scratch import materialize, small_table
 from courtline.runtime.threads import concurrently

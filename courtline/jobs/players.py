@@ -8,7 +8,7 @@ from courtline.functions.betting import market_stat
 from courtline.operators.form import SEASON, packed_form, with_next_game
 from courtline.operators.joins import asof_join, having_keys, lacking_keys
 from courtline.operators.ranking import last_n_per_key
-from courtline.plans.games import attach_opponent, join_same_day_result, played_games, with_season
+from courtline.plans.games import attach_opponent, join_same_day_result, with_season
 from courtline.plans.league import League
 from courtline.plans.names import name_directory
 from courtline.plans.quotes import HAS_LINE, latest_quote_per_day
@@ -90,10 +90,7 @@ def next_game_links(spark: SparkSession, data_dir: str) -> DataFrame:
     league = League(spark, data_dir)
     closing = latest_quote_per_day(league.quotes("points").where(HAS_LINE))
     lines = join_same_day_result(closing, league.keyed(league.played), PLAYER_GAME)
-    loads = league.table("player_games").join(
-        lines.select(*PLAYER_GAME, "line"), list(PLAYER_GAME), "left"
-    )
-    games = played_games(loads, league.player_timeline)
+    games = league.careers_with(lines.select(*PLAYER_GAME, "line"), PLAYER_GAME)
     return with_next_game(games, league.player_timeline, ["game_id", "game_date", "line"]).select(
         *PLAYER_GAME, "game_date", "pts", "next_game_id", "next_game_date", "line", "next_line"
     )

@@ -8,7 +8,8 @@ WITH lines AS (
   FROM (SELECT *, replace(mins, '.000000', '') AS clock FROM player_lines)
   WHERE game_date IS NOT NULL AND regexp_full_match(clock, '\d+:\d+')
 ), cells AS (
-  SELECT *, coalesce(amount, avg(amount) FILTER (split = 'train') OVER (PARTITION BY stat)) AS filled
+  SELECT *,
+         coalesce(amount, avg(amount) FILTER (split = 'train') OVER (PARTITION BY stat)) AS filled
   FROM lines UNPIVOT INCLUDE NULLS (amount FOR stat IN (* EXCLUDE (game_id, player_id, split)))
 )
 FROM (

@@ -1,12 +1,12 @@
 -- uses: closing_offers, day_results, played_games, player_form
 WITH settled AS (
   FROM closing_offers JOIN day_results USING (market, player_key, game_date) WHERE market = 'points'
+), game_days AS (
+  SELECT player_id, game_date, max(game_id) AS prior_game_id FROM played_games GROUP BY ALL
 ), with_prior AS (
-  SELECT DISTINCT ON (settled.player_key, settled.game_date)
-         settled.*, earlier.game_id AS prior_game_id
-  FROM settled JOIN played_games AS earlier
-    ON earlier.player_id = settled.player_id AND earlier.game_date < settled.game_date
-  ORDER BY earlier.game_date DESC, earlier.game_id DESC
+  SELECT settled.*, prior_game_id
+  FROM settled ASOF JOIN game_days
+    ON settled.player_id = game_days.player_id AND settled.game_date > game_days.game_date
 ), form AS (
   SELECT * RENAME (game_id AS prior_game_id) FROM player_form WHERE moment = 'form_after'
 )

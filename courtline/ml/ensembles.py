@@ -9,10 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.ml.batches import training_partitions
-from courtline.ml.learners import LABEL, BoostedClassifier, Classifier, Forest, Logistic
+from courtline.ml.learners import (
+    LABEL,
+    BoostedClassifier,
+    Classifier,
+    Forest,
+    Logistic,
+    content_draw,
+)
 from courtline.ml.logistic import Problem, fit_logistics
 from courtline.ml.models import CalibratedModel, Model, NoModel, StackedModel
-from courtline.operators.splits import FOLDS, block_bounds, random_share
+from courtline.operators.splits import FOLDS, block_bounds
 from courtline.operators.timeline import running_sums
 from courtline.runtime.scratch import cached
 from courtline.runtime.threads import map_concurrently
@@ -29,7 +36,7 @@ class Stack(Classifier):
     def fit_each(
         self, rows: DataFrame, inputs: Sequence[str], subsets: Sequence[Column]
     ) -> list[Model]:
-        rows = rows.withColumn("_stack_fold", F.floor(self.folds * random_share(inputs)))
+        rows = rows.withColumn("_stack_fold", F.floor(self.folds * content_draw(inputs)))
         cells = [(index, fold) for index in range(len(subsets)) for fold in range(self.folds)]
         without_fold = [subsets[index] & F.expr(f"_stack_fold != {fold}") for index, fold in cells]
         fitted = map_concurrently(
@@ -38,14 +45,15 @@ class Stack(Classifier):
             [self.forest, self.boosted],
         )
         bases = list(zip(*fitted))
-        on_all_rows, per_fold = bases[: len(subsets)], bases[len(subsets) :]
-
-        out_of_fold = [
-            StackedModel(inputs, pair, NoModel())
-            .with_base_chances(rows.where(subsets[index]).where(f"_stack_fold = {fold}"))
-            .selectExpr(f"{index} AS subset", *StackedModel.BASE_CHANCES, LABEL)
-            for (index, fold), pair in zip(cells, per_fold)
-        ]
+        on_all_rows, per_fold = bases[: len(subsets)], dict(zip(cells, bases[len(subsets) :]))
+
+        def chances_on_fold(cell: tuple[int, int]) -> DataFrame:
+            index, fold = cell
+            unseen = rows.where(subsets[index]).where(f"_stack_fold = {fold}")
+            scored = StackedModel(inputs, per_fold[cell], NoModel()).with_base_chances(unseen)
+            return scored.selectExpr(f"{index} AS subset", *StackedModel.BASE_CHANCES, LABEL)
+
+        out_of_fold = map_concurrently(rows.sparkSession, chances_on_fold, cells)
         tops = Logistic().fit_each(
             _gathered(out_of_fold, rows.count() * len(subsets)),
             StackedModel.BASE_CHANCES,

@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 
 from courtline.ml.batches import training_partitions
 from courtline.ml.logistic import Problem, fit_logistics
-from courtline.ml.models import Model, NoModel, TreeModel, feature_vector
-from courtline.operators.splits import SEED
+from courtline.ml.mllib import Ensemble
+from courtline.ml.models import (
+    FEATURES,
+    TREE_OUTPUT,
+    Model,
+    NoModel,
+    TreeClassifier,
+    TreeModel,
+    feature_vector,
+)
+from courtline.operators.splits import SEED, random_share
 from courtline.runtime.scratch import cached, shared_folder
 from courtline.runtime.threads import map_concurrently
 
@@ -48,6 +57,11 @@ class Logistic(Classifier):
         return [solution.model for solution in fit_logistics(rows, problems, self.penalty)]
 
 
+def content_draw(inputs: Sequence[str]) -> Column:
+    """A draw from [0, 1) by the row's inputs, cut to single precision so that noise is ignored."""
+    return random_share([F.expr(f"float(`{name}`)") for name in inputs])
+
+
 @contextmanager
 def tree_examples(
     rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str
@@ -59,8 +73,10 @@ def tree_examples(
     """
     spark = rows.sparkSession
     shared_folder(spark)
+    width = {"ml_attr": {"num_attrs": len(inputs)}}
+    vector = feature_vector(inputs).alias(FEATURES, metadata=width)
     laid_out = (
-        rows.select(feature_vector(inputs), label, *extra, F.xxhash64(*inputs).alias("_content"))
+        rows.select(vector, label, *extra, content_draw(inputs).alias("_content"))
         .repartition(training_partitions(spark, rows.count()), "_content")
         .sortWithinPartitions("_content", "label", *extra)
     )
@@ -68,7 +84,7 @@ def tree_examples(
         yield examples
 
 
-class _TreeClassifier(Classifier):
+class _TreeLearner(Classifier):
     @abstractmethod
     def estimator(self) -> Estimator:
         """The MLlib estimator with this learner's settings."""
@@ -79,6 +95,8 @@ class _TreeClassifier(Classifier):
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
         members = {f"_in_{index}": subset for index, subset in enumerate(subsets)}
+        only_chances = self.estimator().setRawPredictionCol("").setPredictionCol("")
+        grow = Ensemble.fitter(only_chances.setProbabilityCol(TREE_OUTPUT))
         with tree_examples(rows.withColumns(members), inputs, label, *members) as examples:
             has_both = examples.selectExpr(
                 *(f"any({m} AND label = 0) AND any({m} AND label = 1) AS {m}" for m in members)
@@ -87,13 +105,13 @@ class _TreeClassifier(Classifier):
             def fit(member: str) -> Model:
                 if not has_both[member]:
                     return NoModel(tuple(inputs))
-                return TreeModel(tuple(inputs), self.estimator().fit(examples.where(member)))
+                return TreeClassifier(tuple(inputs), grow(examples.where(member)))
 
             return map_concurrently(rows.sparkSession, fit, members)
 
 
 @dataclass(frozen=True)
-class Forest(_TreeClassifier):
+class Forest(_TreeLearner):
     """A random forest. Beating a line is mostly luck, so leaves are kept too large to fit it."""
 
     trees: int = 150
@@ -110,7 +128,7 @@ class Forest(_TreeClassifier):
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(_TreeClassifier):
+class BoostedClassifier(_TreeLearner):
     """Gradient-boosted trees under log loss."""
 
     trees: int = 200
@@ -148,6 +166,7 @@ class BoostedRegressor:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
             weightCol=WEIGHT,
+            predictionCol=TREE_OUTPUT,
             seed=SEED,
         )
 
@@ -156,4 +175,4 @@ class BoostedRegressor:
         with tree_examples(rows, inputs, label, WEIGHT) as examples:
             if examples.isEmpty():
                 return NoModel(tuple(inputs))
-            return TreeModel(tuple(inputs), self.estimator().fit(examples))
+            return TreeModel(tuple(inputs), Ensemble.fitter(self.estimator())(examples))

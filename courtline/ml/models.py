@@ -4,23 +4,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PredictionModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.numbers import sql_double
+from courtline.ml.mllib import Ensemble
 
 FEATURES = "features"
+TREE_OUTPUT = "tree_output"
 LEAST_CHANCE = 1e-6
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:
     """The inputs as an MLlib vector, in the given order."""
     values = ", ".join(f"coalesce(double(`{name}`), 0d)" for name in inputs)
-    size = {"ml_attr": {"num_attrs": len(inputs)}}
-    return array_to_vector(F.expr(f"array({values})")).alias(FEATURES, metadata=size)
+    return array_to_vector(F.expr(f"array({values})"))
 
 
 class Model(ABC):
@@ -92,28 +91,23 @@ class TreeModel(Model):
     """An MLlib tree ensemble and the names of its vector's entries, in training order."""
 
     inputs: Sequence[str]
-    ensemble: PredictionModel
+    ensemble: Ensemble
 
     def __post_init__(self):
-        if self.ensemble.numFeatures != len(self.inputs):
+        if self.ensemble.input_count != len(self.inputs):
             raise ValueError(f"the trees were not trained on the inputs {list(self.inputs)}")
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        examples = rows.select("*", feature_vector(self.inputs))
-        ensemble = self.ensemble
-        if not isinstance(ensemble, ProbabilisticClassificationModel):
-            return ensemble.transform(examples, {ensemble.predictionCol: output}).drop(FEATURES)
-        only_chances = {
-            ensemble.probabilityCol: output,
-            ensemble.rawPredictionCol: "",
-            ensemble.predictionCol: "",
-        }
-        scored = ensemble.transform(examples, only_chances).drop(FEATURES)
-        return scored.withColumn(output, vector_to_array(F.col(output))[1])
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the impurity that the trees' splits remove."""
-        return dict(zip(self.inputs, self.ensemble.featureImportances.toArray().tolist()))
+        scored = self.ensemble.transform(rows.withColumn(FEATURES, feature_vector(self.inputs)))
+        return scored.drop(FEATURES).withColumnRenamed(TREE_OUTPUT, output)
+
+
+@dataclass(frozen=True)
+class TreeClassifier(TreeModel):
+    """Trees that give a chance for each of the two outcomes."""
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        return super().predict(rows, output).withColumn(output, F.get(vector_to_array(output), 1))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,17 @@
 """Tuning the boosted regressor by random search over expanding folds in time."""
 
 import random
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from operator import attrgetter
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.ml.learners import WEIGHT, BoostedRegressor, tree_examples
+from courtline.ml.mllib import Ensemble
 from courtline.operators.splits import SEED, Chronology, expanding_windows
 from courtline.runtime.threads import map_concurrently
 
@@ -47,9 +48,8 @@ def random_search(
     Boosting only ever adds trees, so candidates that differ in nothing but their number share one
     fit per fold, which is scored after each tree.
     """
-    most_trees = defaultdict(int)
-    for candidate in candidates:
-        most_trees[_family(candidate)] = max(most_trees[_family(candidate)], candidate.trees)
+    longest = {_family(each): each for each in sorted(candidates, key=attrgetter("trees"))}
+    fitters = {family: Ensemble.fitter(learner.estimator()) for family, learner in longest.items()}
     windows = expanding_windows(Chronology(rows, order))
     label = F.col(target).cast("double").alias("label")
 
@@ -61,12 +61,12 @@ def random_search(
         def r2_after_each_tree(cell: tuple[BoostedRegressor, int]) -> list[float]:
             family, fold = cell
             train, test = windows[fold]
-            trees = replace(family, trees=most_trees[family]).estimator().fit(examples.where(train))
+            trees = fitters[family](examples.where(train))
             unweighted = examples.where(test).withColumn(WEIGHT, F.lit(1.0))
-            errors = trees.evaluateEachIteration(unweighted, "squared")
+            errors = trees.errors_after_each_tree(unweighted)
             return [1 - error / variances[fold] for error in errors]
 
-        cells = list(product(most_trees, folds))
+        cells = list(product(fitters, folds))
         curves = dict(zip(cells, map_concurrently(rows.sparkSession, r2_after_each_tree, cells)))
 
     trials = [

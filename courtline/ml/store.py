@@ -4,13 +4,11 @@ from collections.abc import Mapping
 from dataclasses import fields, is_dataclass
 from typing import Any
 
-from pyspark.ml import PredictionModel
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from courtline.ml import models
 from courtline.ml.bundle import Bundle, Strategy
+from courtline.ml.mllib import Ensemble
 from courtline.runtime.threads import map_concurrently
 from courtline.sources.versions import Versions
 
@@ -23,11 +21,9 @@ STORABLE = {
         models.LinearModel,
         models.LogisticModel,
         models.TreeModel,
+        models.TreeClassifier,
         models.StackedModel,
         models.CalibratedModel,
-        GBTClassificationModel,
-        GBTRegressionModel,
-        RandomForestClassificationModel,
     )
 }
 
@@ -42,14 +38,14 @@ def save_model(
     """Store a new version of a model or bundle, with details such as its metrics."""
     versions = Versions(spark, path)
     number = versions.next_number()
-    ensembles: list[PredictionModel] = []
+    ensembles: list[Ensemble] = []
     description = _describe(model, ensembles)
     map_concurrently(
         spark,
         lambda index: ensembles[index].save(f"{versions.path(number)}/trees-{index}"),
         range(len(ensembles)),
     )
-    kinds = [type(ensemble).__name__ for ensemble in ensembles]
+    kinds = [ensemble.kind for ensemble in ensembles]
     versions.publish(number, {"model": description, "ensembles": kinds, "details": details})
 
 
@@ -59,7 +55,7 @@ def load_model(spark: SparkSession, path: str) -> models.Model | Bundle:
     kinds = manifest["ensembles"]
     ensembles = map_concurrently(
         spark,
-        lambda index: STORABLE[kinds[index]].load(f"{folder}/trees-{index}"),
+        lambda index: Ensemble.load(spark, kinds[index], f"{folder}/trees-{index}"),
         range(len(kinds)),
     )
     return _rebuild(manifest["model"], ensembles)
@@ -79,9 +75,9 @@ def _newest(spark: SparkSession, path: str) -> tuple[str, dict]:
     return versions.path(number), manifest
 
 
-def _describe(value: Any, ensembles: list[PredictionModel]) -> Any:
+def _describe(value: Any, ensembles: list[Ensemble]) -> Any:
     """``value`` as JSON data; tree ensembles are added to ``ensembles`` and named by position."""
-    if isinstance(value, PredictionModel):
+    if isinstance(value, Ensemble):
         ensembles.append(value)
         return {"@ensemble": len(ensembles) - 1}
     if is_dataclass(value):
@@ -94,7 +90,7 @@ def _describe(value: Any, ensembles: list[PredictionModel]) -> Any:
     return value
 
 
-def _rebuild(data: Any, ensembles: list[PredictionModel]) -> Any:
+def _rebuild(data: Any, ensembles: list[Ensemble]) -> Any:
     if isinstance(data, list):
         return tuple(_rebuild(part, ensembles) for part in data)
     if not isinstance(data, dict):

@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from courtline.functions.names import HEADER_RENAMES, HEADER_SPELLINGS
 
@@ -16,6 +16,13 @@ def normalize_columns(rows: DataFrame, renames: Mapping[str, str] = HEADER_RENAM
     return rows.toDF(*(renames.get(name, name) for name in names))
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, found by name and cast to its types."""
+    return rows.selectExpr(
+        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    )
+
+
 def suffixed(columns: Sequence[str], suffix: str) -> list[str]:
     """Arguments for ``selectExpr`` that append a suffix to each column's name."""
     return [f"`{column}` AS `{column}{suffix}`" for column in columns]

@@ -23,13 +23,18 @@ def rolling_mean(
     games: DataFrame, timeline: Timeline, stats: Sequence[str], include_current: bool = False
 ) -> DataFrame:
     """Add ``<stat>_three_gm_avg``, across seasons; null unless all three games exist."""
-    newest = 0 if include_current else -1
+    frame = f"ROWS BETWEEN {RECENT_GAMES} PRECEDING AND 1 PRECEDING"
+    if include_current:
+        frame = f"ROWS {RECENT_GAMES - 1} PRECEDING"
 
     def add_means(rows: DataFrame, within: Timeline) -> DataFrame:
-        recent = within.window().rowsBetween(newest - RECENT_GAMES + 1, newest)
-        sums = {f"{stat}_three_gm_avg": F.sum(stat).over(recent) for stat in stats}
-        means = {name: F.expr(f"if(_games = {RECENT_GAMES}, {name} / _games, null)") for name in sums}
-        counted = rows.withColumns({**sums, "_games": F.expr("count(*)").over(recent)})
+        recent = within.over(frame)
+        full = f"_games = {RECENT_GAMES}"
+        means = {
+            f"{stat}_three_gm_avg": F.expr(f"if({full}, sum({stat}) {recent} / _games, null)")
+            for stat in stats
+        }
+        counted = rows.withColumn("_games", F.expr(f"count(*) {recent}"))
         return counted.withColumns(means).drop("_games")
 
     return timeline.with_neighbours(games, add_means, before=RECENT_GAMES)
@@ -57,10 +62,9 @@ def limited_season_mean(
     """
 
     def add_means(rows: DataFrame, within: Timeline) -> DataFrame:
-        remembered = within.window(SEASON).rowsBetween(1 - history, 0)
-        career = within.window()
-        after_game = {f"{stat}_season": F.avg(stat).over(remembered) for stat in stats}
-        before_game = {name: F.lag(name).over(career) for name in after_game}
+        remembered = within.over(f"ROWS {history - 1} PRECEDING", restart_on=[SEASON])
+        after_game = {f"{stat}_season": F.expr(f"avg({stat}) {remembered}") for stat in stats}
+        before_game = {name: F.expr(f"lag({name}) {within.over()}") for name in after_game}
         return rows.withColumns(after_game).withColumns(before_game)
 
     return timeline.with_neighbours(games, add_means, before=history)
@@ -115,6 +119,13 @@ def current_form(games: DataFrame, entity: str, stats: Sequence[str]) -> DataFra
     )
 
 
+def form_between_games(games: DataFrame, timeline: Timeline, stats: Sequence[str]) -> DataFrame:
+    """The form after each game day's last game. It holds up to ``next_game_date``, if any."""
+    linked = with_next_game(games, timeline, ["game_date"])
+    form = form_features(linked, timeline, stats, include_current=True)
+    return form.where("NOT next_game_date <=> game_date")
+
+
 def drop_warmup_games(games: DataFrame, timeline: Timeline, among: str = "true") -> DataFrame:
     """The games that meet the condition ``among``, without each season's first three of them."""
     numbered = timeline.with_running_sums(games, {"_game_number": f"int({among})"}, [SEASON])
@@ -125,7 +136,7 @@ def with_next_game(games: DataFrame, timeline: Timeline, columns: Sequence[str])
     """Add ``next_<column>`` from the entity's following game; null on its last."""
 
     def add_next(rows: DataFrame, within: Timeline) -> DataFrame:
-        return rows.withColumns({f"next_{c}": F.lead(c).over(within.window()) for c in columns})
+        return rows.selectExpr("*", *(f"lead({c}) {within.over()} AS next_{c}" for c in columns))
 
     return timeline.with_neighbours(games, add_next, after=1)
 

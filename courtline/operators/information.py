@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtline.functions.numbers import sql_double
-from courtline.operators.scaling import column_statistics
+from courtline.operators.scaling import column_statistics, stacked
 
 BINS = 10
 # Lifts a value that float noise left just under a bin's edge into that bin.
@@ -21,25 +22,21 @@ def mutual_information(rows: DataFrame, inputs: Sequence[str], target: str) -> d
     leaves at most 100 counts per input. A 0/1 label falls into the first and the last bin, so the
     same estimate serves regression and classification.
     """
-    ranges = column_statistics(rows, [*inputs, target], "min", "max")
-    bins = {column: _bin(column, low, high) for column, (low, high) in ranges.items()}
-    cells = (
-        rows.selectExpr(*(f"{expression} AS `{column}`" for column, expression in bins.items()))
-        .selectExpr(f"posexplode(array(`{'`, `'.join(inputs)}`)) AS (_input, _bin)", f"`{target}`")
-        .groupBy("_input", "_bin", target)
-        .count()
-    )
-    counts = np.zeros((len(inputs), BINS, BINS))
-    for index, input_bin, target_bin, count in cells.collect():
-        counts[index, input_bin, target_bin] = count
-    return {name: _information(table) for name, table in zip(inputs, counts)}
+    ranges = column_statistics(rows, [*inputs, target], "min", "max").values()
+    lows, widths = zip(*((low or 0.0, high - low if low != high else 1.0) for low, high in ranges))
 
+    def bin_of(value: str, place: str | int) -> str:
+        low, width = (f"array({', '.join(map(sql_double, x))})[{place}]" for x in (lows, widths))
+        position = f"{BINS} * ({value} - {low}) / {width} + {sql_double(EDGE_SLACK)}"
+        return f"least({BINS - 1}, int({position}))"
 
-def _bin(column: str, low: float | None, high: float | None) -> str:
-    if low == high:
-        return "0"
-    scaled = f"{BINS} * (`{column}` - {sql_double(low)}) / {sql_double(high - low)}"
-    return f"least({BINS - 1}, int({scaled} + {sql_double(EDGE_SLACK)}))"
+    cell = f"(place * {BINS} + {bin_of('value', 'place')}) * {BINS} + _target_bin"
+    binned = rows.withColumn("_target_bin", F.expr(bin_of(target, len(inputs))))
+    cells = stacked(binned, inputs, "_target_bin").groupBy(F.expr(f"{cell} AS cell")).count()
+    counts = np.zeros((len(inputs), BINS, BINS))
+    for index, count in cells.collect():
+        counts.flat[index] = count
+    return {name: _information(table) for name, table in zip(inputs, counts)}
 
 
 def _information(counts: np.ndarray) -> float:

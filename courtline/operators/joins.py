@@ -20,12 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
-    return rows.join(other.select(*keys).distinct(), list(keys), "left_semi").select(rows.columns)
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi").selectExpr(rows.columns)
 
 
 def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti").selectExpr(rows.columns)
 
 
 def carry_forward(

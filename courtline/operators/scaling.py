@@ -10,13 +10,22 @@ from courtline.functions.numbers import sql_double
 CONSTANT_BELOW = 1e-9
 
 
+def stacked(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per cell: the ``place`` of its column, its ``value`` and the expressions to keep.
+
+    One narrow aggregate over these is quicker than one with a field for each of many columns.
+    """
+    values = ", ".join(f"double(`{column}`)" for column in columns)
+    return rows.selectExpr(f"posexplode(array({values})) AS (place, value)", *keep)
+
+
 def column_statistics(rows: DataFrame, columns: Sequence[str], *aggregates: str) -> dict[str, list]:
     """Per column, the value of each named SQL aggregate, all from one pass."""
-    values = rows.selectExpr(
-        *(f"{aggregate}(double(`{column}`))" for column in columns for aggregate in aggregates)
-    ).first()
-    width = len(aggregates)
-    return {column: values[i * width : (i + 1) * width] for i, column in enumerate(columns)}
+    measures = (F.expr(f"{aggregate}(value)") for aggregate in aggregates)
+    statistics = {column: [None] * len(aggregates) for column in columns}
+    for place, *values in stacked(rows, columns).groupBy("place").agg(*measures).collect():
+        statistics[columns[place]] = values
+    return statistics
 
 
 def impute_mean(rows: DataFrame, columns: Sequence[str], fit_on: DataFrame) -> DataFrame:

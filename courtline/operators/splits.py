@@ -6,13 +6,16 @@ numbered. It is scanned up to three times for its order columns: pass rows that
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtline.operators.timeline import Timeline, max_rows_per_key, running_sums
+from courtline.functions import ColumnOrName
+from courtline.operators.timeline import Timeline, max_rows_per_key
+from courtline.runtime.scratch import small_table
 
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = Fraction(4, 5)
@@ -31,32 +34,33 @@ class Chronology:
         self._day_starts = [0, *accumulate(self._rows_per_day.values())]
         self.size = self._day_starts[-1]
 
-    def locate(self, position: int) -> tuple:
-        """The day of the row at a position, and its number within that day, from 1."""
-        index = bisect_right(self._day_starts, position) - 1
-        return self.days[index], position - self._day_starts[index] + 1
+    def day_at(self, position: int) -> date:
+        return self.days[bisect_right(self._day_starts, position) - 1]
 
     def before(self, positions: Sequence[int]) -> list[Column]:
         """For each position, a filter that holds for exactly the rows before it."""
         cuts = self._rows_at([position for position in positions if position < self.size])
         return [_precedes(cuts[p]) if p in cuts else F.lit(True) for p in positions]
 
-    def _rows_at(self, positions: Sequence[int]) -> dict[int, Row]:
-        if not positions:
-            return {}
-        places = {position: self.locate(position) for position in positions}
-        days, numbers = zip(*places.values())
-        rows = self._rows.where(F.col(self._day).isin(*days))
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Rows of whole days with their ``position`` in the table, here counted from 1."""
         timeline = Timeline([self._day], self._within_day)
-        if max(map(self._rows_per_day.get, days)) > max_rows_per_key(rows.sparkSession):
+        if max(self._rows_per_day.values(), default=0) > max_rows_per_key(rows.sparkSession):
             timeline = Timeline.measure(rows, timeline.keys, timeline.order)
-        found = (
+        schema = f"{self._day} date, _start long"
+        starts = small_table(rows.sparkSession, zip(self.days, self._day_starts), schema)
+        return (
             timeline.with_running_sums(rows, {"_number": "1"})
-            .where(F.col("_number").isin(*numbers))
-            .select(self._day, "_number", F.struct(*self._rows.columns))
+            .join(starts, self._day)
+            .select(*rows.columns, F.expr("_start + _number AS position"))
         )
-        by_place = {(day, number): row for day, number, row in found.collect()}
-        return {position: by_place[place] for position, place in places.items()}
+
+    def _rows_at(self, positions: Sequence[int]) -> dict[int, Row]:
+        if not positions:
+            return {}
+        days = self._rows.where(F.col(self._day).isin(*map(self.day_at, positions)))
+        found = self.numbered(days).where((F.col("position") - 1).isin(*positions))
+        return dict(found.select(F.expr("position - 1"), F.struct(*days.columns)).collect())
 
 
 def _precedes(cut: Row) -> Column:
@@ -92,9 +96,8 @@ def numbered_split(
     train_size = int(share * chronology.size)
     whole_train_day = F.lit(True)
     if train_size < chronology.size:
-        first_test_day, _ = chronology.locate(train_size)
-        whole_train_day = F.col(order[0]) < first_test_day
-    return running_sums(rows, [], order, {"position": "1"}).withColumns(
+        whole_train_day = F.col(order[0]) < chronology.day_at(train_size)
+    return chronology.numbered(rows).withColumns(
         {
             "split": split_label(F.col("position") <= train_size),
             "day_split": split_label(whole_train_day),
@@ -102,7 +105,7 @@ def numbered_split(
     )
 
 
-def random_share(keys: Sequence[str], seed: int = SEED) -> Column:
+def random_share(keys: Sequence[ColumnOrName], seed: int = SEED) -> Column:
     """A uniform draw from [0, 1) that depends on the seed and the row's key alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 

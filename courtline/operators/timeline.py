@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import having_keys, lacking_keys
@@ -40,8 +40,9 @@ class Timeline:
         hot = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
         return cls(keys, order, None if hot.isEmpty() else materialize(hot), max_rows)
 
-    def window(self, *restart_on: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *restart_on).orderBy(*self.order)
+    def over(self, frame: str = "", restart_on: Sequence[str] = ()) -> str:
+        """The SQL window clause for this timeline."""
+        return _over([*self.keys, *restart_on], self.order, frame)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by key if no key is hot, so that all later per-key steps share one shuffle."""
@@ -56,7 +57,7 @@ class Timeline:
     ) -> DataFrame:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
-        ``compute`` adds them, using the windows of the timeline that it is handed.
+        ``compute`` adds them, using the window clauses of the timeline that it is handed.
         """
         return self._by_size(
             rows,
@@ -136,6 +137,12 @@ def running_sums(
     return summed.where("_is_row").drop("_range", "_is_row")
 
 
+def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
+    """Keys are left out of the order, so that a window restarting on its prefix needs no sort."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {', '.join(c for c in order if c not in keys)} {frame})"
+
+
 def _window_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -143,8 +150,6 @@ def _window_sums(
     amounts: Mapping[str, str],
     include_current: bool,
 ) -> DataFrame:
-    last = Window.currentRow if include_current else -1
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-    return rows.withColumns(
-        {name: F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
-    )
+    last = "CURRENT ROW" if include_current else "1 PRECEDING"
+    so_far = _over(keys, order, f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}")
+    return rows.withColumns({name: F.expr(f"sum({x}) {so_far}") for name, x in amounts.items()})

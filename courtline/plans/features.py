@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from courtline.days import DayRange
 from courtline.functions.dates import season_label
 from courtline.functions.names import plain_name
-from courtline.operators.form import RECENT_GAMES, form_features, packed_form
+from courtline.operators.form import RECENT_GAMES, SEASON, form_features, packed_form
 from courtline.operators.joins import having_keys
 from courtline.operators.ranking import last_n_per_key
 from courtline.operators.timeline import Timeline
@@ -27,10 +27,10 @@ class FeatureSet:
 
     @property
     def game_columns(self) -> list[str]:
-        return ["game_id", self.entity, *self.labels, "season_start_year", *self.stats]
+        return ["game_id", self.entity, *self.labels, SEASON, *self.stats]
 
     def timeline(self, rows: DataFrame) -> Timeline:
-        return Timeline.measure(rows, [self.entity], GAME_ORDER)
+        return Timeline.measure(rows, [self.entity], [SEASON, *GAME_ORDER])
 
     def backfill(self, games: DataFrame, timeline: Timeline) -> DataFrame:
         """Every game with the features known before it."""
@@ -67,7 +67,7 @@ class FeatureSet:
 
 def _tidy_players(played: DataFrame) -> DataFrame:
     return played.withColumns(
-        {"player": plain_name("player"), "season": season_label("season_start_year")}
+        {"player": plain_name("player"), "season": season_label(SEASON)}
     )
 
 

@@ -35,7 +35,8 @@ def with_season(rows: DataFrame, day: str = "game_date") -> DataFrame:
 def mark_played(lines: DataFrame) -> DataFrame:
     """Turn ``mins`` into decimal minutes and add ``played``: they are readable and none is null."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in PLAYER_LINE)
-    return lines.withColumn("mins", minutes_to_decimal("mins")).withColumn("played", F.expr(complete))
+    timed = lines.withColumn("mins", minutes_to_decimal("mins"))
+    return timed.withColumn("played", F.expr(complete))
 
 
 def only_played(marked: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def game_sides(team_lines: DataFrame) -> DataFrame:
 
 
 def attach_opponent(team_lines: DataFrame) -> DataFrame:
-    """Each team's line beside the other side's, suffixed ``_opponent``. One-sided games drop out."""
+    """Each team's line beside the other's, suffixed ``_opponent``. One-sided games drop out."""
     line = ["team", "wl", *TEAM_STATS]
     others = team_lines.selectExpr("game_id", *suffixed(["team_id", *line], "_opponent"))
     return (
@@ -98,7 +99,9 @@ def opponent_lines(team_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     lowest_two = first_n_per_key(sides, ["game_id"], ["team_id"], 2, "_side")
     lowest_team = F.first("team").over(Window.partitionBy("game_id").orderBy("team_id"))
     candidates = lowest_two.withColumn("_lowest_team", lowest_team).selectExpr(
-        "game_id", "_side", "_lowest_team", "team_id AS opponent_id", *suffixed(columns, "_opponent")
+        "game_id", "_side", "_lowest_team", "team_id AS opponent_id", *suffixed(
+            columns, "_opponent"
+        )
     )
     return (
         team_lines.select(*GAME_SIDE)
@@ -121,7 +124,7 @@ def merge_changes(
     replaces = "fetched_at > loaded_at_stored"
     if only_if_different:
         replaces += f" AND NOT ({' AND '.join(f'{c} <=> {c}_stored' for c in values)})"
-    action = f"CASE WHEN loaded_at_stored IS NULL THEN 'inserted' WHEN {replaces} THEN 'updated' END"
+    action = f"if(loaded_at_stored IS NULL, 'inserted', if({replaces}, 'updated', null))"
     before = stored.selectExpr(*keys, *suffixed([*values, "loaded_at"], "_stored"))
     return (
         landed.join(before, list(keys), "left")

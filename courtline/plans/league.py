@@ -1,16 +1,19 @@
 """One folder of input tables, and the views of it that most jobs start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.days import ALL_DAYS, DayRange
+from courtline.operators.joins import lookup
 from courtline.operators.timeline import Timeline
 from courtline.plans import games, names, quotes
 from courtline.plans.features import PLAYERS, TEAMS
 from courtline.plans.schedule import newest_page_rows, scheduled_games
-from courtline.sources.inputs import read_table
+from courtline.runtime.session import keep_generated_code_compilable
+from courtline.sources.inputs import read_table, spread
 from courtline.sources.payloads import JsonFeed
 
 
@@ -18,6 +21,7 @@ class League:
     """The input tables under ``data_dir``. Any of them can be passed as a DataFrame instead."""
 
     def __init__(self, spark: SparkSession, data_dir: str, **tables: DataFrame):
+        keep_generated_code_compilable(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._tables = tables
@@ -69,6 +73,14 @@ class League:
         """``played``, laid out for windows over ``player_timeline``."""
         return games.played_games(self.table("player_games"), self.player_timeline)
 
+    def careers_with(self, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``careers`` with the columns of ``details``, joined ahead of the windows' shuffle."""
+        timeline = self.player_timeline
+        if timeline.hot_keys is not None:
+            return lookup(self.played, details, keys, "left")
+        loads = self.table("player_games").join(details, list(keys), "left")
+        return games.played_games(loads, timeline)
+
     @cached_property
     def team_histories(self) -> DataFrame:
         """``team_lines`` with null stats as 0, laid out for windows over ``team_timeline``."""
@@ -90,7 +102,7 @@ class League:
     ) -> DataFrame:
         """The typed quotes that have a player key. Copies stay unless ``distinct``."""
         log = self._log("prop_quotes", market, days)
-        return quotes.typed_quotes(self.keyed(log.distinct() if distinct else log), zone)
+        return self.keyed(quotes.typed_quotes(log.distinct() if distinct else spread(log), zone))
 
     def picks(self, market: str | None = None, days: DayRange = ALL_DAYS) -> DataFrame:
         """The logged picks that have a line and a player key, copies included."""

@@ -25,7 +25,8 @@ def _with_alias(rows: DataFrame, aliases: DataFrame, kind: str, column: str) ->
 
 
 def _with_key_and_alias(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
-    keyed = _with_alias(rows.withColumn("player_key", name_key(name)), aliases, "player", "player_key")
+    reduced = rows.withColumn("player_key", name_key(name))
+    keyed = _with_alias(reduced, aliases, "player", "player_key")
     return keyed.withColumn("player_key", F.expr("nullif(player_key, '')"))
 
 

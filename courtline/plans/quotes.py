@@ -46,10 +46,8 @@ def line_moves(keyed: DataFrame, timeline: Timeline) -> DataFrame:
     """Per key of the timeline, the range of its distinct quotes' lines and how often they moved."""
 
     def add_neighbours(rows: DataFrame, within: Timeline) -> DataFrame:
-        order = within.window()
-        return rows.withColumns(
-            {"before": F.lag("line").over(order), "after": F.lead("line").over(order)}
-        )
+        day = within.over()
+        return rows.selectExpr("*", f"lag(line) {day} AS before", f"lead(line) {day} AS after")
 
     steps = timeline.with_neighbours(keyed, add_neighbours, before=1, after=1)
     return steps.groupBy(*timeline.keys).agg(

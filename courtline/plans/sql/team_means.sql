@@ -2,7 +2,8 @@
 -- uses: team_lines
 WITH stats AS (
   UNPIVOT (
-    SELECT game_id, team_id, game_date, year(game_date - INTERVAL 9 MONTH)::INT AS season_start_year,
+    SELECT game_id, team_id, game_date,
+           year(game_date - INTERVAL 9 MONTH)::INT AS season_start_year,
            coalesce(COLUMNS(* EXCLUDE (game_id, team_id, team, team_name, game_date, matchup, wl,
                                        loaded_at)), 0) AS '\0'
     FROM team_lines

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.betting import over_outcome
 from courtline.functions.numbers import difference
-from courtline.operators.form import drop_warmup_games, form_features
-from courtline.operators.ranking import latest_per_key
+from courtline.operators.form import drop_warmup_games, form_between_games, form_features
 from courtline.operators.splits import Chronology, ordered_split
-from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines, played_games
+from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
 from courtline.plans.league import League
 from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
 from courtline.runtime.scratch import materialize
@@ -44,9 +43,8 @@ def regression_table(league: League) -> DataFrame:
     materialized, because every fit reads it several times.
     """
     timeline = league.player_timeline
-    # Joining before the windows shuffles each line with 16 stats rather than their 48 features.
-    loads = league.table("player_games").join(opponent_form(league), list(GAME_SIDE), "left")
-    form = form_features(played_games(loads, timeline), timeline, REGRESSOR_STATS)
+    opposed = league.careers_with(opponent_form(league), GAME_SIDE)
+    form = form_features(opposed, timeline, REGRESSOR_STATS)
     games = materialize(
         drop_warmup_games(form, timeline, among="opponent_id IS NOT NULL").select(
             *PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS
@@ -74,7 +72,9 @@ def labelled_table(
     """
     closing = latest_quote_per_day(league.quotes(market).where(IS_COMPLETE))
     settled = join_same_day_result(closing, league.keyed(league.played), [*PLAYER_GAME, "team"])
-    form = _form_before_game_days(league, stats)
+    form = form_between_games(league.careers, league.player_timeline, stats).selectExpr(
+        "player_id", "next_game_date AS game_date", "game_id AS prior_game_id", *form_columns(stats)
+    )
     labelled = settled.join(form, ["player_id", "game_date"]).withColumns(
         {
             "outcome": over_outcome("line", "actual"),
@@ -84,18 +84,3 @@ def labelled_table(
     identity = [*PLAYER_DAY, *PLAYER_GAME, "team", "prior_game_id", "quote_ts"]
     rows = materialize(labelled.select(*identity, *QUOTE_INPUTS, *form_columns(stats), "outcome"))
     return rows.withColumn("split", ordered_split(Chronology(rows, PLAYER_DAY_ORDER)))
-
-
-def _form_before_game_days(league: League, stats: Sequence[str]) -> DataFrame:
-    """Per player and game day but the first, the form after the previous game day's last game."""
-    after_each_game = form_features(
-        league.careers, league.player_timeline, stats, include_current=True
-    )
-    after_each_day = latest_per_key(after_each_game, ["player_id", "game_date"], ["game_id"])
-    next_day = F.lead("game_date").over(Window.partitionBy("player_id").orderBy("game_date"))
-    return after_each_day.select(
-        "player_id",
-        next_day.alias("game_date"),
-        F.expr("game_id AS prior_game_id"),
-        *form_columns(stats),
-    )

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from courtline.functions.numbers import finite
+from courtline.operators.columns import conform
 from courtline.stats import FRACTIONAL_STATS, PLAYER_STATS, TEAM_STATS
 
+CATALOG_PREFIX = "catalog:"
+
 
 def _stat_types(stats: Sequence[str], mins: str) -> dict[str, str]:
     types = {stat: "double" if stat in FRACTIONAL_STATS else "bigint" for stat in stats}
@@ -62,14 +66,20 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, with NaN and infinity as null."""
+    """An input table in its declared types, with NaN and infinity as null.
+
+    It is the file or folder ``<data_dir>/<name>.parquet``. With ``catalog:<database>`` as the
+    ``data_dir`` it is that database's table instead, wherever the session's catalogs keep it.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _declared(spark.read.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), name)
     return _finite_only(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream that picks up files as they land."""
+    """A Parquet input table as a stream that picks up files as they land."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -77,5 +87,15 @@ def stream_table(
     return _finite_only(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """Share out a log whose files are so few that parsing it would leave most cores idle."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    return log.repartition(cores) if 2 * log.rdd.getNumPartitions() < cores else log
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return _finite_only(conform(rows, StructType.fromDDL(SCHEMAS[name])))
+
+
 def _finite_only(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})

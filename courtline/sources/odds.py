@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtline.functions.betting import OVER, UNDER, is_bet
 from courtline.functions.dates import at_hour, parse_iso_instant
 from courtline.functions.numbers import finite
-from courtline.sources.payloads import JsonFeed, readable
+from courtline.sources.payloads import FETCH, JsonFeed, readable
 
 EVENTS = JsonFeed(
     "odds_payloads", "events", None, "array<struct<id: string, commence_time: string>>"
@@ -47,29 +47,26 @@ def offers(odds: DataFrame, first_bookmaker_only: bool = False) -> DataFrame:
 
     ``listed_at`` orders the outcomes as the document does.
     """
-    books = readable(odds).selectExpr(
-        "payload_id AS event_id", "fetched_at AS quote_ts", "posexplode(content) AS (b, book)"
-    )
     outcomes = (
-        books.where("b = 0" if first_bookmaker_only else "book.key IS NOT NULL")
-        .selectExpr("* EXCEPT (book)", "book.key AS bookmaker", "posexplode(book.markets) AS (m, on)")
+        readable(odds)
+        .selectExpr(*FETCH, "posexplode(content) AS (book_at, book)")
+        .where("book_at = 0" if first_bookmaker_only else "book.key IS NOT NULL")
+        .selectExpr("*", "posexplode(book.markets) AS (market_at, listing)")
+        .selectExpr("*", "posexplode(listing.outcomes) AS (outcome_at, outcome)")
         .selectExpr(
-            "* EXCEPT (on)",
-            "regexp_replace(on.key, '^player_', '') AS market",
-            "posexplode(on.outcomes) AS (o, outcome)",
+            "payload_id AS event_id",
+            "fetched_at AS quote_ts",
+            "book.key AS bookmaker",
+            "regexp_replace(listing.key, '^player_', '') AS market",
+            "outcome.description AS player",
+            "outcome.point AS line",
+            "outcome.name AS side",
+            "outcome.price AS price",
+            "struct(book_at, market_at, outcome_at) AS listed_at",
         )
     )
-    return outcomes.select(
-        "event_id",
-        "quote_ts",
-        "bookmaker",
-        "market",
-        F.expr("outcome.description AS player"),
-        finite("outcome.point").alias("line"),
-        F.expr("outcome.name AS side"),
-        F.expr("outcome.price AS price"),
-        F.expr("struct(b, m, o) AS listed_at"),
-    ).where(is_bet("side")).dropna(subset=["market", "player", "line"])
+    sides = outcomes.where(is_bet("side")).withColumn("line", finite("line"))
+    return sides.dropna(subset=["market", "player", "line"])
 
 
 def pair_sides(offered: DataFrame) -> DataFrame:

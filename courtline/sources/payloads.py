@@ -36,7 +36,7 @@ class JsonFeed:
     content_type: str
 
     def parse(self, payloads: DataFrame) -> DataFrame:
-        """This feed's fetches, copies once, each with its ``content`` or the ``reason`` for none."""
+        """This feed's distinct fetches, each with its ``content`` or the ``reason`` for none."""
         if self.name:
             payloads = payloads.where(F.col("feed") == self.name)
         body_type, path, location = self.content_type, "$", "_parsed.body"

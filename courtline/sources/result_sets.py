@@ -107,24 +107,19 @@ def team_lines(team_logs: DataFrame, whole_season: bool = False) -> DataFrame:
 
 def header_catalogue(fetches: DataFrame) -> DataFrame:
     """Per feed, result set and column: how often it was delivered, filled, first and last seen."""
-    sets = readable(fetches).selectExpr("feed", "fetched_at", "posexplode(content) AS (set_index, s)")
     sets = evaluate_once(
-        sets,
+        readable(fetches).selectExpr("feed", "fetched_at", "posexplode(content) AS (set_index, s)"),
         names=F.transform("s.headers", normalize_header),
         rows=F.expr("filter(coalesce(s.rowSet, array()), row -> size(row) = size(s.headers))"),
     )
-    headers = evaluate_once(
+    nulls = "size(filter(rows, row -> row[place] IS NULL))"
+    counted = evaluate_once(
         sets,
-        headers=F.expr(
-            "transform(names, (name, place) -> "
-            "struct(name, size(filter(rows, row -> row[place] IS NULL)) AS nulls))"
-        ),
+        headers=F.expr(f"transform(names, (name, place) -> struct(name, {nulls} AS nulls))"),
         row_count=F.size("rows"),
     )
-    columns = (
-        headers.withColumn("column_name", F.expr("explode(array_distinct(array_compact(names)))"))
-        .withColumn("repeats", F.expr("filter(headers, header -> header.name = column_name)"))
-    )
+    named = counted.selectExpr("*", "explode(array_distinct(array_compact(names))) AS column_name")
+    columns = named.selectExpr("*", "filter(headers, h -> h.name = column_name) AS repeats")
     return columns.groupBy("feed", "set_index", "column_name").agg(
         F.count("*").alias("payloads"),
         F.expr("sum(size(repeats) * row_count)").alias("cells"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtline.days import ALL_DAYS, DayRange
+from courtline.operators.columns import conform
 from courtline.operators.joins import having_keys
 from courtline.runtime.scratch import small_table
 from courtline.sources.versions import VERSION, Versions
@@ -75,7 +76,7 @@ class Table:
         """
         self.create_like(rows)
         schema, parts = self._stored()
-        number = self._write(_conform(self._unmatched(rows, self.read(days)), schema))
+        number = self._write(conform(self._unmatched(rows, self.read(days)), schema))
         part = _Part(number, supersedes=False, writes=1)
         self._publish_and_fold(schema, [*parts, part])
         return self._scan(schema, [part]).select(schema.names)
@@ -84,7 +85,7 @@ class Table:
         """Store ``rows`` in place of those with the same keys, and of those keyed in ``remove``."""
         self.create_like(rows)
         schema, parts = self._stored()
-        change = _conform(rows, schema)
+        change = conform(rows, schema)
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias(REMOVED))
             change = change.unionByName(removals, allowMissingColumns=True)
@@ -173,12 +174,6 @@ class Table:
         return rows.where(months.covers(MONTH) & days.covers(self.date_column))
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    )
-
-
 def export_csv(rows: DataFrame, path: str) -> str:
     """Write ``rows`` as a new version of CSV files with a header, and return its folder."""
     versions = Versions(rows.sparkSession, path)

@@ -27,7 +27,7 @@ def stream_closing_quotes(
     league, store = League(spark, data_dir), Warehouse(spark, warehouse)
     closing = store.live_closing
     quotes = (
-        typed_quotes(league.keyed(pace.read(league, "prop_quotes")))
+        league.keyed(typed_quotes(pace.read(league, "prop_quotes")))
         .where(HAS_LINE)
         .withColumnRenamed("game_date", "quote_day")
         .select(*closing.keys, *QUOTE_ORDER, "line", "over_price", "under_price")
@@ -88,20 +88,24 @@ def stream_score_quotes(
         lambda: RegressionStudy(league).load(store, ["ridge"])["ridge"],
         lambda: quotable_slate(slate_form(league)),
     )
-    predicted = score(slate, model, "prediction").select(*PLAYER_DAY, "player_id", "prediction")
-    arriving = pace.read(league, "prop_quotes").where("market = 'points'")
-    scored = (
-        typed_quotes(league.keyed(arriving))
-        .where(HAS_LINE)
-        .join(materialize(predicted), list(PLAYER_DAY))
-        .withColumn("side", pick_by_prediction("prediction", "line"))
-        .select("player", "quote_ts", "player_id", "line", "prediction", "side")
+    predicted = materialize(
+        score(slate, model, "prediction").select(*PLAYER_DAY, "player_id", "prediction")
     )
-    table = store.live_predictions
-    table.create_like(scored)
+
+    def scored(log: DataFrame) -> DataFrame:
+        return (
+            league.keyed(typed_quotes(log.distinct()))
+            .where(HAS_LINE)
+            .join(predicted, list(PLAYER_DAY))
+            .withColumn("side", pick_by_prediction("prediction", "line"))
+            .select("player", "quote_ts", "player_id", "line", "prediction", "side")
+        )
 
     def handle(batch: DataFrame) -> None:
-        table.append(batch.distinct(), DayRange.spanning(batch, "quote_ts"))
+        store.live_predictions.append(scored(batch), DayRange.spanning(batch, "quote_ts"))
 
-    pace.run(scored, store, "scored_quotes", handle)
-    return table.read()
+    store.live_predictions.create_like(scored(league.table("prop_quotes")))
+    on_slate_days = DayRange.spanning(predicted).covers("quote_ts")
+    arriving = pace.read(league, "prop_quotes").where("market = 'points'").where(on_slate_days)
+    pace.run(arriving, store, "scored_quotes", handle)
+    return store.live_predictions.read()

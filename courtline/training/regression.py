@@ -15,7 +15,7 @@ from courtline.ml.store import has_model, load_model, save_model
 from courtline.operators import splits
 from courtline.operators.metrics import regression_metrics
 from courtline.plans.league import League
-from courtline.plans.training import regression_table
+from courtline.plans.training_tables import regression_table
 from courtline.runtime.reporting import log
 from courtline.runtime.scratch import materialize, small_table
 from courtline.runtime.threads import map_concurrently

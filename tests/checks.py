@@ -116,7 +116,7 @@ def sigmoid(score: np.ndarray) -> np.ndarray:
 
 
 def logistic(x, y, penalty: float) -> Callable[[object], np.ndarray]:
-    """The log-odds function of a logistic fit, by many half-length reweighted least squares steps."""
+    """The log-odds of a logistic fit, by many half steps of reweighted least squares."""
 
     def design(rows) -> np.ndarray:
         return np.column_stack([np.ones(len(rows)), np.asarray(rows, float)])

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

@@ -205,11 +205,12 @@ def _odds_payloads() -> list[dict]:
         bookmaker(None, ("Over", "Eloi Maric", 9.5, 500)),
         bookmaker("beta", ("Over", "Eloi Maric", 9.5, 500), market=None),
     ]
+    everyone = {"bookmakers": [first, *others]}
     times = ["2025-11-01T07:00:00Z", "2025-11-01T06:59:59Z", "2025-11-02T07:00:00Z", "soon", None]
     events = [{"id": f"e{number}", "commence_time": time} for number, time in enumerate(times)]
     events += [{"id": "e0", "commence_time": "2025-11-02T01:00:00Z"}, {"commence_time": times[0]}]
     return [
-        *[fetch("e0", LANDED_DAY, "2025-11-01T18:00", {"bookmakers": [first, *others]}, feed="odds")] * 2,
+        *[fetch("e0", LANDED_DAY, "2025-11-01T18:00", everyone, feed="odds")] * 2,
         fetch("e0", LANDED_DAY, "2025-11-01T17:00", {"bookmakers": others[1:]}, feed="odds"),
         fetch("e1", LANDED_DAY, "2025-11-01T18:00", {"bookmakers": []}, feed="odds"),
         fetch("e2", LANDED_DAY, "2025-11-01T18:00", events, feed="odds"),
@@ -248,7 +249,11 @@ def write_odd_league(folder: Path) -> str:
         for game_day, opponent in ((GAME_DAYS[6], 20), (GAME_DAYS[13], None), (LANDED_DAY, 20))
         for player_id in (1, 1, 2, 3, 4, 6, 99)
     ]
-    aliases = [("tee ash", "player", "tj ash iii"), ("tj ash", "player", "tee ash"), ("AA", "team", "AAA")]
+    aliases = [
+        ("tee ash", "player", "tj ash iii"),
+        ("tj ash", "player", "tee ash"),
+        ("AA", "team", "AAA"),
+    ]
     images = [("eloi maric", "b?w=110&h=80"), ("Éloi Marić", "a?h=800"), ("Sam Twin", None)]
     return write_league(
         folder,

@@ -86,7 +86,14 @@ def team_line(game_id: str, team_id: int, team: str, game_day: str, total: int,
 
 def quote(player: str | None, time: str, line: str | None, **values) -> dict:
     prices = {"over_price": "-110", "under_price": "+105"}
-    return {"player": player, "market": "points", "line": line, **prices, "quote_ts": at(time), **values}
+    return {
+        "player": player,
+        "market": "points",
+        "line": line,
+        **prices,
+        "quote_ts": at(time),
+        **values,
+    }
 
 
 def pick(player: str, time: str, line: float, recommendation: str | None, **values) -> dict:
@@ -106,14 +113,25 @@ def pick(player: str, time: str, line: float, recommendation: str | None, **valu
 def fetch(payload_id: str, game_day: str, time: str, body: object, **values) -> dict:
     """A landed document; a body that is not text or ``None`` is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"payload_id": payload_id, "game_date": day(game_day), "fetched_at": at(time), "body": text, **values}
+    return {
+        "payload_id": payload_id,
+        "game_date": day(game_day),
+        "fetched_at": at(time),
+        "body": text,
+        **values,
+    }
 
 
 def box_entry(player_id: int | None, name: str, pts: int, **stats) -> dict:
     first, _, family = name.partition(" ")
     line = {**player_line("", 0, "2026-01-01", pts), **stats}
     statistics = {field: line[stat] for stat, field in STAT_FIELDS.items()}
-    return {"personId": player_id, "firstName": first, "familyName": family or None, "statistics": statistics}
+    return {
+        "personId": player_id,
+        "firstName": first,
+        "familyName": family or None,
+        "statistics": statistics,
+    }
 
 
 def box_score(home: list, away: list) -> dict:

@@ -29,16 +29,31 @@ def test_options_are_read_as_the_jobs_take_them():
     assert "days" not in parse("settle_daily in")
 
 
-@pytest.mark.parametrize("line", ["line_movement in --days 2026-03-01", "train_market in --effort all"])
+@pytest.mark.parametrize(
+    "line", ["line_movement in --days 2026-03-01", "train_market in --effort all"]
+)
 def test_options_that_do_not_apply_are_refused(line):
     with pytest.raises(SystemExit):
         parse(line)
 
 
-def test_a_job_runs_into_a_warehouse_and_an_output_folder(spark, odd_league, warehouse, tmp_path, monkeypatch):
+@pytest.fixture
+def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    output = str(tmp_path / "out")
-    cli.main(["settle_season", odd_league, "--warehouse", warehouse, "--output", output])
-    cli.main(["compact", warehouse, "outcomes"])
-    for rows in (spark.read.parquet(output), Warehouse(spark, warehouse).outcomes.read()):
-        assert_same_rows(rows, defined("settle_season", odd_league))
+    return lambda line: cli.main(line.split())
+
+
+def test_a_job_fills_a_warehouse_and_an_output_folder(spark, run, odd_league, warehouse, tmp_path):
+    run(f"settle_season {odd_league} --warehouse {warehouse} --output {tmp_path}/out")
+    run(f"compact {warehouse} outcomes")
+    expected = defined("settle_season", odd_league)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    assert_same_rows(Warehouse(spark, warehouse).outcomes.read(), expected)
+
+
+def test_a_job_reads_and_writes_catalog_tables(spark, run, odd_league):
+    spark.sql("CREATE DATABASE league")
+    lines = spark.read.parquet(f"{odd_league}/team_games.parquet")
+    lines.selectExpr("int(pts) AS pts", "* EXCEPT (pts)").write.saveAsTable("league.team_games")
+    run("team_opponent_games catalog:league --output catalog:league.pairs")
+    assert_same_rows(spark.table("league.pairs"), defined("team_opponent_games", odd_league))

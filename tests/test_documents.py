@@ -26,7 +26,11 @@ def test_the_newest_readable_box_score_counts_and_each_player_once(spark, odd_le
 
 def test_a_value_of_the_wrong_kind_costs_only_itself(spark, tmp_path):
     # A document corrupted on purpose.
-    home = ["bench", {**box_entry(1, "A B", 5), "statistics": []}, box_entry(2, "C D", 7, reb="many")]
+    home = [
+        "bench",
+        {**box_entry(1, "A B", 5), "statistics": []},
+        box_entry(2, "C D", 7, reb="many"),
+    ]
     body = box_score(home, "forfeit")
     league = write_league(tmp_path, box_payloads=[fetch("01", TODAY, TODAY, body)])
     lines = ingest.ingest_box_scores(spark, league)

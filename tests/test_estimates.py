@@ -16,21 +16,26 @@ def test_coverage_sketches_are_within_five_percent(spark, twenty_teams):
     assert len(estimates) == exact.ngroups
     for row in estimates:
         group = exact.get_group((row.market, row.month_start))
-        players, days = group.player_key.nunique(), group.groupby(["player_key", "game_date"]).ngroups
+        players = group.player_key.nunique()
+        days = group.groupby(["player_key", "game_date"]).ngroups
         assert abs(row.players - players) <= max(2, 0.05 * players)
         assert abs(row.player_days - days) <= max(2, 0.05 * days)
 
 
 def test_coverage_counts_copies_as_rows_but_not_as_players(spark, tmp_path):
     spellings = [name.format(n) for n in range(30_000) for name in ("Name {}", " NAME {}.")]
-    league = write_league(tmp_path, prop_quotes=[quote(s, "2026-01-05", "1") for s in [*spellings, None] * 2])
+    league = write_league(
+        tmp_path, prop_quotes=[quote(s, "2026-01-05", "1") for s in [*spellings, None] * 2]
+    )
     (row,) = approx_quote_coverage(spark, league).collect()
     assert row.row_count == 120_000
     assert abs(row.players - 30_000) <= 1_500 and abs(row.player_days - 30_000) <= 1_500
 
 
 def test_percentiles_are_within_one_percent_in_rank(spark, twenty_teams):
-    quotes, results = (defined_frame(name, twenty_teams) for name in ("typed_quotes", "day_results"))
+    quotes, results = (
+        defined_frame(name, twenty_teams) for name in ("typed_quotes", "day_results")
+    )
     settled = quotes.dropna(subset="line").merge(results, on=["market", "player_key", "game_date"])
     exact = (settled.actual - settled.line).groupby([settled.market, settled.season_start_year])
     estimates = approx_line_error_quantiles(spark, twenty_teams).collect()

@@ -38,7 +38,13 @@ def test_name_forms(spark):
 
 
 def test_headers_become_column_names(spark):
-    cases = {"FG3_PCT": "fgthree__pct", "EFG%": "efg_pct", "TO": "turnovers", "TOV": "tov", None: None}
+    cases = {
+        "FG3_PCT": "fgthree__pct",
+        "EFG%": "efg_pct",
+        "TO": "turnovers",
+        "TOV": "tov",
+        None: None,
+    }
     check(spark, "x string", names.normalize_header("x"), cases)
 
 
@@ -127,7 +133,12 @@ def test_payouts(spark):
     bets = [(True, -110), (False, -110), (True, 150), (False, 150), (True, -128), (True, -3200)]
     flat = [9091, -10000, 15000, -10000, 7812, 312]
     check(spark, schema, betting.profit_flat_stake("won", "price"), dict(zip(bets, flat)))
-    check(spark, schema, betting.profit_to_win("won", "price"), dict(zip(bets, [100, -110, 150, -100])))
+    check(
+        spark,
+        schema,
+        betting.profit_to_win("won", "price"),
+        dict(zip(bets, [100, -110, 150, -100])),
+    )
     check(spark, schema, betting.bet_risk("price"), dict(zip(bets, [100, 100, 150, 150])))
 
 

@@ -60,12 +60,16 @@ def test_linear_fits_give_the_smallest_solution_under_collinearity(rows, frame,
 
 
 def test_without_inputs_a_linear_model_is_the_mean(rows, frame):
-    assert linear.fit_linear(rows, [], "pts") == LinearModel((), (), pytest.approx(frame.pts.mean()))
+    assert linear.fit_linear(rows, [], "pts") == LinearModel(
+        (), (), pytest.approx(frame.pts.mean())
+    )
 
 
 def test_logistic_fits_of_several_subsets_reach_their_minima(rows, frame):
     subsets = ["n < 40", "n >= 40", "(signal > 0) == (outcome == 1)"]
-    *models, one_sided = Logistic().fit_each(rows, INPUTS, [*map(F.expr, subsets), F.expr("outcome = 1")])
+    *models, one_sided = Logistic().fit_each(
+        rows, INPUTS, [*map(F.expr, subsets), F.expr("outcome = 1")]
+    )
     for subset, model in zip(subsets, models):
         part = frame.query(subset)
         expected = checks.logistic(part[INPUTS], part.outcome, 1.0)(frame[INPUTS])
@@ -81,11 +85,12 @@ def test_calibration_uses_consecutive_stratified_folds(rows, frame):
 
 
 @pytest.mark.parametrize("learner", [SMALL_FOREST, SMALL_BOOSTER])
-def test_trees_find_the_signal_whatever_the_layout(rows, frame, learner):
+def test_trees_find_the_signal_whatever_the_layout_and_float_noise(rows, frame, learner):
     train = rows.where("n < 400")
     chances = predictions(learner.fit(train, INPUTS), rows)
     assert checks.area_under_curve(frame.outcome[400:], chances[400:]) > 0.75
-    relaid = train.repartition(5).sortWithinPartitions(F.desc("n"))
+    noisy = train.withColumn("signal", F.col("signal") * (1 + 1e-15))
+    relaid = noisy.repartition(5).sortWithinPartitions(F.desc("n"))
     np.testing.assert_allclose(predictions(learner.fit(relaid, INPUTS), rows), chances)
     assert isinstance(learner.fit(rows.where("outcome = 0"), INPUTS), NoModel)
 
@@ -116,7 +121,9 @@ def test_a_stored_bundle_predicts_what_the_fitted_one_does(spark, rows, tmp_path
     boosted = BoostedRegressor(trees=2, depth=2).fit(rows, INPUTS, "pts")
     stack = Stack(SMALL_FOREST, SMALL_BOOSTER, folds=2).fit(rows, INPUTS)
     calibrated = fit_calibrated(Logistic(), rows, INPUTS, ORDER)
-    bundle = Bundle({"a": boosted, "b": calibrated}, LinearModel(), Strategy("stacked", stack, 60, 40))
+    bundle = Bundle(
+        {"a": boosted, "b": calibrated}, LinearModel(), Strategy("stacked", stack, 60, 40)
+    )
     path = str(tmp_path / "bundle")
     assert not has_model(spark, path)
     save_model(spark, path, NoModel())
@@ -138,7 +145,10 @@ def test_missing_inputs_are_reported(spark, caplog):
     with caplog.at_level(logging.WARNING, "courtline"):
         assert checks.tuples(score(form, model, "value")) == [(None, 2.0, 2.5)]
         assert score_regressors(form, {"linear": model}).first().pred_linear is None
-    assert caplog.messages == ["value: absent inputs count as 0: c", "skipping the linear model, which needs c"]
+    assert caplog.messages == [
+        "value: absent inputs count as 0: c",
+        "skipping the linear model, which needs c",
+    ]
 
 
 def test_shared_fits_in_the_search_score_like_separate_ones(rows, frame):
@@ -148,4 +158,6 @@ def test_shared_fits_in_the_search_score_like_separate_ones(rows, frame):
     for trial in (trials[0], trials[-1]):
         on_its_own = predictions(trial.learner.fit(rows.where("n < 300"), INPUTS, "pts"), rows)
         assert len(trial.fold_r2) == 5
-        assert trial.fold_r2[2] == pytest.approx(checks.r_squared(frame.pts[300:400], on_its_own[300:400]))
+        assert trial.fold_r2[2] == pytest.approx(
+            checks.r_squared(frame.pts[300:400], on_its_own[300:400])
+        )

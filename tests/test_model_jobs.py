@@ -189,8 +189,10 @@ def test_walk_forward(result, quotes):
         test = table[start : start + block]
         chances = checks.calibrated_chances(table[:start], test, inputs)
         bets = test.assign(over=chances >= 0.55)[(chances >= 0.55) | (chances <= 0.45)]
-        won, price = bets.over == bets.outcome, np.where(bets.over, bets.over_price, bets.under_price)
-        cents = np.where(won, np.where(price > 0, 100 * price, np.rint(-1e6 / price)), -10_000).sum()
+        won = bets.over == bets.outcome
+        price = np.where(bets.over, bets.over_price, bets.under_price)
+        winnings = np.where(price > 0, 100 * price, np.rint(-1e6 / price))
+        cents = np.where(won, winnings, -10_000).sum()
         assert (row.train_rows, row.test_rows) == (start, block)
         assert (row.bets, row.wins, row.profit_cents) == (len(bets), won.sum(), cents)
     assert_allclose(result.mean_roi, np.mean(result.profit_cents / result.bets / 100))
@@ -213,8 +215,10 @@ def test_each_quote_is_scored_by_a_model_of_earlier_days(result, quotes):
 
     cutoff = rows.model_date.max()
     known, newest = table[table.game_date < cutoff], rows[rows.model_date == cutoff]
-    inputs = sorted(CLASSIFIER_INPUTS, key=lambda name: -information(known[name], known.outcome))[:15]
-    log_odds = checks.logistic(known[inputs], known.outcome, 1)(due[due.game_date >= cutoff][inputs])
+    scores = {name: information(known[name], known.outcome) for name in CLASSIFIER_INPUTS}
+    inputs = sorted(scores, key=scores.get)[-15:]
+    model = checks.logistic(known[inputs], known.outcome, 1)
+    log_odds = model(due[due.game_date >= cutoff][inputs])
     assert_allclose(newest.proba, checks.sigmoid(log_odds), atol=1e-7)
     assert set(newest.train_rows) == {len(known)}
 

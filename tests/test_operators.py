@@ -26,6 +26,7 @@ CAREER = Timeline(["player_id"], GAME_ORDER)
 GAMES = "player_id int, game_id int, game_date date, season_start_year int, pts int"
 POINTS = [10, 20, 30, 40, 12, 18, 24, 36, 6, 15]
 FORM = form_columns(["pts"])
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def nth_day(number: int):
@@ -65,7 +66,9 @@ def test_warm_up_counts_only_the_games_that_are_kept(spark):
 
 
 @few_examples
-@given(strategies.lists(strategies.integers(0, 60), min_size=6, max_size=12), strategies.integers(0, 5))
+@given(
+    strategies.lists(strategies.integers(0, 60), min_size=6, max_size=12), strategies.integers(0, 5)
+)
 def test_a_game_never_moves_its_own_or_earlier_form(spark, points, changed):
     other = [pts + 9 * (number == changed) for number, pts in enumerate(points)]
     games = small_table(spark, career(points, 1) + career(other, 2), GAMES)
@@ -76,7 +79,10 @@ def test_a_game_never_moves_its_own_or_earlier_form(spark, points, changed):
 def test_form_after_a_game_is_the_form_before_the_next(spark):
     games = small_table(spark, career(POINTS), GAMES)
     before, after = (
-        [row[1:] for row in tuples(form.form_features(games, CAREER, ["pts"], now), "game_id", *FORM)]
+        [
+            row[1:]
+            for row in tuples(form.form_features(games, CAREER, ["pts"], now), "game_id", *FORM)
+        ]
         for now in (False, True)
     )
     assert after[3:-1] == before[4:]
@@ -93,7 +99,7 @@ def test_a_hot_key_is_computed_in_pieces_with_the_same_result(spark, max_rows):
     def everything(timeline):
         return form.with_next_game(form.form_features(games, timeline, ["pts"]), timeline, ["pts"])
 
-    with settings(spark, {MAX_ROWS_SETTING: max_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, {MAX_ROWS_SETTING: max_rows, **MANY_RANGES}):
         measured = Timeline.measure(games, CAREER.keys, CAREER.order)
         assert tuples(measured.hot_keys) == [(p,) for p, size in sizes.items() if size > max_rows]
         assert_same_rows(everything(measured), everything(CAREER))
@@ -104,18 +110,22 @@ def test_running_sums_cross_range_bounds(spark, keys):
     amounts = random.Random(2).choices(range(-9, 9), k=300)
     rows = [(n % 3 == 0, n, amount) for n, amount in enumerate(amounts)]
     table = small_table(spark, rows[::-1], "side boolean, n int, amount int")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, MANY_RANGES):
         summed = dict(tuples(running_sums(table, keys, ["n"], {"total": "amount"}), "n", "total"))
     for side in (True, False):
         group = [row for row in rows if not keys or row[0] == side]
         assert [summed[n] for _, n, _ in group] == list(accumulate(a for *_, a in group))
 
 
-KEY_AND_DAY = strategies.tuples(strategies.sampled_from("ab"), strategies.integers(0, 5).map(nth_day))
+KEY_AND_DAY = strategies.tuples(
+    strategies.sampled_from("ab"), strategies.integers(0, 5).map(nth_day)
+)
 
 
 @few_examples
-@given(strategies.lists(KEY_AND_DAY, min_size=8), strategies.lists(KEY_AND_DAY), strategies.booleans())
+@given(
+    strategies.lists(KEY_AND_DAY, min_size=8), strategies.lists(KEY_AND_DAY), strategies.booleans()
+)
 def test_asof_join_equals_a_search_through_all_history(spark, probes, games, strict):
     probes = [*probes, (None, nth_day(3))]
     history = [(key, when, number) for number, (key, when) in enumerate(games)]
@@ -133,7 +143,9 @@ def test_asof_join_equals_a_search_through_all_history(spark, probes, games, str
 
 
 def numbered_days(spark, size):
-    rows = small_table(spark, [(nth_day(n // 3), n) for n in reversed(range(size))], "day date, n int")
+    rows = small_table(
+        spark, [(nth_day(n // 3), n) for n in reversed(range(size))], "day date, n int"
+    )
     return rows, splits.Chronology(rows, ["day", "n"])
 
 
@@ -149,7 +161,9 @@ def test_ordered_split_takes_the_first_four_fifths(spark, size, train):
 
 def test_folds(spark):
     rows, chronology = numbered_days(spark, 20)
-    for start, (train, test) in zip(range(5, 20, 3), splits.expanding_windows(chronology), strict=True):
+    for start, (train, test) in zip(
+        range(5, 20, 3), splits.expanding_windows(chronology), strict=True
+    ):
         assert numbers_where(rows, train) == list(range(start))
         assert numbers_where(rows, test) == [start, start + 1, start + 2]
     rows, chronology = numbered_days(spark, 7)
@@ -171,7 +185,9 @@ def test_imputing_and_scaling_learn_from_the_given_rows_only(spark):
 
 
 def test_mutual_information_of_a_copy_a_stranger_and_a_constant(spark):
-    rows = spark.range(400).selectExpr("id % 2 AS y", "id % 2 * 7 AS copy", "id div 2 AS other", "3 AS flat")
+    rows = spark.range(400).selectExpr(
+        "id % 2 AS y", "id % 2 * 7 AS copy", "id div 2 AS other", "3 AS flat"
+    )
     scores = mutual_information(rows, ["other", "flat", "copy"], "y")
     assert scores == pytest.approx({"copy": math.log(2), "other": 0, "flat": 0})
     assert rank_features(scores) == ["copy", "flat", "other"]
@@ -187,16 +203,28 @@ def test_split_audit_finds_shared_days_rows_and_drift(spark):
 
 def test_a_strategy_needs_25_bets_and_ties_go_to_the_narrower_pair(spark):
     picks = [("thin", 0.9, 1, 100, 100)] * 24 + [("thick", 0.6, 1, 100, 100)] * 25
-    scored = small_table(spark, picks, "model string, proba double, outcome int, over_price int, under_price int")
+    scored = small_table(
+        spark, picks, "model string, proba double, outcome int, over_price int, under_price int"
+    )
     sweep = metrics.sweep_thresholds(scored, ["model"])
-    assert tuples(sweep, "model", "over_pct", "bets", "roi") == [("thick", 55, 25, 100), ("thick", 60, 25, 100)]
+    assert tuples(sweep, "model", "over_pct", "bets", "roi") == [
+        ("thick", 55, 25, 100),
+        ("thick", 60, 25, 100),
+    ]
     assert tuples(metrics.choose_strategy(sweep, ["model"]), "over_pct", "candidates") == [(55, 2)]
 
 
 def test_columns_are_renamed_chosen_and_completed(spark):
-    feed = small_table(spark, [("x", 1, 2, 3)], "PLAYER_NAME string, FG3M int, `TO` int, PTS_SEASON int")
+    feed = small_table(
+        spark, [("x", 1, 2, 3)], "PLAYER_NAME string, FG3M int, `TO` int, PTS_SEASON int"
+    )
     rows = columns.normalize_columns(feed)
     assert rows.columns == ["player", "fgthree_m", "turnovers", "pts_season"]
-    assert columns.select_feature_columns(rows, exclude=["turnovers"]) == ["fgthree_m", "pts_season"]
+    assert columns.select_feature_columns(rows, exclude=["turnovers"]) == [
+        "fgthree_m",
+        "pts_season",
+    ]
     assert columns.select_feature_columns(rows, keywords=["season"]) == ["pts_season"]
-    assert tuples(columns.align_features(rows, ["turnovers", "new"]), "turnovers", "new") == [(2, 0)]
+    assert tuples(columns.align_features(rows, ["turnovers", "new"]), "turnovers", "new") == [
+        (2, 0)
+    ]

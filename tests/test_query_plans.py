@@ -6,7 +6,9 @@ import pytest
 
 from courtline.days import DayRange
 from courtline.jobs import backtests, dashboard, features, players, quotes
+from courtline.operators.form import form_features
 from courtline.plans.league import League
+from courtline.stats import PLAYER_STATS
 from tests.checks import settings
 from tests.odd_league import TODAY
 from tests.tables import at, day, player_line, quote, write_league
@@ -47,7 +49,9 @@ def test_all_form_features_take_one_shuffle(spark, odd_league, plan_of):
     assert plan_of(features.five_game_history_form(spark, odd_league)).count("Exchange") == 1
 
 
-def test_copies_are_dropped_before_the_shuffle_which_carries_few_columns(spark, odd_league, plan_of):
+def test_copies_are_dropped_before_the_shuffle_which_carries_few_columns(
+    spark, odd_league, plan_of
+):
     plan = plan_of(League(spark, odd_league).played.select("pts"))
     before_shuffle = plan.partition("Exchange")[2].splitlines()
     assert re.search("WindowGroupLimit.*Partial", before_shuffle[1])
@@ -77,6 +81,15 @@ def test_a_star_players_quotes_are_split_in_the_join(spark, tmp_path, plan_of):
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     with settings(spark, small_cluster):
-        edges = backtests.blend_edge(spark, write_league(tmp_path, player_games=lines, prop_quotes=log))
+        edges = backtests.blend_edge(
+            spark, write_league(tmp_path, player_games=lines, prop_quotes=log)
+        )
         assert len(edges.collect()) == len(log)
         assert re.search(r"SortMergeJoin\(skew=true\) \[player_key#\d+, game_date", plan_of(edges))
+
+
+def test_recent_and_season_means_share_one_sort(spark, odd_league, plan_of):
+    league = League(spark, odd_league)
+    plan = plan_of(form_features(league.careers, league.player_timeline, PLAYER_STATS))
+    steps = re.findall(r"\b(Window|Sort) \[", plan)
+    assert steps[:3] == ["Window", "Window", "Sort"]

@@ -39,7 +39,9 @@ def test_order_batches_and_restarts_do_not_matter(spark, odd_league, tmp_path, w
     tables = read_league(odd_league)
     files = {name: shuffled_thirds(tables[name]) for name in followed}
     landing = write_league(tmp_path / "in", **{**tables, **{n: f[0] for n, f in files.items()}})
-    run = partial(all_jobs()[job], spark, landing, warehouse=warehouse, pace=Pace(files_per_batch=1))
+    run = partial(
+        all_jobs()[job], spark, landing, warehouse=warehouse, pace=Pace(files_per_batch=1)
+    )
     run()
     for name, (first, second, third) in files.items():
         land_file(landing, name, second)
@@ -58,7 +60,9 @@ def test_corrections_revise_and_withdraw_outcomes(spark, tmp_path, warehouse):
 
     changes = [{"pts": 3}, {"mins": "DNP"}, {"player": "Somebody Else"}]
     later = {"loaded_at": at("2026-02-01")}
-    land_file(landing, "player_games", [line | change | later for line, change in zip(lines, changes)])
+    land_file(
+        landing, "player_games", [line | change | later for line, change in zip(lines, changes)]
+    )
     with stopped_while_writing("live_accuracy"):
         run()
     assert tuples(run(), "player_key", "result") == [("player 1", "Under")]
