@@ -28,10 +28,10 @@ def _games_with_means(league: League) -> DataFrame:
     return season_mean(games, league.player_timeline, BET_STATS)
 
 
-def _with_result_and_means(quotes: DataFrame, league: League, games: DataFrame) -> DataFrame:
+def _with_result_and_means(quotes: DataFrame, league: League, whole_log: bool = False) -> DataFrame:
     means = [f"{stat}_{kind}" for stat in BET_STATS for kind in FORM_PREDICTORS]
-    settled = join_same_day_result(quotes, league.keyed(games), [SEASON, "season_games", *means])
-    return settled.withColumns(
+    games = league.keyed(_games_with_means(league))
+    return join_same_day_result(quotes, games, [SEASON, *means], whole_log).withColumns(
         {
             "recent_mean": betting.market_stat("_three_gm_avg"),
             "season_mean": betting.market_stat("_season"),
@@ -43,7 +43,7 @@ def form_vs_line_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What backing three-game form against the day's last line wins, per market and season."""
     league = League(spark, data_dir)
     closing = latest_quote_per_day(league.quotes().where(IS_COMPLETE))
-    settled = _with_result_and_means(closing, league, _games_with_means(league))
+    settled = _with_result_and_means(closing, league)
     recent_total = F.rint(F.col("recent_mean") * RECENT_GAMES)
     bets = settled.where("recent_mean IS NOT NULL").withColumns(
         {
@@ -59,7 +59,7 @@ def blend_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote against an even blend of recent and season form: its edge and favoured side."""
     league = League(spark, data_dir)
     lines = league.quotes(distinct=True).where(HAS_LINE)
-    settled = _with_result_and_means(lines, league, _games_with_means(league))
+    settled = _with_result_and_means(lines, league, whole_log=True)
     return (
         EVEN_BLEND.predict(settled.dropna(subset=EVEN_BLEND.inputs), "blend")
         .withColumn("edge", difference("blend", "line"))
@@ -80,7 +80,8 @@ def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     )
     by_form = games.selectExpr(SEASON, "season_games", f"inline(array({estimates}))")
     closing = latest_quote_per_day(league.quotes().where(HAS_LINE))
-    by_line = _with_result_and_means(closing, league, games).selectExpr(
+    settled = join_same_day_result(closing, league.keyed(games), [SEASON, "season_games"])
+    by_line = settled.selectExpr(
         SEASON, "season_games", "market", "'line' AS predictor", "actual", "line AS estimate"
     )
     warmed_up = by_form.unionByName(by_line).where(f"season_games >= {RECENT_GAMES}")

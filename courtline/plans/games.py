@@ -61,12 +61,16 @@ def game_of_day(keyed_games: DataFrame) -> DataFrame:
 
 
 def join_same_day_result(
-    quotes: DataFrame, keyed_games: DataFrame, keep: Sequence[str] = ()
+    quotes: DataFrame, keyed_games: DataFrame, keep: Sequence[str] = (), whole_log: bool = False
 ) -> DataFrame:
-    """The quotes or picks that have a game, with its ``actual`` for their market and ``keep``."""
+    """The quotes or picks that have a game, with its ``actual`` for their market and ``keep``.
+
+    Pass ``whole_log`` unless they are one per market, player and day: a star's day is a hot key.
+    """
     results = game_of_day(keyed_games).select(*PLAYER_DAY, *BET_STATS, *keep)
+    join = lookup if whole_log else DataFrame.join
     return (
-        lookup(quotes, results, PLAYER_DAY)
+        join(quotes, results, list(PLAYER_DAY))
         .withColumn("actual", market_stat().cast("double"))
         .where("actual IS NOT NULL")
         .drop(*BET_STATS)

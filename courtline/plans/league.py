@@ -13,7 +13,7 @@ from courtline.plans import games, names, quotes
 from courtline.plans.features import PLAYERS, TEAMS
 from courtline.plans.schedule import newest_page_rows, scheduled_games
 from courtline.runtime.session import keep_generated_code_compilable
-from courtline.sources.inputs import read_table, spread
+from courtline.sources.inputs import read_table
 from courtline.sources.payloads import JsonFeed
 
 
@@ -102,7 +102,7 @@ class League:
     ) -> DataFrame:
         """The typed quotes that have a player key. Copies stay unless ``distinct``."""
         log = self._log("prop_quotes", market, days)
-        return self.keyed(quotes.typed_quotes(log.distinct() if distinct else spread(log), zone))
+        return self.keyed(quotes.typed_quotes(log.distinct() if distinct else log, zone))
 
     def picks(self, market: str | None = None, days: DayRange = ALL_DAYS) -> DataFrame:
         """The logged picks that have a line and a player key, copies included."""

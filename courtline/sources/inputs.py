@@ -87,12 +87,6 @@ def stream_table(
     return _finite_only(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 
 
-def spread(log: DataFrame) -> DataFrame:
-    """Share out a log whose files are so few that parsing it would leave most cores idle."""
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    return log.repartition(cores) if 2 * log.rdd.getNumPartitions() < cores else log
-
-
 def _declared(rows: DataFrame, name: str) -> DataFrame:
     return _finite_only(conform(rows, StructType.fromDDL(SCHEMAS[name])))
 

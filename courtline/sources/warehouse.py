@@ -1,9 +1,13 @@
 """The catalogue of everything that the jobs store."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from courtline.runtime.files import Folder
 from courtline.runtime.scratch import scratch_folder
 from courtline.sources.odds import EVENT_QUOTE
 from courtline.sources.payloads import FETCH
@@ -70,6 +74,14 @@ class Warehouse:
     def model_path(self, market: str, name: str) -> str:
         return f"{self.root}/models/{market}/{name}"
 
+    def training_run(self, market: str, day: date) -> Warehouse:
+        """Where a scheduled retraining keeps its own models, metrics and threshold sweep."""
+        return Warehouse(self.spark, f"{self.root}/training_runs/{market}/{day}")
+
+    def training_days(self, market: str) -> list[date]:
+        runs = Folder(self.spark, f"{self.root}/training_runs/{market}")
+        return sorted(map(date.fromisoformat, runs.names()))
+
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
