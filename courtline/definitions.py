@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return, for readers and for checking the Spark plans.
 
-They are written for DuckDB, over views named after the input tables. A file's ``-- uses:`` line
-names the other definitions that it reads.
+They are written for DuckDB and small leagues, over views named after the input tables. A file's
+``-- uses:`` line names the other definitions that it reads.
 """
 
 import re

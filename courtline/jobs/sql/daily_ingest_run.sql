@@ -26,5 +26,5 @@ WITH known_and_new AS (
 )
 SELECT * NOT LIKE '%_form',
        [coalesce(COLUMNS('.*_form')[1], 0), coalesce(COLUMNS('.*_form')[2], 0),
-        coalesce(round(COLUMNS('.*_form')[2] - COLUMNS('.*_form')[1], 9), 0)] AS '\0'
+        coalesce(round(COLUMNS('.*_form')[2] - COLUMNS('.*_form')[1], 9) + 0, 0)] AS '\0'
 FROM means ANTI JOIN player_games USING (game_id, player_id)

@@ -11,7 +11,8 @@ WITH remembered AS (
 )
 PIVOT (
   SELECT game_id, player_id, game_date, stat,
-         [coalesce(x, 0) FOR x IN [recent_mean, limited_mean, round(limited_mean - recent_mean, 9)]]
+         [coalesce(x + 0, 0)
+        FOR x IN [recent_mean, limited_mean, round(limited_mean - recent_mean, 9)]]
            AS features
   FROM means
 )

@@ -11,7 +11,7 @@ WITH settled AS (
   SELECT * RENAME (game_id AS prior_game_id) FROM player_form WHERE moment = 'form_after'
 )
 SELECT player_key, game_date, game_id, player_id, prior_game_id, quote_ts, line, over_price,
-       under_price, round(pts_form[2] - line, 9) AS edge, COLUMNS('_form$'),
+       under_price, round(pts_form[2] - line, 9) + 0 AS edge, COLUMNS('_form$'),
        (actual > line)::INT AS outcome,
        if(row_number() OVER (ORDER BY game_date, player_key) <= 4 * count(*) OVER () // 5,
           'train', 'test') AS split

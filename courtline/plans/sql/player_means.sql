@@ -11,9 +11,11 @@ SELECT *,
        avg(amount) OVER season_before AS season_mean,
        if(count(*) OVER three_after = 3, avg(amount) OVER three_after, NULL) AS recent_after,
        avg(amount) OVER season AS season_after,
-       [coalesce(x, 0) FOR x IN [recent_mean, season_mean, round(season_mean - recent_mean, 9)]]
+       [coalesce(x + 0, 0)
+        FOR x IN [recent_mean, season_mean, round(season_mean - recent_mean, 9)]]
          AS form_before,
-       [coalesce(x, 0) FOR x IN [recent_after, season_after, round(season_after - recent_after, 9)]]
+       [coalesce(x + 0, 0)
+        FOR x IN [recent_after, season_after, round(season_after - recent_after, 9)]]
          AS form_after
 FROM stats
 WINDOW career AS (PARTITION BY player_id, stat ORDER BY game_date, game_id),

@@ -20,7 +20,7 @@ from tests.tables import read_league
 def defined(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition ``name`` gives for the tables in ``data_dir``."""
     tables = read_league(data_dir)
-    with duckdb.connect(config={"threads": 2}) as connection:
+    with duckdb.connect(config={"threads": 2, "temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.from_arrow(tables[table]).create(table)
         return connection.sql(definition(name)).to_arrow_table()
