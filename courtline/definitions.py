@@ -20,7 +20,7 @@ def job_definitions() -> dict[str, str]:
 def definition(name: str) -> str:
     """The self-contained statement of a job, or of a table that several jobs share."""
     texts = _read(SHARED_PACKAGE, *JOB_PACKAGES)
-    steps = (f"{step} AS (\n{indent(texts[step], '  ')})" for step in _steps(name, texts))
+    steps = (f"{s} AS MATERIALIZED (\n{indent(texts[s], '  ')})" for s in _steps(name, texts))
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 

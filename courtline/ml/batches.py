@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.runtime.threads import MAX_CONCURRENT_JOBS
+
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -34,7 +36,8 @@ def sum_over_batches(
     return result.reshape(shape)
 
 
-def training_partitions(spark: SparkSession, row_count: int) -> int:
-    """How many tasks an iterative fit should use: all cores, unless tasks would be tiny or huge."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(row_count / MIN_ROWS_PER_TASK))
+def training_partitions(spark: SparkSession, row_count: int, fits: int = 1) -> int:
+    """The tasks for each of ``fits`` fits: its share of the cores, unless they are tiny or huge."""
+    cores = ceil(spark.sparkContext.defaultParallelism / min(fits, MAX_CONCURRENT_JOBS))
+    worthwhile = min(cores, ceil(row_count / MIN_ROWS_PER_TASK))
     return max(1, worthwhile, ceil(row_count / MAX_ROWS_PER_TASK))

@@ -64,7 +64,7 @@ def content_draw(inputs: Sequence[str]) -> Column:
 
 @contextmanager
 def tree_examples(
-    rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str
+    rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str, fits: int = 1
 ) -> Iterator[DataFrame]:
     """Cached ``features`` and ``label`` columns, laid out by the rows' content alone.
 
@@ -77,7 +77,7 @@ def tree_examples(
     vector = feature_vector(inputs).alias(FEATURES, metadata=width)
     laid_out = (
         rows.select(vector, label, *extra, content_draw(inputs).alias("_content"))
-        .repartition(training_partitions(spark, rows.count()), "_content")
+        .repartition(training_partitions(spark, rows.count(), fits), "_content")
         .sortWithinPartitions("_content", "label", *extra)
     )
     with cached(laid_out) as examples:
@@ -97,7 +97,8 @@ class _TreeLearner(Classifier):
         members = {f"_in_{index}": subset for index, subset in enumerate(subsets)}
         only_chances = self.estimator().setRawPredictionCol("").setPredictionCol("")
         grow = Ensemble.fitter(only_chances.setProbabilityCol(TREE_OUTPUT))
-        with tree_examples(rows.withColumns(members), inputs, label, *members) as examples:
+        marked = rows.withColumns(members)
+        with tree_examples(marked, inputs, label, *members, fits=len(subsets)) as examples:
             has_both = examples.selectExpr(
                 *(f"any({m} AND label = 0) AND any({m} AND label = 1) AS {m}" for m in members)
             ).first()

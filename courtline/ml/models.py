@@ -110,6 +110,12 @@ class TreeClassifier(TreeModel):
         return super().predict(rows, output).withColumn(output, F.get(vector_to_array(output), 1))
 
 
+def _check_training_order(inputs: Sequence[str], parts: Sequence[Model]) -> None:
+    for part in parts:
+        if tuple(part.inputs) != tuple(inputs):
+            raise ValueError(f"the inputs {inputs} are not in the training order {part.inputs}")
+
+
 @dataclass(frozen=True)
 class StackedModel(Model):
     """A logistic model over the chances that a forest and boosted trees give."""
@@ -120,6 +126,9 @@ class StackedModel(Model):
     bases: Sequence[Model]
     top: Model
 
+    def __post_init__(self):
+        _check_training_order(self.inputs, self.bases)
+
     def with_base_chances(self, rows: DataFrame) -> DataFrame:
         for model, column in zip(self.bases, self.BASE_CHANCES, strict=True):
             rows = model.predict(rows, column)
@@ -139,6 +148,9 @@ class CalibratedModel(Model):
     members: Sequence[Model]
     sigmoids: Sequence[LogisticModel]
 
+    def __post_init__(self):
+        _check_training_order(self.inputs, self.members)
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         chances = [f"member_chance_{index}" for index in range(len(self.members))]
         for member, sigmoid, chance in zip(self.members, self.sigmoids, chances, strict=True):

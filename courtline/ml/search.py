@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.ml.learners import WEIGHT, BoostedRegressor, tree_examples
 from courtline.ml.mllib import Ensemble
-from courtline.operators.splits import SEED, Chronology, expanding_windows
+from courtline.operators.splits import FOLDS, SEED, Chronology, expanding_windows
 from courtline.runtime.threads import map_concurrently
 
 DRAWS = 80
@@ -53,7 +53,7 @@ def random_search(
     windows = expanding_windows(Chronology(rows, order))
     label = F.col(target).cast("double").alias("label")
 
-    with tree_examples(rows, inputs, label, WEIGHT, *order) as examples:
+    with tree_examples(rows, inputs, label, WEIGHT, *order, fits=len(fitters) * FOLDS) as examples:
         spreads = [F.var_pop(F.when(test, F.col("label"))) for _, test in windows]
         variances = examples.agg(*spreads).first() if windows else ()
         folds = [fold for fold, variance in enumerate(variances) if variance]

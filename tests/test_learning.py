@@ -1,7 +1,7 @@
 """The learners on small tables with a planted signal, against plain NumPy."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -100,6 +100,7 @@ class Memory(Model):
     """Knows the outcome of the rows that it was fitted on, and nothing about others."""
 
     seen: tuple[int, ...]
+    inputs = INPUTS
 
     def predict(self, rows, output):
         recalled = F.when(F.col("n").isin(*self.seen), F.col("outcome")).otherwise(0.5)
@@ -137,6 +138,8 @@ def test_a_stored_bundle_predicts_what_the_fitted_one_does(spark, rows, tmp_path
     assert predictions(loaded.strategy.classifier, reordered).equals(predictions(stack, rows))
     with pytest.raises(ValueError, match="not trained on"):
         TreeModel(INPUTS[:2], boosted.ensemble)
+    with pytest.raises(ValueError, match="training order"):
+        replace(calibrated, inputs=INPUTS[::-1])
 
 
 def test_missing_inputs_are_reported(spark, caplog):
