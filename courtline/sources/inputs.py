@@ -10,6 +10,7 @@ from courtline.operators.columns import conform
 from courtline.stats import FRACTIONAL_STATS, PLAYER_STATS, TEAM_STATS
 
 CATALOG_PREFIX = "catalog:"
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def _stat_types(stats: Sequence[str], mins: str) -> dict[str, str]:
@@ -83,6 +84,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # The file source accepts a single file only if its path is a glob, hence the braces.
     return _finite_only(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 

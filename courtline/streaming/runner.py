@@ -14,13 +14,15 @@ from courtline.sources.inputs import stream_table
 from courtline.sources.table import Table
 from courtline.sources.warehouse import Warehouse
 
+RESIZE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is taken in.
 
-    By default the job catches up with all files that have landed, in one batch, and ends. With an
-    ``interval`` such as ``"30 seconds"`` it keeps running until it is stopped.
+    By default the job catches up with all files that have landed, in batches sized to the cluster,
+    and ends. With an ``interval`` such as ``"30 seconds"`` it keeps running until it is stopped.
     """
 
     files_per_batch: int | None = None
@@ -35,6 +37,8 @@ class Pace:
         """Hand each batch to ``handle``, going on from where the stream ``name`` last stopped."""
 
         def handle_cached(batch: DataFrame, _batch_id: int) -> None:
+            # The batch has a session of its own. Small cached results need few partitions there.
+            batch.sparkSession.conf.set(RESIZE_CACHED_SETTING, True)
             with cached(batch):
                 handle(batch)
 

@@ -11,7 +11,7 @@ from courtline.jobs.regressors import model_bundle_round_trip
 from courtline.sources.warehouse import Warehouse
 from courtline.streaming.form import stream_player_form
 from courtline.streaming.quotes import stream_score_quotes
-from courtline.streaming.runner import Pace
+from courtline.streaming.runner import RESIZE_CACHED_SETTING, Pace
 from courtline.streaming.settlement import stream_settle_picks
 from tests.checks import assert_same_rows, defined, tuples
 from tests.interruptions import stopped_while_writing
@@ -51,6 +51,12 @@ def test_order_batches_and_restarts_do_not_matter(spark, odd_league, tmp_path, w
     assert_same_rows(run(), defined(job, odd_league))
 
 
+def test_a_stream_leaves_the_callers_session_as_it_was(spark, odd_league):
+    stream_player_form(spark, odd_league)
+    assert spark.conf.get(RESIZE_CACHED_SETTING, None) is None
+    assert spark.streams.active == []
+
+
 def test_corrections_revise_and_withdraw_outcomes(spark, tmp_path, warehouse):
     bets = [pick(f"Player {n}", f"2026-01-0{n}T15:00", 10.5, "Over") for n in (1, 2, 3)]
     lines = [player_line(f"0{n}", n, f"2026-01-0{n}", 20) for n in (1, 2, 3)]
