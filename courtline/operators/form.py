@@ -81,18 +81,24 @@ def form_features(
     games: DataFrame, timeline: Timeline, stats: Sequence[str], include_current: bool = False
 ) -> DataFrame:
     """Add all three features of each stat, with 0 where there are too few games."""
-    games = rolling_mean(games, timeline, stats, include_current)
-    games = season_mean(games, timeline, stats, include_current)
-    return momentum(games, stats).fillna(0.0, form_columns(stats))
+
+    def add_means(rows: DataFrame, own: Timeline) -> DataFrame:
+        rows = rolling_mean(rows, own, stats, include_current)
+        return season_mean(rows, own, stats, include_current)
+
+    return momentum(timeline.apply(games, add_means), stats).fillna(0.0, form_columns(stats))
 
 
 def limited_form_features(
     games: DataFrame, timeline: Timeline, stats: Sequence[str], history: int
 ) -> DataFrame:
     """``form_features`` with the season mean of ``limited_season_mean``."""
-    games = limited_season_mean(games, timeline, stats, history)
-    games = rolling_mean(games, timeline, stats)
-    return momentum(games, stats).fillna(0.0, form_columns(stats))
+
+    def add_means(rows: DataFrame, own: Timeline) -> DataFrame:
+        return rolling_mean(limited_season_mean(rows, own, stats, history), own, stats)
+
+    means = timeline.with_neighbours(games, add_means, before=max(history, RECENT_GAMES))
+    return momentum(means, stats).fillna(0.0, form_columns(stats))
 
 
 def current_form(games: DataFrame, entity: str, stats: Sequence[str]) -> DataFrame:
@@ -121,9 +127,12 @@ def current_form(games: DataFrame, entity: str, stats: Sequence[str]) -> DataFra
 
 def form_between_games(games: DataFrame, timeline: Timeline, stats: Sequence[str]) -> DataFrame:
     """The form after each game day's last game. It holds up to ``next_game_date``, if any."""
-    linked = with_next_game(games, timeline, ["game_date"])
-    form = form_features(linked, timeline, stats, include_current=True)
-    return form.where("NOT next_game_date <=> game_date")
+
+    def add_form(rows: DataFrame, own: Timeline) -> DataFrame:
+        linked = with_next_game(rows, own, ["game_date"])
+        return form_features(linked, own, stats, include_current=True)
+
+    return timeline.apply(games, add_form).where("NOT next_game_date <=> game_date")
 
 
 def drop_warmup_games(games: DataFrame, timeline: Timeline, among: str = "true") -> DataFrame:

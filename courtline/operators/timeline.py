@@ -8,7 +8,7 @@ apart and stitched together, with the same result.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from courtline.runtime.scratch import materialize
 MAX_ROWS_SETTING = "spark.courtline.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 50_000
 
+Computation = Callable[[DataFrame, "Timeline"], DataFrame]
+
 
 def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
@@ -32,6 +34,7 @@ class Timeline:
     order: Sequence[str]
     hot_keys: DataFrame | None = None
     max_rows: int = DEFAULT_MAX_ROWS
+    all_hot: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -48,22 +51,32 @@ class Timeline:
         """Partition by key if no key is hot, so that all later per-key steps share one shuffle."""
         return rows.repartition(*self.keys) if self.hot_keys is None else rows
 
+    def apply(self, rows: DataFrame, compute: Computation) -> DataFrame:
+        """Run ``compute`` on the ordinary keys and on the hot ones, each with a timeline for them.
+
+        Several steps inside one ``compute`` divide the rows only once.
+        """
+        if self.hot_keys is None:
+            return compute(rows, self)
+        ordinary = replace(self, hot_keys=None)
+        return compute(lacking_keys(rows, self.hot_keys, self.keys), ordinary).unionByName(
+            compute(having_keys(rows, self.hot_keys, self.keys), replace(ordinary, all_hot=True))
+        )
+
     def with_neighbours(
-        self,
-        rows: DataFrame,
-        compute: Callable[[DataFrame, Timeline], DataFrame],
-        before: int = 0,
-        after: int = 0,
+        self, rows: DataFrame, compute: Computation, before: int = 0, after: int = 0
     ) -> DataFrame:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
         ``compute`` adds them, using the window clauses of the timeline that it is handed.
         """
-        return self._by_size(
-            rows,
-            ordinary=lambda part: compute(part, self),
-            hot=lambda part: self._in_overlapping_blocks(part, compute, before, after),
-        )
+
+        def add_columns(part: DataFrame, own: Timeline) -> DataFrame:
+            if own.all_hot:
+                return own._in_overlapping_blocks(part, compute, before, after)
+            return compute(part, own)
+
+        return self.apply(rows, add_columns)
 
     def with_running_sums(
         self,
@@ -73,31 +86,15 @@ class Timeline:
         include_current: bool = True,
     ) -> DataFrame:
         """Add, under each name, the sum so far of an SQL expression; null before any row."""
-        keys = [*self.keys, *restart_on]
-        return self._by_size(
-            rows,
-            ordinary=lambda part: _window_sums(part, keys, self.order, amounts, include_current),
-            hot=lambda part: running_sums(part, keys, self.order, amounts, include_current),
-        )
 
-    def _by_size(
-        self,
-        rows: DataFrame,
-        ordinary: Callable[[DataFrame], DataFrame],
-        hot: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        if self.hot_keys is None:
-            return ordinary(rows)
-        return ordinary(lacking_keys(rows, self.hot_keys, self.keys)).unionByName(
-            hot(having_keys(rows, self.hot_keys, self.keys))
-        )
+        def add_sums(part: DataFrame, own: Timeline) -> DataFrame:
+            sums = running_sums if own.all_hot else _window_sums
+            return sums(part, [*self.keys, *restart_on], self.order, amounts, include_current)
+
+        return self.apply(rows, add_sums)
 
     def _in_overlapping_blocks(
-        self,
-        rows: DataFrame,
-        compute: Callable[[DataFrame, Timeline], DataFrame],
-        before: int,
-        after: int,
+        self, rows: DataFrame, compute: Computation, before: int, after: int
     ) -> DataFrame:
         """Cut each key into blocks, lending rows near an edge to the block next door."""
 

@@ -10,6 +10,7 @@ from courtline.functions.betting import over_outcome
 from courtline.functions.numbers import difference
 from courtline.operators.form import drop_warmup_games, form_between_games, form_features
 from courtline.operators.splits import Chronology, ordered_split
+from courtline.operators.timeline import Timeline
 from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
 from courtline.plans.league import League
 from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
@@ -42,14 +43,14 @@ def regression_table(league: League) -> DataFrame:
     Games without an opponent and each season's warm-up games are left out. The table is
     materialized, because every fit reads it several times.
     """
-    timeline = league.player_timeline
+
+    def warmed_up(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        form = form_features(rows, timeline, REGRESSOR_STATS)
+        return drop_warmup_games(form, timeline, among="opponent_id IS NOT NULL")
+
     opposed = league.careers_with(opponent_form(league), GAME_SIDE)
-    form = form_features(opposed, timeline, REGRESSOR_STATS)
-    games = materialize(
-        drop_warmup_games(form, timeline, among="opponent_id IS NOT NULL").select(
-            *PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS
-        )
-    )
+    columns = [*PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS]
+    games = materialize(league.player_timeline.apply(opposed, warmed_up).selectExpr(columns))
     chronology = Chronology(games, PLAYER_GAME_ORDER)
     weighted = time_decay_weights(games, max(chronology.days, default=None))
     return weighted.withColumn("split", ordered_split(chronology))
