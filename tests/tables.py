@@ -26,13 +26,15 @@ at = datetime.fromisoformat
 
 
 def land_file(folder: Path | str, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. A running stream never sees it half written."""
     if isinstance(rows, list):
         columns = (column.split() for column in SCHEMAS[name].split(","))
         rows = pa.Table.from_pylist(rows, pa.schema((n, ARROW_TYPES[t]) for n, t in columns))
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"{uuid4().hex}.parquet")
+    hidden = table / f"_{uuid4().hex}.parquet"
+    pq.write_table(rows, hidden)
+    hidden.rename(table / hidden.name.removeprefix("_"))
 
 
 def write_league(folder: Path, **tables: list[dict] | pa.Table) -> str:

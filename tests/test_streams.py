@@ -1,5 +1,7 @@
 """Streams end in the same state whatever the order of rows, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -10,12 +12,12 @@ from courtline.catalog import all_jobs
 from courtline.jobs.regressors import model_bundle_round_trip
 from courtline.sources.warehouse import Warehouse
 from courtline.streaming.form import stream_player_form
-from courtline.streaming.quotes import stream_score_quotes
+from courtline.streaming.quotes import stream_closing_quotes, stream_score_quotes
 from courtline.streaming.runner import RESIZE_CACHED_SETTING, Pace
 from courtline.streaming.settlement import stream_settle_picks
 from tests.checks import assert_same_rows, defined, tuples
 from tests.interruptions import stopped_while_writing
-from tests.tables import at, land_file, pick, player_line, read_league, write_league
+from tests.tables import at, land_file, pick, player_line, quote, read_league, write_league
 
 # Per job: the tables that it follows, and the last table that a batch writes.
 STREAMS = {
@@ -57,6 +59,26 @@ def test_a_stream_leaves_the_callers_session_as_it_was(spark, odd_league):
     assert spark.streams.active == []
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, warehouse):
+    landing = write_league(tmp_path / "in", prop_quotes=[quote("A B", "2026-01-01T10:00", "9")])
+    run = partial(stream_closing_quotes, spark, landing, warehouse=warehouse)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, pace=Pace(interval="1 second"))
+        while not spark.streams.active:
+            assert not job.done(), job.exception()
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            land_file(landing, "prop_quotes", [quote("a b", "2026-01-01T11:00", "10.5")])
+            # A batch that was already listing files can miss the new one, but not the batch after.
+            for _ in range(2):
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert tuples(job.result(), "player_key", "line") == [("a b", 10.5)]
+
+
 def test_corrections_revise_and_withdraw_outcomes(spark, tmp_path, warehouse):
     bets = [pick(f"Player {n}", f"2026-01-0{n}T15:00", 10.5, "Over") for n in (1, 2, 3)]
     lines = [player_line(f"0{n}", n, f"2026-01-0{n}", 20) for n in (1, 2, 3)]
