@@ -10,18 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from courtline.llm.arrays import GOLDEN_RATIO, pack, runs, unpack
+from courtline.llm.arrays import GOLDEN_RATIO, pack, runs, shard_of, unpack
 
 DEPTH = 3
 COUNTERS_PER_ADDRESS = 2
 REPEATED = 2
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Which of ``shards`` equal ranges each 64-bit hash falls in."""
-    return (hashes >> 32) * np.uint64(shards) >> 32
-
-
 def sketch_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
     return shard_of(hashes, shards) << 32 | hashes & 0xFFFFFFFF
 

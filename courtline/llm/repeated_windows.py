@@ -27,6 +27,7 @@ from courtline.llm.arrays import (
     pack,
     run_bounds,
     runs,
+    shard_of,
     span_hashes,
     unpack_all,
 )
@@ -35,7 +36,6 @@ from courtline.llm.count_min import (
     MergedSketch,
     PartitionSketch,
     partition_sketches,
-    shard_of,
     sketch_keys,
 )
 from courtline.llm.tasks import BLOCK_BYTES, Blocks, map_groups, span_lists

@@ -35,7 +35,7 @@ class SuffixSampler:
         return min(CORE_BYTES, (self.length + 1) // 2)
 
     def anchors(self, text: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-        """``(start, anchor, end, core)``, where all strings within ``[start, end)`` have ``anchor``.
+        """``(start, anchor, end, core)``: all strings within ``[start, end)`` have that anchor.
 
         Each string of the text lies within exactly one such stretch.
         """

@@ -6,6 +6,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,23 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(prefix: str, columns: Iterable[Column]) -> list[Column]:
+    """The columns under names that cannot clash with a caller's."""
+    return [value.alias(f"{prefix}_{number}") for number, value in enumerate(columns)]
+
+
+def shielded(docs: DataFrame, *exposed: str) -> DataFrame:
+    """``docs`` with all but the ``exposed`` columns renamed, so that no operator replaces them."""
+    names = enumerate(docs.columns)
+    return docs.toDF(*(name if name in exposed else f"shielded_{at}" for at, name in names))
+
+
+def unshielded(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows made from ``shielded(docs)``, in exactly the columns of ``docs``."""
+    names = ((f"shielded_{at}", name) for at, name in enumerate(docs.columns))
+    return rows.select(*(column(n if n in rows.columns else own).alias(own) for n, own in names))
+
+
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices of about ``size`` bytes or items of the first column. Rows stay whole."""
     for batch in batches:
@@ -53,8 +71,8 @@ def with_computed(
     """
     added = StructType.fromDDL(schema)
     names = rows.drop(*added.names, *drop).columns
-    given = _numbered("input", inputs)
-    carried = _numbered("carried", map(column, names))
+    given = numbered("input", inputs)
+    carried = numbered("carried", map(column, names))
     result = StructType([*rows.select(*carried).schema, *added])
     layout, width = to_arrow_schema(result), len(given)
 
@@ -66,6 +84,25 @@ def with_computed(
     return rows.select(*given, *carried).mapInArrow(extend, result).toDF(*names, *added.names)
 
 
+def map_records(
+    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition through ``convert`` as tuples, in order, for folds over sorted rows."""
+    layout = arrow_schema(schema)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for record in convert(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            held.append(record)
+            size += ROW_BYTES + sum(len(value) for value in record if isinstance(value, str))
+            if size >= PIECE_BYTES:
+                yield from table_of(held, layout).to_batches()
+                held, size = [], 0
+        yield from table_of(held, layout).to_batches()
+
+    return rows.mapInArrow(stream, schema)
+
+
 def map_groups(
     rows: DataFrame, key: str, records: Callable[[pa.Table], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -79,22 +116,29 @@ class Blocks:
 
     A block has the same rows in the same order on every visit and every retry. So a position in
     a block names a place in the corpus, and blocks can exchange packed arrays of positions in
-    place of a row per word. All visits of one query read the same shuffle of the texts.
+    place of a row per word. All visits of one query read the same shuffle of the texts, which
+    ``compress`` makes a third smaller than Spark's default codec does, for one more pass.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self, docs: DataFrame, block_bytes: int, key: str = "doc_id", compress: bool = False
+    ):
         row_size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         size = docs.agg(F.sum(row_size)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(ceil(size / block_bytes), min(cores, ceil(size / PIECE_BYTES)))
         self._columns = docs.columns
-        self._others = docs.drop("doc_id", "text").columns
+        others = docs.drop(key, "text").columns
+        self._names = [key, "text", *others]
         self._rows = docs.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).alias("block"),
-            F.col("doc_id").cast("long").alias("doc_id"),
+            F.pmod(F.xxhash64(key, "text"), F.lit(self.count)).alias("block"),
+            F.col(key).cast("long").alias("doc_id"),
             F.col("text").alias("text"),
-            *_numbered("carried", map(column, self._others)),
+            *numbered("carried", map(column, others)),
         )
+        if compress:
+            packed = with_computed(self._rows, [F.col("text")], _compressed, "text binary")
+            self._rows = packed.select(self._rows.columns)
 
     def visit(self, records: Callable[[pa.Table], Iterable[Sequence]], schema: str) -> DataFrame:
         """The records made from each block, with its number in a first column ``block``."""
@@ -125,10 +169,11 @@ class Blocks:
         """The documents plus the columns that ``compute`` makes from a block and its replies."""
         added = StructType.fromDDL(schema)
         replaced = {name.lower() for name in added.names}
-        inner = dict(zip(["doc_id", "text", *self._others], self._rows.columns[1:]))
+        inner = dict(zip(self._names, self._rows.columns[1:]))
         names = [name for name in inner if name.lower() not in replaced]
         carried = [inner[name] for name in names]
-        result = StructType([*self._rows.select(carried).schema, *added])
+        readable = self._rows.withColumn("text", F.col("text").cast("string"))
+        result = StructType([*readable.select(carried).schema, *added])
         layout = to_arrow_schema(result)
 
         def extend(block: pa.Table, own: pa.Table) -> pa.Table:
@@ -156,11 +201,18 @@ def _lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
-def _numbered(prefix: str, columns: Iterable[Column]) -> list[Column]:
-    return [value.alias(f"{prefix}_{number}") for number, value in enumerate(columns)]
+def _recoded(texts: pa.Array | pa.ChunkedArray, code: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array([text and code(text) for text in texts.cast(pa.binary()).to_pylist()], "binary")
+
+
+def _compressed(texts: pa.Array) -> list[pa.Array]:
+    return [_recoded(texts, zstandard.ZstdCompressor().compress)]
 
 
 def _ordered(block: pa.Table) -> pa.Table:
+    if block["text"].type == pa.binary():
+        texts = _recoded(block["text"], zstandard.ZstdDecompressor().decompress)
+        block = block.set_column(block.column_names.index("text"), "text", texts.view(pa.string()))
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 

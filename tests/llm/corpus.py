@@ -3,10 +3,15 @@
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from courtline.runtime.scratch import small_table
 
 DOCUMENTS = "doc_id long, text string"
+CLASHING = (
+    "block shard row id ids piece position identity fingerprint score rate copy copies first "
+    "n_words n_removed kept input_0 carried_0 shielded_0 shielded_1 with.dot"
+).split()
 
 
 def frame(spark, rows, schema=DOCUMENTS):
@@ -14,7 +19,12 @@ def frame(spark, rows, schema=DOCUMENTS):
 
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").select(columns)
+    return list(zip(*rows.to_pydict().values()))
+
+
+def with_clashing_columns(docs):
+    return docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopé") -> str:
