@@ -1,19 +1,29 @@
 """The text operators applied to the whole tables of a folder, with their usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm import bpe
+from courtline.llm.language import identify_languages, learn_languages
 from courtline.llm.mixing import mix_sources
+from courtline.llm.neighbours import nearest_neighbours
+from courtline.llm.quality import fit_quality, score_quality
 from courtline.llm.repeated_bytes import remove_repeated_bytes
 from courtline.llm.repeated_windows import remove_repeated_windows
 from courtline.llm.simhash import near_duplicate_groups
 from courtline.llm.tables import read_table
+from courtline.llm.word_encoder import WordEncoder
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+LEAST_GOOD_SCORE = 0.3
+QUERY_SPACING = 50
 ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words lost to 13-word runs of earlier documents, and a digest of the rest."""
+    """Per document, the words lost to 13-word runs of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_windows(_texts(spark, data_dir))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), ODD_SPACING, " "))
     return cleaned.select(
@@ -43,5 +53,61 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, with a fifth of the labels held out from learning."""
+    docs, held_out = _texts(spark, data_dir), _fold(5) == 0
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and mixture, with a third held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.to_json("languages").alias("languages"),
+    )
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, its number of tokens and digests of their ids and of the decoded text."""
+    encoder = load_encoder(tokenizer_dir)
+    encoded = bpe.encode(_texts(spark, data_dir), encoder).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode(encoded, encoder)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is a multiple of 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
+def load_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+    """The word-level vocabulary in a folder of the submitting machine, by default TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return WordEncoder.load(os.path.join(folder, TOKENIZER_FILE))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
