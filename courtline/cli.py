@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from courtline.catalog import all_jobs
 from courtline.days import DayRange
-from courtline.ml.effort import EFFORTS, FULL, Effort
+from courtline.ml.recipe import STANDARD
 from courtline.runtime.reporting import log
 from courtline.runtime.session import build_session
 from courtline.sources.inputs import CATALOG_PREFIX
@@ -25,17 +25,11 @@ def days(text: str) -> DayRange:
     return DayRange(*(date.fromisoformat(end) if end else None for end in ends))
 
 
-def effort(name: str) -> Effort:
-    if name not in EFFORTS:
-        raise ValueError(name)
-    return EFFORTS[name]
-
-
 def pace(text: str) -> Pace:
     return Pace(files_per_batch=int(text)) if text.isdigit() else Pace(interval=text)
 
 
-# How to read each keyword argument that a job may take.
+# How to read each keyword argument that a job may take. A ``recipe`` is for Python callers only.
 OPTIONS = {
     "warehouse": {"help": "folder of the stored tables and models; without it, a trial run"},
     "days": {"type": days, "help": "DAY or FIRST..LAST, where either end may be left out"},
@@ -47,8 +41,7 @@ OPTIONS = {
     "zone": {"help": "the time zone whose calendar days count"},
     "games": {"type": int, "help": "how many games per player"},
     "seed": {"type": int},
-    "classifier": {"choices": list(FULL.classifiers)},
-    "effort": {"type": effort, "help": f"one of {', '.join(EFFORTS)}"},
+    "classifier": {"choices": list(STANDARD.classifiers)},
     "pace": {"type": pace, "help": "files per batch, or an interval such as '1 minute' to run on"},
 }
 
@@ -61,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the input tables, or catalog:<database>")
         command.add_argument("--output", help="new Parquet folder, or catalog:<table> to append to")
-        for option in list(inspect.signature(job).parameters)[2:]:
+        for option in filter(OPTIONS.__contains__, inspect.signature(job).parameters):
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
     compact = commands.add_parser("compact", help="Rewrite stored tables as one version each.")

@@ -5,12 +5,11 @@ from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from courtline.runtime.threads import MAX_CONCURRENT_JOBS
+from pyspark.sql import DataFrame
 
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 1_000_000
+MOST_SMALL_TASKS = 256
 
 
 def sum_over_batches(
@@ -36,8 +35,7 @@ def sum_over_batches(
     return result.reshape(shape)
 
 
-def training_partitions(spark: SparkSession, row_count: int, fits: int = 1) -> int:
-    """The tasks for each of ``fits`` fits: its share of the cores, unless they are tiny or huge."""
-    cores = ceil(spark.sparkContext.defaultParallelism / min(fits, MAX_CONCURRENT_JOBS))
-    worthwhile = min(cores, ceil(row_count / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, ceil(row_count / MAX_ROWS_PER_TASK))
+def training_partitions(row_count: int) -> int:
+    """The tasks of a fit. They follow from the rows alone, so a seeded fit is the same anywhere."""
+    small_tasks = min(ceil(row_count / MIN_ROWS_PER_TASK), MOST_SMALL_TASKS)
+    return max(1, small_tasks, ceil(row_count / MAX_ROWS_PER_TASK))

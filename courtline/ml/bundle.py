@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.betting import pick_by_probability
 from courtline.ml.models import LinearModel, Model, NoModel
+from courtline.ml.search import Trial
 from courtline.operators.columns import absent_columns, align_features
 from courtline.runtime.reporting import log
 
@@ -51,11 +52,15 @@ class Strategy:
 
 @dataclass(frozen=True)
 class Bundle:
-    """The outcome of training one market. There is no strategy if none placed enough bets."""
+    """The outcome of training one market. There is no strategy if none placed enough bets.
+
+    ``tuning`` is the trial whose settings the booster has, if a search chose them.
+    """
 
     regressors: Mapping[str, Model]
     blend: LinearModel
     strategy: Strategy | None
+    tuning: Trial | None = None
 
     @property
     def classifier_inputs(self) -> tuple[str, ...]:

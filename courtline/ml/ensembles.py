@@ -1,11 +1,11 @@
 """Stacking (Wolpert 1992) and sigmoid calibration (Platt 1999), for any of the classifiers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import islice, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.ml.batches import training_partitions
@@ -19,10 +19,9 @@ from courtline.ml.learners import (
 )
 from courtline.ml.logistic import Problem, fit_logistics
 from courtline.ml.models import CalibratedModel, Model, NoModel, StackedModel
-from courtline.operators.splits import FOLDS, block_bounds
-from courtline.operators.timeline import running_sums
+from courtline.operators.splits import FOLDS, Chronology, block_bounds
 from courtline.runtime.scratch import cached
-from courtline.runtime.threads import map_concurrently
+from courtline.runtime.threads import concurrently, map_concurrently
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,9 @@ class Stack(Classifier):
 
 @dataclass(frozen=True)
 class _Fold:
-    """One stratified fold of one training set: the rows to fit on and those to calibrate on."""
+    """One stratified fold of a training set. ``role`` is true in it and false in the others."""
 
-    rest: Column
-    held_out: Column
+    role: Column
     unders: int
     overs: int
 
@@ -96,48 +94,59 @@ def fit_calibrated_prefixes(
     prefixes: Sequence[Column],
 ) -> list[Model]:
     """``fit_calibrated`` for several training sets at once, each a leading part of ``order``."""
-    members = {f"_in_prefix_{index}": prefix for index, prefix in enumerate(prefixes)}
-    rows = rows.withColumns(members).select(*order, *inputs, LABEL, *members)
-    total, *sizes = rows.selectExpr(
-        "count(*)",
-        *(f"array(count_if({m} AND {LABEL} = 0), count_if({m} AND {LABEL} = 1))" for m in members),
-    ).first()
-    folds = {
-        member: _stratified_folds(member, unders, overs)
-        for member, (unders, overs) in zip(members, sizes)
-        if min(unders, overs) >= FOLDS
-    }
-    if not folds:
-        return [NoModel(tuple(inputs))] * len(prefixes)
-
-    numbered = running_sums(rows, [LABEL], order, {"_number": "1"}).drop(*order)
-    every_fold = [fold for group in folds.values() for fold in group]
-    with cached(numbered.repartition(training_partitions(rows.sparkSession, total))) as numbered:
-        fitted = iter(_fit_and_calibrate(learner, numbered, inputs, every_fold))
-    models = {
-        member: CalibratedModel(tuple(inputs), *zip(*(next(fitted) for _ in group)))
-        for member, group in folds.items()
-    }
-    return [models.get(member, NoModel(tuple(inputs))) for member in members]
-
-
-def _stratified_folds(member: str, unders: int, overs: int) -> list[_Fold]:
-    folds = []
-    for under, over in zip(pairwise(block_bounds(unders)), pairwise(block_bounds(overs))):
-        within = [f"_number > {start} AND _number <= {end}" for start, end in (under, over)]
-        held_out = f"if({LABEL} = 0, {within[0]}, {within[1]})"
-        rest = f"{member} AND NOT {held_out}"
-        folds.append(_Fold(F.expr(rest), F.expr(held_out), under[1] - under[0], over[1] - over[0]))
-    return folds
+    spark = rows.sparkSession
+    counts = (F.array(*(F.count_if(p & (F.col(LABEL) == o)) for o in (0, 1))) for p in prefixes)
+    sizes, *outcomes = concurrently(
+        spark,
+        rows.select(*counts).first if prefixes else list,
+        *(partial(Chronology, rows.where(f"{LABEL} = {outcome}"), order) for outcome in (0, 1)),
+    )
+    large = [index for index, size in enumerate(sizes) if min(size) >= FOLDS]
+    models: list[Model] = [NoModel(tuple(inputs))] * len(prefixes)
+    if not large:
+        return models
+
+    folds = _stratified_folds(spark, outcomes, [(prefixes[i], sizes[i]) for i in large])
+    roles = {f"_role_{index}": fold.role for index, fold in enumerate(folds)}
+    tasks = training_partitions(sum(outcome.size for outcome in outcomes))
+    marked = rows.withColumns(roles).select(*order, *inputs, LABEL, *roles).repartition(tasks)
+    folds = [replace(fold, role=F.col(name)) for fold, name in zip(folds, roles)]
+    with cached(marked):
+        fitted = iter(_fit_and_calibrate(learner, marked, inputs, folds))
+    for index in large:
+        models[index] = CalibratedModel(tuple(inputs), *zip(*islice(fitted, FOLDS)))
+    return models
+
+
+def _stratified_folds(
+    spark: SparkSession, outcomes: Sequence[Chronology], sets: Sequence[tuple[Column, list[int]]]
+) -> list[_Fold]:
+    """The folds of each training set, given as a filter and its numbers of Unders and Overs.
+
+    They are filters on the few rows at which they cut, so the table is never sorted or numbered.
+    """
+
+    def blocks_of(outcome: int) -> list[tuple[Column, int]]:
+        spans = [span for _, sizes in sets for span in pairwise(block_bounds(sizes[outcome]))]
+        cuts = sorted({cut for span in spans for cut in span})
+        before = dict(zip(cuts, outcomes[outcome].before(cuts)))
+        return [(~before[start] & before[end], end - start) for start, end in spans]
+
+    members = (member for member, _ in sets for _ in range(FOLDS))
+    blocks = map_concurrently(spark, blocks_of, (0, 1))
+    return [
+        _Fold(F.when(member, F.when(F.col(LABEL) == 0, under).otherwise(over)), unders, overs)
+        for member, (under, unders), (over, overs) in zip(members, *blocks)
+    ]
 
 
 def _fit_and_calibrate(
     learner: Classifier, rows: DataFrame, inputs: Sequence[str], folds: Sequence[_Fold]
 ) -> list[tuple[Model, Model]]:
-    models = learner.fit_each(rows, inputs, [fold.rest for fold in folds])
+    models = learner.fit_each(rows, inputs, [~fold.role for fold in folds])
     score = CalibratedModel.SCORE
     held_out = [
-        model.log_odds(rows.where(fold.held_out), score).select(
+        model.log_odds(rows.where(fold.role), score).select(
             F.expr(f"{index} AS fold"),
             score,
             smoothed_outcome(fold.unders, fold.overs).alias("target"),
@@ -154,4 +163,4 @@ def _fit_and_calibrate(
 
 def _gathered(parts: Sequence[DataFrame], row_count: int) -> DataFrame:
     together = reduce(DataFrame.unionByName, parts)
-    return together.repartition(training_partitions(together.sparkSession, row_count))
+    return together.repartition(training_partitions(row_count))

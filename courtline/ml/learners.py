@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -23,12 +23,19 @@ from courtline.ml.models import (
     TreeModel,
     feature_vector,
 )
-from courtline.operators.splits import SEED, random_share
+from courtline.operators.splits import SEED, TRAIN_SHARE, Chronology, random_share
+from courtline.runtime.reporting import log
 from courtline.runtime.scratch import cached, shared_folder
 from courtline.runtime.threads import map_concurrently
+from courtline.stats import PLAYER_DAY_ORDER, PLAYER_GAME_ORDER
 
 LABEL = "outcome"
 WEIGHT = "time_decay_weight"
+VALIDATION = "validation"
+# Boosting ends with the first tree that lowers the validation loss by less than this share.
+LEAST_GAIN = 1e-4
+REGRESSION_BINS = 64
+DEEPEST_TREE = 30
 
 
 class Classifier(ABC):
@@ -62,51 +69,91 @@ def content_draw(inputs: Sequence[str]) -> Column:
     return random_share([F.expr(f"float(`{name}`)") for name in inputs])
 
 
-@contextmanager
-def tree_examples(
-    rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str, fits: int = 1
-) -> Iterator[DataFrame]:
-    """Cached ``features`` and ``label`` columns, laid out by the rows' content alone.
+@dataclass(frozen=True, kw_only=True)
+class TreeLayout:
+    """How a tree learner deals out its rows.
 
-    MLlib draws its samples partition by partition, so this layout is what makes a seeded fit
-    repeatable whatever order the rows arrive in, and after an executor is lost.
+    ``order`` names a row and its place in time, the date first. MLlib draws its samples partition
+    by partition, so ``partitions`` belongs to a model's settings; by default the row count sets it.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    width = {"ml_attr": {"num_attrs": len(inputs)}}
-    vector = feature_vector(inputs).alias(FEATURES, metadata=width)
-    laid_out = (
-        rows.select(vector, label, *extra, content_draw(inputs).alias("_content"))
-        .repartition(training_partitions(spark, rows.count(), fits), "_content")
-        .sortWithinPartitions("_content", "label", *extra)
-    )
-    with cached(laid_out) as examples:
-        yield examples
-
-
-class _TreeLearner(Classifier):
+
+    order: Sequence[str] = PLAYER_DAY_ORDER
+    partitions: int | None = None
+
+    @contextmanager
+    def examples(
+        self, rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str
+    ) -> Iterator[tuple[DataFrame, int]]:
+        """Cached ``features`` and ``label`` columns, and the number of their partitions.
+
+        They are laid out by key alone, which makes a seeded fit repeatable on any cluster,
+        whatever order the rows arrive in, and after an executor is lost.
+        """
+        shared_folder(rows.sparkSession)
+        partitions = self.partitions or training_partitions(rows.count())
+        width = {"ml_attr": {"num_attrs": len(inputs)}}
+        vector = feature_vector(inputs).alias(FEATURES, metadata=width)
+        laid_out = (
+            rows.select(vector, label, *self.order, *extra)
+            .repartition(partitions, *self.order)
+            .sortWithinPartitions(*self.order)
+        )
+        with cached(laid_out) as examples:
+            yield examples, partitions
+
+
+class Boosting(ABC):
+    """Growing up to ``trees`` boosted trees, for as long as each one helps on later rows."""
+
+    trees: int
+    order: Sequence[str]
+
     @abstractmethod
     def estimator(self) -> Estimator:
         """The MLlib estimator with this learner's settings."""
 
+    def validating_estimator(self) -> Estimator:
+        """The estimator that holds back ``validation`` rows and stops when they gain nothing."""
+        estimator = self.estimator().setValidationIndicatorCol(VALIDATION)
+        return estimator.setParams(validationTol=LEAST_GAIN)
+
+    def sized_estimator(self, examples: DataFrame) -> Estimator:
+        """The estimator for all rows, with as many trees as help on their latest fifth."""
+        chronology, trees = Chronology(examples, self.order), 1
+        if earlier_rows := int(TRAIN_SHARE * chronology.size):
+            (earlier,) = chronology.before([earlier_rows])
+            grow = Ensemble.fitter(self.validating_estimator())
+            trees = grow(examples.withColumn(VALIDATION, ~earlier)).tree_count
+        log.info("validation keeps %d of at most %d boosted trees", trees, self.trees)
+        return self.estimator().setMaxIter(trees)
+
+
+class _TreeLearner(TreeLayout, Classifier):
+    @abstractmethod
+    def sized_estimator(self, examples: DataFrame) -> Estimator:
+        """The MLlib estimator that all subsets of the examples are fitted with."""
+
     def fit_each(
         self, rows: DataFrame, inputs: Sequence[str], subsets: Sequence[Column]
     ) -> list[Model]:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
         members = {f"_in_{index}": subset for index, subset in enumerate(subsets)}
-        only_chances = self.estimator().setRawPredictionCol("").setPredictionCol("")
-        grow = Ensemble.fitter(only_chances.setProbabilityCol(TREE_OUTPUT))
         marked = rows.withColumns(members)
-        with tree_examples(marked, inputs, label, *members, fits=len(subsets)) as examples:
+        with self.examples(marked, inputs, label, *members) as (examples, partitions):
             has_both = examples.selectExpr(
                 *(f"any({m} AND label = 0) AND any({m} AND label = 1) AS {m}" for m in members)
             ).first()
+            if not any(has_both):
+                return [NoModel(tuple(inputs))] * len(members)
+            estimator = self.sized_estimator(examples.where(" OR ".join(members)))
+            only_chances = estimator.setRawPredictionCol("").setPredictionCol("")
+            grow = Ensemble.fitter(only_chances.setProbabilityCol(TREE_OUTPUT))
 
             def fit(member: str) -> Model:
                 if not has_both[member]:
                     return NoModel(tuple(inputs))
-                return TreeClassifier(tuple(inputs), grow(examples.where(member)))
+                return TreeClassifier(tuple(inputs), grow(examples.where(member)), partitions)
 
             return map_concurrently(rows.sparkSession, fit, members)
 
@@ -119,7 +166,7 @@ class Forest(_TreeLearner):
     depth: int = 8
     min_leaf_share: float = 0.03
 
-    def estimator(self) -> Estimator:
+    def sized_estimator(self, examples: DataFrame) -> Estimator:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -129,7 +176,7 @@ class Forest(_TreeLearner):
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(_TreeLearner):
+class BoostedClassifier(Boosting, _TreeLearner):
     """Gradient-boosted trees under log loss."""
 
     trees: int = 200
@@ -148,24 +195,31 @@ class BoostedClassifier(_TreeLearner):
 
 
 @dataclass(frozen=True)
-class BoostedRegressor:
-    """Gradient-boosted trees under squared error, weighted by ``time_decay_weight``."""
+class BoostedRegressor(Boosting, TreeLayout):
+    """Gradient-boosted trees under squared error, weighted by ``time_decay_weight``.
+
+    A tree has at most ``leaves`` leaves, because each must hold that fraction of the weight.
+    """
 
     trees: int = 1000
-    depth: int = 5
-    learning_rate: float = 0.01
+    depth: int = 2
+    learning_rate: float = 0.1
+    leaves: int = 100
     min_leaf_rows: int = 20
     row_share: float = 1.0
     input_share: float = 1.0
+    order: Sequence[str] = field(default=PLAYER_GAME_ORDER, kw_only=True)
 
     def estimator(self) -> Estimator:
         return GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
+            minWeightFractionPerNode=1 / self.leaves,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
+            maxBins=REGRESSION_BINS,
             weightCol=WEIGHT,
             predictionCol=TREE_OUTPUT,
             seed=SEED,
@@ -173,7 +227,8 @@ class BoostedRegressor:
 
     def fit(self, rows: DataFrame, inputs: Sequence[str], target: str) -> Model:
         label = F.col(target).cast("double").alias("label")
-        with tree_examples(rows, inputs, label, WEIGHT) as examples:
+        with self.examples(rows, inputs, label, WEIGHT) as (examples, partitions):
             if examples.isEmpty():
                 return NoModel(tuple(inputs))
-            return TreeModel(tuple(inputs), Ensemble.fitter(self.estimator())(examples))
+            grow = Ensemble.fitter(self.sized_estimator(examples))
+            return TreeModel(tuple(inputs), grow(examples), partitions)

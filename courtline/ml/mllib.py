@@ -2,6 +2,7 @@
 
 PySpark's own model classes mirror every parameter of every tree in Python, with dozens of calls to
 the JVM apiece. For the 70 ensembles of a training run that takes longer than growing them.
+These handles are not public API, which is why the package pins PySpark's minor version.
 """
 
 from __future__ import annotations
@@ -55,6 +56,6 @@ class Ensemble:
     def transform(self, examples: DataFrame) -> DataFrame:
         return DataFrame(self._model.transform(examples._jdf), examples.sparkSession)
 
-    def errors_after_each_tree(self, examples: DataFrame) -> list[float]:
-        """A boosted regressor's mean squared error with its first 1, 2, 3 ... trees."""
-        return list(self._model.evaluateEachIteration(examples._jdf, "squared"))
+    def squared_error(self, examples: DataFrame) -> float:
+        """A boosted regressor's mean squared error."""
+        return self._model.evaluateEachIteration(examples._jdf, "squared")[-1]

@@ -88,10 +88,11 @@ class LogisticModel(LinearModel):
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """An MLlib tree ensemble and the names of its vector's entries, in training order."""
+    """An MLlib tree ensemble, its inputs in training order, and the partitions it grew on."""
 
     inputs: Sequence[str]
     ensemble: Ensemble
+    partitions: int | None = None
 
     def __post_init__(self):
         if self.ensemble.input_count != len(self.inputs):

@@ -3,16 +3,16 @@
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
-from operator import attrgetter
+from itertools import pairwise, product
+from math import inf
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.ml.learners import WEIGHT, BoostedRegressor, tree_examples
+from courtline.ml.learners import VALIDATION, WEIGHT, BoostedRegressor
 from courtline.ml.mllib import Ensemble
-from courtline.operators.splits import FOLDS, SEED, Chronology, expanding_windows
+from courtline.operators.splits import SEED, TRAIN_SHARE, Chronology, expanding_bounds
 from courtline.runtime.threads import map_concurrently
 
 DRAWS = 80
@@ -20,8 +20,9 @@ DRAWS = 80
 
 @dataclass(frozen=True)
 class Trial:
-    """A setting and its R² on each fold whose target varies."""
+    """A setting, its place among the draws, and its R² on each fold whose target varies."""
 
+    draw: int
     learner: BoostedRegressor
     fold_r2: Sequence[float]
 
@@ -30,51 +31,44 @@ class Trial:
         return fmean(self.fold_r2) if self.fold_r2 else None
 
 
-def draw_settings(space: Mapping[str, Sequence], draws: int = DRAWS) -> list[BoostedRegressor]:
-    """Different combinations of the listed values of ``BoostedRegressor``'s fields."""
-    grid = [BoostedRegressor(**dict(zip(space, values))) for values in product(*space.values())]
+def draw_settings(
+    base: BoostedRegressor, space: Mapping[str, Sequence], draws: int = DRAWS
+) -> list[BoostedRegressor]:
+    """``base`` with different combinations of the values listed for its fields."""
+    grid = [replace(base, **dict(zip(space, values))) for values in product(*space.values())]
     return random.Random(SEED).sample(grid, min(draws, len(grid)))
 
 
 def random_search(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    target: str,
-    order: Sequence[str],
-    candidates: Sequence[BoostedRegressor],
+    rows: DataFrame, inputs: Sequence[str], target: str, candidates: Sequence[BoostedRegressor]
 ) -> list[Trial]:
-    """Score every candidate on five expanding folds, and return the trials best first.
+    """Score every candidate on five expanding folds; best first, and of equals the earlier draw.
 
-    Boosting only ever adds trees, so candidates that differ in nothing but their number share one
-    fit per fold, which is scored after each tree.
+    Each fit holds back the latest fifth of its own training rows to know when to stop.
     """
-    longest = {_family(each): each for each in sorted(candidates, key=attrgetter("trees"))}
-    fitters = {family: Ensemble.fitter(learner.estimator()) for family, learner in longest.items()}
-    windows = expanding_windows(Chronology(rows, order))
+    chronology = Chronology(rows, candidates[0].order)
+    bounds = expanding_bounds(chronology.size)
+    edges = chronology.before([*bounds, *(max(int(TRAIN_SHARE * bound), 1) for bound in bounds)])
+    blocks, grown_on = list(pairwise(edges[: len(bounds)])), edges[len(bounds) :]
     label = F.col(target).cast("double").alias("label")
 
-    with tree_examples(rows, inputs, label, WEIGHT, *order, fits=len(fitters) * FOLDS) as examples:
-        spreads = [F.var_pop(F.when(test, F.col("label"))) for _, test in windows]
-        variances = examples.agg(*spreads).first() if windows else ()
-        folds = [fold for fold, variance in enumerate(variances) if variance]
-
-        def r2_after_each_tree(cell: tuple[BoostedRegressor, int]) -> list[float]:
-            family, fold = cell
-            train, test = windows[fold]
-            trees = fitters[family](examples.where(train))
-            unweighted = examples.where(test).withColumn(WEIGHT, F.lit(1.0))
-            errors = trees.errors_after_each_tree(unweighted)
-            return [1 - error / variances[fold] for error in errors]
-
-        cells = list(product(fitters, folds))
-        curves = dict(zip(cells, map_concurrently(rows.sparkSession, r2_after_each_tree, cells)))
-
-    trials = [
-        Trial(candidate, [curves[_family(candidate), fold][candidate.trees - 1] for fold in folds])
-        for candidate in candidates
-    ]
-    return sorted(trials, key=lambda trial: -(trial.mean_r2 or 0.0))
-
-
-def _family(learner: BoostedRegressor) -> BoostedRegressor:
-    return replace(learner, trees=0)
+    with candidates[0].examples(rows, inputs, label, WEIGHT) as (examples, _):
+        spreads = [F.var_pop(F.when(~start & end, F.col("label"))) for start, end in blocks]
+        variances = examples.agg(*spreads).first() if blocks else ()
+        folds = [
+            (
+                examples.where(start).withColumn(VALIDATION, ~earlier),
+                examples.where(~start & end).withColumn(WEIGHT, F.lit(1.0)),
+                variance,
+            )
+            for (start, end), earlier, variance in zip(blocks, grown_on, variances)
+            if variance
+        ]
+
+        def try_out(draw: int) -> Trial:
+            grow = Ensemble.fitter(candidates[draw].validating_estimator())
+            r2 = [1 - grow(train).squared_error(test) / spread for train, test, spread in folds]
+            return Trial(draw, candidates[draw], r2)
+
+        trials = map_concurrently(rows.sparkSession, try_out, range(len(candidates)))
+    return sorted(trials, key=lambda trial: inf if trial.mean_r2 is None else -trial.mean_r2)

@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from courtline.ml import models
 from courtline.ml.bundle import Bundle, Strategy
+from courtline.ml.learners import BoostedRegressor
 from courtline.ml.mllib import Ensemble
+from courtline.ml.search import Trial
 from courtline.runtime.threads import map_concurrently
 from courtline.sources.versions import Versions
 
@@ -17,6 +19,8 @@ STORABLE = {
     for kind in (
         Bundle,
         Strategy,
+        Trial,
+        BoostedRegressor,
         models.NoModel,
         models.LinearModel,
         models.LogisticModel,
@@ -33,9 +37,9 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 
 def save_model(
-    spark: SparkSession, path: str, model: models.Model | Bundle, **details: Any
+    spark: SparkSession, path: str, model: models.Model | Bundle | Trial, **details: Any
 ) -> None:
-    """Store a new version of a model or bundle, with details such as its metrics."""
+    """Store a new version of a model, bundle or trial, with details such as its metrics."""
     versions = Versions(spark, path)
     number = versions.next_number()
     ensembles: list[Ensemble] = []
@@ -49,8 +53,8 @@ def save_model(
     versions.publish(number, {"model": description, "ensembles": kinds, "details": details})
 
 
-def load_model(spark: SparkSession, path: str) -> models.Model | Bundle:
-    """The newest stored version of a model or bundle."""
+def load_model(spark: SparkSession, path: str) -> models.Model | Bundle | Trial:
+    """The newest stored version of a model, bundle or trial."""
     folder, manifest = _newest(spark, path)
     kinds = manifest["ensembles"]
     ensembles = map_concurrently(

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtline.ml import linear
 from courtline.ml.bundle import PREDICTIONS, REGRESSORS
-from courtline.ml.effort import LIGHT, Effort
 from courtline.ml.models import LinearModel, Model
+from courtline.ml.recipe import STANDARD, Recipe
+from courtline.ml.search import Trial, draw_settings, random_search
 from courtline.ml.selection import select_regression_inputs
 from courtline.ml.store import has_model, load_model, save_model
 from courtline.operators import splits
@@ -22,6 +24,8 @@ from courtline.runtime.threads import map_concurrently
 from courtline.sources.warehouse import Warehouse
 from courtline.stats import BOOSTED_INPUTS, MARKET_STATS, PLAYER_GAME
 
+TUNING = "tuning"
+
 
 class Quality(NamedTuple):
     """How a regressor did on rows that it was not fitted on."""
@@ -40,14 +44,32 @@ def store_models(store: Warehouse, entries: Sequence[tuple[str, str, Model, Qual
     store.model_metrics.upsert(small_table(store.spark, rows, schema))
 
 
-class RegressionStudy:
-    """One market's training table and the models that can be fitted on its training rows."""
+def blend_terms(blend: LinearModel) -> list[Column]:
+    """A blend's two weights and its intercept as constant columns."""
+    names = [*(f"weight_{name}" for name in REGRESSORS), "intercept"]
+    return [F.lit(v).alias(name) for name, v in zip(names, [*blend.coefficients, blend.intercept])]
+
 
-    def __init__(self, league: League, market: str = "points", effort: Effort = LIGHT):
+class RegressionStudy:
+    """One market's training table and the models that can be fitted on its training rows.
+
+    Once a search has left its winner in ``store``, the booster has those settings.
+    """
+
+    def __init__(
+        self,
+        league: League,
+        market: str = "points",
+        recipe: Recipe = STANDARD,
+        store: Warehouse | None = None,
+    ):
         self.league = league
         self.market = market
-        self.effort = effort
+        self.recipe = recipe
         self.target = MARKET_STATS[market]
+        self.tuning: Trial | None = None
+        if store and has_model(store.spark, store.model_path(market, TUNING)):
+            self.tuning = load_model(store.spark, store.model_path(market, TUNING))
 
     @cached_property
     def table(self) -> DataFrame:
@@ -68,14 +90,24 @@ class RegressionStudy:
     def fit(self, names: Sequence[str] = REGRESSORS) -> dict[str, Model]:
         """Fit any of the models ``linear``, ``ridge`` and ``boosted``, side by side."""
         train, target = self.train, self.target
+        booster = self.tuning.learner if self.tuning else self.recipe.regressor
         fits = {
             "linear": lambda: linear.fit_linear(train, self.selected_inputs, target),
             "ridge": lambda: linear.fit_ridge(train, self.selected_inputs, target),
-            "boosted": lambda: self.effort.regressor.fit(train, BOOSTED_INPUTS, target),
+            "boosted": lambda: booster.fit(train, BOOSTED_INPUTS, target),
         }
         models = map_concurrently(self.league.spark, lambda name: fits[name](), names)
         return dict(zip(names, models))
 
+    def tune(self, store: Warehouse) -> list[Trial]:
+        """Search the recipe's settings, store the winner for later fits, and rank all trials."""
+        candidates = draw_settings(self.recipe.regressor, self.recipe.search_space)
+        trials = random_search(self.train, BOOSTED_INPUTS, self.target, candidates)
+        self.tuning = trials[0]
+        log.info("best of %d settings for %s: %s", len(trials), self.market, self.tuning)
+        save_model(store.spark, store.model_path(self.market, TUNING), self.tuning)
+        return trials
+
     def store(self, store: Warehouse, models: Mapping[str, Model]) -> dict[str, Quality]:
         """Measure the named models on the test rows and store them with the result."""
         qualities = {
@@ -93,6 +125,13 @@ class RegressionStudy:
             self.store(store, self.fit(missing))
         return dict(zip(paths, map_concurrently(spark, partial(load_model, spark), paths.values())))
 
+    def base_predictions(self, base_models: Mapping[str, Model]) -> DataFrame:
+        """The test rows with both predictions, and whether they are ``held_out`` from the blend."""
+        rows = self.test.withColumn("held_out", splits.random_holdout(PLAYER_GAME))
+        for name, column in zip(REGRESSORS, PREDICTIONS):
+            rows = base_models[name].predict(rows, column)
+        return rows
+
     def fit_blend(
         self, store: Warehouse, base_models: Mapping[str, Model]
     ) -> tuple[LinearModel, DataFrame]:
@@ -101,9 +140,7 @@ class RegressionStudy:
         A random fifth of those rows is ``held_out`` to measure it. Returns the blend, and the test
         rows with all three predictions.
         """
-        rows = self.test.withColumn("held_out", splits.random_holdout(PLAYER_GAME))
-        for name, column in zip(REGRESSORS, PREDICTIONS):
-            rows = base_models[name].predict(rows, column)
+        rows = self.base_predictions(base_models)
         rows = materialize(rows.select(*PLAYER_GAME, self.target, *PREDICTIONS, "held_out"))
         blend = linear.fit_ridge(rows.where("NOT held_out"), PREDICTIONS, self.target)
         blended = blend.predict(rows, "blend")

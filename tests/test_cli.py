@@ -5,7 +5,6 @@ import pytest
 from courtline import cli
 from courtline.catalog import all_jobs
 from courtline.days import DayRange
-from courtline.ml.effort import FULL
 from courtline.sources.warehouse import Warehouse
 from courtline.streaming.runner import Pace
 from tests.checks import assert_same_rows, defined
@@ -24,13 +23,13 @@ def test_every_job_is_listed_with_its_purpose():
 def test_options_are_read_as_the_jobs_take_them():
     assert parse("settle_daily in --days 2026-03-01")["days"] == DayRange.single(day("2026-03-01"))
     assert parse("settle_daily in --days ..2026-03-01")["days"] == DayRange(last=day("2026-03-01"))
-    assert parse("train_market in --effort full")["effort"] is FULL
+    assert parse("train_market in --market assists")["market"] == "assists"
     assert parse("stream_player_form in --pace 3")["pace"] == Pace(files_per_batch=3)
     assert "days" not in parse("settle_daily in")
 
 
 @pytest.mark.parametrize(
-    "line", ["line_movement in --days 2026-03-01", "train_market in --effort all"]
+    "line", ["line_movement in --days 2026-03-01", "train_market in --market all"]
 )
 def test_options_that_do_not_apply_are_refused(line):
     with pytest.raises(SystemExit):

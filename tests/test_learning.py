@@ -1,18 +1,22 @@
 """The learners on small tables with a planted signal, against plain NumPy."""
 
+import inspect
 import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from courtline.catalog import all_jobs
 from courtline.ml import linear
 from courtline.ml.bundle import Bundle, Strategy, score, score_regressors
 from courtline.ml.ensembles import Stack, fit_calibrated
 from courtline.ml.learners import BoostedClassifier, BoostedRegressor, Classifier, Forest, Logistic
-from courtline.ml.models import LinearModel, Model, NoModel, TreeModel
+from courtline.ml.models import LinearModel, Model, NoModel, TreeModel, feature_vector
+from courtline.ml.recipe import STANDARD
 from courtline.ml.search import draw_settings, random_search
 from courtline.ml.store import has_model, load_details, load_model, save_model
 from courtline.runtime.scratch import materialize, small_table
@@ -20,7 +24,9 @@ from tests import checks
 
 INPUTS = ["signal", "price", "noise", "difference"]
 ORDER = ["game_date", "n"]
-SMALL_FOREST, SMALL_BOOSTER = Forest(trees=5, depth=2), BoostedClassifier(trees=2, depth=2)
+SMALL_FOREST = Forest(trees=5, depth=2, order=ORDER)
+SMALL_BOOSTER = BoostedClassifier(trees=2, depth=2, order=ORDER)
+REGRESSOR = BoostedRegressor(order=ORDER)
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +125,7 @@ def test_the_top_of_a_stack_never_sees_a_base_model_on_its_own_rows(rows):
 
 
 def test_a_stored_bundle_predicts_what_the_fitted_one_does(spark, rows, tmp_path):
-    boosted = BoostedRegressor(trees=2, depth=2).fit(rows, INPUTS, "pts")
+    boosted = replace(REGRESSOR, trees=2).fit(rows, INPUTS, "pts")
     stack = Stack(SMALL_FOREST, SMALL_BOOSTER, folds=2).fit(rows, INPUTS)
     calibrated = fit_calibrated(Logistic(), rows, INPUTS, ORDER)
     bundle = Bundle(
@@ -154,13 +160,47 @@ def test_missing_inputs_are_reported(spark, caplog):
     ]
 
 
-def test_shared_fits_in_the_search_score_like_separate_ones(rows, frame):
-    candidates = draw_settings({"trees": [1, 3], "depth": [1, 2], "learning_rate": [0.5]})
-    trials = random_search(rows, INPUTS, "pts", ORDER, candidates)
+def test_the_search_scores_a_fold_with_trees_grown_and_stopped_on_earlier_rows(rows):
+    space = {"trees": [1, 3], "depth": [1, 2], "learning_rate": [0.5]}
+    candidates = draw_settings(REGRESSOR, space)
+    trials = random_search(rows, INPUTS, "pts", candidates)
     assert [(t.learner.trees, t.learner.depth) for t in (trials[0], trials[-1])] == [(3, 2), (1, 1)]
+    examples = rows.withColumns(
+        {"features": feature_vector(INPUTS), "label": rows.pts, "validation": rows.n >= 240}
+    )
     for trial in (trials[0], trials[-1]):
-        on_its_own = predictions(trial.learner.fit(rows.where("n < 300"), INPUTS, "pts"), rows)
-        assert len(trial.fold_r2) == 5
-        assert trial.fold_r2[2] == pytest.approx(
-            checks.r_squared(frame.pts[300:400], on_its_own[300:400])
-        )
+        model = trial.learner.validating_estimator().fit(examples.where("n < 300"))
+        block = model.transform(examples.where("n >= 300 AND n < 400")).drop("features").toPandas()
+        assert candidates[trial.draw] == trial.learner and len(trial.fold_r2) == 5
+        assert trial.fold_r2[2] == pytest.approx(checks.r_squared(block.pts, block.tree_output))
+
+
+def test_the_latest_rows_stop_the_boosting_and_then_take_part_in_the_fit(rows):
+    booster = replace(REGRESSOR, learning_rate=0.5)
+    assert 5 < booster.fit(rows, INPUTS, "pts").ensemble.tree_count < 100
+    reversal = rows.withColumn("pts", F.expr("if(n < 480, pts, 20 - 50 * signal)"))
+    model = booster.fit(reversal, INPUTS, "pts")
+    assert model.ensemble.tree_count == 1
+    assert model.predict(rows, "value").corr("value", "signal") < -0.5
+
+
+def test_a_seeded_forest_does_not_depend_on_the_cores(rows, monkeypatch):
+    monkeypatch.setattr("courtline.ml.batches.MIN_ROWS_PER_TASK", 200)
+    chances = []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = SMALL_FOREST.fit(rows.repartition(cores), INPUTS)
+        assert model.partitions == 3
+        chances.append(predictions(model, rows))
+    assert chances[0].equals(chances[1])
+    assert replace(SMALL_FOREST, partitions=2).fit(rows, INPUTS).partitions == 2
+
+
+def test_every_job_trains_the_full_models_by_default():
+    forest, _, boosted, stack = STANDARD.classifiers.values()
+    learners = STANDARD.regressor, forest, boosted, stack.forest, stack.boosted
+    assert [learner.trees for learner in learners] == [1000, 150, 200, 100, 100]
+    draws = draw_settings(STANDARD.regressor, STANDARD.search_space)
+    assert len(set(draws)) == 80 and {draw.trees for draw in draws} == {1000}
+    options = (inspect.signature(job).parameters for job in all_jobs().values())
+    assert all(own["recipe"].default is STANDARD for own in options if "recipe" in own)

@@ -105,10 +105,10 @@ def test_cross_validation(result, games):
 
 
 @of_job("fit_boosted_points")
-def test_boosted_trees_keep_up_with_the_season_mean(result, games):
+def test_boosted_trees_beat_the_season_mean(result, games):
     _, test, _ = games
     assert_test_metrics(in_order_of(test, result, PLAYER_GAME))
-    assert result.test_mse[0] <= 1.05 * np.mean((test.pts - test.pts_season) ** 2)
+    assert result.test_mse[0] < np.mean((test.pts - test.pts_season) ** 2)
 
 
 @of_job("explain_models")
