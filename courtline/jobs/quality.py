@@ -21,12 +21,12 @@ from courtline.stats import PLAYER_GAME, QUOTE, TEAM_GAME
 
 JSON_FEEDS = (BOX_SCORES, SCOREBOARDS, TEAM_LOGS, EVENTS, ODDS)
 
-# Per fact table: its key, its date, and the further columns that tell its loads apart.
+# Per fact table: its key and its date.
 FACT_TABLES = {
-    "player_games": (PLAYER_GAME, "game_date", ("game_date", "loaded_at")),
-    "team_games": (TEAM_GAME, "game_date", ("game_date", "loaded_at")),
-    "prop_quotes": (QUOTE, "quote_ts", ()),
-    "pick_log": (QUOTE, "quote_ts", ()),
+    "player_games": (PLAYER_GAME, "game_date"),
+    "team_games": (TEAM_GAME, "game_date"),
+    "prop_quotes": (QUOTE, "quote_ts"),
+    "pick_log": (QUOTE, "quote_ts"),
 }
 
 
@@ -79,10 +79,8 @@ def table_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats, missing dates and freshness of each fact table."""
     league = League(spark, data_dir)
     profiles = (
-        profile_table(league.table(name).select(*keys, *load), keys, day).selectExpr(
-            f"'{name}' AS table_name", "*"
-        )
-        for name, (keys, day, load) in FACT_TABLES.items()
+        profile_table(league.table(name), keys, day).selectExpr(f"'{name}' AS table_name", "*")
+        for name, (keys, day) in FACT_TABLES.items()
     )
     return reduce(DataFrame.unionByName, profiles)
 

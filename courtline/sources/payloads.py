@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.days import ALL_DAYS, DayRange
 from courtline.operators.ranking import latest_per_key
 from courtline.runtime.reporting import report_counts
 from courtline.runtime.scratch import materialize
@@ -36,15 +37,21 @@ class JsonFeed:
     content_type: str
 
     def parse(self, payloads: DataFrame) -> DataFrame:
-        """This feed's distinct fetches, each with its ``content`` or the ``reason`` for none."""
+        """This feed's fetches, each with its ``content`` or the ``reason`` for none.
+
+        Bodies are parsed where they are read and never shuffled. Copies of a fetch stay, as most
+        readers go on to keep only the newest of each id.
+        """
         if self.name:
             payloads = payloads.where(F.col("feed") == self.name)
         body_type, path, location = self.content_type, "$", "_parsed.body"
         if self.field:
             body_type = f"struct<{self.field}: {body_type}>"
             path, location = f"$.{self.field}", f"{location}.{self.field}"
-        typed = F.from_json(_enclosed_body(), f"body {body_type}, misfit string", STRICT_JSON)
-        parsed = evaluate_once(distinct_fetches(payloads), _whole=is_whole_json(), _parsed=typed)
+        envelope = f"body {body_type}, seal long, misfit string"
+        typed = F.from_json(_enclosed_body(), envelope, STRICT_JSON)
+        seal = F.when(F.isnull("_parsed.misfit"), F.col("_parsed.seal"))
+        parsed = evaluate_once(evaluate_once(payloads, _parsed=typed), _whole=is_whole_json(seal))
         # One value of the wrong type makes from_json give up on the array around it. Such
         # documents are read again as a variant, which is slower but loses only that value.
         salvaged = F.try_variant_get(F.try_parse_json("body"), path, self.content_type)
@@ -59,12 +66,11 @@ class JsonFeed:
 
 def unknown_feeds(payloads: DataFrame, known: Sequence[str]) -> DataFrame:
     """The fetches of any other feed, which are never readable, each with its ``reason``."""
-    strays = distinct_fetches(payloads.where(~F.col("feed").isin(*known)))
+    strays = payloads.where(~F.col("feed").isin(*known))
     return strays.withColumn("reason", unreadable_reason(is_whole_json()))
 
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
-    """Each fetch once. The shuffle also spreads the parsing of large files over the cluster."""
     return payloads.dropDuplicates(list(FETCH))
 
 
@@ -75,16 +81,20 @@ def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 
 def _enclosed_body() -> Column:
-    return F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
+    seal = F.xxhash64("body").cast("string")
+    return F.concat(F.lit('{"body":'), "body", F.lit(',"seal":'), seal, F.lit("}"))
 
 
-def is_whole_json() -> Column:
+def is_whole_json(*seal_read: Column) -> Column:
     """Whether ``body`` is one valid JSON value.
 
-    Spark ignores whatever follows the first value, so the body is enclosed in an object whose
-    last field is reached only if nothing is amiss.
+    Spark ignores whatever follows the first value, so the body is enclosed in an object that ends
+    with a hash of it. A strict parser must reach that seal, unless one already gave ``seal_read``,
+    and the object must have no keys but its own two.
     """
-    return F.from_json(_enclosed_body(), "closed boolean", STRICT_JSON)["closed"].isNotNull()
+    seal = F.coalesce(*seal_read, F.from_json(_enclosed_body(), "seal long", STRICT_JSON)["seal"])
+    keys = F.array_size(F.json_object_keys(_enclosed_body()))
+    return seal.eqNullSafe(F.xxhash64("body")) & keys.eqNullSafe(2)
 
 
 def unreadable_reason(well_formed: Column) -> Column:
@@ -98,7 +108,8 @@ def readable(fetches: DataFrame) -> DataFrame:
 
 
 def unreadable(fetches: DataFrame) -> DataFrame:
-    return fetches.where("reason IS NOT NULL")
+    """The fetches without content, each once."""
+    return fetches.where("reason IS NOT NULL").drop("content").distinct()
 
 
 def newest_readable(fetches: DataFrame) -> DataFrame:
@@ -106,8 +117,9 @@ def newest_readable(fetches: DataFrame) -> DataFrame:
     return latest_per_key(readable(fetches), ["payload_id"], ["fetched_at"])
 
 
-def land(fetches: DataFrame, subject: str) -> DataFrame:
-    """Do the parsing once for all later steps, and report the fetches that are unreadable."""
+def land(fetches: DataFrame, subject: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Do the parsing once for all later steps, and report the unreadable fetches of ``days``."""
     parsed = materialize(fetches.drop("body"))
-    report_counts(f"unreadable {subject}", unreadable(parsed), "reason")
+    own = parsed.where(days.covers("game_date"))
+    report_counts(f"unreadable {subject}", unreadable(own), "reason")
     return parsed

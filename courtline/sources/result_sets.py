@@ -10,7 +10,14 @@ from courtline.functions.names import normalize_header
 from courtline.functions.numbers import finite
 from courtline.operators.ranking import first_per_key
 from courtline.sources.inputs import TEAM_LINE
-from courtline.sources.payloads import FETCH, JsonFeed, evaluate_once, newest_readable, readable
+from courtline.sources.payloads import (
+    FETCH,
+    JsonFeed,
+    distinct_fetches,
+    evaluate_once,
+    newest_readable,
+    readable,
+)
 
 RESULT_SETS_TYPE = "array<struct<headers: array<string>, rowSet: array<array<string>>>>"
 SCOREBOARDS = JsonFeed("league_payloads", "scoreboard", "resultSets", RESULT_SETS_TYPE)
@@ -78,8 +85,9 @@ def _newest_listing(rows: DataFrame, keys: list[str]) -> DataFrame:
 def count_ragged_rows(fetches: DataFrame) -> int:
     """How many rows of the first result sets ``read_result_set`` skips."""
     ragged = "filter(rowSet, cells -> NOT size(cells) <=> size(headers))"
-    first_sets = fetches.selectExpr("inline(slice(content, 1, 1))")
-    return first_sets.selectExpr(f"zeroifnull(sum(array_size({ragged})))").first()[0]
+    first_sets = fetches.selectExpr(*FETCH, "inline(slice(content, 1, 1))")
+    counts = first_sets.selectExpr(*FETCH, f"array_size({ragged}) AS ragged").distinct()
+    return counts.selectExpr("zeroifnull(sum(ragged))").first()[0]
 
 
 def matchups(scoreboards: DataFrame) -> DataFrame:
@@ -107,8 +115,9 @@ def team_lines(team_logs: DataFrame, whole_season: bool = False) -> DataFrame:
 
 def header_catalogue(fetches: DataFrame) -> DataFrame:
     """Per feed, result set and column: how often it was delivered, filled, first and last seen."""
+    once = distinct_fetches(readable(fetches).drop("body"))
     sets = evaluate_once(
-        readable(fetches).selectExpr("feed", "fetched_at", "posexplode(content) AS (set_index, s)"),
+        once.selectExpr("feed", "fetched_at", "posexplode(content) AS (set_index, s)"),
         names=F.transform("s.headers", normalize_header),
         rows=F.expr("filter(coalesce(s.rowSet, array()), row -> size(row) = size(s.headers))"),
     )

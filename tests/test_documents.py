@@ -37,6 +37,19 @@ def test_a_value_of_the_wrong_kind_costs_only_itself(spark, tmp_path):
     assert tuples(lines, "player_id", "pts", "reb") == [(1, None, None), (2, 7, None)]
 
 
+def test_text_after_a_whole_value_makes_a_body_malformed(spark, tmp_path):
+    # Bodies corrupted on purpose.
+    bodies = [
+        '{"bookmakers":[]}, "error": {"code":500}',
+        '"error","code":500',
+        '{"bookmakers":[]},"seal":1}',
+        '1,"body":{"bookmakers":[]}',
+    ]
+    landed = [fetch(str(n), TODAY, TODAY, body, feed="odds") for n, body in enumerate(bodies)]
+    reasons = quality.payload_quarantine(spark, write_league(tmp_path, odds_payloads=landed))
+    assert tuples(reasons, "reason") == [("malformed",)] * len(bodies)
+
+
 def test_cells_are_found_by_header(spark, odd_league, caplog):
     with caplog.at_level(logging.INFO, "courtline"):
         lines = ingest.ingest_team_games(spark, odd_league)
