@@ -1,5 +1,6 @@
 """Folders on any file system that the cluster's Hadoop configuration can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,15 +31,21 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if not self._fs.rename(draft, self._entry(name)):
+        self._write(f"{name}.draft", text, overwrite=False)
+        if not self._fs.rename(self._entry(f"{name}.draft"), self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def write_hint(self, name: str, text: str) -> None:
+        """Set a small file in place. A reader may catch it half written, and must check it."""
+        self._write(name, text, overwrite=True)
+
+    def read_hint(self, name: str) -> str:
+        """What ``write_hint`` left; empty if there is nothing, or nothing readable just now."""
+        try:
+            return self.read_text(name) if self.has(name) else ""
+        except Py4JJavaError:
+            return ""
+
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._location):
@@ -46,5 +53,12 @@ class Folder:
         self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)
 
+    def _write(self, name: str, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(self._entry(name), overwrite)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def _entry(self, name: str):
         return self._as_path(f"{self.path}/{name}")

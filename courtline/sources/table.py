@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,7 +15,9 @@ from courtline.runtime.scratch import small_table
 from courtline.sources.versions import VERSION, Versions
 
 MONTH = "stored_month"
+BUCKET = "stored_bucket"
 REMOVED = "stored_removal"
+BUCKETS = 32
 FOLD_AFTER = 16
 
 
@@ -33,13 +35,15 @@ class Table:
 
     Each write adds a version folder that holds only the rows handed to it, so its cost follows
     the change and not the table. With a ``date_column`` the files are laid out by month and sorted
-    by date, and reading a range of days skips the rest.
+    by date, and reading a range of days skips the rest. A ``bucket_key``, one of the keys, lays
+    them out by its hash instead, for tables that are read by key.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     date_column: str | None = None
+    bucket_key: str | None = None
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
@@ -54,12 +58,16 @@ class Table:
         if not self.exists():
             self.replace(build())
 
-    def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
+    def read(self, days: DayRange = ALL_DAYS, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not change the returned DataFrame.
+
+        Given rows to be ``near``, a bucketed table may leave out the rows of other bucket keys.
+        """
         schema, parts = self._stored()
         if not parts:
             return small_table(self.spark, [], schema)
-        return self._newest(schema, parts, days).where(F.isnull(REMOVED)).select(schema.names)
+        rows = self._newest(schema, parts, days, self._buckets_of(near))
+        return rows.where(F.isnull(REMOVED)).select(schema.names)
 
     def replace(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Make ``rows`` the whole table, or all that it holds for ``days``."""
@@ -95,7 +103,7 @@ class Table:
     def replace_groups(self, groups: DataFrame, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Store ``rows`` in place of all rows of ``days`` that match a row of ``groups``."""
         self.create_like(rows)
-        self.upsert(rows, remove=having_keys(self.read(days), groups, groups.columns))
+        self.upsert(rows, remove=having_keys(self.read(days, groups), groups, groups.columns))
 
     def compact(self) -> None:
         """Rewrite the whole table as one version, which any Parquet reader can use as it is."""
@@ -132,26 +140,40 @@ class Table:
         number = self._versions.next_number()
         writer = rows.write
         if self.date_column:
-            writer = (
-                rows.selectExpr("*", f"trunc(date({self.date_column}), 'month') AS {MONTH}")
-                .hint("rebalance", MONTH)
-                .sortWithinPartitions(MONTH, self.date_column)
-                .write.partitionBy(MONTH)
-            )
+            month = F.expr(f"trunc(date({self.date_column}), 'month')")
+            writer = _laid_out(rows.withColumn(MONTH, month), MONTH, self.date_column)
+        elif self.bucket_key:
+            writer = _laid_out(rows.withColumn(BUCKET, self._bucket), BUCKET, self.bucket_key)
         writer.parquet(self._versions.path(number))
         return number
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.bucket_key).cast("string")), F.lit(BUCKETS))
+
+    def _buckets_of(self, rows: DataFrame | None) -> Column | str:
+        """A filter for the buckets, and the range of keys within them, that ``rows`` touch."""
+        if rows is None or self.bucket_key not in rows.columns:
+            return "true"
+        key = F.col(self.bucket_key)
+        buckets, low, high = rows.agg(F.collect_set(self._bucket), F.min(key), F.max(key)).first()
+        return F.col(BUCKET).isin(buckets) & key.between(low, high)
+
     def _newest(
-        self, schema: StructType, parts: Sequence[_Part], days: DayRange = ALL_DAYS
+        self,
+        schema: StructType,
+        parts: Sequence[_Part],
+        days: DayRange = ALL_DAYS,
+        buckets: Column | str = "true",
     ) -> DataFrame:
         """The rows and removals of the parts that no later one of them supersedes."""
-        rows = self._scan(schema, parts, days)
+        rows = self._scan(schema, parts, days).where(buckets)
         patches = [part for part in parts if part.supersedes]
         if not patches:
             return rows
         # Unless the date is part of the key, a patch may have moved a row to any other day.
         later = self._scan(schema, patches, days if self.date_column in self.keys else ALL_DAYS)
-        return self._unmatched(rows, later, f"theirs.{VERSION} > ours.{VERSION}")
+        return self._unmatched(rows, later.where(buckets), f"theirs.{VERSION} > ours.{VERSION}")
 
     def _unmatched(self, rows: DataFrame, other: DataFrame, *conditions: str) -> DataFrame:
         same_key = [f"ours.`{key}` <=> theirs.`{key}`" for key in self.keys]
@@ -164,6 +186,8 @@ class Table:
         stored = StructType(list(schema)).add(REMOVED, "boolean").add(VERSION, "integer")
         if self.date_column:
             stored.add(MONTH, "date")
+        elif self.bucket_key:
+            stored.add(BUCKET, "integer")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*(self._versions.path(part.number) for part in parts))
         if days == ALL_DAYS:
@@ -174,6 +198,11 @@ class Table:
         return rows.where(months.covers(MONTH) & days.covers(self.date_column))
 
 
+def _laid_out(rows: DataFrame, folder: str, order: str) -> DataFrameWriter:
+    balanced = rows.hint("rebalance", folder)
+    return balanced.sortWithinPartitions(folder, order).write.partitionBy(folder)
+
+
 def export_csv(rows: DataFrame, path: str) -> str:
     """Write ``rows`` as a new version of CSV files with a header, and return its folder."""
     versions = Versions(rows.sparkSession, path)

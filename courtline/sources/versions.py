@@ -9,13 +9,15 @@ from courtline.runtime.files import Folder
 
 VERSION = "stored_version"
 MANIFEST = "_manifest.json"
+NEWEST = "_newest"
 
 
 class Versions:
     """The versions of a table or model under one path, for one writer at a time.
 
     A writer that stops half way leaves a folder without a manifest, which readers pass over.
-    Nothing is ever overwritten or removed, so a reader keeps the version that it started with.
+    No version is ever overwritten or removed, so a reader keeps the one that it started with.
+    A pointer to the newest spares listing them all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,19 +27,27 @@ class Versions:
         return f"{self._folder.path}/{VERSION}={number}"
 
     def next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        return self._last_number() + 1
 
     def publish(self, number: int, manifest: dict) -> None:
         self._folder.write_text(f"{VERSION}={number}/{MANIFEST}", json.dumps(manifest))
+        self._folder.write_hint(NEWEST, f"{number}\n")
 
     def latest(self) -> tuple[int, dict] | None:
         """The number and manifest of the newest published version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._last_number(), 0, -1):
             manifest = f"{VERSION}={number}/{MANIFEST}"
             if self._folder.has(manifest):
                 return number, json.loads(self._folder.read_text(manifest))
         return None
 
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(rf"{VERSION}=(\d+)", name) for name in self._folder.names())
-        return [int(match[1]) for match in matches if match]
+    def _last_number(self) -> int:
+        """The highest number in use. After a stop the pointer may be missing or a little behind."""
+        if pointer := re.fullmatch(r"(\d+)\n", self._folder.read_hint(NEWEST)):
+            number = int(pointer[1])
+        else:
+            matches = (re.fullmatch(rf"{VERSION}=(\d+)", name) for name in self._folder.names())
+            number = max((int(match[1]) for match in matches if match), default=0)
+        while self._folder.has(f"{VERSION}={number + 1}"):
+            number += 1
+        return number

@@ -48,8 +48,11 @@ class Warehouse:
 
         self.predictions = table("predictions", EVENT_QUOTE, "quote_ts")
         self.picks = table("picks", EVENT_QUOTE, "quote_ts")
+        self.unscored_players = table("unscored_players", MARKET_PLAYER_DAY, "game_date")
+        self.boards = table("boards", MARKET_PLAYER_DAY, "game_date")
         self.outcomes = table("outcomes", MARKET_PLAYER_DAY, "game_date")
         self.accuracy = table("accuracy", MARKET_DAY, "game_date")
+        self.returns = table("returns", MARKET_DAY, "game_date")
 
         self.quarantine = table("quarantine", ("source_table", *FETCH))
         self.complete_player_columns = table("complete_player_columns", PLAYER_GAME)
@@ -62,9 +65,11 @@ class Warehouse:
         self.live_seen_quotes = table("live_seen_quotes", QUOTE, "quote_ts")
         self.live_activity = table("live_activity", ("market", "hour_start"))
         self.live_predictions = table("live_predictions", ("player", "quote_ts"), "quote_ts")
-        self.live_form_lines = table("live_form_lines", PLAYER_GAME)
-        self.live_form = table("live_form", ("player_id",))
-        self.live_result_lines = table("live_result_lines", PLAYER_GAME, "game_date")
+        self.live_waiting_quotes = table("live_waiting_quotes", ("player", "quote_ts"), "quote_ts")
+        self.live_form_lines = table("live_form_lines", PLAYER_GAME, bucket_key="player_id")
+        self.live_form = table("live_form", ("player_id",), bucket_key="player_id")
+        self.live_result_lines = table("live_result_lines", PLAYER_GAME, bucket_key="player_id")
+        self.live_day_lines = table("live_day_lines", (*PLAYER_GAME, "game_date"), "game_date")
         self.live_bets = table("live_bets", MARKET_PLAYER_DAY, "game_date")
         self.live_outcomes = table("live_outcomes", MARKET_PLAYER_DAY, "game_date")
         self.live_accuracy = table("live_accuracy", MARKET_DAY, "game_date")
@@ -88,6 +93,13 @@ class Warehouse:
     def checkpoint_path(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 
-    def _declare(self, name: str, keys: Sequence[str], date_column: str | None = None) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.root}/tables/{name}", keys, date_column)
+    def _declare(
+        self,
+        name: str,
+        keys: Sequence[str],
+        date_column: str | None = None,
+        bucket_key: str | None = None,
+    ) -> Table:
+        path = f"{self.root}/tables/{name}"
+        self.tables[name] = Table(self.spark, path, keys, date_column, bucket_key)
         return self.tables[name]
