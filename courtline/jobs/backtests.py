@@ -15,6 +15,7 @@ from courtline.plans.league import League
 from courtline.plans.quotes import HAS_LINE, HAS_PRICES, IS_COMPLETE, latest_quote_per_day
 from courtline.plans.settlement import label_picks
 from courtline.runtime.scratch import materialize, small_table
+from courtline.runtime.threads import concurrently
 from courtline.sources.warehouse import Warehouse
 from courtline.stats import BET_STATS, MARKET_STATS, QUOTE
 
@@ -30,7 +31,7 @@ def _games_with_means(league: League) -> DataFrame:
 
 def _with_result_and_means(quotes: DataFrame, league: League, whole_log: bool = False) -> DataFrame:
     means = [f"{stat}_{kind}" for stat in BET_STATS for kind in FORM_PREDICTORS]
-    games = league.keyed(_games_with_means(league))
+    games = league.keyed_games(_games_with_means(league))
     return join_same_day_result(quotes, games, [SEASON, *means], whole_log).withColumns(
         {
             "recent_mean": betting.market_stat("_three_gm_avg"),
@@ -80,7 +81,7 @@ def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     )
     by_form = games.selectExpr(SEASON, "season_games", f"inline(array({estimates}))")
     closing = latest_quote_per_day(league.quotes().where(HAS_LINE))
-    settled = join_same_day_result(closing, league.keyed(games), [SEASON, "season_games"])
+    settled = join_same_day_result(closing, league.keyed_games(games), [SEASON, "season_games"])
     by_line = settled.selectExpr(
         SEASON, "season_games", "market", "'line' AS predictor", "actual", "line AS estimate"
     )
@@ -93,8 +94,13 @@ def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets, accuracy, profit and score of six threshold pairs over the logged probabilities."""
     league = League(spark, data_dir)
-    priced = league.picks().where(f"proba IS NOT NULL AND {HAS_PRICES}")
-    return metrics.sweep_thresholds(label_picks(priced, league.keyed(league.played)), ["market"])
+    labelled = _labelled_picks(league, f"proba IS NOT NULL AND {HAS_PRICES}")
+    return metrics.sweep_thresholds(labelled, ["market"])
+
+
+def _labelled_picks(league: League, usable: str) -> DataFrame:
+    picks, games = concurrently(league.spark, league.picks, league.keyed_games)
+    return label_picks(picks.where(usable), games)
 
 
 def best_strategy(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -105,8 +111,7 @@ def best_strategy(spark: SparkSession, data_dir: str, *, warehouse: str | None =
 
 
 def _labelled_probabilities(league: League) -> DataFrame:
-    picks = league.picks().where("proba BETWEEN 0 AND 1")
-    return label_picks(picks, league.keyed(league.played)).select("market", "proba", "outcome")
+    return _labelled_picks(league, "proba BETWEEN 0 AND 1").select("market", "proba", "outcome")
 
 
 def probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

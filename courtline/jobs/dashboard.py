@@ -1,72 +1,93 @@
-"""The tables behind the dashboard. Unless a ``day`` is given, they show the pick log's latest."""
+"""The tables behind the dashboard. Unless a ``day`` is given, they show the latest with picks.
+
+Given a warehouse, they show the picks and games that the daily jobs stored there.
+"""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.days import DayRange
+from courtline.days import NO_DAYS, DayRange
 from courtline.functions.betting import is_bet
 from courtline.functions.display import as_percent, decimal_to_minutes, resize_image_url
-from courtline.functions.names import display_name
 from courtline.operators.form import RECENT_GAMES
 from courtline.operators.joins import having_keys
 from courtline.operators.ranking import first_per_key, last_n_per_key
 from courtline.plans.games import GAME_SIDE, game_sides
-from courtline.plans.league import League
-from courtline.plans.settlement import standing_bets
-from courtline.runtime.scratch import small_table
-from courtline.stats import GAME_ORDER, MARKET_PLAYER_DAY
+from courtline.plans.league import League, LoadedLeague
+from courtline.plans.settlement import board
+from courtline.runtime.scratch import materialize, small_table
+from courtline.sources.warehouse import Warehouse
+from courtline.stats import GAME_ORDER, PLAYER_GAME
+
+
+class _Day:
+    """The league and the picks as they stand on the day shown."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None, day: date | None):
+        self.store = Warehouse(spark, warehouse)
+        self.league = LoadedLeague.of(League(spark, data_dir), self.store)
+        self.today = DayRange.single(day or self._latest())
+
+    def picks(self, market: str | None = None) -> DataFrame:
+        return self.league.picks(market, self.today, self.store)
+
+    @cached_property
+    def players_with_bets(self) -> DataFrame:
+        return self.picks().where(is_bet("recommendation")).select("player_key").distinct()
+
+    def recent_games(self, count: int) -> DataFrame:
+        """The latest games this season of the players with a bet.
 
+        A correction may change a line's date or name. So the loads that match are found first, and
+        then the current lines of only their keys are matched again.
+        """
+        league = self.league
 
-def _today(league: League, day: date | None) -> DayRange:
-    return DayRange.single(day or DayRange.spanning(league.table("pick_log"), "quote_ts").last)
+        def wanted(lines: DataFrame) -> DataFrame:
+            this_season = lines.where(self.today.from_season_start().covers("game_date"))
+            return having_keys(league.keyed(this_season), self.players_with_bets, ["player_key"])
 
+        keys = materialize(wanted(league.table("player_games")).select(*PLAYER_GAME))
+        own = league.narrowed(player_games=keys, team_games=keys.select("game_id"))
+        teams = game_sides(own.team_lines).select(*GAME_SIDE, "team_name", "matchup")
+        games = wanted(own.played).join(teams, list(GAME_SIDE))
+        return last_n_per_key(games, ["player_id"], GAME_ORDER, count, "game_rank")
 
-def _players_with_bets(league: League, today: DayRange) -> DataFrame:
-    return league.picks(days=today).where(is_bet("recommendation")).select("player_key").distinct()
+    def _latest(self) -> date:
+        stored = self.store.picks
+        days = DayRange.spanning(stored.read(), "quote_ts") if stored.exists() else NO_DAYS
+        if days.is_empty:
+            days = DayRange.spanning(self.league.table("pick_log"), "quote_ts")
+        return days.last
 
 
 def picks_board(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse: str | None = None,
     day: date | None = None,
     player: str | None = None,
     market: str | None = None,
 ) -> DataFrame:
     """The day's recommended bets, one per player and market, with line and prices."""
-    league = League(spark, data_dir)
-    picks = league.picks(market, _today(league, day))
+    shown = _Day(spark, data_dir, warehouse, day)
+    picks = shown.picks(market)
     if player is not None:
-        wanted = league.keyed(small_table(spark, [(player,)], "player string"))
+        wanted = shown.league.keyed(small_table(spark, [(player,)], "player string"))
         picks = having_keys(picks, wanted, ["player_key"])
-    return standing_bets(picks).select(
-        *MARKET_PLAYER_DAY,
-        display_name("player_key").alias("display_name"),
-        "line",
-        "over_price",
-        "under_price",
-        "recommendation",
-        "proba",
-        "quote_ts",
-    )
-
-
-def _recent_games(league: League, players: DataFrame, today: DayRange, count: int) -> DataFrame:
-    this_season = league.played.where(today.from_season_start().covers("game_date"))
-    teams = game_sides(league.team_lines).select(*GAME_SIDE, "team_name", "matchup")
-    games = having_keys(league.keyed(this_season), players, ["player_key"])
-    return last_n_per_key(
-        games.join(teams, list(GAME_SIDE)), ["player_id"], GAME_ORDER, count, "game_rank"
-    )
+    return board(picks)
 
 
-def recent_form(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+def recent_form(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, day: date | None = None
+) -> DataFrame:
     """The last three games this season of every player with a bet on the day."""
-    league = League(spark, data_dir)
-    today = _today(league, day)
-    return _recent_games(league, _players_with_bets(league, today), today, RECENT_GAMES).select(
+    games = _Day(spark, data_dir, warehouse, day).recent_games(RECENT_GAMES)
+    return games.select(
         *("player_id", "game_rank", "player_key", "game_date", "team", "team_name", "matchup"),
         decimal_to_minutes("mins").alias("mins"),
         *("pts", "reb", "ast"),
@@ -77,12 +98,13 @@ def recent_form(spark: SparkSession, data_dir: str, *, day: date | None = None)
     )
 
 
-def player_cards(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+def player_cards(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, day: date | None = None
+) -> DataFrame:
     """Picture, team, logo and the day's game for every player with a bet on the day."""
-    league = League(spark, data_dir)
-    today = _today(league, day)
-    players = _players_with_bets(league, today)
-    teams = first_per_key(_recent_games(league, players, today, 1), ["player_key"], ["player_id"])
+    shown = _Day(spark, data_dir, warehouse, day)
+    league, today, players = shown.league, shown.today, shown.players_with_bets
+    teams = first_per_key(shown.recent_games(1), ["player_key"], ["player_id"])
     images = (
         league.keyed(league.table("player_images"), "players")
         .groupBy("player_key")

@@ -29,18 +29,29 @@ def days_with_games(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAY
 def ingest_team_games(
     spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS, whole_season: bool = False
 ) -> DataFrame:
-    """Typed team lines from the season logs, for the day that each log was fetched for."""
-    logs = land(League(spark, data_dir).fetches(result_sets.TEAM_LOGS, days), "team logs")
-    log.info("ragged rows in team logs: %d", result_sets.count_ragged_rows(logs))
-    return result_sets.team_lines(logs, whole_season)
+    """Typed team lines from the season logs, for the day that each log was fetched for.
+
+    A game that a newer log has moved to another day belongs to that day.
+    """
+    league = League(spark, data_dir)
+    read = league.fetches if whole_season else league.deciding_fetches
+    logs = land(read(result_sets.TEAM_LOGS, days), "team logs", days)
+    own = logs.where(days.covers("game_date"))
+    log.info("ragged rows in team logs: %d", result_sets.count_ragged_rows(own))
+    lines = result_sets.team_lines(logs, whole_season)
+    return lines if whole_season else lines.where(days.covers("game_date"))
 
 
 def ingest_box_scores(
     spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """One typed line per player and game, from each game's newest readable box score."""
-    fetches = League(spark, data_dir).fetches(box_scores.BOX_SCORES, days)
-    return box_scores.player_lines(land(fetches, "box scores"))
+    """One typed line per player and game, from each game's newest readable box score.
+
+    A game that was fetched for several days belongs to the day of its newest box score.
+    """
+    fetches = League(spark, data_dir).deciding_fetches(box_scores.BOX_SCORES, days, same_id=True)
+    lines = box_scores.player_lines(land(fetches, "box scores", days))
+    return lines.where(days.covers("game_date"))
 
 
 def ingest_event_ids(spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS) -> DataFrame:

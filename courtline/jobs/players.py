@@ -12,8 +12,7 @@ from courtline.plans.games import attach_opponent, join_same_day_result, with_se
 from courtline.plans.league import League
 from courtline.plans.names import name_directory
 from courtline.plans.quotes import HAS_LINE, latest_quote_per_day
-from courtline.plans.slates import expected_rosters, slate_form
-from courtline.sources.result_sets import SCOREBOARDS, matchups
+from courtline.plans.slates import delivered_rosters, scoreboard_rosters, slate_form
 from courtline.stats import (
     BET_STATS,
     GAME_ORDER,
@@ -62,7 +61,7 @@ def quoted_players_last_games(spark: SparkSession, data_dir: str, *, games: int
     """The latest games of every player for whom a line was ever quoted."""
     league = League(spark, data_dir)
     quoted = league.keyed(league.table("prop_quotes").select("player").distinct())
-    of_quoted = having_keys(league.keyed(league.played), quoted, ["player_key"])
+    of_quoted = having_keys(league.keyed_games(), quoted, ["player_key"])
     return last_n_per_key(of_quoted, ["player_id"], GAME_ORDER, games, "game_rank").select(
         "player_id", "game_rank", "player_key", "game_id", "game_date", "team", "mins", *BET_STATS
     )
@@ -71,7 +70,7 @@ def quoted_players_last_games(spark: SparkSession, data_dir: str, *, games: int
 def quote_prior_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quote, the player's latest game on an earlier day and the market's stat in it."""
     league = League(spark, data_dir)
-    games = league.keyed(league.played).selectExpr(
+    games = league.keyed_games().selectExpr(
         *PLAYER_DAY,
         "player_id",
         "game_id AS prior_game_id",
@@ -89,7 +88,7 @@ def next_game_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the player's next one, and the closing points line of both."""
     league = League(spark, data_dir)
     closing = latest_quote_per_day(league.quotes("points").where(HAS_LINE))
-    lines = join_same_day_result(closing, league.keyed(league.played), PLAYER_GAME)
+    lines = join_same_day_result(closing, league.keyed_games(), PLAYER_GAME)
     games = league.careers_with(lines.select(*PLAYER_GAME, "line"), PLAYER_GAME)
     return with_next_game(games, league.player_timeline, ["game_id", "game_date", "line"]).select(
         *PLAYER_GAME, "game_date", "pts", "next_game_id", "next_game_date", "line", "next_line"
@@ -104,18 +103,18 @@ def team_opponent_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def slate_from_scoreboards(
     spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Who is due to play in each scoreboard game, going by the team they last played for.
+    """Who is due to play on each scoreboard day, going by the team they last played for.
 
-    The rows have the columns of ``slate_rosters`` and can stand in where no roster was delivered.
+    Like ``slate_rosters`` it has one row per player and day, here with the day's first game, and
+    scoring falls back on it where no roster was delivered.
     """
-    league = League(spark, data_dir)
-    games = matchups(league.fetches(SCOREBOARDS, days))
-    return expected_rosters(games, league.played, league.team_lines)
+    return scoreboard_rosters(League(spark, data_dir), days)
 
 
 def slate_context(spark: SparkSession, data_dir: str, *, days: DayRange = ALL_DAYS) -> DataFrame:
     """Every player on a slate with the latest own, team and opponent form before that day."""
-    return slate_form(League(spark, data_dir), days, with_own_team=True).select(
+    league = League(spark, data_dir)
+    return slate_form(league, delivered_rosters(league, days), with_own_team=True).select(
         "player_id",
         "game_date",
         "team_id",

@@ -118,7 +118,7 @@ def approx_line_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated percentiles of result minus line over all quotes, per market and season."""
     league = League(spark, data_dir)
     lines = league.quotes(distinct=True).where(quotes.HAS_LINE)
-    settled = with_season(join_same_day_result(lines, league.keyed(league.played), whole_log=True))
+    settled = with_season(join_same_day_result(lines, league.keyed_games(), whole_log=True))
     shares = [percentile / 100 for percentile in PERCENTILES]
     spread = F.percentile_approx(F.expr("actual - line"), shares, PERCENTILE_ACCURACY)
     return settled.groupBy("market", "season_start_year").agg(

@@ -15,5 +15,6 @@ WITH sides AS (
   WHERE played_on < game_date
   ORDER BY played_on DESC, game_id DESC
 )
-SELECT player_id, game_date, game_id, team_id, opponent
+SELECT DISTINCT ON (player_id, game_date) player_id, game_date, game_id, team_id, opponent
 FROM sides JOIN latest_teams USING (game_date, team_id)
+ORDER BY game_id

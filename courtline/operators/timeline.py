@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import having_keys, lacking_keys
-from courtline.runtime.scratch import materialize
+from courtline.runtime.scratch import cached, materialize
 
 MAX_ROWS_SETTING = "spark.courtline.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 50_000
@@ -41,7 +41,8 @@ class Timeline:
         """Find the hot keys in one pass over the key columns of ``rows`` or any superset."""
         max_rows = max_rows_per_key(rows.sparkSession)
         hot = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
-        return cls(keys, order, None if hot.isEmpty() else materialize(hot), max_rows)
+        with cached(hot):
+            return cls(keys, order, materialize(hot) if hot.count() else None, max_rows)
 
     def over(self, frame: str = "", restart_on: Sequence[str] = ()) -> str:
         """The SQL window clause for this timeline."""

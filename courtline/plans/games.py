@@ -9,7 +9,7 @@ from courtline.functions.betting import market_stat
 from courtline.functions.dates import season_of
 from courtline.functions.numbers import minutes_to_decimal
 from courtline.operators.columns import suffixed
-from courtline.operators.joins import lookup
+from courtline.operators.joins import having_keys, lacking_keys, lookup
 from courtline.operators.ranking import first_n_per_key, first_per_key, latest_per_key
 from courtline.operators.timeline import Timeline
 from courtline.sources.inputs import PLAYER_LINE
@@ -116,6 +116,11 @@ def opponent_lines(team_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def unknown_lines(landed: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """The landed lines whose key is new. Of the known keys, only the landed games' are shuffled."""
+    return lacking_keys(landed, having_keys(known_keys, landed, ["game_id"]), known_keys.columns)
+
+
 def merge_changes(
     stored: DataFrame, landed: DataFrame, keys: Sequence[str], only_if_different: bool = False
 ) -> DataFrame:

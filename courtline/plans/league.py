@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.days import ALL_DAYS, DayRange
-from courtline.operators.joins import lookup
+from courtline.operators.joins import having_keys, lacking_keys, lookup
 from courtline.operators.timeline import Timeline
 from courtline.plans import games, names, quotes
 from courtline.plans.features import PLAYERS, TEAMS
 from courtline.plans.schedule import newest_page_rows, scheduled_games
-from courtline.runtime.session import keep_generated_code_compilable
+from courtline.runtime.scratch import materialize
 from courtline.sources.inputs import read_table
 from courtline.sources.payloads import JsonFeed
+from courtline.sources.warehouse import MARKET_DAY, Warehouse
 
 
 class League:
     """The input tables under ``data_dir``. Any of them can be passed as a DataFrame instead."""
 
     def __init__(self, spark: SparkSession, data_dir: str, **tables: DataFrame):
-        keep_generated_code_compilable(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._tables = tables
@@ -36,15 +37,53 @@ class League:
         return self.table("name_aliases")
 
     def keyed(self, rows: DataFrame, name: str = "player") -> DataFrame:
-        """The rows whose name has a ``player_key``, with it."""
+        """The rows whose name has a ``player_key``, with it; for streams and for few rows."""
         return names.keyed_rows(rows, self.aliases, name)
 
+    def keyed_games(self, rows: DataFrame | None = None) -> DataFrame:
+        """``keyed`` for any number of rows made from ``player_games``; by default ``played``."""
+        return names.join_spellings(self.played if rows is None else rows, self._game_spellings)
+
+    @cached_property
+    def _game_spellings(self) -> DataFrame:
+        return names.spelling_keys(self.table("player_games"), self.aliases)
+
+    def narrowed(self, **wanted: DataFrame) -> Self:
+        """The league with the named tables cut down, ahead of any shuffle, to some key values.
+
+        A key keeps all its loads, so its current line is the same as in the whole table. Pass
+        materialized keys: Spark then knows their size, and broadcasts them if it allows.
+        """
+        cut = {name: having_keys(self.table(name), k, k.columns) for name, k in wanted.items()}
+        return type(self)(self.spark, self.data_dir, **{**self._tables, **cut})
+
+    def within(self, days: DayRange) -> Self:
+        """The league with only those games that some load of a player dates on one of ``days``."""
+        dated = self.table("player_games").where(days.covers("game_date"))
+        game_ids = materialize(dated.select("game_id").distinct())
+        return self.narrowed(player_games=game_ids, team_games=game_ids)
+
     def fetches(
         self, feed: JsonFeed, days: DayRange = ALL_DAYS, on: str = "game_date"
     ) -> DataFrame:
         """The parsed documents of a feed whose column ``on`` lies in ``days``."""
         return feed.parse(self.table(feed.table).where(days.covers(on)))
 
+    def deciding_fetches(self, feed: JsonFeed, days: DayRange, same_id: bool = False) -> DataFrame:
+        """The documents of ``days``, and those fetched since, which may move a game to another day.
+
+        With ``same_id``, only a later fetch of the same ``payload_id`` can do so.
+        """
+        documents = self.table(feed.table)
+        if days != ALL_DAYS:
+            own = documents.where(days.covers("game_date"))
+            fetched = DayRange.spanning(own, "fetched_at")
+            since = fetched if fetched.is_empty else DayRange(fetched.first)
+            documents = documents.where(since.covers("fetched_at"))
+            if same_id:
+                documents = having_keys(documents, own, ["payload_id"])
+        return feed.parse(documents)
+
     @cached_property
     def player_lines(self) -> DataFrame:
         """The current line of each player and game, benched and incomplete ones included."""
@@ -102,13 +141,51 @@ class League:
     ) -> DataFrame:
         """The typed quotes that have a player key. Copies stay unless ``distinct``."""
         log = self._log("prop_quotes", market, days)
-        return self.keyed(quotes.typed_quotes(log.distinct() if distinct else log, zone))
+        typed = quotes.typed_quotes(log.distinct() if distinct else log, zone)
+        return names.join_spellings(typed, names.spelling_keys(log, self.aliases))
 
-    def picks(self, market: str | None = None, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The logged picks that have a line and a player key, copies included."""
-        log = self._log("pick_log", market, days).where(quotes.HAS_LINE)
-        return quotes.with_day(self.keyed(log))
+    def picks(
+        self, market: str | None = None, days: DayRange = ALL_DAYS, store: Warehouse | None = None
+    ) -> DataFrame:
+        """The picks that have a line and a player key, copies included.
+
+        For a market and day that scoring has left picks for in ``store``, those replace the log's.
+        """
+        log = quotes.with_day(self._log("pick_log", market, days).where(quotes.HAS_LINE))
+        if store and store.picks.exists():
+            stored = quotes.with_day(store.picks.read(days)).select(*log.columns, "event_id")
+            stored = stored.where(F.col("market") == market) if market else stored
+            older = lacking_keys(log, stored, MARKET_DAY)
+            log = stored.unionByName(older, allowMissingColumns=True)
+        return names.join_spellings(log, names.spelling_keys(log, self.aliases))
 
     def _log(self, name: str, market: str | None, days: DayRange) -> DataFrame:
         log = self.table(name).where(days.covers("quote_ts"))
         return log.where(F.col("market") == market) if market else log
+
+
+class LoadedLeague(League):
+    """A league whose games are the rows of the feature tables: current, played and typed."""
+
+    @classmethod
+    def of(cls, league: League, store: Warehouse) -> League:
+        """``league`` as the daily load has left it in ``store``, or itself before any load."""
+        if not (store.player_features.exists() and store.team_features.exists()):
+            return league
+        return cls(
+            league.spark,
+            league.data_dir,
+            player_games=store.player_features.read().select(*PLAYERS.game_columns),
+            team_games=store.team_features.read().select(*TEAMS.game_columns),
+        )
+
+    @property
+    def played(self) -> DataFrame:
+        return self.table("player_games")
+
+    @property
+    def team_lines(self) -> DataFrame:
+        return self.table("team_games")
+
+    careers = played
+    team_histories = team_lines

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import display_name, name_key, plain_name
+from courtline.runtime.scratch import materialize
 
 
 def _with_alias(rows: DataFrame, aliases: DataFrame, kind: str, column: str) -> DataFrame:
@@ -40,6 +41,20 @@ def keyed_rows(rows: DataFrame, aliases: DataFrame, name: str = "player") -> Dat
     return with_player_key(rows, aliases, name).where("player_key IS NOT NULL")
 
 
+def spelling_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each distinct ``player`` text of ``rows`` that has a ``player_key``, with it.
+
+    Removing accents is slow and keeps Spark from fusing or reordering what surrounds it, so large
+    tables join this instead. It is written out, and Spark broadcasts it by its true size.
+    """
+    return materialize(keyed_rows(rows.select("player").distinct(), aliases))
+
+
+def join_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``keyed_rows`` by way of the ``spelling_keys`` of these rows or of a superset."""
+    return rows.join(spellings, "player").selectExpr(*rows.columns, "player_key")
+
+
 def canonical_team(rows: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
     """Replace a site's team code in ``column`` by the league's, where they differ."""
     return _with_alias(rows, aliases, "team", column).drop("_canonical")

@@ -26,9 +26,14 @@ def typed_quotes(log: DataFrame, zone: str = "UTC") -> DataFrame:
     return with_day(log, zone).withColumns({"line": parse_line("line"), **prices})
 
 
+def quote_order(rows: DataFrame) -> list[str]:
+    """What makes one quote later than another: time, spelling, the event if known, and line."""
+    return [name for name in (*QUOTE_ORDER, "event_id", "line") if name in rows.columns]
+
+
 def latest_quote_per_day(keyed: DataFrame) -> DataFrame:
-    """The last quote or pick of each market, player and day; of two at once, the higher line."""
-    return latest_per_key(keyed, [*PLAYER_DAY, "market"], [*QUOTE_ORDER, "line"])
+    """The last quote or pick of each market, player and day."""
+    return latest_per_key(keyed, [*PLAYER_DAY, "market"], quote_order(keyed))
 
 
 def closing_with_counts(keyed: DataFrame) -> DataFrame:

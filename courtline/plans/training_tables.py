@@ -15,6 +15,7 @@ from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_line
 from courtline.plans.league import League
 from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
 from courtline.runtime.scratch import materialize
+from courtline.runtime.threads import concurrently
 from courtline.stats import (
     BET_STATS,
     FORM_INPUTS,
@@ -71,9 +72,15 @@ def labelled_table(
     ``stats`` must include the market's own. The table is materialized, because every fit reads it
     several times.
     """
-    closing = latest_quote_per_day(league.quotes(market).where(IS_COMPLETE))
-    settled = join_same_day_result(closing, league.keyed(league.played), [*PLAYER_GAME, "team"])
-    form = form_between_games(league.careers, league.player_timeline, stats).selectExpr(
+    quotes, games, between = concurrently(
+        league.spark,
+        lambda: league.quotes(market),
+        league.keyed_games,
+        lambda: form_between_games(league.careers, league.player_timeline, stats),
+    )
+    closing = latest_quote_per_day(quotes.where(IS_COMPLETE))
+    settled = join_same_day_result(closing, games, [*PLAYER_GAME, "team"])
+    form = between.selectExpr(
         "player_id", "next_game_date AS game_date", "game_id AS prior_game_id", *form_columns(stats)
     )
     labelled = settled.join(form, ["player_id", "game_date"]).withColumns(

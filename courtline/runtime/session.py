@@ -1,17 +1,16 @@
-"""Starting a Spark session, and the one setting that the jobs add to a session of the caller's."""
+"""Starting a Spark session with the settings that suit the jobs."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-LONGEST_COMPILED_METHOD = 8000
-
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A projection of 60 features would fuse into a method that the JVM only ever interprets.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column slows down building wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mapping is enough for names and spares each executor loading ICU's.
@@ -27,13 +26,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Unless the session sets its own limit, keep Spark from fusing stages beyond the JVM's.
-
-    A projection of 60 features fuses into a method so long that the JVM only ever interprets it,
-    several times slower. The setting changes no result.
-    """
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD)

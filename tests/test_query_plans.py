@@ -1,16 +1,19 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from functools import partial
 
 import pytest
 
 from courtline.days import DayRange
-from courtline.jobs import backtests, dashboard, features, players, quotes
+from courtline.jobs import backtests, dashboard, features, ingest, players, quotes
 from courtline.operators.form import form_features
+from courtline.plans.games import unknown_lines
 from courtline.plans.league import League
+from courtline.runtime.scratch import materialize
 from courtline.stats import PLAYER_STATS
 from tests.checks import settings
-from tests.odd_league import TODAY
+from tests.odd_league import LANDED_DAY, TODAY
 from tests.tables import at, day, player_line, quote, write_league
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -64,6 +67,37 @@ def test_market_and_day_filters_reach_the_scan(spark, odd_league, plan_of):
     assert "EqualTo(market,points)" in pushed and "GreaterThanOrEqual(quote_ts" in pushed
 
 
+def steps_before_the_first_shuffle(plan: str, table: str) -> list[str]:
+    """For each scan of the table, the plan from the nearest exchange above it down to the scan."""
+    scans = re.finditer(rf"FileScan.*/{table}\.parquet.*", plan)
+    return [plan[: scan.end()].rpartition("Exchange")[2] for scan in scans]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(players.slate_context, days=DayRange.single(day(LANDED_DAY))),
+        players.slate_from_scoreboards,
+        dashboard.recent_form,
+        dashboard.player_cards,
+    ],
+)
+def test_one_day_shuffles_only_the_games_that_it_needs(spark, odd_league, plan_of, job):
+    (steps,) = steps_before_the_first_shuffle(plan_of(job(spark, odd_league)), "player_games")
+    assert re.search("BroadcastHashJoin.*LeftSemi", steps)
+
+
+def test_a_load_shuffles_only_the_known_keys_of_landed_games(spark, odd_league, plan_of):
+    known = League(spark, odd_league).table("player_games").select("game_id", "player_id")
+    new = unknown_lines(materialize(ingest.ingest_box_scores(spark, odd_league)), known)
+    (steps,) = steps_before_the_first_shuffle(plan_of(new), "player_games")
+    assert re.search("BroadcastHashJoin.*LeftSemi", steps)
+
+
+def test_the_logs_get_their_name_keys_from_a_join(spark, odd_league, plan_of):
+    assert "reflect" not in plan_of(backtests.form_vs_line_backtest(spark, odd_league))
+
+
 def test_reading_some_days_skips_other_months(spark, odd_league, warehouse, plan_of):
     quotes.clean_quotes(spark, odd_league, warehouse=warehouse)
     part = quotes.read_clean_quotes(spark, warehouse, days=DayRange.single(day(TODAY)))
