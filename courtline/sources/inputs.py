@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtline.functions.numbers import finite
-from courtline.operators.columns import conform
+from courtline.operators.columns import conform, normalize_columns
 from courtline.stats import FRACTIONAL_STATS, PLAYER_STATS, TEAM_STATS
 
 CATALOG_PREFIX = "catalog:"
 BATCH_BYTES_PER_CORE = 128 * 2**20
+# By default Spark silently skips files a week older than the newest, as a backfill's often are.
+MAX_FILE_AGE = "365000d"
 
 
 def _stat_types(stats: Sequence[str], mins: str) -> dict[str, str]:
@@ -71,6 +73,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     It is the file or folder ``<data_dir>/<name>.parquet``. With ``catalog:<database>`` as the
     ``data_dir`` it is that database's table instead, wherever the session's catalogs keep it.
+    Such a table may still have the feed's headers, like ``TEAM_ABBREVIATION`` for ``team``.
     """
     if data_dir.startswith(CATALOG_PREFIX):
         return _declared(spark.read.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), name)
@@ -80,8 +83,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet input table as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A Parquet input table as a stream that picks up files as they land, whatever their age."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -92,7 +95,7 @@ def stream_table(
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:
-    return _finite_only(conform(rows, StructType.fromDDL(SCHEMAS[name])))
+    return _finite_only(conform(normalize_columns(rows), StructType.fromDDL(SCHEMAS[name])))
 
 
 def _finite_only(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def stream_player_form(
     def handle(batch: DataFrame) -> None:
         lines.upsert(news(lines, batch, ["loaded_at"]))
         players = batch.select("player_id")
-        form.replace_groups(players, form_of(having_keys(lines.read(), players, ["player_id"])))
+        their_lines = having_keys(lines.read(near=players), players, ["player_id"])
+        form.replace_groups(players, form_of(their_lines))
 
     pace.run(loads, store, "player_form", handle)
     return form.read()

@@ -7,11 +7,11 @@ from courtline.days import DayRange
 from courtline.functions.betting import pick_by_prediction
 from courtline.functions.dates import hour_start
 from courtline.ml.bundle import score
-from courtline.operators.joins import having_keys
+from courtline.operators.joins import having_keys, lacking_keys
 from courtline.plans.league import League
 from courtline.plans.names import with_player_key
 from courtline.plans.quotes import HAS_LINE, HAS_PRICES, typed_quotes
-from courtline.plans.slates import quotable_slate, slate_form
+from courtline.plans.slates import current_rosters, quotable_slate, slate_form
 from courtline.runtime.scratch import materialize
 from courtline.runtime.threads import concurrently
 from courtline.sources.warehouse import Warehouse
@@ -80,32 +80,42 @@ def stream_score_quotes(
 ) -> DataFrame:
     """Score points quotes with the stored ridge model as they arrive, each by its own day's form.
 
-    The slates are predicted once, when the job starts; restart it to take in new games or models.
+    The slates are predicted when the job starts. A quote that matches none of them waits in a
+    table, and is scored by the first later start that knows its slate.
     """
     league, store = League(spark, data_dir), Warehouse(spark, warehouse)
+    results, waiting = store.live_predictions, store.live_waiting_quotes
     model, slate = concurrently(
         spark,
         lambda: RegressionStudy(league).load(store, ["ridge"])["ridge"],
-        lambda: quotable_slate(slate_form(league)),
+        lambda: quotable_slate(slate_form(*current_rosters(league, store))),
     )
     predicted = materialize(
         score(slate, model, "prediction").select(*PLAYER_DAY, "player_id", "prediction")
     )
 
-    def scored(log: DataFrame) -> DataFrame:
+    def readable(log: DataFrame) -> DataFrame:
+        lines = typed_quotes(log.where("market = 'points'")).where(HAS_LINE)
+        return lines.select(*waiting.keys, "game_date", "line")
+
+    def scored(quotes: DataFrame) -> DataFrame:
         return (
-            league.keyed(typed_quotes(log.distinct()))
-            .where(HAS_LINE)
+            league.keyed(quotes)
             .join(predicted, list(PLAYER_DAY))
             .withColumn("side", pick_by_prediction("prediction", "line"))
-            .select("player", "quote_ts", "player_id", "line", "prediction", "side")
+            .select(*results.keys, "player_id", "line", "prediction", "side")
         )
 
     def handle(batch: DataFrame) -> None:
-        store.live_predictions.append(scored(batch), DayRange.spanning(batch, "quote_ts"))
-
-    store.live_predictions.create_like(scored(league.table("prop_quotes")))
-    on_slate_days = DayRange.spanning(predicted).covers("quote_ts")
-    arriving = pace.read(league, "prop_quotes").where("market = 'points'").where(on_slate_days)
-    pace.run(arriving, store, "scored_quotes", handle)
-    return store.live_predictions.read()
+        quotes, days = batch.distinct(), DayRange.spanning(batch)
+        results.append(scored(quotes), days)
+        waiting.append(lacking_keys(quotes.dropna(), results.read(days), results.keys), days)
+
+    results.create_like(scored(readable(league.table("prop_quotes"))))
+    if waiting.exists():
+        slate_days = DayRange.spanning(predicted)
+        due = materialize(scored(waiting.read(slate_days)))
+        results.append(due, slate_days)
+        waiting.upsert(waiting.read().limit(0), remove=due)
+    pace.run(readable(pace.read(league, "prop_quotes")), store, "scored_quotes", handle)
+    return results.read()

@@ -63,7 +63,7 @@ def news(
 ) -> DataFrame:
     """Per key of the table, the batch's last row, if it comes after the stored one."""
     place = f"struct({', '.join(order)})"
-    stored = having_keys(table.read(days), batch, table.keys)
+    stored = having_keys(table.read(days, near=batch), batch, table.keys)
     return (
         latest_per_key(batch, table.keys, order)
         .join(stored.selectExpr(*table.keys, f"{place} AS _stored"), list(table.keys), "left")

@@ -1,5 +1,7 @@
 """Settling bets as picks and box scores arrive, in either order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.days import DayRange
@@ -37,9 +39,8 @@ def stream_settle_picks(
 
     store.live_bets.create_like(bets)
     store.live_result_lines.create_like(lines)
-    store.live_outcomes.create_like(
-        _outcomes(store.live_bets.read(), store.live_result_lines.read())
-    )
+    store.live_day_lines.create_like(lines)
+    store.live_outcomes.create_like(_outcomes(store.live_bets.read(), store.live_day_lines.read()))
 
     both = bets.unionByName(lines, allowMissingColumns=True)
     pace.run(both, store, "settlement", lambda batch: _settle_batch(store, batch))
@@ -55,15 +56,16 @@ def _settle_batch(store: Warehouse, batch: DataFrame) -> None:
 
     A correction can move a line to another name or day, so its old place is settled again too.
     That is known only until the line is replaced, which is why bets and lines are stored last.
+    Lines are kept both by player and by day, so a batch reads only its own players and days.
     """
-    bets, lines = store.live_bets, store.live_result_lines
+    bets, lines, by_day = store.live_bets, store.live_result_lines, store.live_day_lines
     arrived_bets = batch.where("market IS NOT NULL").select(*BET_COLUMNS)
     arrived_lines = batch.where("game_id IS NOT NULL").select(*LINE_COLUMNS)
     with (
         cached(news(bets, arrived_bets, QUOTE_ORDER, DayRange.spanning(arrived_bets))) as new_bets,
         cached(news(lines, arrived_lines, ["loaded_at"])) as new_lines,
+        cached(having_keys(lines.read(near=new_lines), new_lines, lines.keys)) as replaced_lines,
     ):
-        replaced_lines = having_keys(lines.read(), new_lines, lines.keys)
         touched = (
             new_bets.select(*PLAYER_DAY)
             .union(new_lines.select(*PLAYER_DAY))
@@ -71,11 +73,14 @@ def _settle_batch(store: Warehouse, batch: DataFrame) -> None:
         )
         days = DayRange.spanning(touched)
 
-        def with_changes(table: Table, changes: DataFrame) -> DataFrame:
+        def with_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
             stored = having_keys(table.read(days), touched, PLAYER_DAY)
-            return lacking_keys(stored, changes, table.keys).unionByName(changes)
+            return lacking_keys(stored, changes, keys).unionByName(changes)
 
-        outcomes = _outcomes(with_changes(bets, new_bets), with_changes(lines, new_lines))
+        outcomes = _outcomes(
+            with_changes(bets, new_bets, bets.keys), with_changes(by_day, new_lines, lines.keys)
+        )
         store.live_outcomes.replace_groups(touched, outcomes, days)
         record_accuracy(store.live_outcomes, store.live_accuracy, days)
+        by_day.upsert(new_lines.where("played"), remove=replaced_lines.where("played"))
         concurrently(store.spark, lambda: bets.upsert(new_bets), lambda: lines.upsert(new_lines))

@@ -1,6 +1,7 @@
 """Building small input tables. All names, scores, odds and documents are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -25,7 +26,9 @@ day = date.fromisoformat
 at = datetime.fromisoformat
 
 
-def land_file(folder: Path | str, name: str, rows: list[dict] | pa.Table) -> None:
+def land_file(
+    folder: Path | str, name: str, rows: list[dict] | pa.Table, days_old: int = 0
+) -> None:
     """Add one file to an input table. A running stream never sees it half written."""
     if isinstance(rows, list):
         columns = (column.split() for column in SCHEMAS[name].split(","))
@@ -34,6 +37,8 @@ def land_file(folder: Path | str, name: str, rows: list[dict] | pa.Table) -> Non
     table.mkdir(parents=True, exist_ok=True)
     hidden = table / f"_{uuid4().hex}.parquet"
     pq.write_table(rows, hidden)
+    modified = hidden.stat().st_mtime - timedelta(days_old).total_seconds()
+    os.utime(hidden, (modified, modified))
     hidden.rename(table / hidden.name.removeprefix("_"))
 
 

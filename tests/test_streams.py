@@ -3,9 +3,11 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from courtline.catalog import all_jobs
@@ -36,7 +38,7 @@ def shuffled_thirds(table: pa.Table) -> list[pa.Table]:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_order_batches_and_restarts_do_not_matter(spark, odd_league, tmp_path, warehouse, job):
+def test_order_age_and_restarts_do_not_matter(spark, odd_league, tmp_path, warehouse, job):
     followed, last_written = STREAMS[job]
     tables = read_league(odd_league)
     files = {name: shuffled_thirds(tables[name]) for name in followed}
@@ -46,7 +48,7 @@ def test_order_batches_and_restarts_do_not_matter(spark, odd_league, tmp_path, w
     )
     run()
     for name, (first, second, third) in files.items():
-        land_file(landing, name, second)
+        land_file(landing, name, second, days_old=30)
         land_file(landing, name, pa.concat_tables([third, first]))
     with stopped_while_writing(last_written):
         run()
@@ -98,6 +100,23 @@ def test_corrections_revise_and_withdraw_outcomes(spark, tmp_path, warehouse):
     assert_same_rows(accuracy, defined("daily_accuracy_alert", landing))
 
 
+@pytest.mark.parametrize("job", [stream_player_form, stream_settle_picks])
+def test_a_batch_of_one_player_reads_one_bucket(spark, tmp_path, warehouse, job):
+    lines = [player_line("01", player_id, "2026-01-01", 20) for player_id in range(60)]
+    landing = write_league(tmp_path / "in", player_games=lines)
+    job(spark, landing, warehouse=warehouse)
+    files = Path(warehouse).rglob("stored_bucket=*/*.parquet")
+    others = [f for f in files if 7 not in pq.ParquetFile(f).read()["player_id"].to_pylist()]
+    assert len(others) > 20
+    for file in others:
+        file.write_bytes(b"corrupted on purpose, so that any read of this bucket fails")
+    land_file(landing, "player_games", [lines[7] | {"pts": 3, "loaded_at": at("2026-02-01")}])
+    job(spark, landing, warehouse=warehouse)
+    store = Warehouse(spark, warehouse)
+    stored = store.live_form_lines if job is stream_player_form else store.live_result_lines
+    assert tuples(stored.read(near=spark.sql("SELECT 7L AS player_id")), "pts") == [(3,)]
+
+
 def test_a_player_whose_only_game_is_withdrawn_has_no_form(spark, tmp_path, warehouse):
     lines = [player_line("01", player_id, "2026-01-01", 20) for player_id in (1, 2)]
     landing = write_league(tmp_path / "in", player_games=lines)
@@ -106,15 +125,24 @@ def test_a_player_whose_only_game_is_withdrawn_has_no_form(spark, tmp_path, ware
     assert tuples(stream_player_form(spark, landing, warehouse=warehouse), "player_id") == [(2,)]
 
 
-def test_live_quotes_are_scored_once_by_the_stored_model(spark, two_teams, tmp_path, warehouse):
+def test_quotes_are_scored_once_even_if_slates_come_late(spark, two_teams, tmp_path, warehouse):
     slates = model_bundle_round_trip(spark, two_teams, warehouse=warehouse)
     predictions = {(row.player_id, row.game_date): row.prediction for row in slates.collect()}
     tables = read_league(two_teams)
     quotes = tables["prop_quotes"]
-    landing = write_league(tmp_path / "in", **{**tables, "prop_quotes": shuffled_thirds(quotes)[0]})
+    rosters = tables["slate_rosters"].sort_by("game_date")
+    half = len(rosters) // 2
+    early = {"prop_quotes": shuffled_thirds(quotes)[0], "slate_rosters": rosters[:half]}
+    landing = write_league(tmp_path / "in", **{**tables, **early})
     stream_score_quotes(spark, landing, warehouse=warehouse)
-    land_file(landing, "prop_quotes", quotes)
+    later = pa.concat_tables([*shuffled_thirds(quotes)[1:], early["prop_quotes"][:500]])
+    land_file(landing, "prop_quotes", later, days_old=30)
+    land_file(landing, "slate_rosters", rosters[half:])
+    with stopped_while_writing("live_waiting_quotes"):
+        stream_score_quotes(spark, landing, warehouse=warehouse)
     scored = stream_score_quotes(spark, landing, warehouse=warehouse)
+    waiting = Warehouse(spark, warehouse).live_waiting_quotes.read()
+    assert waiting.join(scored, ["player", "quote_ts"]).isEmpty()
 
     columns = ["player", "quote_ts", "player_id", "line"]
     assert_same_rows(scored.select(columns), defined("slate_quotes", two_teams).select(columns))
