@@ -109,6 +109,6 @@ def unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
 
 
-def unpack_all(column, dtype=np.int64) -> np.ndarray:
+def unpack_all(column) -> np.ndarray:
     """The integers of all packed values of an Arrow column, laid end to end."""
-    return np.concatenate([np.empty(0, dtype), *(unpack(each.as_py(), dtype) for each in column)])
+    return np.concatenate([np.empty(0, np.int64), *(unpack(each.as_py()) for each in column)])

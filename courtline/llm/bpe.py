@@ -10,22 +10,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from courtline.llm.arrays import offsets, pack, runs, shard_of, span_hashes, unpack_all
-from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, map_groups, numbered
-from courtline.llm.texts import Words, as_bytes
+from courtline.llm.arrays import offsets, shard_of, span_hashes
+from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange
+from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, numbered
+from courtline.llm.texts import SPACE, Words, as_bytes
 from courtline.llm.word_encoder import WordEncoder
 from courtline.runtime.scratch import small_table
 
 
 def encode(
-    docs: DataFrame, encoder: WordEncoder, block_bytes: int = BLOCK_BYTES, key: str = "doc_id"
+    docs: DataFrame,
+    encoder: WordEncoder,
+    key: str = "doc_id",
+    block_bytes: int = BLOCK_BYTES,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``; none for a null or empty one.
 
@@ -35,14 +39,11 @@ def encode(
     """
     blocks = Blocks(docs, block_bytes, key, compress=True)
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(encoder))
-    wanted = blocks.visit(partial(_ask_for_words, shards=blocks.count), "shard long, words binary")
-    encoded = map_groups(
-        wanted,
-        "shard",
-        partial(_encode_shard, vocabulary=vocabulary),
-        "block long, shard long, lengths binary, ids binary",
-    )
-    return blocks.finish(encoded, partial(_join_by_position, shards=blocks.count), "ids array<int>")
+    exchange, shards = Exchange(blocks, max_fanout), blocks.count
+    ask, answer = partial(_ask, shards=shards), partial(_encode_shard, vocabulary=vocabulary)
+    words = exchange.from_blocks(ask, slot=pa.int32(), word=pa.list_(pa.uint8()))
+    encoded = exchange.through_shards(words, answer, slot=pa.int32(), ids=pa.list_(pa.int32()))
+    return exchange.finish(encoded, partial(_join_by_position, shards=shards), "ids array<int>")
 
 
 def decode(encoded: DataFrame, encoder: WordEncoder, separator: str = " ") -> DataFrame:
@@ -66,51 +67,41 @@ def decode(encoded: DataFrame, encoder: WordEncoder, separator: str = " ") -> Da
     return joined.mapInArrow(lambda batches: map(regroup, _whole_texts(batches)), result)
 
 
-def _word_array(words: Words) -> pa.Array:
-    """The words, each with its closing space, without copying them."""
-    buffers = [None, pa.py_buffer(words.starts), pa.py_buffer(words.data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(words.origins), buffers)
-
-
-def _flat(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    bounds = offsets(pc.binary_length(words).to_numpy())
-    return np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+def _dictionary(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
+    """The distinct ones among words laid end to end, and which of them each word is."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
 
 
-def _distinct_words(words: Words, shards: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words by shard, their shards, and which of them stands at each position."""
-    coded = _word_array(words).dictionary_encode()
-    data, bounds = _flat(coded.dictionary)
+def _distinct_words(words: Words, shards: int) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The distinct words by shard, their shards, and the slot of the word at each position."""
+    coded = _dictionary(words.data, words.starts)
+    bounds = offsets(pc.binary_length(coded.dictionary).to_numpy())
+    data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, bounds[-1])
     shard = shard_of(span_hashes(data, bounds[:-1], bounds[1:]), shards)
     keys = pa.table({"shard": shard, "word": coded.dictionary})
     order = pc.sort_indices(keys, [("shard", "ascending"), ("word", "ascending")]).to_numpy()
-    return coded.dictionary.take(order), shard[order], np.argsort(order)[coded.indices.to_numpy()]
+    distinct = pa.ListArray.from_arrays(bounds - np.arange(len(bounds)), data[data != SPACE])
+    return distinct.take(order), shard[order], np.argsort(order)[coded.indices.to_numpy()]
 
 
-def _ask_for_words(block: pa.Table, shards: int) -> Iterator[tuple]:
-    distinct, shard_of_word, _ = _distinct_words(Words.of(as_bytes(block["text"])), shards)
-    data, bounds = _flat(distinct)
-    for shard, part in runs(shard_of_word):
-        yield shard, zstandard.compress(data[bounds[part.start] : bounds[part.stop]])
+def _ask(block: pa.Table, shards: int) -> Entries:
+    distinct, shard, _ = _distinct_words(Words.of(as_bytes(block["text"])), shards)
+    return {"to": shard, "slot": np.arange(len(distinct)), "word": distinct}
 
 
-def _encode_shard(requests: pa.Table, vocabulary: Broadcast) -> Iterator[tuple]:
-    """Encode this shard of the word table, and give each block its ids in the order it asked."""
-    asked = Words.of([zstandard.decompress(each) for each in requests["words"].to_pylist()])
-    coded, encoder = _word_array(asked).dictionary_encode(), WordEncoder(*vocabulary.value)
-    words = (word[:-1].decode(errors="replace") for word in coded.dictionary.to_pylist())
-    table = pa.array(map(encoder.encode, words), pa.list_(pa.int32()))
-    shard = requests["shard"][0].as_py()
-    for block, start, stop in zip(requests["block"].to_pylist(), asked.bounds, asked.bounds[1:]):
-        ids = table.take(coded.indices[start:stop])
-        yield block, shard, pack(ids.value_lengths(), np.int32), pack(ids.flatten(), np.int32)
+def _encode_shard(asked: pa.RecordBatch, vocabulary: Broadcast) -> Entries:
+    """Encode this shard of the word table, and join it to the blocks' requests."""
+    coded = _dictionary(asked["word"].values.to_numpy(), asked["word"].offsets.to_numpy())
+    words = (word.decode(errors="replace") for word in coded.dictionary.to_pylist())
+    table = pa.array(map(WordEncoder(*vocabulary.value).encode, words), pa.list_(pa.int32()))
+    return {"to": asked["sender"], "slot": asked["slot"], "ids": table.take(coded.indices)}
 
 
-def _join_by_position(block: pa.Table, replies: pa.Table, shards: int) -> list[pa.Array]:
-    words, replies = Words.of(as_bytes(block["text"])), replies.sort_by("shard")
-    lengths, ids = (unpack_all(replies[name], np.int32) for name in ("lengths", "ids"))
-    *_, word_at = _distinct_words(words, shards)
-    placed = pa.ListArray.from_arrays(offsets(lengths), ids).take(word_at)
+def _join_by_position(block: pa.Table, replies: pa.RecordBatch, shards: int) -> list[pa.Array]:
+    words = Words.of(as_bytes(block["text"]))
+    *_, slots = _distinct_words(words, shards)
+    placed = replies.sort_by("slot")["ids"].take(slots)
     return [pa.ListArray.from_arrays(placed.offsets.take(words.bounds), placed.values)]
 
 

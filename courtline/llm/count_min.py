@@ -5,15 +5,15 @@ its counter in each row of that shard. A sketch of a whole corpus needs counters
 the corpus, so no machine ever holds more than a shard of it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from courtline.llm.arrays import GOLDEN_RATIO, pack, runs, shard_of, unpack
+from courtline.llm.arrays import GOLDEN_RATIO, shard_of
 
 DEPTH = 3
-COUNTERS_PER_ADDRESS = 2
+COUNTERS_PER_KEY = 2
 REPEATED = 2
 
 
@@ -22,45 +22,39 @@ def sketch_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 class PartitionSketch(NamedTuple):
-    """One partition's counts in one shard, in sparse form: most counters there are zero."""
+    """One partition's sketch in sparse form, as nearly all its counters are zero."""
 
-    addresses: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        return pack(np.diff(self.addresses.astype(np.int64), prepend=0) * 2 + (self.counts - 1))
-
     @classmethod
-    def from_bytes(cls, packed: bytes) -> "PartitionSketch":
-        entries = unpack(packed, np.uint64)
-        return cls(np.cumsum(entries >> 1), (entries & 1).astype(np.uint32) + 1)
-
+    def of(cls, keys: np.ndarray) -> "PartitionSketch":
+        """Counts stop at ``REPEATED``, which is all that is ever asked."""
+        distinct, counts = np.unique(keys, return_counts=True)
+        return cls(distinct, np.minimum(counts, REPEATED).astype(np.uint8))
 
-def partition_sketches(keys: np.ndarray) -> Iterator[tuple[int, PartitionSketch]]:
-    """The sketch of ``keys`` shard by shard, addresses ascending. Counts stop at ``REPEATED``."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    counts = np.minimum(counts, REPEATED)
-    for shard, part in runs(distinct >> 32):
-        yield shard, PartitionSketch(distinct[part] & 0xFFFFFFFF, counts[part])
+    @property
+    def shards(self) -> np.ndarray:
+        return self.keys >> 32
 
 
 class MergedSketch:
-    """The counter-by-counter sum of the partition sketches of one shard."""
+    """One shard's counters, wide enough for ``capacity`` keys, summed over partition sketches."""
 
-    def __init__(self, sketches: Sequence[PartitionSketch]):
-        addresses = sum(len(sketch.addresses) for sketch in sketches)
-        self._bits = (COUNTERS_PER_ADDRESS * addresses).bit_length()
+    def __init__(self, capacity: int):
+        self._bits = (COUNTERS_PER_KEY * capacity).bit_length()
         self._counters = np.zeros((DEPTH, 2**self._bits), np.uint32)
-        for sketch in sketches:
-            for row, columns in zip(self._counters, self._columns(sketch.addresses)):
-                np.add.at(row, columns, sketch.counts)
 
-    def estimate(self, addresses: np.ndarray) -> np.ndarray:
-        """The least of each address's counters, which is never below its own count."""
-        rows = zip(self._counters, self._columns(addresses))
+    def merge(self, sketch: PartitionSketch) -> None:
+        for row, columns in zip(self._counters, self._columns(sketch.keys)):
+            np.add.at(row, columns, sketch.counts.astype(row.dtype))
+
+    def estimate(self, keys: np.ndarray) -> np.ndarray:
+        """The least of each key's counters, which is never below its own count."""
+        rows = zip(self._counters, self._columns(keys))
         return np.min([row[columns] for row, columns in rows], axis=0)
 
-    def _columns(self, addresses: np.ndarray) -> Iterator[np.ndarray]:
+    def _columns(self, keys: np.ndarray) -> Iterator[np.ndarray]:
         for row in range(DEPTH):
             multiplier = np.uint64(pow(GOLDEN_RATIO, row + 1, 2**64))
-            yield (addresses * multiplier >> 64 - self._bits).view(np.int64)
+            yield (keys * multiplier >> 64 - self._bits).view(np.int64)

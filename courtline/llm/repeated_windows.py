@@ -1,8 +1,8 @@
 """Substring deduplication: removing runs of words that an earlier document already has.
 
 1. Each block of documents counts its windows in a count-min sketch. The sketches are merged shard
-   by shard, and each block is told, in a bit per window, which are estimated to repeat. Estimates
-   are never too low, so no repeat is lost.
+   by shard, and each block is told which of its windows are estimated to repeat. Estimates are
+   never too low, so no repeat is lost.
 2. Only those windows are grouped exactly, by a 128-bit digest of their words, to find the first
    document of each.
 3. Each block cuts out the windows whose first document is an earlier one.
@@ -11,42 +11,30 @@ A block sends a window once however often it holds it, so a common passage overl
 Nothing is broadcast or collected, and shards and blocks keep their size as the corpus grows.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from courtline.llm.arrays import (
-    cut,
-    merge_spans,
-    offsets,
-    owners,
-    pack,
-    run_bounds,
-    runs,
-    shard_of,
-    span_hashes,
-    unpack_all,
-)
-from courtline.llm.count_min import (
-    REPEATED,
-    MergedSketch,
-    PartitionSketch,
-    partition_sketches,
-    sketch_keys,
-)
-from courtline.llm.tasks import BLOCK_BYTES, Blocks, map_groups, span_lists
+from courtline.llm.arrays import cut, merge_spans, owners, run_bounds, runs, shard_of, span_hashes
+from courtline.llm.count_min import REPEATED, MergedSketch, PartitionSketch, sketch_keys
+from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange
+from courtline.llm.tasks import BLOCK_BYTES, Blocks, span_lists
 from courtline.llm.texts import Words, as_bytes, without_spans
 
 WINDOW_WORDS = 13
 LAST_ID = np.iinfo(np.int64).max
+NO_LEADER = -1
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Cut from ``text`` each word in a run of ``window`` words that a smaller ``doc_id`` also has.
 
@@ -60,18 +48,20 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("a window has at least one word")
     blocks = Blocks(docs, block_bytes)
-    layout = {"window": window, "shards": blocks.count}
-    sketches = blocks.visit(partial(_sketch_block, **layout), "shard long, sketch binary")
-    estimates = map_groups(sketches, "shard", _estimate, "block long, shard long, repeated binary")
-    candidates = blocks.revisit(
+    exchange, layout = Exchange(blocks, max_fanout), {"window": window, "shards": blocks.count}
+    places = {"window": pa.int32(), "leader": pa.int32()}
+    sketches = exchange.from_blocks(partial(_sketch, **layout), key=pa.uint64(), count=pa.uint8())
+    estimates = exchange.through_shards(sketches, _estimate, key=pa.uint64())
+    candidates = exchange.through_blocks(
         estimates,
         partial(_digest_candidates, **layout),
-        "shard long, digests binary, doc_ids binary, windows binary, leaders binary",
+        high=pa.uint64(),
+        low=pa.uint64(),
+        doc_id=pa.int64(),
+        **places,
     )
-    verdicts = map_groups(
-        candidates, "shard", _group_exactly, "block long, windows binary, leaders binary"
-    )
-    return blocks.finish(
+    verdicts = exchange.through_shards(candidates, _group_exactly, **places)
+    return exchange.finish(
         verdicts,
         partial(_cut_block, window=window),
         "text string, n_words long, n_removed long, "
@@ -87,81 +77,68 @@ def _doc_ids(block: pa.Table) -> np.ndarray:
     return block["doc_id"].fill_null(LAST_ID).to_numpy()
 
 
-def _sketch_block(block: pa.Table, window: int, shards: int) -> Iterator[tuple]:
-    keys = _window_keys(Words.of(as_bytes(block["text"])), window, shards)
-    return ((shard, sketch.to_bytes()) for shard, sketch in partition_sketches(keys))
-
-
-def _estimate(shard: pa.Table) -> Iterator[tuple]:
-    """For each block, a flag per address of its sketch: is it estimated to repeat?"""
-    sketches = [PartitionSketch.from_bytes(packed) for packed in shard["sketch"].to_pylist()]
-    merged = MergedSketch(sketches)
-    for block, sketch in zip(shard["block"].to_pylist(), sketches):
-        repeated = merged.estimate(sketch.addresses) >= REPEATED
-        yield block, shard["shard"][0].as_py(), pack(repeated, bool)
+def _sketch(block: pa.Table, window: int, shards: int) -> Entries:
+    sketch = PartitionSketch.of(_window_keys(Words.of(as_bytes(block["text"])), window, shards))
+    return {"to": sketch.shards, "key": sketch.keys, "count": sketch.counts}
 
 
-def _estimated_repeated(words: Words, estimates: pa.Table, window: int, shards: int) -> np.ndarray:
-    _, address = np.unique(_window_keys(words, window, shards), return_inverse=True)
-    return words.windows(window)[unpack_all(estimates.sort_by("shard")["repeated"], bool)[address]]
+def _estimate(shard: pa.RecordBatch) -> Entries:
+    """Merge the blocks' sketches, and tell each block which of its keys are estimated to repeat."""
+    keys, merged = shard["key"].to_numpy(), MergedSketch(len(shard))
+    merged.merge(PartitionSketch(keys, shard["count"].to_numpy()))
+    repeated = shard.filter(merged.estimate(keys) >= REPEATED)
+    return {"to": repeated["sender"], "key": repeated["key"]}
 
 
 def _digest_candidates(
-    block: pa.Table, estimates: pa.Table, window: int, shards: int
-) -> Iterator[tuple]:
+    block: pa.Table, estimates: pa.RecordBatch, window: int, shards: int
+) -> Entries:
     """Send the block's first occurrence of each candidate, its leader, to its digest's shard.
 
-    Later occurrences and their leaders go into one more row, a note of the block to itself.
+    Later occurrences are only noted with their leader, for the block's own next visit.
     """
     words = Words.of(as_bytes(block["text"]))
-    windows = _estimated_repeated(words, estimates, window, shards)
+    suspect = pc.is_in(_window_keys(words, window, shards), estimates["key"])
+    windows = words.windows(window)[np.asarray(suspect)]
     digests = np.fromiter(map(xxh3_128_digest, cut(*words.spans(windows, window))), "S16")
-    order, groups = _group_digests(digests)
-    windows, digests = windows[order], digests[order[groups[:-1]]]
-    leaders = windows[groups[:-1]]
-    doc_ids = _doc_ids(block)[words.text_of(leaders)]
-    for shard, part in runs(shard_of(digests.view(np.uint64)[::2], shards)):
-        yield shard, digests[part].tobytes(), pack(doc_ids[part]), pack(leaders[part]), None
-
-    led_by = leaders[owners(groups)]
-    later = (windows != led_by).nonzero()[0]
-    later = later[np.argsort(windows[later])]
-    yield block["block"][0].as_py(), None, None, pack(windows[later]), pack(led_by[later])
-
-
-def _group_digests(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order that brings equal digests together, and the bounds of their groups."""
     high, low = digests.view(np.uint64).reshape(-1, 2).T
+    leaders = _least_by_digest(windows, high, low)
+    leads = windows == leaders
+    return {
+        "to": np.where(leads, shard_of(high, shards), block["block"][0].as_py()),
+        "high": high * leads,
+        "low": low * leads,
+        "doc_id": _doc_ids(block)[words.text_of(windows)] * leads,
+        "window": windows,
+        "leader": np.where(leads, NO_LEADER, leaders),
+    }
+
+
+def _least_by_digest(values: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each entry, the least value among those with its digest."""
     order = np.lexsort((low, high))
-    return order, run_bounds(high[order], low[order])
-
-
-def _split_notes(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows["leaders"].is_valid()), rows.filter(rows["leaders"].is_null())
-
+    groups, least = run_bounds(high[order], low[order]), np.empty_like(values)
+    least[order] = np.minimum.reduceat(values[order], groups[:-1])[owners(groups)]
+    return least
 
-def _group_exactly(shard: pa.Table) -> Iterator[tuple]:
-    """Tell each block which of its leaders an earlier document has, and pass its note on."""
-    notes, sent = _split_notes(shard)
-    yield from zip(*notes.select(["block", "windows", "leaders"]).to_pydict().values())
 
-    packed = sent["digests"].to_pylist()
-    order, groups = _group_digests(np.frombuffer(b"".join(packed), "S16"))
-    doc_ids = unpack_all(sent["doc_ids"])[order]
-    repeats = np.sort(order[doc_ids > np.minimum.reduceat(doc_ids, groups[:-1])[owners(groups)]])
-    senders = sent["block"].to_numpy()[owners(offsets([len(each) // 16 for each in packed]))]
-    windows = unpack_all(sent["windows"])[repeats]
-    for block, part in runs(senders[repeats]):
-        yield block, pack(np.sort(windows[part])), None
+def _group_exactly(shard: pa.RecordBatch) -> Entries:
+    """Tell each block which of its leaders an earlier document has, and hand back its notes."""
+    leads = shard["leader"].to_numpy() == NO_LEADER
+    doc_ids, high, low = (shard[name].to_numpy()[leads] for name in ("doc_id", "high", "low"))
+    returned = ~leads
+    returned[leads] = doc_ids > _least_by_digest(doc_ids, high, low)
+    replies = shard.filter(returned)
+    return {"to": replies["sender"], "window": replies["window"], "leader": replies["leader"]}
 
 
-def _cut_block(block: pa.Table, verdicts: pa.Table, window: int) -> list:
+def _cut_block(block: pa.Table, verdicts: pa.RecordBatch, window: int) -> list:
     texts = as_bytes(block["text"])
     words, doc_ids = Words.of(texts), _doc_ids(block)
-    notes, replies = _split_notes(verdicts)
-    repeats = np.zeros(len(words.origins), bool)
-    repeats[unpack_all(replies["windows"])] = True
-    later, leaders = unpack_all(notes["windows"]), unpack_all(notes["leaders"])
+    windows, leaders = verdicts["window"].to_numpy(), verdicts["leader"].to_numpy()
+    repeats, noted = np.zeros(len(words.origins), bool), leaders != NO_LEADER
+    repeats[windows[~noted]] = True
+    later, leaders = windows[noted], leaders[noted]
     after_leader = doc_ids[words.text_of(later)] > doc_ids[words.text_of(leaders)]
     repeats[later] = repeats[leaders] | after_leader
 

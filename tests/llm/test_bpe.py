@@ -38,7 +38,7 @@ def test_any_word_gets_the_ids_of_the_tokenizers_library(encoder, library, word)
 
 def test_odd_rows_encode_and_decode_as_the_library_does(spark, encoder, library):
     rows = odd_rows() + list(enumerate(TRICKY))
-    encoded = bpe.encode(frame(spark, rows), encoder, block_bytes=40_000)
+    encoded = bpe.encode(frame(spark, rows), encoder, block_bytes=40_000, max_fanout=5)
     decoded = bpe.decode(encoded.withColumn("copy", encoded.ids), encoder)
     expected = [
         (doc_id, text, ids := ids_of(library, text), library.decode(ids, skip_special_tokens=False))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.llm import jobs
-from courtline.llm.count_min import MergedSketch, PartitionSketch, partition_sketches, sketch_keys
+from courtline.llm.count_min import MergedSketch, PartitionSketch, sketch_keys
 from courtline.llm.repeated_windows import remove_repeated_windows
 from tests.llm.corpus import frame, in_any_order, odd_rows, stored
 
@@ -45,11 +45,11 @@ def test_odd_rows_match_brute_force(spark, block_bytes):
     assert outcome(result) == in_any_order(brute_force(odd_rows(), 13))
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_dense_repeats_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "max_fanout"), [(1, 99), (6, 99), (6, 2)])
+def test_dense_repeats_match_brute_force_in_any_number_of_hops(spark, window, max_fanout):
     draw = random.Random(window)
     rows = [(n, " ".join(draw.choices("abcd", k=draw.randrange(40)))) for n in range(200)]
-    result = remove_repeated_windows(frame(spark, rows), window, block_bytes=3000)
+    result = remove_repeated_windows(frame(spark, rows), window, 3000, max_fanout)
     assert outcome(result) == in_any_order(brute_force(rows, window))
 
 
@@ -80,8 +80,9 @@ def test_merged_sketches_miss_no_repeat_and_pass_few_single_items():
     draw = np.random.default_rng(0)
     hashes = draw.integers(0, 2**64, 50_000, np.uint64)
     keys = sketch_keys(draw.permutation(np.append(hashes, hashes[:5000])), shards=1)
-    packed = [s.to_bytes() for part in np.split(keys, 10) for _, s in partition_sketches(part)]
-    merged = MergedSketch([PartitionSketch.from_bytes(each) for each in packed])
+    merged = MergedSketch(len(keys))
+    for partition in np.split(keys, 10):
+        merged.merge(PartitionSketch.of(partition))
     estimates = merged.estimate(sketch_keys(hashes, shards=1))
     assert estimates[:5000].min() >= 2
     assert estimates.min() == 1
