@@ -19,10 +19,10 @@ def all_jobs() -> dict[str, Job]:
         for package in (jobs, streaming)
         for module in iter_modules(package.__path__)
     )
-    return dict(sorted(job for module in modules for job in _jobs_of(module)))
+    return dict(sorted(job for module in modules for job in jobs_of(module)))
 
 
-def _jobs_of(module) -> list[tuple[str, Job]]:
+def jobs_of(module) -> list[tuple[str, Job]]:
     return [
         (name, function)
         for name, function in inspect.getmembers(module, inspect.isfunction)
