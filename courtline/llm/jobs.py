@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import bpe
+from courtline.llm.chat import format_chats, message_events
+from courtline.llm.fingerprints import learn_rarity, with_fingerprints
 from courtline.llm.language import identify_languages, learn_languages
 from courtline.llm.mixing import mix_sources
 from courtline.llm.neighbours import nearest_neighbours
@@ -99,6 +101,17 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest, under the rarity ranks of its own corpus."""
+    docs = _texts(spark, data_dir)
+    return with_fingerprints(docs, learn_rarity(docs)).drop("text")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored conversations as training texts with loss masks."""
+    return format_chats(message_events(read_table(spark, data_dir, "conversations")))
+
+
 def load_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
     """The word-level vocabulary in a folder of the submitting machine, by default TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
