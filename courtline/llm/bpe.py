@@ -49,19 +49,21 @@ def encode(
 def decode(encoded: DataFrame, encoder: WordEncoder, separator: str = " ") -> DataFrame:
     """Replace ``ids`` by ``decoded``: their pieces, special ones too, joined by ``separator``.
 
-    Null and unknown ids are skipped, and no ids give an empty text. The id-to-piece table has the
-    fixed size of the vocabulary and is broadcast, so tokens are joined and regrouped unshuffled.
+    The distinct ids of each text are joined to the id-to-piece table, which has the fixed size of
+    the vocabulary and is broadcast, so nothing is shuffled. The pieces then go back to the
+    positions of their ids. Null and unknown ids are skipped, and no ids give an empty text.
     """
     entries = ((token, piece) for piece, token in encoder.ids.items())
     pieces = small_table(encoded.sparkSession, entries, "id int, piece string")
     others = encoded.drop("ids", "decoded")
-    row = F.struct(F.lit(True), *numbered("carried", map(column, others.columns)))
-    tokens = encoded.select(row.alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    row = F.struct(ids, *numbered("carried", map(column, others.columns)))
+    tokens = encoded.select(row.alias("row")).select(
+        "row", F.posexplode_outer(F.array_distinct("row.ids")).alias("position", "id")
     )
-    # Only the first token of a text carries the other columns, and so marks where it begins.
+    # Only the first row of a text carries its columns, and so marks where it begins.
     opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening, "piece")
+    joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening, "id", "piece")
     result = StructType(list(others.schema.toNullable())).add("decoded", "string")
     regroup = partial(_joined_pieces, separator=separator, layout=to_arrow_schema(result))
     return joined.mapInArrow(lambda batches: map(regroup, _whole_texts(batches)), result)
@@ -106,7 +108,7 @@ def _join_by_position(block: pa.Table, replies: pa.RecordBatch, shards: int) ->
 
 
 def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same tokens in batches that are cut only where a text begins."""
+    """The same rows in batches that are cut only where a text begins."""
     held = []
     for batch in batches:
         opened = pc.indices_nonzero(batch["row"].is_valid())
@@ -120,9 +122,10 @@ def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined_pieces(tokens: pa.RecordBatch, separator: str, layout: pa.Schema) -> pa.RecordBatch:
-    opened = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-    skipped = pc.indices_nonzero(tokens["piece"].is_null()).to_numpy().astype(np.int64)
-    bounds = np.append(opened, len(tokens))
+    ids, *others = tokens["row"].drop_null().flatten()
+    pieces = tokens["piece"].take(pc.index_in(ids.flatten(), tokens["id"]))
+    skipped = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(np.int64)
+    bounds = offsets(ids.value_lengths().to_numpy())
     bounds -= np.searchsorted(skipped, bounds)
-    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens["piece"].drop_null()), separator)
-    return pa.record_batch([*tokens["row"].take(opened).flatten()[1:], texts], schema=layout)
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.drop_null()), separator)
+    return pa.record_batch([*others, texts], schema=layout)
