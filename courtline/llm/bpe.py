@@ -46,8 +46,10 @@ def encode(
     return exchange.finish(encoded, partial(_join_by_position, shards=shards), "ids array<int>")
 
 
-def decode(encoded: DataFrame, encoder: WordEncoder, separator: str = " ") -> DataFrame:
-    """Replace ``ids`` by ``decoded``: their pieces, special ones too, joined by ``separator``.
+def decode(
+    encoded: DataFrame, encoder: WordEncoder, separator: str = " ", keep_ids: bool = False
+) -> DataFrame:
+    """Turn ``ids`` into ``decoded``: their pieces, special ones too, joined by ``separator``.
 
     The distinct ids of each text are joined to the id-to-piece table, which has the fixed size of
     the vocabulary and is broadcast, so nothing is shuffled. The pieces then go back to the
@@ -64,7 +66,8 @@ def decode(encoded: DataFrame, encoder: WordEncoder, separator: str = " ") -> Da
     # Only the first row of a text carries its columns, and so marks where it begins.
     opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
     joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening, "id", "piece")
-    result = StructType(list(others.schema.toNullable())).add("decoded", "string")
+    added = StructType.fromDDL("decoded string, ids array<int>" if keep_ids else "decoded string")
+    result = StructType([*others.schema.toNullable(), *added])
     regroup = partial(_joined_pieces, separator=separator, layout=to_arrow_schema(result))
     return joined.mapInArrow(lambda batches: map(regroup, _whole_texts(batches)), result)
 
@@ -128,4 +131,4 @@ def _joined_pieces(tokens: pa.RecordBatch, separator: str, layout: pa.Schema) ->
     bounds = offsets(ids.value_lengths().to_numpy())
     bounds -= np.searchsorted(skipped, bounds)
     texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.drop_null()), separator)
-    return pa.record_batch([*others, texts], schema=layout)
+    return pa.record_batch([*others, texts, ids][: len(layout)], schema=layout)
