@@ -49,14 +49,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids`` and ``n_tokens``; none for a null text.
+    """Replace each text by its token ``ids``, ``n_tokens`` and what they are ``decoded`` to.
 
-    Rows are dealt out by their ``position`` in the stored mixture and not by their id, which would
-    bring the copies of a document together again.
+    A null text has no tokens. Rows are dealt out by their ``position`` in the stored mixture and
+    not by their id, which would bring the copies of a document together again.
     """
-    numbered = docs.withColumn("position", F.monotonically_increasing_id())
-    encoded = bpe.encode(numbered, load_encoder(), key="position")
-    return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
+    numbered, encoder = docs.withColumn("position", F.monotonically_increasing_id()), load_encoder()
+    encoded = bpe.encode(numbered, encoder, key="position").drop("text")
+    decoded = bpe.decode(encoded, encoder, keep_ids=True)
+    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -64,7 +65,7 @@ STAGES = [
     ("simhash_near_dedup", drop_near_copies),
     ("substring_dedup", cut_repeated_passages),
     ("source_mixing", mix),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
