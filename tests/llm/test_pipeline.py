@@ -33,6 +33,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark):
     encoder = load_encoder()
     expected = sorted((row.doc_id, encoder.encode(row.text)) for row in mixed)
     assert sorted((row.doc_id, row.ids) for row in encoded) == expected
+    assert all([encoder.ids[piece] for piece in row.decoded.split()] == row.ids for row in encoded)
     assert [row.doc_id for row in encoded] == [row.doc_id for row in mixed]
 
 
