@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from courtline.llm.arrays import offsets, shard_of, span_hashes
 from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange
-from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, numbered
+from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, numbered, pieces
 from courtline.llm.texts import SPACE, Words, as_bytes
 from courtline.llm.word_encoder import WordEncoder
 from courtline.runtime.scratch import small_table
 
+CASE_BIT = 0x20
+
 
 def encode(
     docs: DataFrame,
@@ -31,7 +33,7 @@ def encode(
     block_bytes: int = BLOCK_BYTES,
     max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
-    """Add ``ids``, the tokens of the whole ``text``; none for a null or empty one.
+    """Replace each whole ``text`` by its token ``ids``; none for a null or empty one.
 
     Blocks of documents are split into words, each distinct word of the corpus is encoded once in
     its shard, and the ids are joined back to the positions of the words. Every row comes back,
@@ -43,7 +45,8 @@ def encode(
     ask, answer = partial(_ask, shards=shards), partial(_encode_shard, vocabulary=vocabulary)
     words = exchange.from_blocks(ask, slot=pa.int32(), word=pa.list_(pa.uint8()))
     encoded = exchange.through_shards(words, answer, slot=pa.int32(), ids=pa.list_(pa.int32()))
-    return exchange.finish(encoded, partial(_join_by_position, shards=shards), "ids array<int>")
+    join = partial(_join_by_position, shards=shards)
+    return exchange.finish(encoded, join, "ids array<int>", drop=["text"])
 
 
 def decode(
@@ -56,7 +59,7 @@ def decode(
     positions of their ids. Null and unknown ids are skipped, and no ids give an empty text.
     """
     entries = ((token, piece) for piece, token in encoder.ids.items())
-    pieces = small_table(encoded.sparkSession, entries, "id int, piece string")
+    table = small_table(encoded.sparkSession, entries, "id int, piece string")
     others = encoded.drop("ids", "decoded")
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     row = F.struct(ids, *numbered("carried", map(column, others.columns)))
@@ -65,7 +68,7 @@ def decode(
     )
     # Only the first row of a text carries its columns, and so marks where it begins.
     opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening, "id", "piece")
+    joined = tokens.join(F.broadcast(table), "id", "left").select(opening, "id", "piece")
     added = StructType.fromDDL("decoded string, ids array<int>" if keep_ids else "decoded string")
     result = StructType([*others.schema.toNullable(), *added])
     regroup = partial(_joined_pieces, separator=separator, layout=to_arrow_schema(result))
@@ -78,20 +81,24 @@ def _dictionary(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
 
 
-def _distinct_words(words: Words, shards: int) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """The distinct words by shard, their shards, and the slot of the word at each position."""
+def _distinct_words(block: pa.Table, shards: int) -> tuple[pa.ListArray, np.ndarray, pa.ListArray]:
+    """The distinct words by shard, their shards, and for each text the slots of its words."""
+    words = Words.of(as_bytes(block["text"]))
     coded = _dictionary(words.data, words.starts)
     bounds = offsets(pc.binary_length(coded.dictionary).to_numpy())
     data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, bounds[-1])
-    shard = shard_of(span_hashes(data, bounds[:-1], bounds[1:]), shards)
+    # Variants of a word meet in one shard: the hash ignores ASCII case and a closing mark.
+    marked = (data[bounds[1:] - 2] < ord("A")) & (np.diff(bounds) > 2)
+    shard = shard_of(span_hashes(data | CASE_BIT, bounds[:-1], bounds[1:] - 1 - marked), shards)
     keys = pa.table({"shard": shard, "word": coded.dictionary})
     order = pc.sort_indices(keys, [("shard", "ascending"), ("word", "ascending")]).to_numpy()
     distinct = pa.ListArray.from_arrays(bounds - np.arange(len(bounds)), data[data != SPACE])
-    return distinct.take(order), shard[order], np.argsort(order)[coded.indices.to_numpy()]
+    slots = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+    return distinct.take(order), shard[order], pa.ListArray.from_arrays(words.bounds, slots)
 
 
 def _ask(block: pa.Table, shards: int) -> Entries:
-    distinct, shard, _ = _distinct_words(Words.of(as_bytes(block["text"])), shards)
+    distinct, shard, _ = _distinct_words(block, shards)
     return {"to": shard, "slot": np.arange(len(distinct)), "word": distinct}
 
 
@@ -99,15 +106,18 @@ def _encode_shard(asked: pa.RecordBatch, vocabulary: Broadcast) -> Entries:
     """Encode this shard of the word table, and join it to the blocks' requests."""
     coded = _dictionary(asked["word"].values.to_numpy(), asked["word"].offsets.to_numpy())
     words = (word.decode(errors="replace") for word in coded.dictionary.to_pylist())
-    table = pa.array(map(WordEncoder(*vocabulary.value).encode, words), pa.list_(pa.int32()))
+    table = pa.array(WordEncoder(*vocabulary.value).encode_each(words), pa.list_(pa.int32()))
     return {"to": asked["sender"], "slot": asked["slot"], "ids": table.take(coded.indices)}
 
 
-def _join_by_position(block: pa.Table, replies: pa.RecordBatch, shards: int) -> list[pa.Array]:
-    words = Words.of(as_bytes(block["text"]))
-    *_, slots = _distinct_words(words, shards)
-    placed = replies.sort_by("slot")["ids"].take(slots)
-    return [pa.ListArray.from_arrays(placed.offsets.take(words.bounds), placed.values)]
+def _join_by_position(block: pa.Table, replies: pa.RecordBatch, shards: int) -> list:
+    *_, slots = _distinct_words(block, shards)
+    table, chunks = replies.sort_by("slot")["ids"], []
+    for piece in pieces([pa.record_batch({"slots": slots})]):
+        placed = table.take(piece["slots"].flatten())
+        bounds = offsets(piece["slots"].value_lengths().to_numpy())
+        chunks.append(pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.values))
+    return [pa.chunked_array(chunks)]
 
 
 def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +136,9 @@ def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined_pieces(tokens: pa.RecordBatch, separator: str, layout: pa.Schema) -> pa.RecordBatch:
     ids, *others = tokens["row"].drop_null().flatten()
-    pieces = tokens["piece"].take(pc.index_in(ids.flatten(), tokens["id"]))
-    skipped = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(np.int64)
+    placed = tokens["piece"].take(pc.index_in(ids.flatten(), tokens["id"]))
+    skipped = pc.indices_nonzero(placed.is_null()).to_numpy().astype(np.int64)
     bounds = offsets(ids.value_lengths().to_numpy())
     bounds -= np.searchsorted(skipped, bounds)
-    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.drop_null()), separator)
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, placed.drop_null()), separator)
     return pa.record_batch([*others, texts, ids][: len(layout)], schema=layout)

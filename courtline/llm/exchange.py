@@ -112,12 +112,16 @@ class Exchange:
         return _delivered(sent, route)
 
     def finish(
-        self, mail: Mail, compute: Callable[[pa.Table, pa.RecordBatch], Sequence], schema: str
+        self,
+        mail: Mail,
+        compute: Callable[[pa.Table, pa.RecordBatch], Sequence],
+        schema: str,
+        drop: Sequence[str] = (),
     ) -> DataFrame:
         """The documents plus the columns that ``compute`` makes of a block and its ``mail``."""
         receive = mail.route.receive
         return self._blocks.finish(
-            mail.parcels, lambda block, parcels: compute(block, receive(parcels)), schema
+            mail.parcels, lambda block, parcels: compute(block, receive(parcels)), schema, drop
         )
 
     def _route(self, types: Mapping[str, pa.DataType]) -> Route:

@@ -164,11 +164,15 @@ class Blocks:
         )
 
     def finish(
-        self, replies: DataFrame, compute: Callable[[pa.Table, pa.Table], Sequence], schema: str
+        self,
+        replies: DataFrame,
+        compute: Callable[[pa.Table, pa.Table], Sequence],
+        schema: str,
+        drop: Sequence[str] = (),
     ) -> DataFrame:
         """The documents plus the columns that ``compute`` makes from a block and its replies."""
         added = StructType.fromDDL(schema)
-        replaced = {name.lower() for name in added.names}
+        replaced = {name.lower() for name in (*added.names, *drop)}
         inner = dict(zip(self._names, self._rows.columns[1:]))
         names = [name for name in inner if name.lower() not in replaced]
         carried = [inner[name] for name in names]
@@ -178,7 +182,10 @@ class Blocks:
 
         def extend(block: pa.Table, own: pa.Table) -> pa.Table:
             block = _ordered(block)
-            return pa.table([*block.select(carried).columns, *compute(block, own)], schema=layout)
+            computed = compute(block, own)
+            # The worker now idles beside those of later steps, and should not sit on its peak.
+            pa.default_memory_pool().release_unused()
+            return pa.table([*block.select(carried).columns, *computed], schema=layout)
 
         extended = self._with(replies).applyInArrow(extend, result).toDF(*names, *added.names)
         order = dict.fromkeys([*self._columns, *extended.columns])

@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Iterable, Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
@@ -56,20 +58,24 @@ class WordEncoder(NamedTuple):
         )
 
     def encode(self, word: str) -> list[int]:
-        pieces = []
-        for place, part in enumerate(self.special.split(word)):
-            if place % 2:
-                pieces.append(part)
-                continue
-            part = self.normalizer.normalize_str(part) if self.normalizer is not None else part
-            for letters, _ in self.splitter.pre_tokenize_str(part):
-                pieces += self._merged(letters)
-        return [token for token in map(self.ids.get, pieces) if token is not None]
+        return next(self.encode_each([word]))
+
+    def encode_each(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each word. Words that differ in case or punctuation share their merging."""
+        merged = cache(self._merged)
+        for word in words:
+            ids = []
+            for place, part in enumerate(self.special.split(word)):
+                if place % 2:
+                    ids.append(self.ids[part])
+                    continue
+                part = part if self.normalizer is None else self.normalizer.normalize_str(part)
+                for letters, _ in self.splitter.pre_tokenize_str(part):
+                    ids += merged(letters)
+            yield ids
 
-    def _merged(self, letters: str) -> list[str]:
+    def _merged(self, letters: str) -> list[int]:
         """Join the leftmost pair of symbols with the best rank until no pair has one."""
-        if len(letters) == 1:
-            return [letters + self.word_end]
         rank_of = self.ranks.get
         # The last slot stands for both ends of the word.
         symbols = [*letters[:-1], letters[-1] + self.word_end, None]
@@ -90,4 +96,4 @@ class WordEncoder(NamedTuple):
                 heappush(queue, (rank, before[at]))
             if rank := rank_of((joined, symbols[following])):
                 heappush(queue, (rank, at))
-        return list(filter(None, symbols))
+        return [token for token in map(self.ids.get, filter(None, symbols)) if token is not None]

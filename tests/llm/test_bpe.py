@@ -41,7 +41,7 @@ def test_odd_rows_encode_and_decode_as_the_library_does(spark, encoder, library)
     encoded = bpe.encode(frame(spark, rows), encoder, block_bytes=40_000, max_fanout=5)
     decoded = bpe.decode(encoded.withColumn("copy", encoded.ids), encoder)
     expected = [
-        (doc_id, text, ids := ids_of(library, text), library.decode(ids, skip_special_tokens=False))
+        (doc_id, ids := ids_of(library, text), library.decode(ids, skip_special_tokens=False))
         for doc_id, text in rows
     ]
     assert in_any_order(decoded.collect()) == in_any_order(expected)
