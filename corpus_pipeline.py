@@ -55,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     not by their id, which would bring the copies of a document together again.
     """
     numbered, encoder = docs.withColumn("position", F.monotonically_increasing_id()), load_encoder()
-    encoded = bpe.encode(numbered, encoder, key="position").drop("text")
+    encoded = bpe.encode(numbered, encoder, key="position")
     decoded = bpe.decode(encoded, encoder, keep_ids=True)
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
