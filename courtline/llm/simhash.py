@@ -64,15 +64,15 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Different texts under one id are told apart by their hash.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("identity")
-    prints = materialize(with_simhash(docs.select(identity, "text"), shingle))
-    members = _components(prints, F.col("identity"), radius)
-    keepers = members.groupBy("root").agg(F.min("least").alias("identity"))
-    rows = docs.select(identity, F.struct(*map(column, docs.columns)).alias("row"))
-    kept = rows.join(keepers, "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    # Plain columns without nulls as keys let the join and the dropping of repeats share a shuffle.
+    keys = ["unnamed", "id", "text_hash"]
+    values = F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text")
+    identity = [value.alias(name) for name, value in zip(keys, values)]
+    prints = materialize(with_simhash(docs.select(*identity, "text"), shingle))
+    members = _components(prints, F.struct(*keys), radius)
+    keepers = members.groupBy("root").agg(F.min("least").alias("least")).select("least.*")
+    rows = docs.select(*identity, F.struct(*map(column, docs.columns)).alias("row"))
+    return rows.dropDuplicates(keys).join(keepers, keys, "left_semi").select("row.*")
 
 
 def link_fingerprints(

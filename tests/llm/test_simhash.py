@@ -9,6 +9,7 @@ from courtline.llm import jobs
 from courtline.llm.bk_tree import BkTree
 from courtline.llm.components import LINKS, connected_components
 from courtline.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tests.checks import settings
 from tests.llm.corpus import frame, in_any_order, odd_rows, prose, stored
 
 
@@ -90,9 +91,12 @@ def test_chains_and_a_hot_band_are_linked_across_small_trees(spark, max_broadcas
 def test_a_long_path_over_many_partitions_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     links = frame(spark, [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], LINKS)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         roots = connected_components(links).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(roots) == [(node, 0) for node in range(1, 300)]
+
+
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_duplicates(frame(spark, odd_rows()[:9])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(row|first)#", capsys.readouterr().out)) == 1
