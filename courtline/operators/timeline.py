@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import having_keys, lacking_keys
-from courtline.runtime.scratch import cached, materialize
+from courtline.runtime.scratch import materialize, small_table
 
 MAX_ROWS_SETTING = "spark.courtline.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 50_000
+FEW_HOT_KEYS = 1000
 
 Computation = Callable[[DataFrame, "Timeline"], DataFrame]
 
@@ -41,8 +42,11 @@ class Timeline:
         """Find the hot keys in one pass over the key columns of ``rows`` or any superset."""
         max_rows = max_rows_per_key(rows.sparkSession)
         hot = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
-        with cached(hot):
-            return cls(keys, order, materialize(hot) if hot.count() else None, max_rows)
+        few = hot.orderBy(*keys).take(FEW_HOT_KEYS + 1)
+        if len(few) > FEW_HOT_KEYS:
+            return cls(keys, order, materialize(hot), max_rows)
+        listed = small_table(rows.sparkSession, few, hot.schema) if few else None
+        return cls(keys, order, listed, max_rows)
 
     def over(self, frame: str = "", restart_on: Sequence[str] = ()) -> str:
         """The SQL window clause for this timeline."""

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A projection of 60 features would fuse into a method that the JVM only ever interprets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Training runs and stream batches repeat more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows down building wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mapping is enough for names and spares each executor loading ICU's.
