@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtline.llm.arrays import offsets, runs
+from courtline.runtime.scratch import materialize
 
 PIECE_BYTES = 2**18
 BLOCK_BYTES = 8 * 2**20
@@ -118,20 +119,26 @@ class Blocks:
     a block names a place in the corpus, and blocks can exchange packed arrays of positions in
     place of a row per word. All visits of one query read the same shuffle of the texts, which
     ``compress`` makes a third smaller than Spark's default codec does, for one more pass.
+
+    No hash tells apart rows with the same key and text. If the repeats of one would fill a block,
+    the rows are dealt by position instead, and written to shared storage so that no retry can
+    deal them differently.
     """
 
     def __init__(
         self, docs: DataFrame, block_bytes: int, key: str = "doc_id", compress: bool = False
     ):
-        row_size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-        size = docs.agg(F.sum(row_size)).first()[0] or 1
+        identity = F.xxhash64(key, "text")
+        size, most_repeated = _sizes(docs, identity)
+        crowded = most_repeated > block_bytes
+        lot = F.xxhash64(F.monotonically_increasing_id()) if crowded else identity
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(ceil(size / block_bytes), min(cores, ceil(size / PIECE_BYTES)))
         self._columns = docs.columns
         others = docs.drop(key, "text").columns
         self._names = [key, "text", *others]
         self._rows = docs.select(
-            F.pmod(F.xxhash64(key, "text"), F.lit(self.count)).alias("block"),
+            F.pmod(lot, F.lit(self.count)).alias("block"),
             F.col(key).cast("long").alias("doc_id"),
             F.col("text").alias("text"),
             *numbered("carried", map(column, others)),
@@ -139,6 +146,8 @@ class Blocks:
         if compress:
             packed = with_computed(self._rows, [F.col("text")], _compressed, "text binary")
             self._rows = packed.select(self._rows.columns)
+        if crowded:
+            self._rows = materialize(self._rows)
 
     def visit(self, records: Callable[[pa.Table], Iterable[Sequence]], schema: str) -> DataFrame:
         """The records made from each block, with its number in a first column ``block``."""
@@ -201,6 +210,14 @@ def span_lists(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: in
     return pa.ListArray.from_arrays(offsets(np.bincount(text, minlength=texts)), spans)
 
 
+def _sizes(docs: DataFrame, identity: Column) -> tuple[int, int]:
+    """The bytes of all rows, at least one, and the most that the repeats of one row add."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    alike = docs.groupBy(identity).agg(F.sum(size).alias("together"), F.max(size).alias("alone"))
+    total, repeated = alike.agg(F.sum("together"), F.expr("max(together - alone)")).first()
+    return total or 1, repeated or 0
+
+
 def _lengths(values: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(values.type):
         return np.zeros(len(values), np.int64)

@@ -57,5 +57,12 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def crowded_rows() -> list[tuple[int | None, str | None]]:
+    """A third are repeats of one row, whose passage others share, and a third are all null."""
+    passage = prose(1, 90)
+    others = [(n, f"{prose(n + 9, 60)} {passage if n % 50 == 0 else ''}") for n in range(200)]
+    return others + [(7, f"{prose(2, 20)} {passage}"), (None, None)] * 200
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)

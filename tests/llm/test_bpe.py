@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from courtline.llm import bpe, jobs
 from courtline.llm.word_encoder import WordEncoder
-from tests.llm.corpus import frame, in_any_order, odd_rows, stored
+from tests.llm.corpus import crowded_rows, frame, in_any_order, odd_rows, stored
 
 TRICKY = [
     "It's 12,345.6 <|endoftext|>they'LL<|startoftext|> <|ENDOFTEXT|>",
@@ -47,6 +47,12 @@ def test_odd_rows_encode_and_decode_as_the_library_does(spark, encoder, library)
     assert in_any_order(decoded.collect()) == in_any_order(expected)
 
 
+def test_a_row_repeated_over_many_blocks_is_encoded_each_time(spark, encoder, library):
+    encoded = bpe.encode(frame(spark, crowded_rows()), encoder, block_bytes=40_000)
+    expected = [(doc_id, ids_of(library, text)) for doc_id, text in crowded_rows()]
+    assert in_any_order(encoded.collect()) == in_any_order(expected)
+
+
 def test_null_and_unknown_ids_are_skipped(spark, encoder, library):
     rows = [(None,), ([],), ([None, 10**6],), ([-1, 320, None, 321],)]
     decoded = bpe.decode(frame(spark, rows, "ids array<int>"), encoder).collect()

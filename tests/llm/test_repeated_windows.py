@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtline.llm import jobs
 from courtline.llm.count_min import MergedSketch, PartitionSketch, sketch_keys
 from courtline.llm.repeated_windows import remove_repeated_windows
-from tests.llm.corpus import frame, in_any_order, odd_rows, stored
+from tests.llm.corpus import crowded_rows, frame, in_any_order, odd_rows, stored
 
 
 def words_of(text):
@@ -45,6 +45,11 @@ def test_odd_rows_match_brute_force(spark, block_bytes):
     assert outcome(result) == in_any_order(brute_force(odd_rows(), 13))
 
 
+def test_a_row_repeated_over_many_blocks_matches_brute_force(spark):
+    result = remove_repeated_windows(frame(spark, crowded_rows()), block_bytes=20_000)
+    assert outcome(result) == in_any_order(brute_force(crowded_rows(), 13))
+
+
 @pytest.mark.parametrize(("window", "max_fanout"), [(1, 99), (6, 99), (6, 2)])
 def test_dense_repeats_match_brute_force_in_any_number_of_hops(spark, window, max_fanout):
     draw = random.Random(window)
