@@ -124,7 +124,8 @@ def _all_candidates(units: np.ndarray) -> Callable:
 def _search(
     vectors: DataFrame, queries: DataFrame, k: int, shards: int, width: int, indexer: Indexer
 ) -> DataFrame:
-    indexed = vectors.distinct().withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    shard = F.pmod(F.hash("vec_id", "embedding"), F.lit(shards))
+    indexed = vectors.distinct().withColumn("shard", shard)
     asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     both = indexed.withColumn("asks", F.lit(0)).union(asking.withColumn("asks", F.lit(1)))
     search = partial(_search_shards, k=k, width=width, indexer=indexer)

@@ -49,6 +49,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found == [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, pytest.approx(0.6))]
 
 
+def test_an_id_whose_vectors_lie_in_many_shards_counts_once_with_its_best(spark):
+    rows = [(1, [1.0, 0.0]), (3, [0.0, 1.0]), *((2, [3.0, 4.0 + n]) for n in range(200))]
+    vectors = frame(spark, rows, VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), shard_rows=50)
+    assert sorted(found.collect()) == [(1, 1, 2, pytest.approx(0.6)), (1, 2, 3, 0.0)]
+
+
 def test_no_vectors_give_no_neighbours(spark):
     queries = frame(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbours(frame(spark, [], VECTORS), queries).count() == 0
