@@ -135,6 +135,29 @@ def form_between_games(games: DataFrame, timeline: Timeline, stats: Sequence[str
     return timeline.apply(games, add_form).where("NOT next_game_date <=> game_date")
 
 
+def form_before_game_day(games: DataFrame, timeline: Timeline, stats: Sequence[str]) -> DataFrame:
+    """Add ``prior_game_id``, the latest game of an earlier day, and the form just after it.
+
+    Both games of a double-header get the same, and those of an entity's first day get nulls.
+    """
+    features = form_columns(stats)
+    after_game = f"struct(game_id AS prior_game_id, {', '.join(features)})"
+
+    def add_previous(rows: DataFrame, within: Timeline) -> DataFrame:
+        return rows.selectExpr(*games.columns, f"lag({after_game}) {within.over()} AS _previous")
+
+    def add_form(rows: DataFrame, own: Timeline) -> DataFrame:
+        form = form_features(rows, own, stats, include_current=True)
+        return own.with_neighbours(form, add_previous, before=1)
+
+    same_day = timeline.over("ROWS UNBOUNDED PRECEDING", restart_on=[SEASON, "game_date"])
+    return (
+        timeline.apply(games, add_form)
+        .withColumn("_prior", F.expr(f"nth_value(_previous, 1) {same_day}"))
+        .selectExpr(*games.columns, "_prior.*")
+    )
+
+
 def drop_warmup_games(games: DataFrame, timeline: Timeline, among: str = "true") -> DataFrame:
     """The games that meet the condition ``among``, without each season's first three of them."""
     numbered = timeline.with_running_sums(games, {"_game_number": f"int({among})"}, [SEASON])

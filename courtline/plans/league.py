@@ -42,10 +42,11 @@ class League:
 
     def keyed_games(self, rows: DataFrame | None = None) -> DataFrame:
         """``keyed`` for any number of rows made from ``player_games``; by default ``played``."""
-        return names.join_spellings(self.played if rows is None else rows, self._game_spellings)
+        return names.join_spellings(self.played if rows is None else rows, self.game_spellings)
 
     @cached_property
-    def _game_spellings(self) -> DataFrame:
+    def game_spellings(self) -> DataFrame:
+        """Each name in ``player_games`` with its ``player_key``."""
         return names.spelling_keys(self.table("player_games"), self.aliases)
 
     def narrowed(self, **wanted: DataFrame) -> Self:

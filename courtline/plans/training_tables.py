@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from courtline.functions.betting import over_outcome
 from courtline.functions.numbers import difference
-from courtline.operators.form import drop_warmup_games, form_between_games, form_features
+from courtline.operators.form import drop_warmup_games, form_before_game_day, form_features
+from courtline.operators.ranking import latest_per_key
 from courtline.operators.splits import Chronology, ordered_split
 from courtline.operators.timeline import Timeline
 from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
 from courtline.plans.league import League
-from courtline.plans.quotes import IS_COMPLETE, latest_quote_per_day
+from courtline.plans.quotes import IS_COMPLETE, quote_order
 from courtline.runtime.scratch import materialize
 from courtline.runtime.threads import concurrently
 from courtline.stats import (
@@ -72,18 +73,17 @@ def labelled_table(
     ``stats`` must include the market's own. The table is materialized, because every fit reads it
     several times.
     """
-    quotes, games, between = concurrently(
+    quotes, games, _ = concurrently(
         league.spark,
         lambda: league.quotes(market),
-        league.keyed_games,
-        lambda: form_between_games(league.careers, league.player_timeline, stats),
+        lambda: form_before_game_day(league.careers, league.player_timeline, stats),
+        lambda: league.game_spellings,
     )
-    closing = latest_quote_per_day(quotes.where(IS_COMPLETE))
-    settled = join_same_day_result(closing, games, [*PLAYER_GAME, "team"])
-    form = between.selectExpr(
-        "player_id", "next_game_date AS game_date", "game_id AS prior_game_id", *form_columns(stats)
-    )
-    labelled = settled.join(form, ["player_id", "game_date"]).withColumns(
+    # With one market, both sides are reduced by player and day, and the join needs no shuffle.
+    closing = latest_per_key(quotes.where(IS_COMPLETE), PLAYER_DAY, quote_order(quotes))
+    known = [*PLAYER_GAME, "team", "prior_game_id", *form_columns(stats)]
+    settled = join_same_day_result(closing, league.keyed_games(games), known)
+    labelled = settled.where("prior_game_id IS NOT NULL").withColumns(
         {
             "outcome": over_outcome("line", "actual"),
             "edge": difference(f"{MARKET_STATS[market]}_season", "line"),

@@ -8,6 +8,7 @@ import pytest
 from courtline.days import DayRange
 from courtline.jobs import backtests, dashboard, features, ingest, players, quotes
 from courtline.operators.form import form_features
+from courtline.plans import training_tables
 from courtline.plans.games import unknown_lines
 from courtline.plans.league import League
 from courtline.runtime.scratch import materialize
@@ -122,6 +123,20 @@ def test_a_star_players_quotes_are_split_in_the_join(spark, tmp_path, plan_of):
         assert re.search(r"SortMergeJoin\(skew=true\) \[player_key#\d+, game_date", plan_of(edges))
 
 
+def test_results_and_prior_form_come_from_one_pass(spark, odd_league, plan_of, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(training_tables, "materialize", recorded)
+    training_tables.labelled_table(League(spark, odd_league))
+    (plan,) = plans
+    assert len(steps_before_the_first_shuffle(plan, "player_games")) == 1
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_recent_and_season_means_share_one_sort(spark, odd_league, plan_of):
     league = League(spark, odd_league)
     plan = plan_of(form_features(league.careers, league.player_timeline, PLAYER_STATS))
