@@ -12,7 +12,7 @@ from courtline.operators import metrics
 from courtline.operators.form import RECENT_GAMES, SEASON, rolling_mean, season_mean
 from courtline.plans.games import join_same_day_result
 from courtline.plans.league import League
-from courtline.plans.quotes import HAS_LINE, HAS_PRICES, IS_COMPLETE, latest_quote_per_day
+from courtline.plans.quotes import HAS_LINE, HAS_PRICES, latest_quote_per_day, only_complete
 from courtline.plans.settlement import label_picks
 from courtline.runtime.scratch import materialize, small_table
 from courtline.runtime.threads import concurrently
@@ -43,8 +43,10 @@ def _with_result_and_means(quotes: DataFrame, league: League, whole_log: bool =
 def form_vs_line_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What backing three-game form against the day's last line wins, per market and season."""
     league = League(spark, data_dir)
-    closing = latest_quote_per_day(league.quotes().where(IS_COMPLETE))
-    settled = _with_result_and_means(closing, league)
+    quotes, *_ = concurrently(
+        spark, league.quotes, lambda: league.player_timeline, lambda: league.game_spellings
+    )
+    settled = _with_result_and_means(latest_quote_per_day(only_complete(quotes)), league)
     recent_total = F.rint(F.col("recent_mean") * RECENT_GAMES)
     bets = settled.where("recent_mean IS NOT NULL").withColumns(
         {

@@ -13,6 +13,7 @@ from courtline.plans.league import League
 from courtline.plans.names import name_directory
 from courtline.plans.quotes import HAS_LINE, latest_quote_per_day
 from courtline.plans.slates import delivered_rosters, scoreboard_rosters, slate_form
+from courtline.runtime.threads import concurrently
 from courtline.stats import (
     BET_STATS,
     GAME_ORDER,
@@ -70,7 +71,8 @@ def quoted_players_last_games(spark: SparkSession, data_dir: str, *, games: int
 def quote_prior_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quote, the player's latest game on an earlier day and the market's stat in it."""
     league = League(spark, data_dir)
-    games = league.keyed_games().selectExpr(
+    quotes, played = concurrently(spark, lambda: league.quotes(distinct=True), league.keyed_games)
+    games = played.selectExpr(
         *PLAYER_DAY,
         "player_id",
         "game_id AS prior_game_id",
@@ -78,7 +80,7 @@ def quote_prior_game(spark: SparkSession, data_dir: str) -> DataFrame:
         *BET_STATS,
     )
     prefer = ["player_id", F.desc("prior_game_id")]
-    matched = asof_join(league.quotes(distinct=True), games, ["player_key"], "game_date", prefer)
+    matched = asof_join(quotes, games, ["player_key"], "game_date", prefer)
     return matched.select(
         *QUOTE, "player_id", "prior_game_id", "prior_game_date", market_stat().alias("prior_actual")
     )

@@ -26,6 +26,17 @@ def typed_quotes(log: DataFrame, zone: str = "UTC") -> DataFrame:
     return with_day(log, zone).withColumns({"line": parse_line("line"), **prices})
 
 
+def only_complete(typed: DataFrame) -> DataFrame:
+    """The typed quotes with a line and both prices.
+
+    The numbers pass a generator first. Otherwise Spark moves the filter to the scan, where it
+    cannot prune anything, and parses every text once for the filter and once more for the result.
+    """
+    numbers = ["line", "over_price", "under_price"]
+    parsed = typed.select(*typed.drop(*numbers).columns, F.inline(F.array(F.struct(*numbers))))
+    return parsed.where(IS_COMPLETE)
+
+
 def quote_order(rows: DataFrame) -> list[str]:
     """What makes one quote later than another: time, spelling, the event if known, and line."""
     return [name for name in (*QUOTE_ORDER, "event_id", "line") if name in rows.columns]

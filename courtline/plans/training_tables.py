@@ -14,7 +14,7 @@ from courtline.operators.splits import Chronology, ordered_split
 from courtline.operators.timeline import Timeline
 from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
 from courtline.plans.league import League
-from courtline.plans.quotes import IS_COMPLETE, quote_order
+from courtline.plans.quotes import only_complete, quote_order
 from courtline.runtime.scratch import materialize
 from courtline.runtime.threads import concurrently
 from courtline.stats import (
@@ -50,7 +50,10 @@ def regression_table(league: League) -> DataFrame:
         form = form_features(rows, timeline, REGRESSOR_STATS)
         return drop_warmup_games(form, timeline, among="opponent_id IS NOT NULL")
 
-    opposed = league.careers_with(opponent_form(league), GAME_SIDE)
+    opponents, _ = concurrently(
+        league.spark, lambda: opponent_form(league), lambda: league.player_timeline
+    )
+    opposed = league.careers_with(opponents, GAME_SIDE)
     columns = [*PLAYER_GAME, "game_date", "opponent_id", *BET_STATS, *FORM_INPUTS]
     games = materialize(league.player_timeline.apply(opposed, warmed_up).selectExpr(columns))
     chronology = Chronology(games, PLAYER_GAME_ORDER)
@@ -80,7 +83,7 @@ def labelled_table(
         lambda: league.game_spellings,
     )
     # With one market, both sides are reduced by player and day, and the join needs no shuffle.
-    closing = latest_per_key(quotes.where(IS_COMPLETE), PLAYER_DAY, quote_order(quotes))
+    closing = latest_per_key(only_complete(quotes), PLAYER_DAY, quote_order(quotes))
     known = [*PLAYER_GAME, "team", "prior_game_id", *form_columns(stats)]
     settled = join_same_day_result(closing, league.keyed_games(games), known)
     labelled = settled.where("prior_game_id IS NOT NULL").withColumns(

@@ -9,7 +9,7 @@ from courtline.functions.dates import hour_start
 from courtline.ml.bundle import score
 from courtline.operators.joins import having_keys, lacking_keys
 from courtline.plans.league import League
-from courtline.plans.names import with_player_key
+from courtline.plans.names import join_spellings, with_player_key
 from courtline.plans.quotes import HAS_LINE, HAS_PRICES, typed_quotes
 from courtline.plans.slates import current_rosters, quotable_slate, slate_form
 from courtline.runtime.scratch import materialize
@@ -27,15 +27,17 @@ def stream_closing_quotes(
     league, store = League(spark, data_dir), Warehouse(spark, warehouse)
     closing = store.live_closing
     quotes = (
-        league.keyed(typed_quotes(pace.read(league, "prop_quotes")))
+        typed_quotes(pace.read(league, "prop_quotes"))
         .where(HAS_LINE)
         .withColumnRenamed("game_date", "quote_day")
-        .select(*closing.keys, *QUOTE_ORDER, "line", "over_price", "under_price")
     )
-    closing.create_like(quotes)
+    columns = [*closing.keys, *QUOTE_ORDER, "line", "over_price", "under_price"]
+    closing.create_like(league.keyed(quotes).select(columns))
 
     def handle(batch: DataFrame) -> None:
-        closing.upsert(news(closing, batch, QUOTE_ORDER, DayRange.spanning(batch, "quote_day")))
+        spellings = league.keyed(batch.select("player").distinct())
+        keyed = join_spellings(batch, spellings).select(columns)
+        closing.upsert(news(closing, keyed, QUOTE_ORDER, DayRange.spanning(batch, "quote_day")))
 
     pace.run(quotes, store, "closing_quotes", handle)
     return closing.read().drop("player")
