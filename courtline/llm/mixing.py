@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tasks import column, with_computed
+from courtline.operators.timeline import running_sums
 from courtline.runtime.scratch import materialize, small_table
 
 SMOOTHING = 0.5
@@ -49,8 +50,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
 
     Adds ``copies``, ``copy`` (from 0) and ``shuffle_key``, by which the whole result is sorted.
     Counts and order follow from hashes of the seed, ``doc_id`` and ``text``, so they are the same
-    under any partitioning or retry. Null ids and texts hash like any value, repeated rows draw the
-    same count, and a source without a rate gets no copies.
+    under any partitioning or retry. Null ids and texts hash like any value, each repeat of a row
+    draws for itself, and a source without a rate gets no copies.
     """
     names = docs.drop("copies", "copy", "shuffle_key").columns
     rows = docs.select(
@@ -65,7 +66,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     )
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
     copies = F.col("fewest") + F.size(F.filter("cdf", lambda chance: chance <= uniform))
-    drawn = rows.join(laws, F.col("origin").eqNullSafe(F.col("source")))
+    drawn = _told_apart(rows).join(laws, F.col("origin").eqNullSafe(F.col("source")))
     return (
         _exploded(drawn.select("row", "draw", copies.alias("copies")))
         .select("row.*", "copies", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
@@ -99,6 +100,23 @@ def poisson_cdf(rate: float) -> tuple[int, np.ndarray]:
     return int(counts[0]), sums / sums[-1]
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``draw`` of its own for each of those that share one.
+
+    A large group of repeats would otherwise be kept or dropped as a whole, miss its source's
+    share, and sort into one task. They are numbered by content, range by range, so that position
+    decides only between rows that are equal in every column.
+    """
+    shared = materialize(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows
+    order = {"content": F.xxhash64(F.to_json("row")), "position": F.monotonically_increasing_id()}
+    repeats = materialize(rows.join(shared, "draw", "left_semi").withColumns(order))
+    numbered = running_sums(repeats, ["draw"], list(order), {"occurrence": "1"})
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "occurrence")).select(rows.columns)
+    return rows.join(shared, "draw", "left_anti").unionByName(redrawn)
+
+
 def _distributions(rates: pa.Array) -> list[list]:
     return [list(values) for values in zip(*map(poisson_cdf, rates.to_pylist()))]
 

@@ -64,6 +64,17 @@ def test_odd_rows_are_copied_unchanged(spark):
     assert {tuple(row[:3]) for row in mixed} == set(rows)
 
 
+def test_repeats_of_one_row_draw_apart_and_alike_in_any_layout(spark):
+    rows = [(n, f"text {n}", "web") for n in range(4000)]
+    rows += [(7, "spam", "feed")] * 2000 + [(7, "spam", None), (None, None, None)] * 1000
+    docs, weights = frame(spark, rows, SOURCED), {"web": 1, "feed": 2, None: 1}
+    mixed = mix_sources(docs, weights).collect()
+    expected = {"web": 2000, "feed": 4000, None: 2000}
+    assert Counter(row.source for row in mixed) == pytest.approx(expected, rel=0.07)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert mixed == mix_sources(docs.repartition(7), weights).collect()
+
+
 def test_weights_of_zero_give_nothing_and_negative_ones_are_refused(skewed):
     assert mix_sources(skewed, {"web": 0}).count() == 0
     with pytest.raises(ValueError):
