@@ -107,8 +107,3 @@ def pack(values, dtype=np.int64) -> bytes:
 def unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
-
-
-def unpack_all(column) -> np.ndarray:
-    """The integers of all packed values of an Arrow column, laid end to end."""
-    return np.concatenate([np.empty(0, np.int64), *(unpack(each.as_py()) for each in column)])

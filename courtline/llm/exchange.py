@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import NamedTuple
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,16 @@ MOSTLY = 0.9
 Entries = Mapping[str, np.ndarray | pa.Array]
 
 
+class Carrier(Protocol):
+    """A way of packing parcels, which can open them and send their contents on."""
+
+    hops: int
+
+    def receive(self, parcels: pa.Table) -> Any: ...
+
+    def relay(self, parcels: pa.Table, hop: int) -> Iterator[tuple[int, list]]: ...
+
+
 @dataclass(frozen=True)
 class Route:
     """How entries of one schema travel: in ``hops`` steps of one digit in ``base`` each."""
@@ -40,10 +50,11 @@ class Route:
         place = self.base**hop
         digits = (entries["to"].to_numpy() // place % self.base).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
-        entries, without_digit = entries.take(order), sender - sender // place % self.base * place
+        entries = entries.take(order)
         for digit, part in runs(digits[order]):
             arrays = (array for values in entries[part].columns for array in _flat(values))
-            yield without_digit + digit * place, [_packed(array.to_numpy()) for array in arrays]
+            parcel = [_packed(array.to_numpy()) for array in arrays]
+            yield with_digit(sender, digit, place, self.base), parcel
 
     def receive(self, parcels: pa.Table) -> pa.RecordBatch:
         contents, places = parcels["parcel"].to_pylist(), count()
@@ -62,14 +73,14 @@ class Route:
         return pa.record_batch(columns, self.schema)
 
     def relay(self, parcels: pa.Table, hop: int) -> Iterator[tuple[int, list]]:
-        return self.send(_number(parcels), self.receive(parcels), hop)
+        return self.send(number_of(parcels), self.receive(parcels), hop)
 
 
 class Mail(NamedTuple):
     """Parcels that have reached the block or shard whose number is in their column ``block``."""
 
     parcels: DataFrame
-    route: Route
+    route: Carrier
 
 
 class Exchange:
@@ -80,14 +91,17 @@ class Exchange:
 
     def __init__(self, blocks: Blocks, max_fanout: int = MAX_FANOUT):
         self._blocks = blocks
-        self._hops = next(hops for hops in count(1) if max(max_fanout, 2) ** hops >= blocks.count)
-        self._base = next(base for base in count(1) if base**self._hops >= blocks.count)
+        self.hops = next(hops for hops in count(1) if max(max_fanout, 2) ** hops >= blocks.count)
+        self.base = next(base for base in count(1) if base**self.hops >= blocks.count)
 
     def from_blocks(self, produce: Callable[[pa.Table], Entries], **types: pa.DataType) -> Mail:
         """Send what each block makes of its documents."""
         route = self._route(types)
-        sent = self._blocks.visit(lambda block: _post(route, block, produce(block)), PARCELS)
-        return _delivered(sent, route)
+        return self.along(route, lambda block: _post(route, block, produce(block)))
+
+    def along(self, route: Carrier, post: Callable[[pa.Table], Iterator[tuple[int, list]]]) -> Mail:
+        """Send the parcels that each block has packed for the first hop of ``route``."""
+        return _delivered(self._blocks.visit(post, PARCELS), route)
 
     def through_blocks(
         self, mail: Mail, produce: Callable[[pa.Table, pa.RecordBatch], Entries], **types
@@ -102,7 +116,7 @@ class Exchange:
         return _delivered(sent, route)
 
     def through_shards(
-        self, mail: Mail, produce: Callable[[pa.RecordBatch], Entries], **types: pa.DataType
+        self, mail: Mail, produce: Callable[[Any], Entries], **types: pa.DataType
     ) -> Mail:
         """Send what each shard makes of its ``mail``."""
         route, receive = self._route(types), mail.route.receive
@@ -126,19 +140,25 @@ class Exchange:
 
     def _route(self, types: Mapping[str, pa.DataType]) -> Route:
         schema = pa.schema({"to": pa.int32(), "sender": pa.int32(), **types})
-        return Route(schema, self._base, self._hops)
+        return Route(schema, self.base, self.hops)
 
 
-def _number(rows: pa.Table) -> int:
+def number_of(rows: pa.Table) -> int:
+    """The number of the block or shard that holds ``rows``."""
     return rows["block"][0].as_py()
 
 
+def with_digit(number: int, digit: int, place: int, base: int) -> int:
+    """``number`` with another ``digit`` at ``place``, a power of ``base``."""
+    return number + (digit - number // place % base) * place
+
+
 def _post(route: Route, rows: pa.Table, entries: Entries) -> Iterator[tuple[int, list]]:
-    sender, to = _number(rows), np.asarray(entries["to"]).astype(np.int32)
+    sender, to = number_of(rows), np.asarray(entries["to"]).astype(np.int32)
     return route.send(sender, {**entries, "to": to, "sender": np.full_like(to, sender)})
 
 
-def _delivered(sent: DataFrame, route: Route) -> Mail:
+def _delivered(sent: DataFrame, route: Carrier) -> Mail:
     addressed = ["receiver AS block", "parcel"]
     for hop in range(1, route.hops):
         relay = partial(route.relay, hop=hop)

@@ -3,7 +3,8 @@
 The suffix array is sparse (see ``suffix_sampling``) and is built by a distributed merge sort:
 
 1. A sample gives splitters that cut the sort order into ranges of equal size.
-2. Each block of documents sorts its suffixes and sends each range one front-coded run.
+2. Each block of documents sorts its suffixes and sends them to the ranges as front-coded runs, in
+   several levels if the ranges are many (see ``suffix_route``).
 3. Each range merges its runs with a loser tree, which yields the suffixes in order together with
    the common prefixes of neighbours. Repeats are read off those prefixes.
 4. The repeated spans go back to their blocks and are cut out.
@@ -12,9 +13,10 @@ Bytes are compared as they are, never by hash, so the result is exact.
 """
 
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from math import ceil
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -22,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.arrays import merge_spans, offsets, pack, runs, unpack_all
-from courtline.llm.string_merge import Entry, common_prefix, front_code, merge_runs, read_run
+from courtline.llm.arrays import merge_spans, offsets, pack, runs, unpack
+from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange, number_of
+from courtline.llm.string_merge import Entry, common_prefix
+from courtline.llm.suffix_route import Suffixes, SuffixRoute
 from courtline.llm.suffix_sampling import SuffixSampler
-from courtline.llm.tasks import BLOCK_BYTES, Blocks, map_groups, span_lists, with_computed
+from courtline.llm.tasks import BLOCK_BYTES, Blocks, span_lists, with_computed
 from courtline.llm.texts import as_bytes, without_spans
 from courtline.runtime.scratch import materialize
 
@@ -34,10 +38,28 @@ MATCH_BYTES = 400
 DOCUMENT_STRIDE = 32
 SUFFIX_STRIDE = 8
 FEWEST_CROWDED = 16
+MAX_SPLITTERS = 2**14
+
+
+class Ranges(NamedTuple):
+    """The sort order cut at ``splitters``, and each interval dealt into ``parts`` by hash.
+
+    Equal strings have equal cores, so they meet in one range however many parts there are.
+    """
+
+    splitters: list[bytes]
+    parts: int
+
+    def of(self, core: bytes) -> int:
+        return bisect_right(self.splitters, core) * self.parts + crc32(core) % self.parts
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = MATCH_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    length: int = MATCH_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    max_fanout: int = MAX_FANOUT,
+    max_splitters: int = MAX_SPLITTERS,
 ) -> DataFrame:
     """Find each UTF-8 byte within a string of ``length`` bytes that also starts anywhere else.
 
@@ -47,19 +69,24 @@ def remove_repeated_bytes(
 
     Every row comes back, whatever its ``doc_id``. A null text counts as empty, long texts are read
     whole, and repeated rows are occurrences like any others.
+
+    A task sends at most ``max_fanout`` runs and holds at most ``max_splitters`` splitters,
+    whatever the size of the corpus. Neither bound changes the result.
     """
     if length < 1:
         raise ValueError("a repeat has at least one byte")
     blocks = Blocks(docs, block_bytes)
-    sampler, splitters = plan_ranges(docs, length, blocks.count)
-    sorted_runs = blocks.visit(
-        partial(_sort_block, sampler=sampler, splitters=splitters),
-        "range long, header binary, body binary, spans binary",
+    exchange, parts = Exchange(blocks, max_fanout), ceil(blocks.count / (max_splitters + 1))
+    sampler, splitters = plan_ranges(docs, length, blocks.count, parts)
+    route = SuffixRoute(exchange.base, exchange.hops)
+    sort = partial(_sort_block, sampler=sampler, ranges=Ranges(splitters, parts), route=route)
+    repeats = exchange.through_shards(
+        exchange.along(route, sort),
+        partial(_range_repeats, sampler=sampler),
+        start=pa.int64(),
+        size=pa.int64(),
     )
-    repeats = map_groups(
-        sorted_runs, "range", partial(_merge_range, sampler=sampler), "block long, spans binary"
-    )
-    return blocks.finish(
+    return exchange.finish(
         repeats,
         _cut_block,
         "kept binary, n_bytes long, n_removed long, "
@@ -67,10 +94,12 @@ def remove_repeated_bytes(
     )
 
 
-def plan_ranges(docs: DataFrame, length: int, count: int) -> tuple[SuffixSampler, list[bytes]]:
-    """A sampler under which no core fills half a range, and the splitters of ``count`` ranges.
+def plan_ranges(
+    docs: DataFrame, length: int, count: int, parts: int = 1
+) -> tuple[SuffixSampler, list[bytes]]:
+    """A sampler under which no core fills half of one of ``count`` ranges, and their splitters.
 
-    Both only balance the work. What is collected is a few short strings per range.
+    There is one splitter to every ``parts`` ranges. Both results only balance the work.
     """
     chosen = F.pmod(F.hash("doc_id"), F.lit(DOCUMENT_STRIDE)) == 0
     texts, sampler = docs.where(chosen).select("text"), SuffixSampler(length)
@@ -82,7 +111,7 @@ def plan_ranges(docs: DataFrame, length: int, count: int) -> tuple[SuffixSampler
         if not crowded:
             break
         sampler = SuffixSampler(length, sampler.crowded | crowded)
-    lowest = sample.repartitionByRange(count, "core").groupBy(F.spark_partition_id())
+    lowest = sample.repartitionByRange(count // parts, "core").groupBy(F.spark_partition_id())
     return sampler, sorted(bytes(row[1]) for row in lowest.agg(F.min("core")).collect())[1:]
 
 
@@ -108,46 +137,50 @@ def _text_bounds(texts: list[bytes]) -> np.ndarray:
     return offsets([len(text) + 1 for text in texts])
 
 
-def _sort_block(block: pa.Table, sampler: SuffixSampler, splitters: list[bytes]) -> Iterator[tuple]:
-    """The block's sorted suffixes as a run per range, each with the bytes before its anchor.
+def _sort_block(
+    block: pa.Table, sampler: SuffixSampler, ranges: Ranges, route: SuffixRoute
+) -> Iterator[tuple]:
+    """The block's suffixes as sorted runs, each with the bytes before its anchor.
 
     A stretch that the block holds several times is sent once, so copies overload no range. Its
-    occurrences are known to repeat and travel as plain spans in one more row.
+    occurrences are known to repeat and travel as plain spans in one more parcel.
     """
-    texts = as_bytes(block["text"])
+    texts, number = as_bytes(block["text"]), number_of(block)
     bounds = _text_bounds(texts).tolist()
-    by_range, repeated = defaultdict(dict), np.zeros(bounds[-1], bool)
+    seen, repeated = {}, np.zeros(bounds[-1], bool)
     for text, base in zip(texts, bounds):
         for start, anchor, end, core in sampler.anchors(text):
-            seen = by_range[bisect_right(splitters, core)]
-            first = seen.setdefault((text[anchor:end], text[start:anchor]), base + anchor)
+            address = base + anchor, number, ranges.of(core)
+            first = seen.setdefault((text[anchor:end], text[start:anchor]), address)[0]
             if first != base + anchor:
                 repeated[base + start : base + end] = True
                 repeated[first - (anchor - start) : first + (end - anchor)] = True
-    for number, seen in by_range.items():
-        yield number, *front_code(sorted((*key, anchor) for key, anchor in seen.items())), None
-    yield block["block"][0].as_py(), None, None, pack(np.diff(repeated, prepend=False).nonzero()[0])
-
-
-def _merge_range(rows: pa.Table, sampler: SuffixSampler) -> Iterator[tuple]:
-    """For each block, the repeated spans found in this range, as start, end, start, end."""
-    sorted_runs = []
-    for row in rows.to_pylist():
-        if row["spans"] is None:
-            sorted_runs.append(read_run(row["header"], row["body"], row["block"]))
-        else:
-            yield row["block"], row["spans"]
-    entries = list(_sharing_a_core(merge_runs(sorted_runs), sampler.shortest_core))
+    own_spans = pack(np.diff(repeated, prepend=False).nonzero()[0])
+    return route.send(number, sorted(key + address for key, address in seen.items()), [own_spans])
+
+
+def _range_repeats(suffixes: Suffixes, sampler: SuffixSampler) -> Entries:
+    """The repeated spans that a range knows of, addressed to their blocks."""
+    found = [(suffixes.task, *unpack(spans).reshape(-1, 2).T) for spans in suffixes.own_spans]
+    found += _spans_by_block(suffixes.merged, sampler)
+    addressed = (np.stack(np.broadcast_arrays(*spans)) for spans in found)
+    blocks, starts, ends = np.hstack([np.empty((3, 0), np.int64), *addressed])
+    return {"to": blocks, "start": starts, "size": ends - starts}
+
+
+def _spans_by_block(merged: Iterable[Entry], sampler: SuffixSampler) -> Iterator[tuple]:
+    """Each block with the starts and ends of its spans that repeat among the merged suffixes."""
+    entries = list(_sharing_a_core(merged, sampler.shortest_core))
     if not entries:
         return
-    before, anchors, blocks = zip(*(carried for _, carried in entries))
+    before, anchors, blocks, _ = zip(*(carried for _, carried in entries))
     left, right = _repeated_extent(np.array([shared for shared, _ in entries]), before, sampler)
     anchors, blocks = np.array(anchors), np.array(blocks)
     found = right.nonzero()[0]
     found = found[np.argsort(blocks[found])]
     starts, ends = (anchors - left)[found], (anchors + right)[found]
     for block, part in runs(blocks[found]):
-        yield block, pack(np.column_stack(merge_spans(starts[part], ends[part])).ravel())
+        yield block, *merge_spans(starts[part], ends[part])
 
 
 def _sharing_a_core(merged: Iterable[Entry], core: int) -> Iterator[tuple[int, object]]:
@@ -196,10 +229,11 @@ def _repeated_extent(
     return left, right
 
 
-def _cut_block(block: pa.Table, repeats: pa.Table) -> list:
+def _cut_block(block: pa.Table, repeats: pa.RecordBatch) -> list:
     texts = as_bytes(block["text"])
     bounds = _text_bounds(texts)
-    starts, ends = merge_spans(*unpack_all(repeats["spans"]).reshape(-1, 2).T)
+    starts = repeats["start"].to_numpy()
+    starts, ends = merge_spans(starts, starts + repeats["size"].to_numpy())
     text = np.searchsorted(bounds, starts, side="right") - 1
     starts, ends = starts - bounds[text], ends - bounds[text]
     for number, part in runs(text):

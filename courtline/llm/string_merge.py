@@ -24,24 +24,26 @@ def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
     return end - (difference.bit_length() + 7) // 8
 
 
-def front_code(records: Iterable[tuple[bytes, bytes, int]]) -> tuple[bytes, bytes]:
-    """A run of sorted ``(string, attachment, position)``, with no shared prefix written twice."""
+def front_code(records: Iterable[tuple]) -> tuple[bytes, bytes]:
+    """A run of sorted ``(string, attachment, *numbers)``, with no shared prefix written twice."""
     header, body, previous = [], [], b""
-    for string, attachment, position in records:
+    for string, attachment, *numbers in records:
         shared = common_prefix(previous, string)
-        header.append((shared, len(string) - shared, len(attachment), position))
+        header.append((shared, len(string) - shared, len(attachment), *numbers))
         body += attachment, string[shared:]
         previous = string
-    return pack(np.transpose(header).ravel()), zstandard.compress(b"".join(body))
+    return pack(np.append(len(header), np.transpose(header))), zstandard.compress(b"".join(body))
 
 
-def read_run(header: bytes, body: bytes, origin: object = None) -> Iterator[Entry]:
-    """The entries of a front-coded run. Each carries ``(attachment, position, origin)``."""
-    data, at, string = zstandard.decompress(body), 0, b""
-    for shared, rest, attached, position in unpack(header).reshape(4, -1).T.tolist():
+def read_run(header: bytes, body: bytes) -> Iterator[Entry]:
+    """The entries of a front-coded run. Each carries ``(attachment, *numbers)``."""
+    fields, data, at, string = unpack(header), zstandard.decompress(body), 0, b""
+    if not fields[0]:
+        return
+    for shared, rest, attached, *numbers in fields[1:].reshape(-1, fields[0]).T.tolist():
         middle = at + attached
         string = string[:shared] + data[middle : middle + rest]
-        yield shared, string, (data[at:middle], position, origin)
+        yield shared, string, (data[at:middle], *numbers)
         at = middle + rest
 
 

@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from courtline.llm.exchange import Route
+from courtline.llm.suffix_route import SuffixRoute
+from tests.llm.corpus import prose
 
 SCHEMA = pa.schema({"to": pa.int32(), "key": pa.uint64(), "ids": pa.list_(pa.int64())})
 
@@ -29,3 +31,30 @@ def test_every_entry_arrives_unchanged_and_no_task_sends_more_parcels_than_the_b
     assert all(set(entries["to"].to_pylist()) == {task} for task, entries in held.items())
     arrived, expected = pa.concat_batches(held.values()), pa.concat_batches(sent)
     assert arrived.sort_by("key") == expected.sort_by("key")
+
+
+@pytest.mark.parametrize(("base", "hops"), [(23, 1), (5, 2), (3, 3)])
+def test_suffixes_reach_their_range_in_order_and_no_task_merges_more_runs_than_the_base(base, hops):
+    def delivered(parcels):
+        inboxes = defaultdict(list)
+        for receiver, parcel in parcels:
+            inboxes[receiver].append({"block": receiver, "parcel": parcel})
+        assert max(map(len, inboxes.values())) <= base + 1
+        return [pa.Table.from_pylist(inbox) for inbox in inboxes.values()]
+
+    route, sent, parcels = SuffixRoute(base, hops), [], []
+    for block in range(23):
+        words = enumerate(prose(block, 300, "abcdefghijklmnopqrstuvw").encode().split())
+        suffixes = sorted((word, b"before", at, block, word[0] - ord("a")) for at, word in words)
+        sent += suffixes
+        parcels += route.send(block, suffixes, [bytes([block])])
+    for hop in range(1, hops):
+        parcels = [parcel for own in delivered(parcels) for parcel in route.relay(own, hop)]
+
+    arrived = []
+    for task, merged, own_spans in sorted(map(route.receive, delivered(parcels))):
+        suffixes = [(suffix, *carried) for _, suffix, carried in merged]
+        assert {suffix[-1] for suffix in suffixes} == {task} and own_spans == [bytes([task])]
+        arrived += suffixes
+    assert sorted(arrived) == sorted(sent)
+    assert [suffix[0] for suffix in arrived] == sorted(suffix[0] for suffix in sent)
