@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, through learned binary codes and multi-index hashing.
 
-All vectors are dealt into shards of bounded size, each with its own index. The queries stream past
-every shard, which retrieves all codes within a Hamming radius and reranks them on the original
-vectors. Only the rotation and the sample that it is learned from are ever in one place.
+All vectors are dealt into shards of bounded bytes, each with one or several indexes. The queries
+stream past every shard once, which retrieves all codes within a Hamming radius and reranks them on
+the original vectors. Only the rotation and the sample that it is learned from are in one place.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +22,9 @@ from courtline.llm.multi_index import MultiIndex
 NEIGHBOURS = 5
 CODE_BITS = 256
 SHORTLIST = 512
-SHARD_ROWS = 2**15
+INDEX_ROWS = 2**15
+INDEX_BYTES_PER_ROW = 512
+SHARD_BYTES = 128 * 2**20
 SAMPLE_ROWS = 4096
 ROTATION_STEPS = 20
 SEED = 42
@@ -36,14 +38,14 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = NEIGHBOURS,
     shortlist: int = SHORTLIST,
-    shard_rows: int = SHARD_ROWS,
+    index_rows: int = INDEX_ROWS,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest.
 
     Both inputs have ``vec_id`` and ``embedding``. The rotation is learned from at most
-    ``sample_rows`` vectors, and every vector is indexed. In each shard the radius grows until it
-    holds ``shortlist`` codes; all codes within it are reranked, however many they are.
+    ``sample_rows`` vectors, and every vector is indexed. In each index of up to ``index_rows`` the
+    radius grows until it holds ``shortlist`` codes; all codes within it are reranked, however many.
 
     A query never finds its own id, and ties go to the smaller id. Rows without an id take no part,
     nor do vectors that are null, zero or not finite. Repeated rows count once, an id with several
@@ -53,17 +55,25 @@ def nearest_neighbours(
     rows, width = _shape(vectors, queries)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).toArrow()
     rotation = learn_rotation(_unit_rows(sample["embedding"].combine_chunks(), width))
-    indexer = partial(_hashed_candidates, rotation=rotation, shortlist=max(shortlist, k + 1))
-    return _search(vectors, queries, k, ceil(rows / shard_rows), width, indexer)
+    indexer = partial(
+        _hashed_candidates, rotation=rotation, shortlist=max(shortlist, k + 1), most=index_rows
+    )
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return _search(vectors, queries, k, shard_count(rows, width, cores, index_rows), width, indexer)
 
 
-def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shard_rows: int = SHARD_ROWS
-) -> DataFrame:
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """What ``nearest_neighbours`` aims at, found by scoring every vector; for measuring recall."""
     vectors, queries = _usable(vectors), _usable(queries)
     rows, width = _shape(vectors, queries)
-    return _search(vectors, queries, k, ceil(rows / shard_rows), width, _all_candidates)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return _search(vectors, queries, k, shard_count(rows, width, cores), width, _all_candidates)
+
+
+def shard_count(rows: int, width: int, cores: int, index_rows: int = INDEX_ROWS) -> int:
+    """As few shards as fit in memory and keep the cores busy, since each is sent every query."""
+    size = rows * (8 * width + INDEX_BYTES_PER_ROW)
+    return max(ceil(size / SHARD_BYTES), min(cores, ceil(rows / index_rows)))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -109,12 +119,20 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _hashed_candidates(units: np.ndarray, rotation: np.ndarray, shortlist: int) -> Callable:
+def _hashed_candidates(
+    units: np.ndarray, rotation: np.ndarray, shortlist: int, most: int
+) -> Callable:
     def code_of(vectors: np.ndarray) -> np.ndarray:
         return np.packbits(vectors @ rotation > 0, axis=-1).view(np.uint64)
 
-    index = MultiIndex(code_of(units))
-    return lambda query: index.nearest(code_of(query), shortlist)
+    parts = np.array_split(np.arange(len(units)), ceil(len(units) / most))
+    indexes = [(rows, MultiIndex(code_of(units[rows]))) for rows in parts]
+
+    def candidates(query: np.ndarray) -> np.ndarray:
+        code = code_of(query)
+        return np.concatenate([rows[index.nearest(code, shortlist)] for rows, index in indexes])
+
+    return candidates
 
 
 def _all_candidates(units: np.ndarray) -> Callable:
@@ -131,7 +149,7 @@ def _search(
     search = partial(_search_shards, k=k, width=width, indexer=indexer)
     found = (
         both.repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "asks", "vec_id")
+        .sortWithinPartitions("shard", "asks", "vec_id", "embedding")
         .mapInArrow(search, "query_id long, vec_id long, score double")
         .repartition("query_id")
         .groupBy("query_id", "vec_id")

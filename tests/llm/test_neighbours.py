@@ -3,7 +3,15 @@ import pytest
 
 from courtline.llm import jobs
 from courtline.llm.multi_index import MultiIndex
-from courtline.llm.neighbours import exact_neighbours, learn_rotation, nearest_neighbours, recall
+from courtline.llm.neighbours import (
+    INDEX_ROWS,
+    SHARD_BYTES,
+    exact_neighbours,
+    learn_rotation,
+    nearest_neighbours,
+    recall,
+    shard_count,
+)
 from courtline.llm.tables import SCHEMAS
 from tests.llm.corpus import frame, stored
 
@@ -28,12 +36,19 @@ def test_learning_keeps_the_rotation_orthonormal_and_lowers_the_loss_of_signs():
     assert np.abs(sample @ learned).sum() > np.abs(sample @ random).sum()
 
 
-def test_recall_over_several_shards_with_a_hot_vector(spark):
+def test_shards_hold_several_indexes_of_short_vectors_and_less_than_one_of_long_ones():
+    rows = 10**9
+    assert rows / shard_count(rows, 64, cores=1000) > 3 * INDEX_ROWS
+    assert rows / shard_count(rows, 4096, cores=1000) * 4096 * 8 < SHARD_BYTES
+
+
+@pytest.mark.parametrize(("index_rows", "shortlist"), [(3000, 150), (300, 15)])
+def test_recall_over_several_shards_with_a_hot_vector(spark, index_rows, shortlist):
     points = np.random.default_rng(0).standard_normal((9000, 32))
     points[::3] = points[0]
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
     queries = vectors.where("vec_id % 100 = 0")
-    found = nearest_neighbours(vectors, queries, shortlist=150, shard_rows=3000).cache()
+    found = nearest_neighbours(vectors, queries, shortlist=shortlist, index_rows=index_rows).cache()
     assert recall(found, exact_neighbours(vectors, queries)) > 0.95
     copies = found.where("query_id = 300").orderBy("rank").collect()
     assert [row.vec_id for row in copies] == [0, 3, 6, 9, 12]
@@ -52,7 +67,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_an_id_whose_vectors_lie_in_many_shards_counts_once_with_its_best(spark):
     rows = [(1, [1.0, 0.0]), (3, [0.0, 1.0]), *((2, [3.0, 4.0 + n]) for n in range(200))]
     vectors = frame(spark, rows, VECTORS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), shard_rows=50)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), index_rows=50)
     assert sorted(found.collect()) == [(1, 1, 2, pytest.approx(0.6)), (1, 2, 3, 0.0)]
 
 
