@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from courtline.llm.arrays import offsets, shard_of, span_hashes
 from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange
-from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, numbered, pieces
+from courtline.llm.tasks import BLOCK_BYTES, Blocks, column, numbered, pieces, release_memory
 from courtline.llm.texts import SPACE, Words, as_bytes
 from courtline.llm.word_encoder import WordEncoder
 from courtline.runtime.scratch import small_table
@@ -71,20 +71,35 @@ def decode(
     joined = tokens.join(F.broadcast(table), "id", "left").select(opening, "id", "piece")
     added = StructType.fromDDL("decoded string, ids array<int>" if keep_ids else "decoded string")
     result = StructType([*others.schema.toNullable(), *added])
-    regroup = partial(_joined_pieces, separator=separator, layout=to_arrow_schema(result))
-    return joined.mapInArrow(lambda batches: map(regroup, _whole_texts(batches)), result)
+    layout = to_arrow_schema(result)
 
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        return (_joined_pieces(tokens, separator, layout) for tokens in _whole_texts(batches))
 
-def _dictionary(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
-    """The distinct ones among words laid end to end, and which of them each word is."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    return joined.mapInArrow(regroup, result)
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Words laid end to end as an Arrow array on the same bytes."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _coded_words(block: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The block's words and the bounds of its texts in them, split piecewise to save memory."""
+    strings, counts = [], []
+    for piece in pieces(block.select(["text"]).to_batches()):
+        words = Words.of(as_bytes(piece["text"]))
+        strings.append(_strings(words.data, words.starts))
+        counts.append(words.counts)
+    coded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    return coded, offsets(np.concatenate(counts))
 
 
 def _distinct_words(block: pa.Table, shards: int) -> tuple[pa.ListArray, np.ndarray, pa.ListArray]:
     """The distinct words by shard, their shards, and for each text the slots of its words."""
-    words = Words.of(as_bytes(block["text"]))
-    coded = _dictionary(words.data, words.starts)
+    coded, text_bounds = _coded_words(block)
     bounds = offsets(pc.binary_length(coded.dictionary).to_numpy())
     data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, bounds[-1])
     # Variants of a word meet in one shard: the hash ignores ASCII case and a closing mark.
@@ -94,7 +109,7 @@ def _distinct_words(block: pa.Table, shards: int) -> tuple[pa.ListArray, np.ndar
     order = pc.sort_indices(keys, [("shard", "ascending"), ("word", "ascending")]).to_numpy()
     distinct = pa.ListArray.from_arrays(bounds - np.arange(len(bounds)), data[data != SPACE])
     slots = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
-    return distinct.take(order), shard[order], pa.ListArray.from_arrays(words.bounds, slots)
+    return distinct.take(order), shard[order], pa.ListArray.from_arrays(text_bounds, slots)
 
 
 def _ask(block: pa.Table, shards: int) -> Entries:
@@ -104,7 +119,8 @@ def _ask(block: pa.Table, shards: int) -> Entries:
 
 def _encode_shard(asked: pa.RecordBatch, vocabulary: Broadcast) -> Entries:
     """Encode this shard of the word table, and join it to the blocks' requests."""
-    coded = _dictionary(asked["word"].values.to_numpy(), asked["word"].offsets.to_numpy())
+    spelt = asked["word"]
+    coded = _strings(spelt.values.to_numpy(), spelt.offsets.to_numpy()).dictionary_encode()
     words = (word.decode(errors="replace") for word in coded.dictionary.to_pylist())
     table = pa.array(WordEncoder(*vocabulary.value).encode_each(words), pa.list_(pa.int32()))
     return {"to": asked["sender"], "slot": asked["slot"], "ids": table.take(coded.indices)}

@@ -1,5 +1,7 @@
 """Running array code over documents in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
@@ -49,6 +51,13 @@ def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterat
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each sit on their heaviest step's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -192,8 +201,7 @@ class Blocks:
         def extend(block: pa.Table, own: pa.Table) -> pa.Table:
             block = _ordered(block)
             computed = compute(block, own)
-            # The worker now idles beside those of later steps, and should not sit on its peak.
-            pa.default_memory_pool().release_unused()
+            release_memory()
             return pa.table([*block.select(carried).columns, *computed], schema=layout)
 
         extended = self._with(replies).applyInArrow(extend, result).toDF(*names, *added.names)
