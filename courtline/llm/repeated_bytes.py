@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.arrays import merge_spans, offsets, pack, runs, unpack
-from courtline.llm.exchange import MAX_FANOUT, Entries, Exchange, number_of
+from courtline.llm.exchange import Entries, Exchange, number_of
 from courtline.llm.string_merge import Entry, common_prefix
 from courtline.llm.suffix_route import Suffixes, SuffixRoute
 from courtline.llm.suffix_sampling import SuffixSampler
@@ -39,6 +39,8 @@ DOCUMENT_STRIDE = 32
 SUFFIX_STRIDE = 8
 FEWEST_CROWDED = 16
 MAX_SPLITTERS = 2**14
+# A further level shuffles every suffix again, so runs may first shrink to a few kilobytes.
+MAX_RUNS = 4096
 
 
 class Ranges(NamedTuple):
@@ -58,7 +60,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = MATCH_BYTES,
     block_bytes: int = BLOCK_BYTES,
-    max_fanout: int = MAX_FANOUT,
+    max_fanout: int = MAX_RUNS,
     max_splitters: int = MAX_SPLITTERS,
 ) -> DataFrame:
     """Find each UTF-8 byte within a string of ``length`` bytes that also starts anywhere else.
