@@ -143,7 +143,7 @@ class League:
         """The typed quotes that have a player key. Copies stay unless ``distinct``."""
         log = self._log("prop_quotes", market, days)
         typed = quotes.typed_quotes(log.distinct() if distinct else log, zone)
-        return names.join_spellings(typed, names.spelling_keys(log, self.aliases))
+        return names.keyed_log(typed, self.aliases, log)
 
     def picks(
         self, market: str | None = None, days: DayRange = ALL_DAYS, store: Warehouse | None = None
@@ -158,7 +158,7 @@ class League:
             stored = stored.where(F.col("market") == market) if market else stored
             older = lacking_keys(log, stored, MARKET_DAY)
             log = stored.unionByName(older, allowMissingColumns=True)
-        return names.join_spellings(log, names.spelling_keys(log, self.aliases))
+        return names.keyed_log(log, self.aliases)
 
     def _log(self, name: str, market: str | None, days: DayRange) -> DataFrame:
         log = self.table(name).where(days.covers("quote_ts"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import display_name, name_key, plain_name
+from courtline.operators.timeline import FEW_HOT_KEYS, max_rows_per_key
 from courtline.runtime.scratch import materialize
 
 
@@ -55,6 +56,32 @@ def join_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
     return rows.join(spellings, "player").selectExpr(*rows.columns, "player_key")
 
 
+def keyed_log(
+    rows: DataFrame, aliases: DataFrame, source: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """``join_spellings`` for quotes or picks, of which a star's name may hold any share.
+
+    A spelling with more rows than one task should hold is dealt into pieces by ``quote_ts``.
+    Adaptive execution is not enough here: it goes by compressed bytes, and a star's rows take
+    many times those to sort. Spellings are counted in ``source``, if ``rows`` were made from one
+    that is cheaper to read. With ``how="left"``, rows without a key stay.
+    """
+    max_rows = max_rows_per_key(rows.sparkSession)
+    counted = (rows if source is None else source).groupBy("player").count()
+    sized = counted.selectExpr("player", f"int(ceil(count / {max_rows})) AS _pieces")
+    spellings = materialize(with_player_key(sized, aliases))
+    crowded = spellings.where("_pieces > 1").orderBy(F.desc("_pieces"), "player")
+    pieces = dict(crowded.selectExpr("ifnull(player, '')", "_pieces").take(FEW_HOT_KEYS))
+    dealt, keys, on = rows, spellings.where("player_key IS NOT NULL"), ["player"]
+    if pieces:
+        is_hot = F.ifnull("player", F.lit("")).isin(*pieces)
+        count = F.when(is_hot, max(pieces.values())).otherwise(1)
+        dealt = rows.withColumn("_piece", F.pmod(F.hash("quote_ts"), count))
+        keys = keys.withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
+        on.append("_piece")
+    return dealt.join(keys, on, how).selectExpr(*rows.columns, "player_key")
+
+
 def canonical_team(rows: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
     """Replace a site's team code in ``column`` by the league's, where they differ."""
     return _with_alias(rows, aliases, "team", column).drop("_canonical")

@@ -9,7 +9,7 @@ from courtline.functions.dates import hour_start
 from courtline.ml.bundle import score
 from courtline.operators.joins import having_keys, lacking_keys
 from courtline.plans.league import League
-from courtline.plans.names import join_spellings, with_player_key
+from courtline.plans.names import keyed_log, with_player_key
 from courtline.plans.quotes import HAS_LINE, HAS_PRICES, typed_quotes
 from courtline.plans.slates import current_rosters, quotable_slate, slate_form
 from courtline.runtime.scratch import materialize
@@ -35,8 +35,7 @@ def stream_closing_quotes(
     closing.create_like(league.keyed(quotes).select(columns))
 
     def handle(batch: DataFrame) -> None:
-        spellings = league.keyed(batch.select("player").distinct())
-        keyed = join_spellings(batch, spellings).select(columns)
+        keyed = keyed_log(batch, league.aliases).select(columns)
         closing.upsert(news(closing, keyed, QUOTE_ORDER, DayRange.spanning(batch, "quote_day")))
 
     pace.run(quotes, store, "closing_quotes", handle)
@@ -58,19 +57,19 @@ def stream_hourly_quote_activity(
     """Keep exact counts of quotes, players and junk per market and hour; copies count once."""
     league, store = League(spark, data_dir), Warehouse(spark, warehouse)
     seen, activity = store.live_seen_quotes, store.live_activity
-    quotes = typed_quotes(with_player_key(pace.read(league, "prop_quotes"), league.aliases)).select(
+    quotes = typed_quotes(pace.read(league, "prop_quotes")).select(
         *QUOTE,
-        "player_key",
         hour_start("quote_ts").alias("hour_start"),
         F.expr(f"NOT ({HAS_LINE}) AS bad_line"),
         F.expr(f"NOT ({HAS_PRICES}) AS bad_price"),
     )
-    seen.create_like(quotes)
+    columns = [*QUOTE, "player_key", "hour_start", "bad_line", "bad_price"]
+    seen.create_like(with_player_key(quotes, league.aliases).select(columns))
     activity.create_like(_activity(seen.read()))
 
     def handle(batch: DataFrame) -> None:
         days = DayRange.spanning(batch, "quote_ts")
-        seen.append(batch.distinct(), days)
+        seen.append(keyed_log(batch.distinct(), league.aliases, batch, "left"), days)
         activity.upsert(_activity(having_keys(seen.read(days), batch, activity.keys)))
 
     pace.run(quotes, store, "quote_activity", handle)
@@ -100,23 +99,22 @@ def stream_score_quotes(
         lines = typed_quotes(log.where("market = 'points'")).where(HAS_LINE)
         return lines.select(*waiting.keys, "game_date", "line")
 
-    def scored(quotes: DataFrame) -> DataFrame:
+    def scored(keyed: DataFrame) -> DataFrame:
         return (
-            league.keyed(quotes)
-            .join(predicted, list(PLAYER_DAY))
+            keyed.join(predicted, list(PLAYER_DAY))
             .withColumn("side", pick_by_prediction("prediction", "line"))
             .select(*results.keys, "player_id", "line", "prediction", "side")
         )
 
     def handle(batch: DataFrame) -> None:
         quotes, days = batch.distinct(), DayRange.spanning(batch)
-        results.append(scored(quotes), days)
+        results.append(scored(keyed_log(quotes, league.aliases, batch)), days)
         waiting.append(lacking_keys(quotes.dropna(), results.read(days), results.keys), days)
 
-    results.create_like(scored(readable(league.table("prop_quotes"))))
+    results.create_like(scored(league.keyed(readable(league.table("prop_quotes")))))
     if waiting.exists():
         slate_days = DayRange.spanning(predicted)
-        due = materialize(scored(waiting.read(slate_days)))
+        due = materialize(scored(keyed_log(waiting.read(slate_days), league.aliases)))
         results.append(due, slate_days)
         waiting.upsert(waiting.read().limit(0), remove=due)
     pace.run(readable(pace.read(league, "prop_quotes")), store, "scored_quotes", handle)
