@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 1_000_000
 MOST_SMALL_TASKS = 256
+ROWS_PER_TREE_TASK = 250_000
+MOST_SMALL_TREE_TASKS = 12
 
 
 def sum_over_batches(
@@ -39,3 +41,9 @@ def training_partitions(row_count: int) -> int:
     """The tasks of a fit. They follow from the rows alone, so a seeded fit is the same anywhere."""
     small_tasks = min(ceil(row_count / MIN_ROWS_PER_TASK), MOST_SMALL_TASKS)
     return max(1, small_tasks, ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+def tree_partitions(row_count: int) -> int:
+    """``training_partitions`` for trees: fewer, since each task adds a histogram for every leaf."""
+    small_tasks = min(training_partitions(row_count), MOST_SMALL_TREE_TASKS)
+    return max(small_tasks, ceil(row_count / ROWS_PER_TREE_TASK))

@@ -1,42 +1,39 @@
-"""The single learners: a logistic model, and MLlib's forests and boosted trees."""
+"""The single learners: a logistic model, forests and boosted trees."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from math import sqrt
+from operator import or_
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.ml.batches import training_partitions
+from courtline.ml.batches import tree_partitions
+from courtline.ml.examples import Examples, binned_examples
+from courtline.ml.growth import LEAST_GAIN, Booster, Growth, boost, grow_forests
 from courtline.ml.logistic import Problem, fit_logistics
-from courtline.ml.mllib import Ensemble
-from courtline.ml.models import (
-    FEATURES,
-    TREE_OUTPUT,
-    Model,
-    NoModel,
-    TreeClassifier,
-    TreeModel,
-    feature_vector,
-)
+from courtline.ml.models import TREE_OUTPUT, Model, NoModel, TreeClassifier, TreeModel
+from courtline.ml.trees import GROW, VALIDATE, Trees
 from courtline.operators.splits import SEED, TRAIN_SHARE, Chronology, random_share
 from courtline.runtime.reporting import log
-from courtline.runtime.scratch import cached, shared_folder
-from courtline.runtime.threads import map_concurrently
 from courtline.stats import PLAYER_DAY_ORDER, PLAYER_GAME_ORDER
 
 LABEL = "outcome"
 WEIGHT = "time_decay_weight"
 VALIDATION = "validation"
-# Boosting ends with the first tree that lowers the validation loss by less than this share.
-LEAST_GAIN = 1e-4
+CLASSIFIER_BINS = 32
 REGRESSION_BINS = 64
 DEEPEST_TREE = 30
 
+# Bins a learner's rows, given each row's role in each subset.
+Binning = Callable[[Sequence[Column]], AbstractContextManager[Examples]]
+
 
 class Classifier(ABC):
     """A way to learn the chance that ``outcome`` is 1."""
@@ -73,34 +70,13 @@ def content_draw(inputs: Sequence[str]) -> Column:
 class TreeLayout:
     """How a tree learner deals out its rows.
 
-    ``order`` names a row and its place in time, the date first. MLlib draws its samples partition
-    by partition, so ``partitions`` belongs to a model's settings; by default the row count sets it.
+    ``order`` names a row and its place in time, the date first. Samples are drawn partition by
+    partition, so ``partitions`` belongs to a model's settings; by default the row count sets it.
     """
 
     order: Sequence[str] = PLAYER_DAY_ORDER
     partitions: int | None = None
 
-    @contextmanager
-    def examples(
-        self, rows: DataFrame, inputs: Sequence[str], label: Column, *extra: str
-    ) -> Iterator[tuple[DataFrame, int]]:
-        """Cached ``features`` and ``label`` columns, and the number of their partitions.
-
-        They are laid out by key alone, which makes a seeded fit repeatable on any cluster,
-        whatever order the rows arrive in, and after an executor is lost.
-        """
-        shared_folder(rows.sparkSession)
-        partitions = self.partitions or training_partitions(rows.count())
-        width = {"ml_attr": {"num_attrs": len(inputs)}}
-        vector = feature_vector(inputs).alias(FEATURES, metadata=width)
-        laid_out = (
-            rows.select(vector, label, *self.order, *extra)
-            .repartition(partitions, *self.order)
-            .sortWithinPartitions(*self.order)
-        )
-        with cached(laid_out) as examples:
-            yield examples, partitions
-
 
 class Boosting(ABC):
     """Growing up to ``trees`` boosted trees, for as long as each one helps on later rows."""
@@ -108,54 +84,57 @@ class Boosting(ABC):
     trees: int
     order: Sequence[str]
 
+    @abstractmethod
+    def growth(self) -> Growth:
+        """The rules by which this learner's trees grow."""
+
     @abstractmethod
     def estimator(self) -> Estimator:
-        """The MLlib estimator with this learner's settings."""
+        """The MLlib estimator with this learner's settings. Short of draws, it fits the same."""
 
     def validating_estimator(self) -> Estimator:
         """The estimator that holds back ``validation`` rows and stops when they gain nothing."""
         estimator = self.estimator().setValidationIndicatorCol(VALIDATION)
         return estimator.setParams(validationTol=LEAST_GAIN)
 
-    def sized_estimator(self, examples: DataFrame) -> Estimator:
-        """The estimator for all rows, with as many trees as help on their latest fifth."""
-        chronology, trees = Chronology(examples, self.order), 1
+    def grow(self, rows: DataFrame, binning: Binning, subsets: Sequence[Column]) -> list[Trees]:
+        """Per subset, as many trees as help on the latest fifth of all the subsets' rows."""
+        used = reduce(or_, subsets)
+        chronology, trees = Chronology(rows.where(used), self.order), 1
         if earlier_rows := int(TRAIN_SHARE * chronology.size):
             (earlier,) = chronology.before([earlier_rows])
-            grow = Ensemble.fitter(self.validating_estimator())
-            trees = grow(examples.withColumn(VALIDATION, ~earlier)).tree_count
+            with binning([F.when(used, F.when(earlier, GROW).otherwise(VALIDATE))]) as examples:
+                (trial,) = boost(examples, [Booster(examples, 0, self.growth(), validated=True)])
+            trees = trial.trees.tree_count
         log.info("validation keeps %d of at most %d boosted trees", trees, self.trees)
-        return self.estimator().setMaxIter(trees)
+        sized = replace(self.growth(), trees=trees)
+        with binning([F.when(subset, GROW) for subset in subsets]) as examples:
+            boosters = [Booster(examples, subset, sized) for subset in range(len(subsets))]
+            return [booster.trees for booster in boost(examples, boosters)]
 
 
 class _TreeLearner(TreeLayout, Classifier):
     @abstractmethod
-    def sized_estimator(self, examples: DataFrame) -> Estimator:
-        """The MLlib estimator that all subsets of the examples are fitted with."""
+    def grow(self, rows: DataFrame, binning: Binning, subsets: Sequence[Column]) -> list[Trees]:
+        """The trees of each subset, all of which have both outcomes."""
 
     def fit_each(
         self, rows: DataFrame, inputs: Sequence[str], subsets: Sequence[Column]
     ) -> list[Model]:
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
         members = {f"_in_{index}": subset for index, subset in enumerate(subsets)}
         marked = rows.withColumns(members)
-        with self.examples(marked, inputs, label, *members) as (examples, partitions):
-            has_both = examples.selectExpr(
-                *(f"any({m} AND label = 0) AND any({m} AND label = 1) AS {m}" for m in members)
-            ).first()
-            if not any(has_both):
-                return [NoModel(tuple(inputs))] * len(members)
-            estimator = self.sized_estimator(examples.where(" OR ".join(members)))
-            only_chances = estimator.setRawPredictionCol("").setPredictionCol("")
-            grow = Ensemble.fitter(only_chances.setProbabilityCol(TREE_OUTPUT))
-
-            def fit(member: str) -> Model:
-                if not has_both[member]:
-                    return NoModel(tuple(inputs))
-                return TreeClassifier(tuple(inputs), grow(examples.where(member)), partitions)
-
-            return map_concurrently(rows.sparkSession, fit, members)
+        size, *has_both = marked.selectExpr(
+            "count(*)", *(f"any({m} AND {LABEL} = 0) AND any({m} AND {LABEL} = 1)" for m in members)
+        ).first()
+        models: dict[str, Model] = dict.fromkeys(members, NoModel(tuple(inputs)))
+        if usable := [member for member, both in zip(members, has_both) if both]:
+            partitions = self.partitions or tree_partitions(size)
+            label, weight = F.col(LABEL).cast("byte"), F.lit(1).cast("byte")
+            layout = {"bins": CLASSIFIER_BINS, "order": self.order, "partitions": partitions}
+            binning = partial(binned_examples, marked, inputs, label, weight, **layout)
+            for member, trees in zip(usable, self.grow(marked, binning, [*map(F.col, usable)])):
+                models[member] = TreeClassifier(tuple(inputs), trees, partitions)
+        return list(models.values())
 
 
 @dataclass(frozen=True)
@@ -166,13 +145,12 @@ class Forest(_TreeLearner):
     depth: int = 8
     min_leaf_share: float = 0.03
 
-    def sized_estimator(self, examples: DataFrame) -> Estimator:
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=SEED,
-        )
+    def grow(self, rows: DataFrame, binning: Binning, subsets: Sequence[Column]) -> list[Trees]:
+        """Each tree gets a bootstrap sample, and each split tries the root of the input count."""
+        with binning([F.when(subset, GROW) for subset in subsets]) as examples:
+            draws = {"row_share": None, "input_share": 1 / sqrt(len(examples.subsets[0].cuts))}
+            growth = Growth(self.trees, self.depth, self.min_leaf_share, **draws)
+            return grow_forests(examples, growth)
 
 
 @dataclass(frozen=True)
@@ -184,6 +162,15 @@ class BoostedClassifier(Boosting, _TreeLearner):
     learning_rate: float = 0.05
     min_leaf_share: float = 0.03
 
+    def growth(self) -> Growth:
+        return Growth(
+            trees=self.trees,
+            depth=self.depth,
+            min_leaf_share=self.min_leaf_share,
+            learning_rate=self.learning_rate,
+            logistic=True,
+        )
+
     def estimator(self) -> Estimator:
         return GBTClassifier(
             maxIter=self.trees,
@@ -210,6 +197,17 @@ class BoostedRegressor(Boosting, TreeLayout):
     input_share: float = 1.0
     order: Sequence[str] = field(default=PLAYER_GAME_ORDER, kw_only=True)
 
+    def growth(self) -> Growth:
+        return Growth(
+            trees=self.trees,
+            depth=self.depth,
+            min_leaf_share=1 / self.leaves,
+            min_leaf_rows=self.min_leaf_rows,
+            row_share=self.row_share,
+            input_share=self.input_share,
+            learning_rate=self.learning_rate,
+        )
+
     def estimator(self) -> Estimator:
         return GBTRegressor(
             maxIter=self.trees,
@@ -225,10 +223,16 @@ class BoostedRegressor(Boosting, TreeLayout):
             seed=SEED,
         )
 
+    def binning(
+        self, rows: DataFrame, inputs: Sequence[str], target: str, partitions: int
+    ) -> Binning:
+        label, weight = F.col(target).cast("double"), F.col(WEIGHT).cast("double")
+        layout = {"bins": REGRESSION_BINS, "order": self.order, "partitions": partitions}
+        return partial(binned_examples, rows, inputs, label, weight, **layout)
+
     def fit(self, rows: DataFrame, inputs: Sequence[str], target: str) -> Model:
-        label = F.col(target).cast("double").alias("label")
-        with self.examples(rows, inputs, label, WEIGHT) as (examples, partitions):
-            if examples.isEmpty():
-                return NoModel(tuple(inputs))
-            grow = Ensemble.fitter(self.sized_estimator(examples))
-            return TreeModel(tuple(inputs), grow(examples), partitions)
+        if not (size := rows.count()):
+            return NoModel(tuple(inputs))
+        partitions = self.partitions or tree_partitions(size)
+        (trees,) = self.grow(rows, self.binning(rows, inputs, target, partitions), [F.lit(True)])
+        return TreeModel(tuple(inputs), trees, partitions)

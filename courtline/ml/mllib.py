@@ -1,15 +1,12 @@
-"""MLlib's fitted tree ensembles, used through their JVM objects.
+"""Tree ensembles stored in MLlib's format, used through their JVM objects.
 
 PySpark's own model classes mirror every parameter of every tree in Python, with dozens of calls to
-the JVM apiece. For the 70 ensembles of a training run that takes longer than growing them.
+the JVM apiece. For the ensembles of a bundle that takes longer than scoring with them.
 These handles are not public API, which is why the package pins PySpark's minor version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 JVM_PACKAGES = {
@@ -25,12 +22,6 @@ class Ensemble:
     def __init__(self, jvm_model):
         self._model = jvm_model
 
-    @classmethod
-    def fitter(cls, estimator: Estimator) -> Callable[[DataFrame], Ensemble]:
-        """``estimator.fit``, which several threads may call at once."""
-        estimator._transfer_params_to_java()
-        return lambda examples: cls(estimator._java_obj.fit(examples._jdf))
-
     @classmethod
     def load(cls, spark: SparkSession, kind: str, path: str) -> Ensemble:
         return cls(getattr(spark._jvm, f"{JVM_PACKAGES[kind]}.{kind}").load(path))
@@ -55,7 +46,3 @@ class Ensemble:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         return DataFrame(self._model.transform(examples._jdf), examples.sparkSession)
-
-    def squared_error(self, examples: DataFrame) -> float:
-        """A boosted regressor's mean squared error."""
-        return self._model.evaluateEachIteration(examples._jdf, "squared")[-1]

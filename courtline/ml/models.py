@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.numbers import sql_double
 from courtline.ml.mllib import Ensemble
+from courtline.ml.trees import Trees
 
 FEATURES = "features"
 TREE_OUTPUT = "tree_output"
@@ -88,10 +89,13 @@ class LogisticModel(LinearModel):
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """An MLlib tree ensemble, its inputs in training order, and the partitions it grew on."""
+    """A tree ensemble, its inputs in training order, and the partitions it grew on.
+
+    The ensemble is MLlib's in models that were stored in that format.
+    """
 
     inputs: Sequence[str]
-    ensemble: Ensemble
+    ensemble: Trees | Ensemble
     partitions: int | None = None
 
     def __post_init__(self):
@@ -99,16 +103,22 @@ class TreeModel(Model):
             raise ValueError(f"the trees were not trained on the inputs {list(self.inputs)}")
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        if isinstance(self.ensemble, Trees):
+            return self.ensemble.predict(rows, self.inputs, output)
+        return self._predict_by_mllib(rows, output)
+
+    def _predict_by_mllib(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.ensemble.transform(rows.withColumn(FEATURES, feature_vector(self.inputs)))
         return scored.drop(FEATURES).withColumnRenamed(TREE_OUTPUT, output)
 
 
 @dataclass(frozen=True)
 class TreeClassifier(TreeModel):
-    """Trees that give a chance for each of the two outcomes."""
+    """Trees that give the chance of outcome 1."""
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        return super().predict(rows, output).withColumn(output, F.get(vector_to_array(output), 1))
+    def _predict_by_mllib(self, rows: DataFrame, output: str) -> DataFrame:
+        chances = super()._predict_by_mllib(rows, output)
+        return chances.withColumn(output, F.get(vector_to_array(output), 1))
 
 
 def _check_training_order(inputs: Sequence[str], parts: Sequence[Model]) -> None:

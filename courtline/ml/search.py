@@ -2,20 +2,26 @@
 
 import random
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
-from math import inf
+from math import ceil, inf
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.ml.learners import VALIDATION, WEIGHT, BoostedRegressor
-from courtline.ml.mllib import Ensemble
+from courtline.ml.batches import MAX_ROWS_PER_TASK
+from courtline.ml.examples import Examples
+from courtline.ml.growth import Booster, boost
+from courtline.ml.learners import BoostedRegressor
+from courtline.ml.trees import GROW, MEASURE, VALIDATE
 from courtline.operators.splits import SEED, TRAIN_SHARE, Chronology, expanding_bounds
 from courtline.runtime.threads import map_concurrently
 
 DRAWS = 80
+# This many candidates share their passes over a fold, and such groups run side by side.
+CANDIDATES_PER_PASS = 20
 
 
 @dataclass(frozen=True)
@@ -50,25 +56,30 @@ def random_search(
     bounds = expanding_bounds(chronology.size)
     edges = chronology.before([*bounds, *(max(int(TRAIN_SHARE * bound), 1) for bound in bounds)])
     blocks, grown_on = list(pairwise(edges[: len(bounds)])), edges[len(bounds) :]
-    label = F.col(target).cast("double").alias("label")
-
-    with candidates[0].examples(rows, inputs, label, WEIGHT) as (examples, _):
-        spreads = [F.var_pop(F.when(~start & end, F.col("label"))) for start, end in blocks]
-        variances = examples.agg(*spreads).first() if blocks else ()
-        folds = [
-            (
-                examples.where(start).withColumn(VALIDATION, ~earlier),
-                examples.where(~start & end).withColumn(WEIGHT, F.lit(1.0)),
-                variance,
-            )
-            for (start, end), earlier, variance in zip(blocks, grown_on, variances)
-            if variance
+    spreads = [F.var_pop(F.when(~start & end, F.col(target))) for start, end in blocks]
+    variances = rows.agg(*spreads).first() if blocks else ()
+    folds = [fold for fold, variance in enumerate(variances) if variance]
+
+    with ExitStack() as caches:
+
+        def bin_fold(fold: int) -> Examples:
+            start, end = blocks[fold]
+            role = F.when(grown_on[fold], GROW).when(start, VALIDATE).when(end, MEASURE)
+            partitions = candidates[0].partitions or ceil(bounds[fold] / MAX_ROWS_PER_TASK)
+            binning = candidates[0].binning(rows.where(end), inputs, target, partitions)
+            return caches.enter_context(binning([role]))
+
+        binned = map_concurrently(rows.sparkSession, bin_fold, folds)
+        fits = [[Booster(own, 0, c.growth(), validated=True) for c in candidates] for own in binned]
+        largest_first = [
+            (examples, boosters[first : first + CANDIDATES_PER_PASS])
+            for examples, boosters in zip(binned[::-1], fits[::-1])
+            for first in range(0, len(candidates), CANDIDATES_PER_PASS)
         ]
+        map_concurrently(rows.sparkSession, lambda group: boost(*group), largest_first)
 
-        def try_out(draw: int) -> Trial:
-            grow = Ensemble.fitter(candidates[draw].validating_estimator())
-            r2 = [1 - grow(train).squared_error(test) / spread for train, test, spread in folds]
-            return Trial(draw, candidates[draw], r2)
+    def fold_r2(draw: int) -> list[float]:
+        return [1 - own[draw].measured_loss / variances[fold] for fold, own in zip(folds, fits)]
 
-        trials = map_concurrently(rows.sparkSession, try_out, range(len(candidates)))
+    trials = [Trial(draw, candidate, fold_r2(draw)) for draw, candidate in enumerate(candidates)]
     return sorted(trials, key=lambda trial: inf if trial.mean_r2 is None else -trial.mean_r2)

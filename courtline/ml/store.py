@@ -1,4 +1,4 @@
-"""Models on shared storage: a JSON manifest, with tree ensembles beside it in MLlib's format."""
+"""Models on shared storage: a JSON manifest, with any MLlib ensembles in folders beside it."""
 
 from collections.abc import Mapping
 from dataclasses import fields, is_dataclass
@@ -11,6 +11,7 @@ from courtline.ml.bundle import Bundle, Strategy
 from courtline.ml.learners import BoostedRegressor
 from courtline.ml.mllib import Ensemble
 from courtline.ml.search import Trial
+from courtline.ml.trees import Trees
 from courtline.runtime.threads import map_concurrently
 from courtline.sources.versions import Versions
 
@@ -21,6 +22,7 @@ STORABLE = {
         Strategy,
         Trial,
         BoostedRegressor,
+        Trees,
         models.NoModel,
         models.LinearModel,
         models.LogisticModel,
@@ -80,7 +82,7 @@ def _newest(spark: SparkSession, path: str) -> tuple[str, dict]:
 
 
 def _describe(value: Any, ensembles: list[Ensemble]) -> Any:
-    """``value`` as JSON data; tree ensembles are added to ``ensembles`` and named by position."""
+    """``value`` as JSON; MLlib ensembles are added to ``ensembles`` and named by position."""
     if isinstance(value, Ensemble):
         ensembles.append(value)
         return {"@ensemble": len(ensembles) - 1}

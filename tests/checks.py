@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -91,6 +92,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def with_job_count(spark: SparkSession, run: Callable[[], object]) -> tuple[object, int]:
+    """What ``run`` returns, and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def ridge(x: pd.DataFrame, y: pd.Series, penalty: float) -> tuple[np.ndarray, float]:
     """Coefficients and intercept, from the singular values of the centred rows."""
     left, singular, right = np.linalg.svd((x - x.mean()).to_numpy(float), full_matrices=False)
