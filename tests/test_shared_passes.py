@@ -44,7 +44,7 @@ def predictions(model, rows) -> pd.Series:
 
 def fitted_by_mllib(estimator, rows, label: str) -> Ensemble:
     examples = rows.withColumns({"features": feature_vector(INPUTS), "label": rows[label]})
-    return Ensemble(estimator.fit(examples)._java_obj)
+    return Ensemble(estimator._fit_java(examples))
 
 
 def test_boosting_over_shuffled_histograms_equals_mllib(spark, rows, monkeypatch, tmp_path):
