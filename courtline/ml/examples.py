@@ -13,7 +13,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.ml.trees import GROW, ROLES, cuts_of, input_arrays
+from courtline.ml.trees import GROW, ROLES, bin_finder, cuts_of, input_arrays
 from courtline.operators.splits import random_share
 
 # As in MLlib, the edges of the bins come from about this many rows. All rows are then binned.
@@ -118,16 +118,20 @@ def _binned(table: DataFrame, subsets: Sequence[Subset]) -> DataFrame:
     cuts, kept = [subset.cuts for subset in subsets], ["key", "label", "weight"]
 
     def bin_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scales = []
+        for of_input in zip(*cuts):
+            edges = np.unique(np.concatenate([*of_input, [np.inf]]))
+            coarse = [np.searchsorted(own, edges).astype(np.uint8) for own in of_input]
+            scales.append((bin_finder(edges[:-1]), coarse))
         for batch in batches:
             size = batch.num_rows
             columns = input_arrays(batch.columns[FIRST_INPUT:])
             codes = np.empty((len(cuts), 1 + len(columns), size), np.uint8)
             codes[:, 0] = batch["roles"].flatten().to_numpy().reshape(size, -1).T
-            for place, column in enumerate(columns):
-                edges = np.unique(np.concatenate([*(own[place] for own in cuts), [np.inf]]))
-                fine = np.searchsorted(edges[:-1], column)
-                for of_subset, own in zip(codes, cuts):
-                    of_subset[1 + place] = np.searchsorted(own[place], edges).take(fine)
+            for place, (column, (find, coarse)) in enumerate(zip(columns, scales)):
+                fine = find(column)
+                for of_subset, own in zip(codes, coarse):
+                    of_subset[1 + place] = own.take(fine)
             data = pa.py_buffer(codes.transpose(2, 0, 1).copy())
             packed = pa.Array.from_buffers(pa.binary(codes.size // size), size, [None, data])
             yield batch.select(kept).append_column("codes", packed.cast(pa.binary()))

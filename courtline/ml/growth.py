@@ -3,20 +3,38 @@
 In a pass every block sums histograms for the open leaves of all growing trees. Spark groups them by
 tree, and only the chosen splits come back. The rules for bins, splits, steps and stopping are
 those of MLlib, which takes several passes over boxed rows for each level of each single fit.
+
+Of two new leaves of a boosted tree only the lighter is measured; the other is the rest of their
+parent. Rows that fill a single block need no adding up, so a pass grows a whole tree on them.
 """
 
+from __future__ import annotations
+
 import random
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, exp, factorial, inf, prod
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 
 from courtline.ml.examples import Examples
-from courtline.ml.trees import DRAW_STEPS, Trees, block_sums, decide, with_margins
+from courtline.ml.trees import (
+    DRAW_STEPS,
+    Trees,
+    best_splits,
+    block_sums,
+    decide,
+    histograms_of,
+    losses_of,
+    with_margins,
+)
 from courtline.operators.splits import SEED
 
+# Tasks get their saplings by value, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Boosting ends with the first tree that lowers the validation loss by less than this share.
 LEAST_GAIN = 1e-4
 LEAST_LOSS = 0.01
@@ -25,6 +43,8 @@ TREES_PER_REFRESH = 10
 # Histograms of up to this many numbers in all are added up without a shuffle.
 FEW_SUMS = 2**20
 SUMS_PER_TASK = 2**23
+# A tree carries histograms of up to this many numbers from one pass to the next.
+KEPT_SUMS = 2**14
 
 
 @dataclass(frozen=True)
@@ -52,13 +72,21 @@ class Growth:
 
 
 class _Sapling:
-    """A tree that is being grown. Its cuts are bin numbers."""
+    """A tree that is being grown. Its cuts are bin numbers.
+
+    One that is ``boosted`` and tries most inputs measures them all, so that the histograms of its
+    ``parents`` can stand in for their heavier children.
+    """
 
-    def __init__(self, examples: Examples, subset: int, growth: Growth, number: int):
+    def __init__(
+        self, examples: Examples, subset: int, growth: Growth, number: int, boosted: bool = False
+    ):
         rows = examples.subsets[subset]
         self.splits, self.values, self.gains = [], [0.0], []
-        self._growth, self._bins, self._inputs = growth, examples.bins, len(rows.cuts)
+        self._max_depth, self._bins, self._inputs = growth.depth, examples.bins, len(rows.cuts)
         self._tried = ceil(round(growth.input_share * self._inputs, 9))
+        self._subtracts = boosted and 2 * self._tried >= self._inputs
+        self._kept_sums = inf if examples.partitions == 1 else KEPT_SUMS
         self._random = random.Random(SEED + number)
         self._min_weight = growth.min_leaf_share * rows.weight
         weight_ensures_rows = self._min_weight > (growth.min_leaf_rows - 1) * rows.heaviest
@@ -73,28 +101,60 @@ class _Sapling:
             "corrects": False,
             "wants_losses": False,
         }
-        self.depth, self.open = 0, [self._opened(0)]
+        self.depth, self.open, self.parents = 0, [self._opened(0)], []
+        self._paths, self._lighter, self._heavier = [()], [], []
 
     def request(self) -> dict:
         """What the next pass is to measure."""
-        shape = (len(self.open), self._tried, self._measures, self._bins)
-        return {**self._rules, "splits": list(self.splits), "open": self.open, "shape": shape}
+        return {**self._rules, **self._level()}
+
+    def _level(self) -> dict:
+        leaves, tried = zip(*self.open)
+        measured, known = self._lighter or leaves, self._lighter + self._heavier or leaves
+        of_leaf = (self._inputs if self._subtracts else self._tried, self._measures, self._bins)
+        few = len(leaves) * prod(of_leaf) <= self._kept_sums
+        return {
+            "paths": [self._paths[leaf] for leaf in measured],
+            "shape": (len(measured), *of_leaf),
+            "open": list(map(known.index, leaves)),
+            "tried": tried,
+            "keeps": self._subtracts and few and self.depth + 1 < self._max_depth,
+        }
 
     def grow(self, choices: Sequence[tuple]) -> None:
         """Add a level, given the best split of each open leaf."""
         tried, self.open = self.open, []
+        self.parents, self._lighter, self._heavier = [], [], []
         self.depth += 1
-        for (leaf, places), (mean, gain, place, cut, means, weights) in zip(tried, choices):
-            if not gain or self.depth > self._growth.depth:
+        for (leaf, places), (mean, gain, place, cut, means, weights, sums) in zip(tried, choices):
+            if not gain or self.depth > self._max_depth:
                 self.values[leaf] = mean
                 continue
             self.splits.append((leaf, places[place], cut))
             self.gains.append(gain)
             self.values[leaf] = means[0]
             self.values.append(means[1])
-            for side, weight in zip((leaf, len(self.splits)), weights):
-                if self.depth < self._growth.depth and weight >= 2 * self._min_weight:
+            self._paths.append((*self._paths[leaf], (places[place], cut, True)))
+            self._paths[leaf] += ((places[place], cut, False),)
+            sides = leaf, len(self.splits)
+            for side, weight in zip(sides, weights):
+                if self.depth < self._max_depth and weight >= 2 * self._min_weight:
                     self.open.append(self._opened(side))
+            if sums is not None and max(weights) >= 2 * self._min_weight:
+                self.parents.append(sums)
+                self._lighter.append(sides[weights[1] < weights[0]])
+                self._heavier.append(sides[weights[1] >= weights[0]])
+
+    def grow_on(self, block: dict, request: dict) -> tuple:
+        """Grow to the end on a block that has all the rows; return splits, values and gains."""
+        while self.open:
+            level = {**request, **self._level()}
+            self.grow(best_splits(level, self.parents, histograms_of(block, level)))
+        return self.splits, self.values, self.gains
+
+    def adopt(self, grown: tuple) -> None:
+        """Become the tree that ``grow_on`` made of this sapling in a task."""
+        (self.splits, self.values, self.gains), self.open = grown, []
 
     def _opened(self, leaf: int) -> tuple[int, Sequence[int]]:
         if self._tried == self._inputs:
@@ -115,8 +175,16 @@ def _finished(
     return Trees(tuple(trees), tuple(gains), logistic)
 
 
-def _take_pass(blocks: RDD, partitions: int, requests: Sequence[dict]) -> list[tuple]:
+def _take_pass(
+    blocks: RDD, partitions: int, requests: Sequence[dict], saplings: Sequence[_Sapling]
+) -> list[tuple]:
     """Per request, its losses and the best splits of its open leaves over all blocks."""
+    parents = [sapling.parents for sapling in saplings]
+
+    def answer(group: tuple) -> tuple:
+        index, parts = group
+        return index, decide(requests[index], parents[index], parts)
+
     sums = blocks.flatMap(lambda block: block_sums(block, requests))
     if partitions == 1:
         grouped = sums.mapValues(lambda part: [part])
@@ -126,9 +194,28 @@ def _take_pass(blocks: RDD, partitions: int, requests: Sequence[dict]) -> list[t
         parts = [[] for _ in requests]
         for index, part in sums.collect():
             parts[index].append(part)
-        return list(map(decide, requests, parts))
-    answers = grouped.map(lambda group: (group[0], decide(requests[group[0]], group[1])))
-    return [answer for _, answer in sorted(answers.collect())]
+        return list(map(decide, requests, parents, parts))
+    return [decided for _, decided in sorted(grouped.map(answer).collect())]
+
+
+def _lower_loss(before: float, total: float, weight: float) -> float | None:
+    """The mean validation loss, if it lies far enough below the one ``before`` to go on."""
+    loss = total / weight if weight else 0.0
+    return loss if before - loss >= LEAST_GAIN * max(loss, LEAST_LOSS) else None
+
+
+def _grow_whole(blocks: RDD, requests: Sequence[dict], saplings: Sequence[_Sapling]) -> list[tuple]:
+    """Per request, its losses and its next tree, where each subset is a single block."""
+
+    def grow_task(block: dict) -> Iterator[tuple]:
+        for index, (request, sapling) in enumerate(zip(requests, saplings)):
+            if request["subset"] == block["subset"]:
+                own, settled = with_margins(block, [request]), {**request, "trees": []}
+                losses = losses_of(own, settled).tolist()
+                ends = request["wants_losses"] and _lower_loss(request["loss"], *losses[:2]) is None
+                yield index, (losses, None if ends else sapling.grow_on(own, settled))
+
+    return [grown for _, grown in sorted(blocks.flatMap(grow_task).collect())]
 
 
 def grow_forests(examples: Examples, growth: Growth) -> list[Trees]:
@@ -139,7 +226,7 @@ def grow_forests(examples: Examples, growth: Growth) -> list[Trees]:
     ]
     while growing := [sapling for forest in forests for sapling in forest if sapling.open]:
         requests = [sapling.request() for sapling in growing]
-        answers = _take_pass(examples.blocks, examples.partitions, requests)
+        answers = _take_pass(examples.blocks, examples.partitions, requests, growing)
         for sapling, (_, choices) in zip(growing, answers, strict=True):
             sapling.grow(choices)
     return [
@@ -159,7 +246,7 @@ class Booster:
         self._examples, self._subset, self._growth = examples, subset, growth
         self._validated, self._loss, self._settled = validated, inf, 0
         self._grown: list[tuple[_Sapling, float]] = []
-        self._sapling = _Sapling(examples, subset, growth, 0)
+        self.sapling = self._next_sapling()
         self.measured_loss: float | None = None
         self.done = False
 
@@ -172,38 +259,45 @@ class Booster:
 
     @property
     def _on_trial(self) -> bool:
-        return self._validated and bool(self._grown) and not self._sapling.depth
+        return self._validated and bool(self._grown) and not self.sapling.depth
 
     def request(self, fit: int) -> dict:
         new = self._grown[self._settled :]
         return {
-            **self._sapling.request(),
+            **self.sapling.request(),
             "fit": fit,
             "trees": [(tree.splits, step * np.array(tree.values)) for tree, step in new],
             "corrects": bool(self._grown),
             "wants_losses": self._on_trial,
+            "loss": self._loss,
         }
 
     def settle(self) -> None:
         """Note that the blocks now hold the margins of all finished trees."""
         self._settled = len(self._grown)
 
-    def advance(self, losses: Sequence[float], choices: Sequence[tuple]) -> None:
+    def advance(self, losses: Sequence[float], found: Sequence) -> None:
+        """Take in what a pass found: a level's splits or, on a single block, the whole tree."""
         if self._on_trial:
             self._judge_last_tree(*losses)
         if self.done:
             return
-        self._sapling.grow(choices)
-        if not self._sapling.open:
-            self._grown.append((self._sapling, self._growth.learning_rate if self._grown else 1.0))
-            self._sapling = _Sapling(self._examples, self._subset, self._growth, len(self._grown))
+        if self._examples.partitions == 1:
+            self.sapling.adopt(found)
+        else:
+            self.sapling.grow(found)
+        if not self.sapling.open:
+            self._grown.append((self.sapling, self._growth.learning_rate if self._grown else 1.0))
+            self.sapling = self._next_sapling()
             self.done = not self._validated and len(self._grown) >= self._growth.trees
 
+    def _next_sapling(self) -> _Sapling:
+        return _Sapling(self._examples, self._subset, self._growth, len(self._grown), boosted=True)
+
     def _judge_last_tree(self, total: float, weight: float, measured: float, rows: float) -> None:
-        loss = total / weight if weight else 0.0
-        helped = self._loss - loss >= LEAST_GAIN * max(loss, LEAST_LOSS)
-        self.done = not helped or len(self._grown) >= self._growth.trees
-        if helped:
+        loss = _lower_loss(self._loss, total, weight)
+        self.done = loss is None or len(self._grown) >= self._growth.trees
+        if loss is not None:
             self._loss, self.measured_loss = loss, measured / rows if rows else None
         else:
             self._grown.pop()
@@ -221,7 +315,11 @@ def boost(examples: Examples, boosters: Sequence[Booster]) -> Sequence[Booster]:
                 for booster in growing.values():
                     booster.settle()
                 continue
-            answers = _take_pass(blocks, examples.partitions, requests)
+            saplings = [booster.sapling for booster in growing.values()]
+            if examples.partitions == 1:
+                answers = _grow_whole(blocks, requests, saplings)
+            else:
+                answers = _take_pass(blocks, examples.partitions, requests, saplings)
             for booster, answer in zip(growing.values(), answers, strict=True):
                 booster.advance(*answer)
             if len(refreshed) > 1:

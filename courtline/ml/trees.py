@@ -5,7 +5,7 @@ the cut, and the others move to the next new leaf. ``values`` holds each leaf's
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,9 @@ GROW, VALIDATE, MEASURE = ROLES = range(3)
 # Gains closer than this share are equal, and the earlier input and cut win.
 GAIN_NOISE = 1e-11
 DRAW_STEPS = 2**16
+GRID_CELLS = 2**14
+# Two inputs share one sweep over the rows if there are this many for each pair of their bins.
+ROWS_PER_CELL = 2
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,31 @@ def cuts_of(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     return between[rising[rising < len(between)]]
 
 
+def bin_finder(cuts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that counts the cuts below each value.
+
+    It looks the value up on an even grid, and searches only where a cut falls into the same cell.
+    """
+    span = cuts[-1] - cuts[0] if len(cuts) > 1 else 0.0
+    if not 0 < span < np.inf:
+        return cuts.searchsorted
+
+    def cells(values: np.ndarray) -> np.ndarray:
+        within = np.fmax(np.fmin(values, cuts[-1]), cuts[0])
+        return ((within - cuts[0]) / span * GRID_CELLS).astype(np.intp)
+
+    cuts_in_cell = np.bincount(cells(cuts))
+    below = np.where(cuts_in_cell, -1, np.cumsum(cuts_in_cell)).astype(np.int32)
+
+    def find(values: np.ndarray) -> np.ndarray:
+        found = below.take(cells(values)).astype(np.intp)
+        unsure = np.flatnonzero(found < 0)
+        found[unsure] = cuts.searchsorted(values[unsure])
+        return found
+
+    return find
+
+
 def leaves_of(splits: Sequence[tuple], columns: Sequence[np.ndarray]) -> np.ndarray:
     """The leaf that each row falls into."""
     leaves = np.zeros(len(columns[0]), np.min_scalar_type(len(splits)))
@@ -109,10 +137,10 @@ def block_sums(block: dict, requests: Sequence[dict]) -> Iterator[tuple]:
     """Per request on the block's subset, the block's number, its losses and its histograms."""
     for index, request in enumerate(requests):
         if request["subset"] == block["subset"]:
-            yield index, (block["number"], _losses(block, request), _histograms(block, request))
+            yield index, (block["number"], losses_of(block, request), histograms_of(block, request))
 
 
-def _losses(block: dict, request: dict) -> np.ndarray:
+def losses_of(block: dict, request: dict) -> np.ndarray:
     """Loss and weight of the validation rows, then loss and number of the measured rows."""
     if not request["wants_losses"]:
         return np.zeros(4)
@@ -128,61 +156,125 @@ def _losses(block: dict, request: dict) -> np.ndarray:
     return np.array([validated, weights.sum(), measured.sum(), len(measured)])
 
 
-def _targets(block: dict, request: dict) -> np.ndarray:
-    """What a tree is fitted to: the labels, or for a correcting tree the descent of the loss."""
-    labels = 2 * block[GROW][1] - 1 if request["logistic"] else block[GROW][1]
+def _targets(block: dict, request: dict, members: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """What a tree is fitted to: the labels, or for a correcting tree the descent of the loss.
+
+    ``bins`` are those of the ``members``, and need not cover all inputs.
+    """
+    labels = block[GROW][1].take(members)
+    labels = 2 * labels - 1 if request["logistic"] else labels
     if not request["corrects"]:
         return labels
-    margins = margins_of(block, request, GROW)
+    if len(bins) < len(block[GROW][0]):
+        bins = block[GROW][0].take(members, axis=1)
+    margins = sum_of_trees(request["trees"], bins)
+    if (settled := block["margins"].get((request["fit"], GROW))) is not None:
+        margins += settled.take(members)
     if request["logistic"]:
         return 4 * labels / (1 + np.exp(2 * labels * margins))
     return 2 * (labels - margins)
 
 
-def _histograms(block: dict, request: dict) -> np.ndarray:
-    """Per open leaf, input tried there and bin: weight, weighted target and, if asked, rows."""
-    sums = np.zeros(request["shape"])
-    _, _, measures, width = sums.shape
-    bins, _, weights = block[GROW]
-    targets, leaves = _targets(block, request), leaves_of(request["splits"], bins)
-    repeats = np.ones(len(leaves), np.uint8)
-    if steps := request["repeat_steps"]:
+def _reached_by(path: Sequence[tuple], bins: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The drawn rows that take every turn of a path, each ``(input, cut, above the cut)``."""
+    for place, cut, above in path:
+        drawn = drawn & (bins[place] > cut if above else bins[place] <= cut)
+    return np.flatnonzero(drawn)
+
+
+def histograms_of(block: dict, request: dict) -> np.ndarray:
+    """Per measured leaf, input and bin: weight, weighted target and, if asked, rows."""
+    _, inputs, measures, width = request["shape"]
+    (bins, _, weights), steps = block[GROW], request["repeat_steps"]
+    drawn = np.ones(len(weights), bool)
+    if steps:
         random = np.random.default_rng([*request["seed"], block["number"]])
-        outcomes = np.arange(len(steps), dtype=np.uint8).repeat(steps)
-        repeats = outcomes.take(random.integers(DRAW_STEPS, size=len(leaves), dtype=np.uint16))
-    drawn = repeats > 0
-    for of_leaf, (leaf, places) in zip(sums, request["open"]):
-        (members,) = ((leaves == leaf) & drawn).nonzero()
-        weight = weights.take(members) * repeats.take(members).astype(float)
-        amounts = (weight, weight * targets.take(members), None)[:measures]
-        for of_input, place in zip(of_leaf, places):
-            codes = bins[place] if len(members) == len(leaves) else bins[place].take(members)
-            codes = codes.astype(np.intp)
-            for measure, amount in enumerate(amounts):
-                of_input[measure] = np.bincount(codes, amount, width)
-    return sums
-
-
-def decide(request: dict, parts: Iterable[tuple]) -> tuple[list[float], list[tuple]]:
-    """Add up the blocks' sums in a fixed order; return the losses and each open leaf's best split.
-
-    That is ``(mean, gain, input, cut, means, weights)``, the last two of both sides. The input
-    counts among those tried at the leaf, and a gain of 0 says that no split is allowed or helps.
-    """
+        draws = random.integers(DRAW_STEPS, size=len(weights), dtype=np.uint16)
+        drawn = draws >= steps[0]
+    of_leaves = [_reached_by(path, bins, drawn) for path in request["paths"]]
+    members, sizes = np.concatenate(of_leaves), list(map(len, of_leaves))
+    if inputs < len(bins):
+        bins = _gathered(bins, of_leaves, request["tried"])
+    elif sizes != [len(weights)]:
+        bins = _gathered(bins, [members], [range(inputs)])
+    weights = weights.take(members).astype(float)
+    if steps:
+        repeats = b"".join(bytes([times]) * step for times, step in enumerate(steps))
+        weights *= np.frombuffer(repeats, np.uint8).take(draws.take(members))
+    # As the two parts of a complex number, weight and weighted target are added up in one sweep.
+    amounts = np.empty(len(members), complex)
+    amounts.real, amounts.imag = weights, weights * _targets(block, request, members, bins)
+    sums = _bin_sums(bins, sizes, amounts, width)
+    rows = [_bin_sums(bins, sizes, np.ones(len(members)), width)] if measures > 2 else []
+    return np.stack([sums.real, sums.imag, *rows], axis=2)
+
+
+def _gathered(bins: np.ndarray, runs: Sequence[np.ndarray], tried: Sequence) -> np.ndarray:
+    """The bins of one run of rows after the other, each in the inputs that are tried for it."""
+    gathered, start = np.empty((len(tried[0]), sum(map(len, runs))), np.uint8), 0
+    for members, places in zip(runs, tried):
+        for column, place in zip(gathered[:, start : start + len(members)], places):
+            bins[place].take(members, out=column, mode="wrap")
+        start += len(members)
+    return gathered
+
+
+def _bin_sums(bins: np.ndarray, sizes: list[int], amounts: np.ndarray, width: int) -> np.ndarray:
+    """Add up the amounts per leaf, input and bin. The rows come leaf by leaf, in these sizes."""
+    leaves = len(sizes)
+    sums = np.zeros((len(bins), leaves, width), amounts.dtype)
+    paired = len(amounts) >= ROWS_PER_CELL * leaves * width**2
+    starts = np.repeat(np.arange(leaves) * (width**2 if paired else width), sizes)
+
+    def add(totals: np.ndarray, codes: np.ndarray) -> None:
+        np.add.at(totals.ravel(), starts + codes if leaves > 1 else codes.astype(np.intp), amounts)
+
+    for first in range(0, len(bins), 1 + paired):
+        if paired:
+            second = min(first + 1, len(bins) - 1)
+            joint = np.zeros((leaves, width, width), amounts.dtype)
+            add(joint, bins[first].astype(np.uint16) * width + bins[second])
+            sums[first], sums[second] = joint.sum(axis=2), joint.sum(axis=1)
+        else:
+            add(sums[first], bins[first])
+    return sums.swapaxes(0, 1)
+
+
+def decide(request: dict, parents: Sequence[np.ndarray], parts: Iterable[tuple]) -> tuple:
+    """Add up the blocks' sums in a fixed order; return the losses and the ``best_splits``."""
     _, losses, histograms = zip(*sorted(parts, key=lambda part: part[0]))
-    left = np.cumsum(sum(histograms), axis=-1)
-    weights, targets, *counts = np.moveaxis(np.stack([left, left[..., -1:] - left]), 3, 0)
+    return sum(losses).tolist(), best_splits(request, parents, sum(histograms))
+
+
+def best_splits(request: dict, parents: Sequence[np.ndarray], sums: np.ndarray) -> list[tuple]:
+    """Each open leaf's best split, from the sums of the measured leaves and of their parents.
+
+    That is ``(mean, gain, input, cut, means, weights, histograms)``, with means and weights of both
+    sides, and the leaf's histograms if the request keeps them. The input counts among those tried
+    at the leaf, and a gain of 0 says that no split is allowed or helps.
+    """
+    if parents:
+        both = np.array(parents)
+        rest = both - sums
+        rest *= rest[:, :, :1] > GAIN_NOISE * both[:, :, :1]
+        sums = np.concatenate([sums, rest])[request["open"]]
+    kept = sums if request["keeps"] else [None] * len(sums)
+    if len(request["tried"][0]) < sums.shape[1]:
+        sums = sums[np.arange(len(sums))[:, None], request["tried"]]
+    left = np.cumsum(np.moveaxis(sums, 2, 0), axis=-1)
+    weights, targets, *counts = np.stack([left, left[..., -1:] - left], axis=1)
     allowed = (weights > 0) & (weights >= request["min_weight"])
     if counts:
         allowed &= counts[0] >= request["min_rows"]
     means = targets / np.where(weights > 0, weights, 1)
-    whole = np.maximum(weights.sum(axis=0), np.finfo(float).tiny)
+    whole = np.maximum(weights[0] + weights[1], np.finfo(float).tiny)
     apart = np.abs(means[0] - means[1])
-    helps = allowed.all(axis=0) & (apart > GAIN_NOISE * np.abs(means[0]))
+    helps = allowed[0] & allowed[1] & (apart > GAIN_NOISE * np.abs(means[0]))
     gains = np.where(helps, weights[0] * weights[1] / whole * apart**2, 0)
     choices = []
     for leaf, own in enumerate(gains):
         place, cut = divmod(int(np.argmax(own >= own.max() * (1 - GAIN_NOISE))), own.shape[1])
         sides = means[:, leaf, place, cut].tolist(), weights[:, leaf, place, cut].tolist()
-        choices.append((float(means[0, leaf, 0, -1]), float(own[place, cut]), place, cut, *sides))
-    return sum(losses).tolist(), choices
+        mean, gain = float(means[0, leaf, 0, -1]), float(own[place, cut])
+        choices.append((mean, gain, place, cut, *sides, kept[leaf]))
+    return choices
