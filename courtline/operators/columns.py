@@ -2,10 +2,11 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from courtline.functions import ColumnOrName
 from courtline.functions.names import HEADER_RENAMES, HEADER_SPELLINGS
 
 
@@ -49,3 +50,12 @@ def absent_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
 def align_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each of the named model inputs that the table lacks, as 0."""
     return rows.withColumns({name: F.lit(0.0) for name in absent_columns(rows, names)})
+
+
+def unfused(column: ColumnOrName) -> Column:
+    """The column as it is, in a form that has its whole projection compiled in small methods.
+
+    Spark fuses a stage into one method, which the JVM only interprets once it exceeds 8,000 bytes,
+    as some fifty computed columns do. A step with a higher-order function is never fused.
+    """
+    return F.get(F.transform(F.array(column), lambda value: value), 0)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.numbers import difference
+from courtline.operators.columns import unfused
 from courtline.operators.ranking import last_n_per_key
 from courtline.operators.timeline import Timeline
 from courtline.stats import GAME_ORDER, form_columns
@@ -77,16 +78,30 @@ def momentum(games: DataFrame, stats: Sequence[str]) -> DataFrame:
     )
 
 
-def form_features(
+def form_means(
     games: DataFrame, timeline: Timeline, stats: Sequence[str], include_current: bool = False
 ) -> DataFrame:
-    """Add all three features of each stat, with 0 where there are too few games."""
+    """Add the recent and the season mean of each stat, null where there are too few games."""
 
     def add_means(rows: DataFrame, own: Timeline) -> DataFrame:
         rows = rolling_mean(rows, own, stats, include_current)
         return season_mean(rows, own, stats, include_current)
 
-    return momentum(timeline.apply(games, add_means), stats).fillna(0.0, form_columns(stats))
+    return timeline.apply(games, add_means)
+
+
+def complete_form(means: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Add the momentum to each stat's two means, and put 0 where there are too few games."""
+    features = form_columns(stats)
+    apart = {name: unfused(name) for name in features[-1:]}
+    return momentum(means, stats).withColumns(apart).fillna(0.0, features)
+
+
+def form_features(
+    games: DataFrame, timeline: Timeline, stats: Sequence[str], include_current: bool = False
+) -> DataFrame:
+    """Add all three features of each stat, with 0 where there are too few games."""
+    return complete_form(form_means(games, timeline, stats, include_current), stats)
 
 
 def limited_form_features(
@@ -98,7 +113,7 @@ def limited_form_features(
         return rolling_mean(limited_season_mean(rows, own, stats, history), own, stats)
 
     means = timeline.with_neighbours(games, add_means, before=max(history, RECENT_GAMES))
-    return momentum(means, stats).fillna(0.0, form_columns(stats))
+    return complete_form(means, stats)
 
 
 def current_form(games: DataFrame, entity: str, stats: Sequence[str]) -> DataFrame:
