@@ -150,19 +150,23 @@ def form_between_games(games: DataFrame, timeline: Timeline, stats: Sequence[str
     return timeline.apply(games, add_form).where("NOT next_game_date <=> game_date")
 
 
-def form_before_game_day(games: DataFrame, timeline: Timeline, stats: Sequence[str]) -> DataFrame:
+def form_before_game_day(
+    games: DataFrame, timeline: Timeline, stats: Sequence[str], means_only: bool = False
+) -> DataFrame:
     """Add ``prior_game_id``, the latest game of an earlier day, and the form just after it.
 
     Both games of a double-header get the same, and those of an entity's first day get nulls.
+    With ``means_only`` the rows stay a third narrower, until ``complete_form`` is applied.
     """
-    features = form_columns(stats)
-    after_game = f"struct(game_id AS prior_game_id, {', '.join(features)})"
+    measure = form_means if means_only else form_features
 
     def add_previous(rows: DataFrame, within: Timeline) -> DataFrame:
+        features = [name for name in form_columns(stats) if name in rows.columns]
+        after_game = f"struct(game_id AS prior_game_id, {', '.join(features)})"
         return rows.selectExpr(*games.columns, f"lag({after_game}) {within.over()} AS _previous")
 
     def add_form(rows: DataFrame, own: Timeline) -> DataFrame:
-        form = form_features(rows, own, stats, include_current=True)
+        form = measure(rows, own, stats, include_current=True)
         return own.with_neighbours(form, add_previous, before=1)
 
     same_day = timeline.over("ROWS UNBOUNDED PRECEDING", restart_on=[SEASON, "game_date"])

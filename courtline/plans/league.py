@@ -41,12 +41,15 @@ class League:
         return names.keyed_rows(rows, self.aliases, name)
 
     def keyed_games(self, rows: DataFrame | None = None) -> DataFrame:
-        """``keyed`` for any number of rows made from ``player_games``; by default ``played``."""
-        return names.join_spellings(self.played if rows is None else rows, self.game_spellings)
+        """``keyed`` for any number of rows made from ``careers``; by default ``played``."""
+        if rows is None:
+            return names.join_spellings(self.played, self.game_spellings)
+        gathered = self.player_timeline.hot_keys is None
+        return names.join_spellings(rows, self.game_spellings, gathered)
 
     @cached_property
     def game_spellings(self) -> DataFrame:
-        """Each name in ``player_games`` with its ``player_key``."""
+        """Each name of each player in ``player_games`` with its ``player_key``."""
         return names.spelling_keys(self.table("player_games"), self.aliases)
 
     def narrowed(self, **wanted: DataFrame) -> Self:

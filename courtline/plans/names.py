@@ -43,17 +43,26 @@ def keyed_rows(rows: DataFrame, aliases: DataFrame, name: str = "player") -> Dat
 
 
 def spelling_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each distinct ``player`` text of ``rows`` that has a ``player_key``, with it.
+    """Each distinct ``player_id`` and ``player`` of ``rows`` that has a ``player_key``, with it.
 
     Removing accents is slow and keeps Spark from fusing or reordering what surrounds it, so large
     tables join this instead. It is written out, and Spark broadcasts it by its true size.
     """
-    return materialize(keyed_rows(rows.select("player").distinct(), aliases))
+    return materialize(keyed_rows(rows.select("player_id", "player").distinct(), aliases))
 
 
-def join_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
-    """``keyed_rows`` by way of the ``spelling_keys`` of these rows or of a superset."""
-    return rows.join(spellings, "player").selectExpr(*rows.columns, "player_key")
+def join_spellings(rows: DataFrame, spellings: DataFrame, gathered: bool = False) -> DataFrame:
+    """``keyed_rows`` by way of the ``spelling_keys`` of these rows or of a superset.
+
+    Rows that are ``gathered`` by ``player_id`` stay where they are. Their name is then matched as a
+    range, since Spark would make an equality part of the join's key and shuffle them again.
+    """
+    known = spellings.selectExpr("player_id AS _id", "player AS _name", "player_key")
+    name, own = F.col("_name"), F.col("player")
+    same = (F.col("player_id") == F.col("_id")) & (
+        own.between(name, name) if gathered else own == name
+    )
+    return rows.join(known, same).selectExpr(*rows.columns, "player_key")
 
 
 def keyed_log(

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from courtline.functions.betting import over_outcome
 from courtline.functions.numbers import difference
-from courtline.operators.form import drop_warmup_games, form_before_game_day, form_features
+from courtline.operators.form import (
+    complete_form,
+    drop_warmup_games,
+    form_before_game_day,
+    form_features,
+)
 from courtline.operators.ranking import latest_per_key
 from courtline.operators.splits import Chronology, ordered_split
 from courtline.operators.timeline import Timeline
@@ -79,14 +84,17 @@ def labelled_table(
     quotes, games, _ = concurrently(
         league.spark,
         lambda: league.quotes(market),
-        lambda: form_before_game_day(league.careers, league.player_timeline, stats),
+        lambda: form_before_game_day(
+            league.careers, league.player_timeline, stats, means_only=True
+        ),
         lambda: league.game_spellings,
     )
     # With one market, both sides are reduced by player and day, and the join needs no shuffle.
     closing = latest_per_key(only_complete(quotes), PLAYER_DAY, quote_order(quotes))
-    known = [*PLAYER_GAME, "team", "prior_game_id", *form_columns(stats)]
+    means = [name for name in form_columns(stats) if name in games.columns]
+    known = [*PLAYER_GAME, "team", "prior_game_id", *means]
     settled = join_same_day_result(closing, league.keyed_games(games), known)
-    labelled = settled.where("prior_game_id IS NOT NULL").withColumns(
+    labelled = complete_form(settled.where("prior_game_id IS NOT NULL"), stats).withColumns(
         {
             "outcome": over_outcome("line", "actual"),
             "edge": difference(f"{MARKET_STATS[market]}_season", "line"),

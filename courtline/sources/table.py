@@ -204,11 +204,12 @@ def _laid_out(rows: DataFrame, folder: str, order: str) -> DataFrameWriter:
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Write ``rows`` as a new version of CSV files with a header, and return its folder."""
+    """Write ``rows`` as a new version of gzipped CSV files with a header; return its folder."""
     versions = Versions(rows.sparkSession, path)
     number = versions.next_number()
-    rows.write.options(
+    rows.write.option("zlib.compress.level", "BEST_SPEED").options(
         header=True,
+        compression="gzip",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
