@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import display_name, name_key, plain_name
-from courtline.operators.timeline import FEW_HOT_KEYS, max_rows_per_key
+from courtline.operators.timeline import FEW_HOT_KEYS, max_rows_per_key, tasks_for
 from courtline.runtime.scratch import materialize
 
 
@@ -77,7 +77,7 @@ def keyed_log(
     """
     max_rows = max_rows_per_key(rows.sparkSession)
     counted = (rows if source is None else source).groupBy("player").count()
-    sized = counted.selectExpr("player", f"int(ceil(count / {max_rows})) AS _pieces")
+    sized = counted.selectExpr("*", f"int(ceil(count / {max_rows})) AS _pieces")
     spellings = materialize(with_player_key(sized, aliases))
     crowded = spellings.where("_pieces > 1").orderBy(F.desc("_pieces"), "player")
     pieces = dict(crowded.selectExpr("ifnull(player, '')", "_pieces").take(FEW_HOT_KEYS))
@@ -88,6 +88,11 @@ def keyed_log(
         dealt = rows.withColumn("_piece", F.pmod(F.hash("quote_ts"), count))
         keys = keys.withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
         on.append("_piece")
+    keys = keys.select(*on, "player_key")
+    (row_count,) = spellings.agg(F.zeroifnull(F.sum("count"))).first()
+    if tasks := tasks_for(rows.sparkSession, row_count):
+        # The log follows the layout of the keys, and is not shuffled at all if they are broadcast.
+        keys = keys.repartition(tasks, *on)
     return dealt.join(keys, on, how).selectExpr(*rows.columns, "player_key")
 
 

@@ -35,3 +35,7 @@ def test_careers_get_tasks_by_their_row_count(cramped, wide_league):
     league = League(cramped, wide_league)
     assert largest_task(league.careers) <= 3 * ROWS_PER_TASK
     assert_same_rows(league.careers, league.played)
+
+
+def test_the_name_join_gets_tasks_by_the_rows_of_the_log(cramped, wide_league):
+    assert largest_task(League(cramped, wide_league).quotes()) <= 3 * ROWS_PER_TASK
