@@ -71,9 +71,11 @@ def closing_quotes_local_day(
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each player's line moved during the day, from the opening quote to the closing one."""
     log = League(spark, data_dir).quotes()
-    timeline = Timeline.measure(log, MARKET_PLAYER_DAY, QUOTE_ORDER)
+    timeline = Timeline.measure(log, MARKET_PLAYER_DAY, [*QUOTE_ORDER, "line"])
     lines = log.where(quotes.HAS_LINE).select(*MARKET_PLAYER_DAY, *QUOTE_ORDER, "line")
-    moves = quotes.line_moves(timeline.gather(lines).distinct(), timeline)
+    # A key may be hot through copies alone, which no cut in time would divide.
+    lines = timeline.gather(lines) if timeline.hot_keys is None else lines.distinct()
+    moves = quotes.line_moves(lines, timeline)
     return moves.withColumnRenamed("game_date", "quote_day")
 
 

@@ -59,15 +59,24 @@ def closing_with_counts(keyed: DataFrame) -> DataFrame:
 
 
 def line_moves(keyed: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per key of the timeline, the range of its distinct quotes' lines and how often they moved."""
+    """Per key of the timeline, the range of its distinct quotes' lines and how often they moved.
+
+    Copies of a quote are neighbours in the timeline, so they are told apart without a hash table.
+    """
+    quote = f"struct({', '.join(timeline.order)})"
 
     def add_neighbours(rows: DataFrame, within: Timeline) -> DataFrame:
         day = within.over()
-        return rows.selectExpr("*", f"lag(line) {day} AS before", f"lead(line) {day} AS after")
+        return rows.selectExpr(
+            "*",
+            f"lag(line) {day} AS before",
+            f"lead(line) {day} AS after",
+            f"{quote} <=> lag({quote}) {day} AS is_copy",
+        )
 
     steps = timeline.with_neighbours(keyed, add_neighbours, before=1, after=1)
     return steps.groupBy(*timeline.keys).agg(
-        F.expr("count(*) AS quotes"),
+        F.expr("count_if(NOT is_copy) AS quotes"),
         F.expr("max(line) FILTER (WHERE before IS NULL) AS opening_line"),
         F.expr("max(line) FILTER (WHERE after IS NULL) AS closing_line"),
         F.expr("min(line) AS low_line"),

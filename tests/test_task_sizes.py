@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.jobs.quotes import line_movement
 from courtline.plans.league import League
 from tests.checks import assert_same_rows, settings
 from tests.tables import player_line, quote, write_league
@@ -39,3 +40,10 @@ def test_careers_get_tasks_by_their_row_count(cramped, wide_league):
 
 def test_the_name_join_gets_tasks_by_the_rows_of_the_log(cramped, wide_league):
     assert largest_task(League(cramped, wide_league).quotes()) <= 3 * ROWS_PER_TASK
+
+
+def test_line_moves_count_copies_once_without_hashing_every_quote(spark, wide_league, capsys):
+    moves = line_movement(spark, wide_league)
+    moves.explain()
+    assert "functions=[]" not in capsys.readouterr().out
+    assert [row.quotes for row in moves.collect()] == [1] * PLAYERS
