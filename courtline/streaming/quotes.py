@@ -70,7 +70,7 @@ def stream_hourly_quote_activity(
     def handle(batch: DataFrame) -> None:
         days = DayRange.spanning(batch, "quote_ts")
         seen.append(keyed_log(batch.distinct(), league.aliases, batch, "left"), days)
-        activity.upsert(_activity(having_keys(seen.read(days), batch, activity.keys)))
+        activity.upsert(having_keys(_activity(seen.read(days)), batch, activity.keys))
 
     pace.run(quotes, store, "quote_activity", handle)
     return activity.read()

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs.quotes import line_movement
+from courtline.operators.joins import having_keys
 from courtline.plans.league import League
+from courtline.streaming import quotes as live_quotes
 from tests.checks import assert_same_rows, settings
 from tests.tables import player_line, quote, write_league
 
@@ -47,3 +49,15 @@ def test_line_moves_count_copies_once_without_hashing_every_quote(spark, wide_le
     moves.explain()
     assert "functions=[]" not in capsys.readouterr().out
     assert [row.quotes for row in moves.collect()] == [1] * PLAYERS
+
+
+def test_a_busy_hour_is_counted_before_it_is_joined(spark, wide_league, monkeypatch):
+    joined = []
+
+    def recorded(rows, other, keys):
+        joined.append(rows.count())
+        return having_keys(rows, other, keys)
+
+    monkeypatch.setattr(live_quotes, "having_keys", recorded)
+    (hour,) = live_quotes.stream_hourly_quote_activity(spark, wide_league).collect()
+    assert (hour.quotes, hour.players, joined) == (PLAYERS, PLAYERS, [1])
