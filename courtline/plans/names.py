@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import display_name, name_key, plain_name
-from courtline.operators.timeline import FEW_HOT_KEYS, max_rows_per_key, tasks_for
+from courtline.operators.timeline import FEW_HOT_KEYS, dealt_by, max_rows_per_key, tasks_for
 from courtline.runtime.scratch import materialize
 
 
@@ -90,9 +90,9 @@ def keyed_log(
         on.append("_piece")
     keys = keys.select(*on, "player_key")
     (row_count,) = spellings.agg(F.zeroifnull(F.sum("count"))).first()
-    if tasks := tasks_for(rows.sparkSession, row_count):
-        # The log follows the layout of the keys, and is not shuffled at all if they are broadcast.
-        keys = keys.repartition(tasks, *on)
+    tasks = tasks_for(rows.sparkSession, row_count)
+    # The log is dealt even if the keys are broadcast, or later steps would sort whole file splits.
+    dealt, keys = dealt_by(dealt, on, tasks), dealt_by(keys, on, tasks)
     return dealt.join(keys, on, how).selectExpr(*rows.columns, "player_key")
 
 

@@ -61,3 +61,8 @@ def test_a_busy_hour_is_counted_before_it_is_joined(spark, wide_league, monkeypa
     monkeypatch.setattr(live_quotes, "having_keys", recorded)
     (hour,) = live_quotes.stream_hourly_quote_activity(spark, wide_league).collect()
     assert (hour.quotes, hour.players, joined) == (PLAYERS, PLAYERS, [1])
+
+
+def test_a_long_log_is_dealt_by_rows_even_if_its_names_are_broadcast(cramped, wide_league):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert largest_task(League(cramped, wide_league).quotes()) <= 3 * ROWS_PER_TASK
