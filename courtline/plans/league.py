@@ -145,8 +145,11 @@ class League:
     ) -> DataFrame:
         """The typed quotes that have a player key. Copies stay unless ``distinct``."""
         log = self._log("prop_quotes", market, days)
-        typed = quotes.typed_quotes(log.distinct() if distinct else log, zone)
-        return names.keyed_log(typed, self.aliases, log)
+        typed = quotes.typed_quotes(log, zone)
+        if not distinct:
+            return names.keyed_log(typed, self.aliases, log)
+        keyed = names.keyed_log(log, self.aliases, distinct=True)
+        return quotes.typed_quotes(keyed, zone).select(*typed.columns, "player_key")
 
     def picks(
         self, market: str | None = None, days: DayRange = ALL_DAYS, store: Warehouse | None = None

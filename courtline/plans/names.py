@@ -66,14 +66,19 @@ def join_spellings(rows: DataFrame, spellings: DataFrame, gathered: bool = False
 
 
 def keyed_log(
-    rows: DataFrame, aliases: DataFrame, source: DataFrame | None = None, how: str = "inner"
+    rows: DataFrame,
+    aliases: DataFrame,
+    source: DataFrame | None = None,
+    how: str = "inner",
+    distinct: bool = False,
 ) -> DataFrame:
     """``join_spellings`` for quotes or picks, of which a star's name may hold any share.
 
     A spelling with more rows than one task should hold is dealt into pieces by ``quote_ts``.
     Adaptive execution is not enough here: it goes by compressed bytes, and a star's rows take
     many times those to sort. Spellings are counted in ``source``, if ``rows`` were made from one
-    that is cheaper to read. With ``how="left"``, rows without a key stay.
+    that is cheaper to read. With ``how="left"``, rows without a key stay. With ``distinct``,
+    copies are dropped in the tasks of the join, which saves them a shuffle of their own.
     """
     max_rows = max_rows_per_key(rows.sparkSession)
     counted = (rows if source is None else source).groupBy("player").count()
@@ -93,6 +98,7 @@ def keyed_log(
     tasks = tasks_for(rows.sparkSession, row_count)
     # The log is dealt even if the keys are broadcast, or later steps would sort whole file splits.
     dealt, keys = dealt_by(dealt, on, tasks), dealt_by(keys, on, tasks)
+    dealt = dealt.distinct() if distinct else dealt
     return dealt.join(keys, on, how).selectExpr(*rows.columns, "player_key")
 
 

@@ -66,3 +66,11 @@ def test_a_busy_hour_is_counted_before_it_is_joined(spark, wide_league, monkeypa
 def test_a_long_log_is_dealt_by_rows_even_if_its_names_are_broadcast(cramped, wide_league):
     cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert largest_task(League(cramped, wide_league).quotes()) <= 3 * ROWS_PER_TASK
+
+
+def test_copies_are_dropped_in_the_tasks_of_the_name_join(cramped, wide_league, capsys):
+    league = League(cramped, wide_league)
+    distinct = league.quotes(distinct=True)
+    distinct.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    assert_same_rows(distinct, league.quotes().distinct())
