@@ -83,7 +83,7 @@ def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     )
     by_form = games.selectExpr(SEASON, "season_games", f"inline(array({estimates}))")
     closing = latest_quote_per_day(league.quotes().where(HAS_LINE))
-    settled = join_same_day_result(closing, league.keyed_games(games), [SEASON, "season_games"])
+    settled = join_same_day_result(closing, league.games_by_day(games), [SEASON, "season_games"])
     by_line = settled.selectExpr(
         SEASON, "season_games", "market", "'line' AS predictor", "actual", "line AS estimate"
     )

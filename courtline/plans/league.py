@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.days import ALL_DAYS, DayRange
 from courtline.operators.joins import having_keys, lacking_keys, lookup
-from courtline.operators.timeline import Timeline
+from courtline.operators.timeline import Timeline, dealt_by
 from courtline.plans import games, names, quotes
 from courtline.plans.features import PLAYERS, TEAMS
 from courtline.plans.schedule import newest_page_rows, scheduled_games
@@ -17,6 +17,7 @@ from courtline.runtime.scratch import materialize
 from courtline.sources.inputs import read_table
 from courtline.sources.payloads import JsonFeed
 from courtline.sources.warehouse import MARKET_DAY, Warehouse
+from courtline.stats import PLAYER_DAY
 
 
 class League:
@@ -47,6 +48,10 @@ class League:
         gathered = self.player_timeline.hot_keys is None
         return names.join_spellings(rows, self.game_spellings, gathered)
 
+    def games_by_day(self, rows: DataFrame) -> DataFrame:
+        """``keyed_games`` in tasks of bounded size, which a join by name and day then follows."""
+        return dealt_by(self.keyed_games(rows), PLAYER_DAY, self.player_timeline.tasks)
+
     @cached_property
     def game_spellings(self) -> DataFrame:
         """Each name of each player in ``player_games`` with its ``player_key``."""

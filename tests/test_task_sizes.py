@@ -1,11 +1,15 @@
 """What a task has to sort or hash is bounded by rows, whatever the session's partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.jobs.backtests import baseline_regression_metrics
 from courtline.jobs.quotes import line_movement
 from courtline.operators.joins import having_keys
 from courtline.plans.league import League
+from courtline.stats import PLAYER_DAY
 from courtline.streaming import quotes as live_quotes
 from tests.checks import assert_same_rows, settings
 from tests.tables import player_line, quote, write_league
@@ -74,3 +78,14 @@ def test_copies_are_dropped_in_the_tasks_of_the_name_join(cramped, wide_league,
     distinct.explain()
     assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
     assert_same_rows(distinct, league.quotes().distinct())
+
+
+def shuffle_widths(plan: str, keys) -> list[int]:
+    """The tasks of each shuffle by exactly these keys, from the top of the plan down."""
+    listed = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({listed}(\d+)\)", plan)]
+
+
+def test_baselines_meet_their_lines_in_tasks_sized_by_rows(cramped, wide_league, capsys):
+    baseline_regression_metrics(cramped, wide_league).explain()
+    assert set(shuffle_widths(capsys.readouterr().out, PLAYER_DAY)) == {PLAYERS // ROWS_PER_TASK}
