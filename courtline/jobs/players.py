@@ -8,6 +8,7 @@ from courtline.functions.betting import market_stat
 from courtline.operators.form import SEASON, packed_form, with_next_game
 from courtline.operators.joins import asof_join, having_keys, lacking_keys
 from courtline.operators.ranking import last_n_per_key
+from courtline.operators.timeline import dealt_by
 from courtline.plans.games import attach_opponent, join_same_day_result, with_season
 from courtline.plans.league import League
 from courtline.plans.names import name_directory
@@ -90,7 +91,8 @@ def next_game_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the player's next one, and the closing points line of both."""
     league = League(spark, data_dir)
     closing = latest_quote_per_day(league.quotes("points").where(HAS_LINE))
-    lines = join_same_day_result(closing, league.keyed_games(), PLAYER_GAME)
+    settled = join_same_day_result(closing, league.games_by_day(league.careers), PLAYER_GAME)
+    lines = dealt_by(settled, PLAYER_GAME, league.player_timeline.tasks)
     games = league.careers_with(lines.select(*PLAYER_GAME, "line"), PLAYER_GAME)
     return with_next_game(games, league.player_timeline, ["game_id", "game_date", "line"]).select(
         *PLAYER_GAME, "game_date", "pts", "next_game_id", "next_game_date", "line", "next_line"

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs.backtests import baseline_regression_metrics
+from courtline.jobs.players import next_game_links
 from courtline.jobs.quotes import line_movement
 from courtline.operators.joins import having_keys
 from courtline.plans.league import League
-from courtline.stats import PLAYER_DAY
+from courtline.stats import PLAYER_DAY, PLAYER_GAME
 from courtline.streaming import quotes as live_quotes
 from tests.checks import assert_same_rows, settings
 from tests.tables import player_line, quote, write_league
@@ -89,3 +90,10 @@ def shuffle_widths(plan: str, keys) -> list[int]:
 def test_baselines_meet_their_lines_in_tasks_sized_by_rows(cramped, wide_league, capsys):
     baseline_regression_metrics(cramped, wide_league).explain()
     assert set(shuffle_widths(capsys.readouterr().out, PLAYER_DAY)) == {PLAYERS // ROWS_PER_TASK}
+
+
+def test_games_get_their_lines_in_tasks_sized_by_rows(cramped, wide_league, capsys):
+    links = next_game_links(cramped, wide_league)
+    links.explain()
+    assert set(shuffle_widths(capsys.readouterr().out, PLAYER_GAME)) == {PLAYERS // ROWS_PER_TASK}
+    assert [row.line for row in links.collect()] == [9.5] * PLAYERS
