@@ -130,7 +130,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classifier's splits overlap in time or rows, and how far their labels drift."""
-    return audit_split(labelled_table(League(spark, data_dir), stats=["pts"]), PLAYER_GAME, LABEL)
+    table = labelled_table(League(spark, data_dir), stats=["pts"], sized_by_rows=True)
+    return audit_split(table, PLAYER_GAME, LABEL)
 
 
 def mutual_info_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from courtline.operators.form import (
 )
 from courtline.operators.ranking import latest_per_key
 from courtline.operators.splits import Chronology, ordered_split
-from courtline.operators.timeline import Timeline
+from courtline.operators.timeline import Timeline, dealt_by
 from courtline.plans.games import GAME_SIDE, join_same_day_result, opponent_lines
 from courtline.plans.league import League
 from courtline.plans.quotes import only_complete, quote_order
@@ -74,12 +74,16 @@ def time_decay_weights(games: DataFrame, anchor: date | None) -> DataFrame:
 
 
 def labelled_table(
-    league: League, market: str = "points", stats: Sequence[str] = PLAYER_STATS
+    league: League,
+    market: str = "points",
+    stats: Sequence[str] = PLAYER_STATS,
+    sized_by_rows: bool = False,
 ) -> DataFrame:
     """Each day's last complete quote with its ``outcome``, the form before it and a ``split``.
 
     ``stats`` must include the market's own. The table is materialized, because every fit reads it
-    several times.
+    several times. With few stats, have its join ``sized_by_rows``: such rows compress so well that
+    a task sized by bytes would sort millions of them.
     """
     quotes, games, _ = concurrently(
         league.spark,
@@ -93,7 +97,9 @@ def labelled_table(
     closing = latest_per_key(only_complete(quotes), PLAYER_DAY, quote_order(quotes))
     means = [name for name in form_columns(stats) if name in games.columns]
     known = [*PLAYER_GAME, "team", "prior_game_id", *means]
-    settled = join_same_day_result(closing, league.keyed_games(games), known)
+    tasks = league.player_timeline.tasks if sized_by_rows else None
+    sides = (dealt_by(side, PLAYER_DAY, tasks) for side in (closing, league.keyed_games(games)))
+    settled = join_same_day_result(*sides, known)
     labelled = complete_form(settled.where("prior_game_id IS NOT NULL"), stats).withColumns(
         {
             "outcome": over_outcome("line", "actual"),

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs.backtests import baseline_regression_metrics
+from courtline.jobs.datasets import split_leakage_audit
 from courtline.jobs.players import next_game_links
 from courtline.jobs.quotes import line_movement
 from courtline.operators.joins import having_keys
+from courtline.plans import training_tables
 from courtline.plans.league import League
+from courtline.runtime.scratch import materialize
 from courtline.stats import PLAYER_DAY, PLAYER_GAME
 from courtline.streaming import quotes as live_quotes
 from tests.checks import assert_same_rows, settings
@@ -97,3 +100,13 @@ def test_games_get_their_lines_in_tasks_sized_by_rows(cramped, wide_league, caps
     links.explain()
     assert set(shuffle_widths(capsys.readouterr().out, PLAYER_GAME)) == {PLAYERS // ROWS_PER_TASK}
     assert [row.line for row in links.collect()] == [9.5] * PLAYERS
+
+
+def test_the_audits_table_is_joined_by_rows(cramped, wide_league, capsys, monkeypatch):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(training_tables, "materialize", explained)
+    split_leakage_audit(cramped, wide_league)
+    assert shuffle_widths(capsys.readouterr().out, PLAYER_DAY).count(PLAYERS // ROWS_PER_TASK) == 2
