@@ -4,7 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from courtline.ml.learners import BoostedRegressor
+from courtline.ml.trees import GROW
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
 
@@ -78,3 +81,9 @@ def test_a_limit_of_the_sessions_own_stands(spark):
     with compiled_stages(session):
         assert session.conf.get(METHOD_LIMIT_SETTING) == "20000"
     assert session.conf.get(METHOD_LIMIT_SETTING) == "20000"
+
+
+def test_passes_read_blocks_that_need_no_unpacking(rows):
+    with BoostedRegressor(order=ORDER).binning(rows, INPUTS, "pts", 2)([F.lit(GROW)]) as binned:
+        level = binned.blocks.getStorageLevel()
+    assert level.deserialized and level.useDisk
