@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from courtline.ml.learners import BoostedRegressor
+from courtline.ml.ensembles import Stack
+from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.trees import GROW
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
@@ -87,3 +88,11 @@ def test_passes_read_blocks_that_need_no_unpacking(rows):
     with BoostedRegressor(order=ORDER).binning(rows, INPUTS, "pts", 2)([F.lit(GROW)]) as binned:
         level = binned.blocks.getStorageLevel()
     assert level.deserialized and level.useDisk
+
+
+def test_a_stack_draws_each_rows_fold_once_for_all_subsets(rows, watch, capsys):
+    members = watch(Logistic, "fit_each", lambda _, table, inputs, subsets: table.select(*subsets))
+    Stack(Logistic(), Logistic()).fit(rows, INPUTS)
+    members[0].explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert max(step.count("xxhash64") for step in steps) == 1
