@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from courtline.ml import examples
 from courtline.ml.ensembles import Stack
 from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.trees import GROW
@@ -96,3 +97,12 @@ def test_a_stack_draws_each_rows_fold_once_for_all_subsets(rows, watch, capsys):
     members[0].explain()
     steps = capsys.readouterr().out.splitlines()
     assert max(step.count("xxhash64") for step in steps) == 1
+
+
+def test_filters_on_the_roles_do_not_repeat_their_conditions(rows, watch, capsys):
+    tables = watch(examples, "_measure_subsets", lambda table, *_: table)
+    roles = [F.when(F.cbrt("a") > 0, GROW)]
+    with BoostedRegressor(order=ORDER).binning(rows, INPUTS, "pts", 1)(roles):
+        tables[0].where(f"roles[0] = {GROW}").explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert "CBRT" not in next(step for step in steps if "Filter" in step)
