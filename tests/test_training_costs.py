@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from courtline.ml import examples
+from courtline.ml import ensembles, examples
 from courtline.ml.ensembles import Stack
 from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.trees import GROW
@@ -106,3 +106,9 @@ def test_filters_on_the_roles_do_not_repeat_their_conditions(rows, watch, capsys
         tables[0].where(f"roles[0] = {GROW}").explain()
     steps = capsys.readouterr().out.splitlines()
     assert "CBRT" not in next(step for step in steps if "Filter" in step)
+
+
+def test_a_small_fold_is_scored_by_one_task(rows, watch):
+    tasks = watch(ensembles, "_gathered", lambda own, _: [p.rdd.getNumPartitions() for p in own])
+    Stack(Logistic(), Logistic()).fit(rows.repartition(6), INPUTS)
+    assert tasks == [[1] * 5]
