@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from courtline.ml import ensembles, examples
+from courtline.ml import batches, ensembles, examples
 from courtline.ml.ensembles import Stack
 from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.trees import GROW
@@ -112,3 +112,10 @@ def test_a_small_fold_is_scored_by_one_task(rows, watch):
     tasks = watch(ensembles, "_gathered", lambda own, _: [p.rdd.getNumPartitions() for p in own])
     Stack(Logistic(), Logistic()).fit(rows.repartition(6), INPUTS)
     assert tasks == [[1] * 5]
+
+
+def test_calibration_does_not_scatter_its_rows_over_tiny_tasks(rows, watch, monkeypatch):
+    monkeypatch.setattr(batches, "MIN_ROWS_PER_TASK", 30)
+    tasks = watch(ensembles, "fit_logistics", lambda table, _: table.rdd.getNumPartitions())
+    ensembles.fit_calibrated(Logistic(), rows, INPUTS, ORDER)
+    assert tasks == [batches.MOST_SMALL_TREE_TASKS]
