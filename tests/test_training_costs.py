@@ -1,5 +1,7 @@
 """Training reads, plans and schedules no more than it must, in a session without any tuning."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from courtline.ml import batches, ensembles, examples
 from courtline.ml.ensembles import Stack
 from courtline.ml.learners import BoostedRegressor, Logistic
+from courtline.ml.recipe import STANDARD
 from courtline.ml.trees import GROW
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
+from courtline.training import market
 
 INPUTS = ["a", "b"]
 ORDER = ["game_date", "player_key"]
@@ -119,3 +123,13 @@ def test_calibration_does_not_scatter_its_rows_over_tiny_tasks(rows, watch, monk
     tasks = watch(ensembles, "fit_logistics", lambda table, _: table.rdd.getNumPartitions())
     ensembles.fit_calibrated(Logistic(), rows, INPUTS, ORDER)
     assert tasks == [batches.MOST_SMALL_TREE_TASKS]
+
+
+def test_a_markets_classifiers_share_their_folds(rows, watch):
+    cuts = watch(ensembles, "_stratified_folds", lambda *_: None)
+    split = "if(game_date < '2026-02-20', 'train', 'test') AS split"
+    priced = rows.selectExpr("*", "100 AS over_price", "100 AS under_price", split)
+    recipe = replace(STANDARD, classifiers={"loose": Logistic(), "tight": Logistic(100.0)})
+    models, scored = market._fit_classifiers(priced, INPUTS, recipe)
+    assert len(cuts) == 1 and models["loose"] != models["tight"]
+    assert dict(scored.dropna().groupBy("model").count().collect()) == {"loose": 100, "tight": 100}
