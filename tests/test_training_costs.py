@@ -12,6 +12,7 @@ from courtline.ml import batches, ensembles, examples
 from courtline.ml.ensembles import Stack
 from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.recipe import STANDARD
+from courtline.ml.search import random_search
 from courtline.ml.trees import GROW
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
@@ -133,3 +134,9 @@ def test_a_markets_classifiers_share_their_folds(rows, watch):
     models, scored = market._fit_classifiers(priced, INPUTS, recipe)
     assert len(cuts) == 1 and models["loose"] != models["tight"]
     assert dict(scored.dropna().groupBy("model").count().collect()) == {"loose": 100, "tight": 100}
+
+
+def test_the_search_bins_every_fold_in_compiled_code(rows, watch, method_limit):
+    limits = watch(examples, "_blocks", method_limit)
+    random_search(rows, INPUTS, "pts", [BoostedRegressor(trees=1, order=ORDER)])
+    assert (limits, method_limit()) == (["8000"] * 5, None)
