@@ -140,3 +140,9 @@ def test_the_search_bins_every_fold_in_compiled_code(rows, watch, method_limit):
     limits = watch(examples, "_blocks", method_limit)
     random_search(rows, INPUTS, "pts", [BoostedRegressor(trees=1, order=ORDER)])
     assert (limits, method_limit()) == (["8000"] * 5, None)
+
+
+def test_the_trial_and_the_final_regressor_share_one_binning(rows, watch):
+    binnings = watch(examples, "_binned", lambda table, subsets: [own.weight for own in subsets])
+    model = BoostedRegressor(trees=3, order=ORDER, partitions=2).fit(rows, INPUTS, "pts")
+    assert (binnings, model.ensemble.tree_count) == ([[ROWS, 0.8 * ROWS]], 3)
