@@ -110,3 +110,11 @@ def test_the_audits_table_is_joined_by_rows(cramped, wide_league, capsys, monkey
     monkeypatch.setattr(training_tables, "materialize", explained)
     split_leakage_audit(cramped, wide_league)
     assert shuffle_widths(capsys.readouterr().out, PLAYER_DAY).count(PLAYERS // ROWS_PER_TASK) == 2
+
+
+def test_a_join_to_the_careers_shuffles_no_unused_stat(cramped, wide_league, capsys):
+    league = League(cramped, wide_league)
+    details = league.table("player_games").selectExpr(*PLAYER_GAME, "1 AS detail")
+    league.careers_with(details, PLAYER_GAME).select("pts", "detail").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("blk#" in columns for columns in shuffled)
