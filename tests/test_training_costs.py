@@ -14,6 +14,7 @@ from courtline.ml.learners import BoostedRegressor, Logistic
 from courtline.ml.recipe import STANDARD
 from courtline.ml.search import random_search
 from courtline.ml.trees import GROW
+from courtline.operators import information
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
 from courtline.training import market
@@ -146,3 +147,10 @@ def test_the_trial_and_the_final_regressor_share_one_binning(rows, watch):
     binnings = watch(examples, "_binned", lambda table, subsets: [own.weight for own in subsets])
     model = BoostedRegressor(trees=3, order=ORDER, partitions=2).fit(rows, INPUTS, "pts")
     assert (binnings, model.ensemble.tree_count) == ([[ROWS, 0.8 * ROWS]], 3)
+
+
+def test_inputs_are_ranked_in_compiled_code(rows, watch, method_limit):
+    limits = [watch(information, name, method_limit) for name in ("_ranges", "_pair_counts")]
+    scores = information.mutual_information(rows, INPUTS, "outcome")
+    assert information.rank_features(scores) == ["a", "b"]
+    assert limits == [["8000"], ["8000"]]
