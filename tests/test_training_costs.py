@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtline.ml import batches, ensembles, examples
 from courtline.ml.ensembles import Stack
-from courtline.ml.learners import BoostedRegressor, Logistic
+from courtline.ml.learners import BoostedClassifier, BoostedRegressor, Logistic
 from courtline.ml.recipe import STANDARD
 from courtline.ml.search import random_search
 from courtline.ml.trees import GROW
@@ -154,3 +154,9 @@ def test_inputs_are_ranked_in_compiled_code(rows, watch, method_limit):
     scores = information.mutual_information(rows, INPUTS, "outcome")
     assert information.rank_features(scores) == ["a", "b"]
     assert limits == [["8000"], ["8000"]]
+
+
+def test_a_boosted_classifier_bins_its_rows_once_and_in_compiled_code(rows, watch, method_limit):
+    limits = watch(examples, "_binned", method_limit)
+    BoostedClassifier(trees=2, depth=2, order=ORDER).fit(rows, INPUTS)
+    assert limits == ["8000"]
