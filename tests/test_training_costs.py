@@ -1,6 +1,7 @@
 """Training reads, plans and schedules no more than it must, in a session without any tuning."""
 
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from courtline.ml.trees import GROW
 from courtline.operators import information
 from courtline.runtime.scratch import materialize
 from courtline.runtime.session import METHOD_LIMIT_SETTING, compiled_stages
+from courtline.runtime.threads import concurrently
 from courtline.training import market
 
 INPUTS = ["a", "b"]
@@ -160,3 +162,23 @@ def test_a_boosted_classifier_bins_its_rows_once_and_in_compiled_code(rows, watc
     limits = watch(examples, "_binned", method_limit)
     BoostedClassifier(trees=2, depth=2, order=ORDER).fit(rows, INPUTS)
     assert limits == ["8000"]
+
+
+def test_a_training_run_stays_compiled_when_one_beside_it_ends(plain, method_limit):
+    started, joined, ended = Event(), Event(), Event()
+
+    def earlier() -> None:
+        with compiled_stages(plain):
+            started.set()
+            assert joined.wait(30)
+        ended.set()
+
+    def later() -> str:
+        assert started.wait(30)
+        with compiled_stages(plain):
+            joined.set()
+            assert ended.wait(30)
+            return method_limit()
+
+    assert concurrently(plain, earlier, later) == [None, "8000"]
+    assert method_limit() is None
