@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.numbers import difference
 from courtline.operators.columns import unfused
+from courtline.operators.prior_means import mean_columns, prior_means
 from courtline.operators.ranking import last_n_per_key
 from courtline.operators.timeline import Timeline
 from courtline.stats import GAME_ORDER, form_columns
@@ -151,30 +152,40 @@ def form_between_games(games: DataFrame, timeline: Timeline, stats: Sequence[str
 
 
 def form_before_game_day(
-    games: DataFrame, timeline: Timeline, stats: Sequence[str], means_only: bool = False
+    games: DataFrame,
+    timeline: Timeline,
+    stats: Sequence[str],
+    means_only: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``prior_game_id``, the latest game of an earlier day, and the form just after it.
 
     Both games of a double-header get the same, and those of an entity's first day get nulls.
-    With ``means_only`` the rows stay a third narrower, until ``complete_form`` is applied.
+    With ``means_only`` the rows stay a third narrower, until ``complete_form`` is applied. Spark
+    cannot prune the games' own columns afterwards, so name those to ``keep`` if not all are used.
     """
-    measure = form_means if means_only else form_features
+    keep = games.columns if keep is None else keep
 
     def add_previous(rows: DataFrame, within: Timeline) -> DataFrame:
-        features = [name for name in form_columns(stats) if name in rows.columns]
-        after_game = f"struct(game_id AS prior_game_id, {', '.join(features)})"
-        return rows.selectExpr(*games.columns, f"lag({after_game}) {within.over()} AS _previous")
+        after_game = f"struct(game_id AS prior_game_id, {', '.join(mean_columns(stats))})"
+        return rows.withColumn("_previous", F.expr(f"lag({after_game}) {within.over()}"))
 
-    def add_form(rows: DataFrame, own: Timeline) -> DataFrame:
-        form = measure(rows, own, stats, include_current=True)
-        return own.with_neighbours(form, add_previous, before=1)
-
-    same_day = timeline.over("ROWS UNBOUNDED PRECEDING", restart_on=[SEASON, "game_date"])
-    return (
-        timeline.apply(games, add_form)
-        .withColumn("_prior", F.expr(f"nth_value(_previous, 1) {same_day}"))
-        .selectExpr(*games.columns, "_prior.*")
-    )
+    def add_means(rows: DataFrame, own: Timeline) -> DataFrame:
+        if not own.all_hot:
+            return prior_means(rows, own, stats, keep, RECENT_GAMES)
+        form = form_means(rows, own, stats, include_current=True)
+        same_day = own.over("ROWS UNBOUNDED PRECEDING", restart_on=[SEASON, "game_date"])
+        return (
+            own.with_neighbours(form, add_previous, before=1)
+            .withColumn("_prior", F.expr(f"nth_value(_previous, 1) {same_day}"))
+            .selectExpr(*keep, "_prior.*")
+        )
+
+    means = timeline.apply(games, add_means)
+    if means_only:
+        return means
+    features = (f"if(prior_game_id IS NULL, null, {c}) AS {c}" for c in form_columns(stats))
+    return complete_form(means, stats).selectExpr(*keep, "prior_game_id", *features)
 
 
 def drop_warmup_games(games: DataFrame, timeline: Timeline, among: str = "true") -> DataFrame:

@@ -41,12 +41,12 @@ class League:
         """The rows whose name has a ``player_key``, with it; for streams and for few rows."""
         return names.keyed_rows(rows, self.aliases, name)
 
-    def keyed_games(self, rows: DataFrame | None = None) -> DataFrame:
+    def keyed_games(self, rows: DataFrame | None = None, how: str = "inner") -> DataFrame:
         """``keyed`` for any number of rows made from ``careers``; by default ``played``."""
         if rows is None:
-            return names.join_spellings(self.played, self.game_spellings)
+            return names.join_spellings(self.played, self.game_spellings, how=how)
         gathered = self.player_timeline.hot_keys is None
-        return names.join_spellings(rows, self.game_spellings, gathered)
+        return names.join_spellings(rows, self.game_spellings, gathered, how)
 
     def games_by_day(self, rows: DataFrame) -> DataFrame:
         """``keyed_games`` in tasks of bounded size, which a join by name and day then follows."""

@@ -51,18 +51,21 @@ def spelling_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return materialize(keyed_rows(rows.select("player_id", "player").distinct(), aliases))
 
 
-def join_spellings(rows: DataFrame, spellings: DataFrame, gathered: bool = False) -> DataFrame:
+def join_spellings(
+    rows: DataFrame, spellings: DataFrame, gathered: bool = False, how: str = "inner"
+) -> DataFrame:
     """``keyed_rows`` by way of the ``spelling_keys`` of these rows or of a superset.
 
     Rows that are ``gathered`` by ``player_id`` stay where they are. Their name is then matched as a
-    range, since Spark would make an equality part of the join's key and shuffle them again.
+    range, since Spark would make an equality part of the join's key and shuffle them again. With
+    ``how="left"``, rows without a key stay.
     """
     known = spellings.selectExpr("player_id AS _id", "player AS _name", "player_key")
     name, own = F.col("_name"), F.col("player")
     same = (F.col("player_id") == F.col("_id")) & (
         own.between(name, name) if gathered else own == name
     )
-    return rows.join(known, same).selectExpr(*rows.columns, "player_key")
+    return rows.join(known, same, how).selectExpr(*rows.columns, "player_key")
 
 
 def keyed_log(

@@ -99,20 +99,26 @@ def labelled_table(
 def _labelled_rows(
     league: League, market: str, stats: Sequence[str] = PLAYER_STATS, sized_by_rows: bool = False
 ) -> DataFrame:
-    quotes, games, _ = concurrently(
+    quotes, careers, _ = concurrently(
         league.spark,
         lambda: league.quotes(market),
-        lambda: form_before_game_day(
-            league.careers, league.player_timeline, stats, means_only=True
-        ),
+        lambda: league.careers,
         lambda: league.game_spellings,
     )
+    # A game under a name without a key cannot be quoted, but counts towards the player's form.
+    games = form_before_game_day(
+        league.keyed_games(careers, "left"),
+        league.player_timeline,
+        stats,
+        means_only=True,
+        keep=[*PLAYER_DAY, *PLAYER_GAME, "team", *BET_STATS],
+    ).where("player_key IS NOT NULL")
     # With one market, both sides are reduced by player and day, and the join needs no shuffle.
     closing = latest_per_key(only_complete(quotes), PLAYER_DAY, quote_order(quotes))
     means = [name for name in form_columns(stats) if name in games.columns]
     known = [*PLAYER_GAME, "team", "prior_game_id", *means]
     tasks = league.player_timeline.tasks if sized_by_rows else None
-    sides = (dealt_by(side, PLAYER_DAY, tasks) for side in (closing, league.keyed_games(games)))
+    sides = (dealt_by(side, PLAYER_DAY, tasks) for side in (closing, games))
     settled = join_same_day_result(*sides, known)
     labelled = complete_form(settled.where("prior_game_id IS NOT NULL"), stats).withColumns(
         {
